@@ -1,0 +1,185 @@
+"""Training rows cached on the executors as matrices, and sums over them per fit.
+
+Iterative learners read the same rows hundreds of times and need only a sum of bounded size from
+each pass, such as a gradient or a histogram. Packing the rows once keeps those passes cheap.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.arrays import to_matrix
+from foldwise.runtime import materialise, ship_package
+
+PAYLOADS = "fit INT, shard INT, payload BINARY"
+MAX_TASK_BYTES = 256 << 20
+# Launching a task costs about as much as one pass over this many rows.
+TASK_COST_IN_ROWS = 4000
+# No task merges more partial sums than this, and no more are collected unmerged.
+FAN_IN = 32
+MAX_PENDING_STEPS = 20
+
+
+class Block(NamedTuple):
+    """Some rows of one fit. ``state`` is a number per row that a learner carries between passes."""
+
+    fit: int
+    features: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    ticket: np.ndarray
+    state: np.ndarray | float = 0.0
+
+
+def task_count(n_rows: int, width: int) -> int:
+    """Tasks per pass: the count that balances launch cost against work, or more to bound memory.
+
+    It does not depend on the cluster, so neither do the models.
+    """
+    balanced = math.sqrt(n_rows / TASK_COST_IN_ROWS)
+    return max(1, math.ceil(balanced), math.ceil(8 * n_rows * (width + 3) / MAX_TASK_BYTES))
+
+
+def _to_batch(fit: int, shard: int, value: Any) -> pa.RecordBatch:
+    payload = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    columns = [pa.array([fit], pa.int32()), pa.array([shard], pa.int32()), pa.array([payload])]
+    return pa.record_batch(columns, ["fit", "shard", "payload"])
+
+
+def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]:
+    for batch in batches:
+        for fit, shard, payload in zip(*batch.columns, strict=True):
+            yield fit.as_py(), shard.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fits = batch["fit"].to_numpy()
+        for fit in np.unique(fits):
+            rows = batch.filter(fits == fit)
+            columns = (rows[name].to_numpy() for name in ("label", "weight", "ticket"))
+            yield _to_batch(fit, rows["shard"][0].as_py(), (to_matrix(rows["features"]), *columns))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], steps: list, fits: Collection[int]):
+    for fit, shard, arrays in _from_batches(batches):
+        if fit in fits:
+            block = Block(fit, *arrays)
+            for step in steps:
+                block = step(block)
+            yield shard, block
+
+
+def _merged(pieces: Iterable[tuple[Any, Any]], merge: Callable) -> dict:
+    totals = {}
+    for key, value in pieces:
+        totals[key] = merge(totals[key], value) if key in totals else value
+    return totals
+
+
+class Blocks:
+    """Blocks of training rows, checkpointed so that a lost executor's share can be read again."""
+
+    def __init__(self, packed: DataFrame, fits: Collection[int], n_shards: int):
+        self.fits = frozenset(fits)
+        self._packed = self._original = packed
+        self._n_shards = n_shards
+        self._steps: list[Callable[[Block], Block]] = []
+
+    @classmethod
+    def pack(cls, rows: DataFrame, sizes: Mapping[int, int], width: int) -> "Blocks":
+        """Shard each fit's rows by a hash of their id, and cache them as blocks.
+
+        A task holds as few fits as possible, which keeps its partial sums small.
+        """
+        ship_package(rows.sparkSession)
+        n_tasks = task_count(sum(sizes.values()), width)
+        n_shards = math.ceil(n_tasks * max(sizes.values(), default=1) / max(1, sum(sizes.values())))
+        places = F.array_position(F.lit(sorted(sizes) or [0]), F.col("fit")).cast("int")
+        sharded = rows.withColumns(
+            {"ticket": F.xxhash64("id"), "shard": F.pmod(F.hash("id"), F.lit(n_shards))}
+        ).repartitionById(
+            n_tasks if n_shards == 1 else n_shards * len(sizes), places * n_shards + F.col("shard")
+        )
+        packed = sharded.sortWithinPartitions("fit", "id").mapInArrow(_pack, PAYLOADS)
+        return cls(materialise(packed).persist(), sizes.keys(), n_shards)
+
+    def release(self) -> None:
+        """Free the executors' memory."""
+        self._packed.unpersist()
+
+    @contextmanager
+    def fork(self) -> Iterator["Blocks"]:
+        """The same blocks, for a learner that is going to ``update`` them."""
+        own = Blocks(self._packed, self.fits, self._n_shards)
+        try:
+            yield own
+        finally:
+            own._replace(self._packed)
+
+    def _replace(self, packed: DataFrame) -> None:
+        if self._packed is not self._original:
+            self.release()
+        self._packed, self._steps = packed, []
+
+    def update(self, step: Callable[[Block], Block], now: bool = False) -> None:
+        """Change every block. Passes apply a few steps on the fly; then the result is saved."""
+        steps = self._steps = [*self._steps, step]
+        fits = self.fits
+
+        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, block in _unpack(batches, steps, fits):
+                yield _to_batch(block.fit, shard, block[1:])
+
+        if now or len(steps) >= MAX_PENDING_STEPS:
+            self._replace(materialise(self._packed.mapInArrow(rewrite, PAYLOADS)).persist())
+
+    def reduce(
+        self,
+        measure: Callable[[Block], Any],
+        finish: Callable[[int, Any], Any] = lambda fit, total: total,
+        merge: Callable[[Any, Any], Any] = np.add,
+        fits: Collection[int] | None = None,
+    ) -> dict[int, Any]:
+        """In one pass, ``finish`` the merged ``measure`` of each fit's blocks.
+
+        Partial sums are merged in a tree of shuffles, and ``finish`` runs where a sum is complete,
+        so that a large histogram travels no further than it must.
+        """
+        steps, wanted = self._steps, self.fits if fits is None else frozenset(fits)
+
+        def emit(pieces: Iterable, is_complete: bool) -> Iterator[pa.RecordBatch]:
+            for (fit, shard), total in _merged(pieces, merge).items():
+                yield _to_batch(fit, shard, finish(fit, total) if is_complete else total)
+
+        def measure_task(is_complete: bool):
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                blocks = _unpack(batches, steps, wanted)
+                return emit((((b.fit, shard), measure(b)) for shard, b in blocks), is_complete)
+
+            return run
+
+        def merge_task(is_complete: bool):
+            def run(sums: pa.Table) -> pa.Table:
+                ordered = _from_batches(sums.drop_columns("bundle").sort_by("shard").to_batches())
+                pieces = (((fit, shard // FAN_IN), total) for fit, shard, total in ordered)
+                return pa.Table.from_batches(emit(pieces, is_complete))
+
+            return run
+
+        n_shards = self._n_shards
+        sums = self._packed.mapInArrow(measure_task(n_shards == 1), PAYLOADS)
+        while n_shards > 1 and n_shards * len(wanted) > FAN_IN:
+            n_shards = math.ceil(n_shards / FAN_IN)
+            bundles = sums.withColumn("bundle", F.expr(f"shard div {FAN_IN}"))
+            sums = bundles.groupBy("fit", "bundle").applyInArrow(merge_task(n_shards == 1), PAYLOADS)
+        collected = ((fit, pickle.loads(payload)) for fit, _, payload in sorted(sums.collect()))
+        totals = _merged(collected, merge)
+        return totals if n_shards == 1 else {fit: finish(fit, sum_) for fit, sum_ in totals.items()}

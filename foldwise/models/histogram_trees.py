@@ -1,0 +1,163 @@
+"""Growing a sequence of regression trees from histograms that Spark sums over the rows.
+
+Growing level by level takes ``depth`` passes for each tree. Here a new tree starts with every
+pass, and each pass deepens all unfinished trees, so it also finishes one. A tree's last splits and
+its leaf values always see the current residuals, and its upper splits those of a few trees before.
+"""
+
+from collections import deque
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from foldwise.functions.numeric import doubles
+from foldwise.models.blocks import Block, Blocks
+from foldwise.models.training import TrainingSet
+
+N_BINS = 64
+NO_SPLIT = 255
+
+# For a block and the number of a tree: each row's weighted residual, and its weight.
+type Residuals = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
+
+
+class Binning(NamedTuple):
+    """The rising thresholds at which each feature may be split."""
+
+    thresholds: list[np.ndarray]
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> "Binning":
+        """Take each feature's least value and its distinct quantiles, up to its greatest value."""
+        levels = doubles(np.linspace(0, 1, N_BINS + 1))
+        quantiles = (
+            training.rows.select(F.posexplode("features").alias("place", "x"))
+            .groupBy("place")
+            .agg(F.percentile_approx("x", levels, 16 * N_BINS))
+        )
+        return cls([np.unique(values or [])[:-1] for _, values in sorted(quantiles.collect())])
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        """How many thresholds each value exceeds. A missing value exceeds none."""
+        bins = np.zeros(features.shape, np.uint8)
+        for place, thresholds in enumerate(self.thresholds):
+            bins[:, place] = np.searchsorted(thresholds, features[:, place])
+        return np.where(np.isnan(features), 0, bins)
+
+
+class Tree(NamedTuple):
+    """A full binary tree in level order. Rows whose bin exceeds a node's cut go right."""
+
+    features: np.ndarray = np.zeros(0, np.int32)
+    cuts: np.ndarray = np.zeros(0, np.uint8)
+    leaf_values: np.ndarray = np.zeros(1)
+
+    def nodes(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, numbered after the inner nodes."""
+        nodes = np.zeros(len(bins), np.intp)
+        row_starts = np.arange(len(bins)) * bins.shape[1]
+        for _ in range(len(self.cuts).bit_length()):
+            goes_right = bins.take(row_starts + self.features.take(nodes)) > self.cuts.take(nodes)
+            nodes = 2 * nodes + 1 + goes_right
+        return nodes
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        return self.leaf_values.take(self.nodes(bins) - len(self.cuts))
+
+    def deepened(self, features: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> "Tree":
+        """The tree with its leaves split, given the best split of every node by its number."""
+        leaves = slice(len(self.cuts), 2 * len(self.cuts) + 1)
+        return Tree(
+            np.append(self.features, features[leaves]),
+            np.append(self.cuts, cuts[leaves]),
+            values[leaves].ravel(),
+        )
+
+
+def _histograms(
+    block: Block, trees: dict[int, Tree], residuals: Residuals, starts: np.ndarray
+) -> np.ndarray:
+    """Sums of residual and weight per leaf: over all rows in cell 0, then per feature and bin.
+
+    The trees differ in depth, so their leaves have different numbers. Bin 0 is left out, which
+    makes sparse features cheap; it is whatever the other bins leave of the total.
+    """
+    bins, n_cells = block.features, starts[-1] + 1
+    rows, places = np.nonzero(bins)
+    cells = np.concatenate([np.zeros(len(bins), np.intp), starts[places] + bins[rows, places]])
+    rows = np.concatenate([np.arange(len(bins)), rows])
+    sums = np.zeros((2, 2 * max(len(tree.cuts) for tree in trees.values()) + 1, n_cells))
+    for number, tree in trees.items():
+        first, n_leaves = len(tree.cuts), len(tree.leaf_values)
+        keys = ((tree.nodes(bins) - first) * n_cells).take(rows) + cells
+        for total, amounts in zip(sums, residuals(block, number), strict=True):
+            counted = np.bincount(keys, amounts.take(rows), n_leaves * n_cells)
+            total[first : first + n_leaves] = counted.reshape(n_leaves, n_cells)
+    return sums
+
+
+def _best_splits(sums: np.ndarray, starts: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:
+    """Each node's best feature and cut, and the values of its two children.
+
+    Choice 0 sends all rows left, and stands when no cut lowers the loss.
+    """
+    sizes = np.diff(starts)
+    features = np.concatenate([[0], np.repeat(np.arange(len(sizes)), sizes)]).astype(np.int32)
+    cuts = np.concatenate([[NO_SPLIT], *map(np.arange, sizes)]).astype(np.uint8)
+    running = np.cumsum(sums, axis=2)
+    right = running[:, :, starts[features + 1]] - running + sums
+    right[:, :, 0] = 0
+    left = sums[:, :, :1] - right
+    noise = 1e-9 * sums[1, :, :1] + 1e-300
+    values = [side[0] / np.maximum(side[1] + damping, noise) for side in (left, right)]
+    gains = left[0] * values[0] + right[0] * values[1]
+    gains[:, 1:] *= np.minimum(left[1], right[1])[:, 1:] > noise
+    # The first of the choices that tie within rounding wins, whatever order the sums were made in.
+    best = (gains >= gains.max(axis=1, keepdims=True) * (1 - 1e-10)).argmax(axis=1)
+    children = np.column_stack([side[np.arange(len(best)), best] for side in values])
+    return features[best], cuts[best], children
+
+
+class TreeGrower:
+    """Hands out finished trees one after another, for all fits at once.
+
+    ``blocks`` must hold binned features. ``damping`` is added to the weight of every leaf. Without
+    ``overlap``, a tree starts only when the one before is finished, as in the textbook.
+    """
+
+    def __init__(self, blocks: Blocks, binning: Binning, depth: int, damping: float, overlap: bool):
+        if depth < 1:
+            raise ValueError("a tree needs a depth of at least 1")
+        self._blocks = blocks
+        self._starts = np.cumsum([0, *map(len, binning.thresholds)])
+        self._depth = depth
+        self._damping = damping
+        self._overlap = overlap
+        self._unfinished: deque[dict[int, Tree]] = deque()
+        self._n_finished = 0
+
+    def _deepen(self, residuals: Residuals, fits: Collection[int]) -> None:
+        numbered = dict(enumerate(self._unfinished, self._n_finished))
+        starts, damping = self._starts, self._damping
+
+        def measure(block: Block) -> np.ndarray:
+            trees = {number: of_fit[block.fit] for number, of_fit in numbered.items()}
+            return _histograms(block, trees, residuals, starts)
+
+        splits = self._blocks.reduce(
+            measure, lambda fit, sums: _best_splits(sums, starts, damping), fits=fits
+        )
+        self._unfinished = deque(
+            {fit: trees[fit].deepened(*splits[fit]) for fit in fits} for trees in self._unfinished
+        )
+
+    def next_trees(self, residuals: Residuals, fits: Collection[int]) -> dict[int, Tree]:
+        """The next tree of each of the fits. Later calls may name fewer fits, but no others."""
+        for _ in range(self._depth - len(self._unfinished)):
+            if self._overlap or not self._unfinished:
+                self._unfinished.append(dict.fromkeys(fits, Tree()))
+            self._deepen(residuals, fits)
+        self._n_finished += 1
+        return self._unfinished.popleft()
