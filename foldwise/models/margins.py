@@ -158,21 +158,39 @@ def balance_classes(examples: DataFrame) -> DataFrame:
     return share.onto(examples).withColumn("weight", weight).drop("_ones")
 
 
-def _waves(phases: np.ndarray) -> np.ndarray:
-    phases = phases.astype(np.float32)
-    return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(np.float64(phases.shape[1]))
+class KernelMap(NamedTuple):
+    """Features whose inner products come close to a Gaussian kernel (Williams and Seeger 2001)."""
+
+    landmarks: np.ndarray
+    gamma: float
+    basis: np.ndarray | None = None
+
+    @classmethod
+    def fit(cls, training: TrainingSet, gamma: float, n_landmarks: int, seed: int) -> "KernelMap":
+        """Take random training vectors as landmarks, and orthonormalise their kernel functions."""
+        lottery = training.rows.orderBy(F.xxhash64(F.lit(seed), "fit", "id")).select("features")
+        distinct = dict.fromkeys(tuple(row.features) for row in lottery.take(4 * n_landmarks))
+        kernel = cls(np.array(list(distinct)[:n_landmarks]), gamma)
+        values, vectors = np.linalg.eigh(kernel.likeness(kernel.landmarks))
+        is_sound = values > 1e-8 * values[-1]
+        return kernel._replace(basis=vectors[:, is_sound] / np.sqrt(values[is_sound]))
+
+    def likeness(self, features: np.ndarray, multiply: Callable = np.matmul) -> np.ndarray:
+        """The kernel between each row and each landmark."""
+        lengths = (features**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
+        return np.exp(-self.gamma * (lengths - 2 * multiply(features, self.landmarks.T)).clip(0))
 
 
 class KernelModel(NamedTuple):
-    """A linear margin over random waves of the features, and the log odds that it stands for."""
+    """A margin that is linear in the likeness to each landmark, and the log odds it stands for."""
 
-    frequencies: np.ndarray
+    kernel: KernelMap
     linear: LinearModel
     calibration: LinearModel
 
     def margin(self, features: np.ndarray) -> np.ndarray:
         """The decision value, positive towards class 1."""
-        return self.linear(_waves(row_products(features, self.frequencies)))
+        return self.linear(self.kernel.likeness(features, row_products))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.calibration(self.margin(features)[:, None]))
@@ -182,31 +200,34 @@ class KernelModel(NamedTuple):
 class KernelSvm(ModelLearner):
     """A support vector classifier with the kernel exp(-gamma * squared distance).
 
-    Random Fourier features stand in for the kernel (Rahimi and Recht 2007), so the cost is linear
-    in the rows. A logistic curve turns margins into probabilities (Platt 1999). Without a
-    ``gamma``, one over the number of features is used.
+    Rows are compared with a fixed number of landmarks rather than with each other, so the cost is
+    linear in the rows. A rising logistic curve turns margins into probabilities (Platt 1999).
+    Without a ``gamma``, one over the number of features is used.
     """
 
     c: float = 1.0
     gamma: float | None = None
-    n_frequencies: int = 128
+    n_landmarks: int = 128
     seed: int = 0
     tolerance: float = 0.1
 
     def fit(self, training: TrainingSet) -> dict[int, KernelModel]:
-        deviation = np.sqrt(2 * (self.gamma or 1 / max(training.width, 1)))
-        shape = (training.width, self.n_frequencies)
-        frequencies = np.random.default_rng(self.seed).normal(0, deviation, shape)
-
-        def waves(block: Block) -> np.ndarray:
-            return _waves(block.features @ frequencies)
-
-        problem = _MarginProblem(self.c, hinge_gap=self.tolerance)
-        margins = problem.solve(training.blocks, 2 * self.n_frequencies, waves)
+        if not training.sizes:
+            return {}
+        gamma = self.gamma or 1 / training.width
+        kernel = KernelMap.fit(training, gamma, self.n_landmarks, self.seed)
+        in_basis = _MarginProblem(self.c, hinge_gap=self.tolerance).solve(
+            training.blocks,
+            kernel.basis.shape[1],
+            lambda block: kernel.likeness(block.features) @ kernel.basis,
+        )
+        margins = {fit: LinearModel(b, kernel.basis @ w) for fit, (b, w) in in_basis.items()}
         curves = _MarginProblem(c=1.0).solve(
-            training.blocks, 1, lambda block: margins[block.fit](waves(block))[:, None]
+            training.blocks,
+            1,
+            lambda block: margins[block.fit](kernel.likeness(block.features))[:, None],
         )
         return {
-            fit: KernelModel(frequencies, margins[fit], curve._replace(weights=curve.weights.clip(0)))
-            for fit, curve in curves.items()
+            fit: KernelModel(kernel, margins[fit], LinearModel(intercept, slope.clip(0)))
+            for fit, (intercept, slope) in curves.items()
         }

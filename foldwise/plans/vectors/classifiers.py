@@ -33,12 +33,12 @@ def vector_naive_bayes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def vector_kernel_classifier(
-    spark: SparkSession, inputs: Inputs, *, c: float = 10, n_frequencies: int = 256
+    spark: SparkSession, inputs: Inputs, *, c: float = 10, n_landmarks: int = 256
 ) -> DataFrame:
     """Classify whitened vectors by a Gaussian-kernel model with calibrated probabilities."""
     vectors = whitened(read_vectors(spark, inputs))
     with TrainingSet(vectors) as training:
-        models = KernelSvm(c, n_frequencies=n_frequencies).fit(training)
+        models = KernelSvm(c, n_landmarks=n_landmarks).fit(training)
     margins = {fit: model.margin for fit, model in models.items()}
     scored = vectors.withColumns({"margin": score_column(margins), "p1": score_column(models)})
     return scored.selectExpr(
