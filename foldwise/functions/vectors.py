@@ -1,6 +1,7 @@
 """Dense vectors, held as arrays of doubles."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,7 +44,15 @@ def unit_length(vector: ColumnOrName) -> Column:
     )
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The inner product of two vectors of equal width."""
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def weighted_sum(vector: str, weights: Sequence[float]) -> Column:
+    """The inner product of a vector column with fixed weights."""
+    terms = (f"get(`{vector}`, {place}) * {float(w)!r}D" for place, w in enumerate(weights))
+    return F.expr(" + ".join(["0D", *terms]))
+
+
+def by_place(vector: ColumnOrName, name: str) -> Column:
+    """One row for each value of a non-empty vector, with its ``place`` from 0.
+
+    For a plain explode, Spark would work the vector out twice more to test that it has values.
+    """
+    return F.posexplode_outer(vector).alias("place", name)

@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
         issue_ingest.issue_csv_ingest,
         issue_ingest.issue_delivery_upsert,
         issue_profiles.issue_value_counts,
+        issue_profiles.issue_count_summary,
         issue_profiles.issue_target_scaling,
         issue_profiles.issue_zero_baseline,
         issue_profiles.issue_text_length_export,

@@ -178,8 +178,8 @@ class Blocks:
         sums = self._packed.mapInArrow(measure_task(n_shards == 1), PAYLOADS)
         while n_shards > 1 and n_shards * len(wanted) > FAN_IN:
             n_shards = math.ceil(n_shards / FAN_IN)
-            bundles = sums.withColumn("bundle", F.expr(f"shard div {FAN_IN}"))
-            sums = bundles.groupBy("fit", "bundle").applyInArrow(merge_task(n_shards == 1), PAYLOADS)
+            bundles = sums.selectExpr("*", f"shard div {FAN_IN} AS bundle").groupBy("fit", "bundle")
+            sums = bundles.applyInArrow(merge_task(n_shards == 1), PAYLOADS)
         collected = ((fit, pickle.loads(payload)) for fit, _, payload in sorted(sums.collect()))
         totals = _merged(collected, merge)
         return totals if n_shards == 1 else {fit: finish(fit, sum_) for fit, sum_ in totals.items()}

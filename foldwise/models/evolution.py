@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 class Generation(NamedTuple):
-    """Candidate formulas and their errors, which are infinite where a value was not finite."""
+    """Candidate formulas and their errors, which are infinite for unreliable ones."""
 
     candidates: list[Formula]
     errors: list[float]
@@ -46,6 +46,20 @@ def depth_of(formula: Formula) -> int:
     return max(len(path) for path, _ in _parts(formula))
 
 
+def _squared_error(formula: Formula, columns: dict[str, np.ndarray], block: Block) -> float:
+    """The weighted sum of squared errors, or infinity for a formula that cannot be relied on.
+
+    Nested divisions and waves can turn on the last digits of their inputs. Such a formula would
+    predict something else on another machine, so it is as useless as one that overflows.
+    """
+    values = evaluate(formula, columns)
+    nudged = evaluate(formula, {name: x * (1 + 1e-12) for name, x in columns.items()})
+    with np.errstate(all="ignore"):
+        if not np.all(np.abs(values - nudged) < 1e-8):
+            return np.inf
+        return block.weight @ (np.maximum(values, 0) - block.label) ** 2
+
+
 @dataclass(frozen=True)
 class Evolution:
     """Tournament selection, subtree crossover and subtree mutation (Koza 1992)."""
@@ -61,7 +75,8 @@ class Evolution:
 
     def _new_formula(self, chance: random.Random, depth: int) -> Formula:
         if depth == 0:
-            return chance.random() if chance.random() < 0.2 else chance.choice(self.inputs)
+            is_constant = chance.random() < 0.2
+            return chance.randrange(10_000) / 10_000 if is_constant else chance.choice(self.inputs)
         name = chance.choice(list(OPERATIONS))
         depths = (chance.randrange(depth) for _ in range(OPERATIONS[name].n_arguments))
         return (name, *(self._new_formula(chance, inner) for inner in depths))
@@ -93,13 +108,7 @@ class Evolution:
     def _squared_errors(self, blocks: Blocks, candidates: list[Formula]) -> np.ndarray:
         def measure(block: Block) -> np.ndarray:
             columns = dict(zip(self.inputs, np.ascontiguousarray(block.features.T), strict=True))
-            sums = []
-            for candidate in candidates:
-                values = evaluate(candidate, columns)
-                with np.errstate(all="ignore"):
-                    squares = block.weight @ (np.maximum(values, 0) - block.label) ** 2
-                sums.append(squares if np.isfinite(values).all() else np.inf)
-            return np.array(sums)
+            return np.array([_squared_error(formula, columns, block) for formula in candidates])
 
         return blocks.reduce(measure).get(0, np.zeros(len(candidates)))
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaEstimator, JavaModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ class Forest(Learner):
     seed: int = 0
 
     @abstractmethod
-    def _estimator(self, **settings: object) -> Estimator: ...
+    def estimator(self) -> JavaEstimator:
+        """The MLlib estimator with these settings."""
 
     @abstractmethod
     def _label(self) -> Column: ...
@@ -38,33 +39,31 @@ class Forest(Learner):
     @abstractmethod
     def _score(self) -> Column: ...
 
-    def train(self, training: TrainingSet, fit: int = 0) -> Model:
-        """The forest of one fit.
-
-        MLlib draws its samples by partition and position, so the rows get a fixed layout first.
-        """
+    def _settings(self) -> dict[str, object]:
+        return {
+            "numTrees": self.n_trees,
+            "maxDepth": self.depth,
+            "featureSubsetStrategy": self.split_features,
+            "bootstrap": self.n_trees > 1,
+            "seed": self.seed,
+            "weightCol": "weight",
+        }
+
+    def rows_of(self, training: TrainingSet, fit: int = 0) -> DataFrame:
+        """One fit's rows in a fixed layout, as MLlib draws samples by partition and position."""
         n_tasks = task_count(training.sizes[fit], training.width)
         rows = training.rows.where(F.col("fit") == fit).repartition(n_tasks, "id")
-        estimator = self._estimator(
-            numTrees=self.n_trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy=self.split_features,
-            bootstrap=self.n_trees > 1,
-            seed=self.seed,
-            weightCol="weight",
-        )
-        return estimator.fit(
-            rows.sortWithinPartitions("id").select(
-                array_to_vector("features").alias("features"), self._label(), "weight"
-            )
-        )
+        vector = array_to_vector("features").alias("features")
+        return rows.sortWithinPartitions("id").select(vector, self._label(), "weight")
 
     def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
         carried = [column for column in cases.columns if column != "features"]
         vectors = cases.withColumn("features", array_to_vector("features"))
 
         def predict_fit(fit: int) -> DataFrame:
-            scored = self.train(training, fit).transform(vectors.where(F.col("fit") == fit))
+            # ``fit`` would wrap every tree in a Python object, which takes longer than training.
+            forest = JavaModel(self.estimator()._fit_java(self.rows_of(training, fit)))
+            scored = forest.transform(vectors.where(F.col("fit") == fit))
             # Scored apart, because in one plan every task would have to load every forest.
             return materialise(scored.select(*carried, self._score().alias("score")))
 
@@ -80,8 +79,8 @@ class ForestClassifier(Forest):
 
     impurity: str = "gini"
 
-    def _estimator(self, **settings: object) -> Estimator:
-        return RandomForestClassifier(impurity=self.impurity, **settings)
+    def estimator(self) -> JavaEstimator:
+        return RandomForestClassifier(impurity=self.impurity, **self._settings())
 
     def _label(self) -> Column:
         return F.col("label").alias("label", metadata=TWO_CLASSES)
@@ -96,8 +95,8 @@ class ForestRegressor(Forest):
 
     split_features: str = "all"
 
-    def _estimator(self, **settings: object) -> Estimator:
-        return RandomForestRegressor(**settings)
+    def estimator(self) -> JavaEstimator:
+        return RandomForestRegressor(**self._settings())
 
     def _label(self) -> Column:
         return F.col("label")
@@ -113,7 +112,7 @@ def feature_importances(
 
     Trees that never split have no shares and are left out. If none splits, all features tie.
     """
-    trees = forest.train(training).trees if training.sizes else []
+    trees = forest.estimator().fit(forest.rows_of(training)).trees if training.sizes else []
     shares = [tree.featureImportances.toArray() for tree in trees]
     shares = np.array([share for share in shares if share.any()] or [np.full(width, 1 / width)])
     return shares.mean(axis=0), shares.std(axis=0)

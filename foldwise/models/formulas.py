@@ -30,7 +30,7 @@ OPERATIONS = {
     "add": Operation(2, "({} + {})", np.add),
     "mul": Operation(2, "({} * {})", np.multiply),
     "div": Operation(
-        2, "nvl(abs(try_divide({}, {})), 0D)", lambda a, b: np.where(b == 0, 0, np.abs(a / b))
+        2, "coalesce(abs(try_divide({}, {})), 0D)", lambda a, b: np.where(b == 0, 0, np.abs(a / b))
     ),
     "diff": Operation(2, "greatest({} - {}, 0D)", lambda a, b: np.maximum(a - b, 0)),
     "absdiff": Operation(2, "abs({} - {})", lambda a, b: np.abs(a - b)),
@@ -53,7 +53,8 @@ def is_leaf(formula: Formula) -> bool:
 def to_text(formula: Formula) -> str:
     """The formula as people read it, such as ``div(log(d),h)``."""
     if is_leaf(formula):
-        return formula if isinstance(formula, str) else np.format_float_positional(formula, trim="0")
+        is_column = isinstance(formula, str)
+        return formula if is_column else np.format_float_positional(formula, trim="0")
     return f"{formula[0]}({','.join(map(to_text, formula[1:]))})"
 
 
@@ -74,9 +75,10 @@ def evaluate(formula: Formula, columns: Mapping[str, np.ndarray]) -> np.ndarray:
 
 
 def formula_errors(rows: DataFrame, formulas: Sequence[Formula], log_target: str) -> DataFrame:
-    """``formula_no``, ``n_rows`` and ``rmsle`` of formulas that predict a log count, in one scan."""
+    """``formula_no``, ``n_rows`` and ``rmsle`` of formulas for a log count, from one scan."""
     errors = (
-        f"sqrt(avg(pow(greatest({to_sql(formula)}, 0D) - `{log_target}`, 2)))" for formula in formulas
+        f"sqrt(avg(pow(greatest({to_sql(formula)}, 0D) - `{log_target}`, 2)))"
+        for formula in formulas
     )
     return (
         rows.selectExpr("count(*) AS n_rows", f"array({', '.join(errors)}) AS errors")

@@ -7,6 +7,7 @@ its leaf values always see the current residuals, and its upper splits those of
 
 from collections import deque
 from collections.abc import Callable, Collection
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,26 +41,27 @@ class Binning(NamedTuple):
         return cls([np.unique(values or [])[:-1] for _, values in sorted(quantiles.collect())])
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        """How many thresholds each value exceeds. A missing value exceeds none."""
-        bins = np.zeros(features.shape, np.uint8)
+        """How many thresholds each value exceeds, with a row per feature and a column per case."""
+        bins = np.zeros(features.T.shape, np.uint8)
         for place, thresholds in enumerate(self.thresholds):
-            bins[:, place] = np.searchsorted(thresholds, features[:, place])
-        return np.where(np.isnan(features), 0, bins)
+            bins[place] = np.searchsorted(thresholds, features[:, place])
+        bins[np.isnan(features.T)] = 0
+        return bins
 
 
 class Tree(NamedTuple):
     """A full binary tree in level order. Rows whose bin exceeds a node's cut go right."""
 
-    features: np.ndarray = np.zeros(0, np.int32)
+    features: np.ndarray = np.zeros(0, np.intp)
     cuts: np.ndarray = np.zeros(0, np.uint8)
     leaf_values: np.ndarray = np.zeros(1)
 
     def nodes(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, numbered after the inner nodes."""
-        nodes = np.zeros(len(bins), np.intp)
-        row_starts = np.arange(len(bins)) * bins.shape[1]
+        n_rows = bins.shape[1]
+        nodes, rows, starts = np.zeros(n_rows, np.intp), np.arange(n_rows), self.features * n_rows
         for _ in range(len(self.cuts).bit_length()):
-            goes_right = bins.take(row_starts + self.features.take(nodes)) > self.cuts.take(nodes)
+            goes_right = bins.take(starts.take(nodes) + rows) > self.cuts.take(nodes)
             nodes = 2 * nodes + 1 + goes_right
         return nodes
 
@@ -84,17 +86,18 @@ def _histograms(
     The trees differ in depth, so their leaves have different numbers. Bin 0 is left out, which
     makes sparse features cheap; it is whatever the other bins leave of the total.
     """
-    bins, n_cells = block.features, starts[-1] + 1
-    rows, places = np.nonzero(bins)
-    cells = np.concatenate([np.zeros(len(bins), np.intp), starts[places] + bins[rows, places]])
-    rows = np.concatenate([np.arange(len(bins)), rows])
-    sums = np.zeros((2, 2 * max(len(tree.cuts) for tree in trees.values()) + 1, n_cells))
-    for number, tree in trees.items():
-        first, n_leaves = len(tree.cuts), len(tree.leaf_values)
-        keys = ((tree.nodes(bins) - first) * n_cells).take(rows) + cells
-        for total, amounts in zip(sums, residuals(block, number), strict=True):
-            counted = np.bincount(keys, amounts.take(rows), n_leaves * n_cells)
-            total[first : first + n_leaves] = counted.reshape(n_leaves, n_cells)
+    nodes = np.array([tree.nodes(block.features) for tree in trees.values()])
+    amounts = np.stack([residuals(block, number) for number in trees], axis=1)
+    n_nodes = 2 * max(len(tree.cuts) for tree in trees.values()) + 1
+    sums = np.zeros((2, n_nodes, starts[-1] + 1))
+    sums[:, :, 0] = [np.bincount(nodes.ravel(), amount.ravel(), n_nodes) for amount in amounts]
+    for bins, (start, end) in zip(block.features, pairwise(starts), strict=True):
+        is_sparse, n_bins = 2 * np.count_nonzero(bins) < len(bins), end - start + 1
+        rows = np.flatnonzero(bins) if is_sparse else slice(None)
+        keys = (nodes[:, rows] * n_bins + bins[rows]).ravel()
+        for total, amount in zip(sums, amounts, strict=True):
+            counted = np.bincount(keys, amount[:, rows].ravel(), n_nodes * n_bins)
+            total[:, start + 1 : end + 1] = counted.reshape(n_nodes, n_bins)[:, 1:]
     return sums
 
 
@@ -104,7 +107,7 @@ def _best_splits(sums: np.ndarray, starts: np.ndarray, damping: float) -> tuple[
     Choice 0 sends all rows left, and stands when no cut lowers the loss.
     """
     sizes = np.diff(starts)
-    features = np.concatenate([[0], np.repeat(np.arange(len(sizes)), sizes)]).astype(np.int32)
+    features = np.concatenate([[0], np.repeat(np.arange(len(sizes)), sizes)])
     cuts = np.concatenate([[NO_SPLIT], *map(np.arange, sizes)]).astype(np.uint8)
     running = np.cumsum(sums, axis=2)
     right = running[:, :, starts[features + 1]] - running + sums

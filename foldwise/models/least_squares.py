@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldwise.arrays import row_products
-from foldwise.functions import ColumnOrName
-from foldwise.functions.numeric import doubles
-from foldwise.functions.vectors import dot
+from foldwise.functions.vectors import weighted_sum
 from foldwise.models.blocks import Block
 from foldwise.models.moments import NEGLIGIBLE_VARIANCE, Moments, measure_moments, pooled
 from foldwise.models.training import ModelLearner, TrainingSet, score_column
@@ -28,9 +26,9 @@ class LinearModel(NamedTuple):
         return self.intercept + row_products(features, self.weights)
 
 
-def linear_column(model: LinearModel, features: ColumnOrName = "features") -> Column:
+def linear_column(model: LinearModel, features: str = "features") -> Column:
     """The model's prediction as a native expression."""
-    return dot(features, doubles(model.weights)) + float(model.intercept)
+    return weighted_sum(features, model.weights) + float(model.intercept)
 
 
 def minimise_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.arrays import batch_udf, to_matrix
 from foldwise.functions import ColumnOrName
 from foldwise.models.blocks import Blocks
-from foldwise.runtime import in_parallel, materialise
+from foldwise.runtime import in_parallel
 
 # A trained model: it gives one score for each row of a feature matrix.
 type Model = Callable[[np.ndarray], np.ndarray]
@@ -39,7 +39,8 @@ class TrainingSet:
             f"double({optional('weight', 1)}) AS weight",
         )
         self.spark = examples.sparkSession
-        self.rows = materialise(rows).persist()
+        # Sorted rows let a scan of the cache skip the batches of other fits.
+        self.rows = rows.sortWithinPartitions("fit").persist()
         shapes = self.rows.groupBy("fit").agg(F.count("*"), F.max(F.size("features"))).collect()
         self.sizes = {fit: n_rows for fit, n_rows, _ in shapes}
         self.width = max((width for _, _, width in shapes), default=0)

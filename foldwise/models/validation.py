@@ -43,7 +43,10 @@ def decide(scored: DataFrame, learner: Learner) -> DataFrame:
     """Replace a classifier's ``score`` by ``p0``, ``p1`` and ``prediction``. A tie gives 0."""
     p1, boundary = ("score", 0.5) if learner.gives_probability else ("double(NULL)", 0.0)
     return scored.selectExpr(
-        "* EXCEPT (score)", f"1 - {p1} AS p0", f"{p1} AS p1", f"int(score > {boundary}) AS prediction"
+        "* EXCEPT (score)",
+        f"1 - {p1} AS p0",
+        f"{p1} AS p1",
+        f"int(score > {boundary}) AS prediction",
     )
 
 

@@ -21,11 +21,11 @@ USER_QUERY_DOMAIN = [*USER_QUERY, "domain_id"]
 ENTROPY_THRESHOLD = 1.0
 
 
-def locate_click(rows: DataFrame) -> DataFrame:
-    """Add ``shown_rank`` and ``domain_id`` of the first of ``results`` that shows ``url_id``."""
-    shown_rank = F.expr("nullif(int(array_position(results.url_id, url_id)), 0)")
+def locate_click(rows: DataFrame, results: str = "results") -> DataFrame:
+    """Add ``shown_rank`` and ``domain_id`` of the first of the results that shows ``url_id``."""
+    shown_rank = F.expr(f"nullif(int(array_position({results}.url_id, url_id)), 0)")
     return rows.withColumn("shown_rank", shown_rank).withColumn(
-        "domain_id", F.expr("get(results, shown_rank - 1).domain_id")
+        "domain_id", F.expr(f"get({results}.domain_id, shown_rank - 1)")
     )
 
 

@@ -69,9 +69,9 @@ def hash_entries(rows: DataFrame, key: str, features: str, width: int) -> DataFr
             'slot', int(pmod(xxhash64(entry.key), {width:d})),
             'slot_sign', IF(xxhash64(entry.key) < 0, -1, 1))) AS entries""",
     )
-    return hashed.selectExpr("*", "inline(entries)").selectExpr(
-        "* EXCEPT (entries)",
-        """aggregate(entries, 0D, (total, entry) ->
-            IF(entry.slot = slot, total + entry.slot_sign * entry.feature_value, total))
-           AS slot_value""",
-    )
+    summed = """transform(entries, own -> struct(
+        own.feature_name, own.feature_value, own.slot, own.slot_sign,
+        aggregate(entries, 0D, (total, other) ->
+            IF(other.slot = own.slot, total + other.slot_sign * other.feature_value, total))
+        AS slot_value))"""
+    return hashed.selectExpr(key, f"inline({summed})")

@@ -43,6 +43,11 @@ COUNTS = tuple(f"num_{target}" for target in TARGETS)
 AGES = ("days_before", "weeks_before", "hour_of_day")
 CODES = ("city", "source_code", "tag_code")
 SOURCE_COMPONENTS = 5
+FEATURE_TABLE = (
+    "issue_id BIGINT, days_before INT, weeks_before INT, hour_of_day INT, city INT,"
+    " city_distance DOUBLE, source_code INT, tag_code INT, latitude DOUBLE, longitude DOUBLE,"
+    " num_views INT, num_votes INT, num_comments INT, is_test BOOLEAN"
+)
 
 
 def mark_test(issues: DataFrame) -> DataFrame:
@@ -123,8 +128,7 @@ def load_features(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame
     stored = given_path(inputs, "issue_features")
     if stored is None:
         issue_feature_table(spark, inputs, folder)
-    features = spark.read.parquet(f"{stored or folder}/issue_features")
-    return features.withColumn("is_test", F.col("is_test").cast("boolean"))
+    return spark.read.schema(FEATURE_TABLE).parquet(f"{stored or folder}/issue_features")
 
 
 def fit_indicators(features: DataFrame) -> OneHot:

@@ -9,7 +9,8 @@ from foldwise.sources import csv_records
 from foldwise.sources.csv_records import IDENTIFIER, OPTIONAL_COUNT, OPTIONAL_DECIMAL, TEXT, TIME
 from foldwise.sources.journal import Journal, fingerprint
 from foldwise.sources.schemas import SCHEMAS
-from foldwise.sources.tables import Inputs, read_table, write_table
+from foldwise.sources.sinks import write_table
+from foldwise.sources.tables import Inputs, read_table
 
 FIELDS = {
     "issue_id": IDENTIFIER,

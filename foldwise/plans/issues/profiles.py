@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.dates import days_before
 from foldwise.functions.numeric import log_count
 from foldwise.functions.text import byte_count, word_count
-from foldwise.operators.frequencies import value_counts
+from foldwise.operators.frequencies import summarise, value_counts
 from foldwise.operators.metrics import rmsle
 from foldwise.operators.scaling import CountScale
 from foldwise.plans.issues.features import COUNTS, for_training, read_issues
@@ -29,6 +29,18 @@ def issue_value_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def issue_count_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Summarise the counts and the age in days of the training issues.
+
+    The gap between mean and median shows how heavy a count's tail is, and the extremes show what
+    range a model has seen.
+    """
+    issues = for_training(read_issues(spark, inputs))
+    age = days_before("created_time", TRAINING_END).alias("days_before")
+    measures = issues.select(*COUNTS, age)
+    return summarise(measures.unpivot([], None, "column_name", "value"), "value", ["column_name"])
+
+
 def issue_target_scaling(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put each training count on a logarithmic scale from 0 to 1, and turn it back into a count."""
     training = for_training(read_issues(spark, inputs))

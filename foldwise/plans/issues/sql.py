@@ -112,6 +112,16 @@ FROM (SELECT is_test,
       FROM marked)
 GROUP BY 1, 2, 3"""
 
+COUNT_SUMMARY = f"""
+WITH {MARKED}
+SELECT column_name, count(*) AS n_values, avg(v) AS mean_value, median(v) AS median_value,
+       min(v) AS min_value, max(v) AS max_value
+FROM (SELECT unnest(['num_views', 'num_votes', 'num_comments', 'days_before']) AS column_name,
+             unnest([num_views, num_votes, num_comments, {_days_before("2013-04-30 23:51:37")}])
+                 AS v
+      FROM training)
+GROUP BY 1"""
+
 SCALED_TARGETS = f"""
 WITH {MARKED}
 SELECT issue_id, target_name, log_value,

@@ -6,61 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import finite
-from foldwise.functions.vectors import assemble
+from foldwise.functions.vectors import assemble, by_place
 from foldwise.operators.impute import approximate_medians
 from foldwise.operators.scaling import VectorScaler
 from foldwise.runtime import output_folder, small_table
-from foldwise.sources.schemas import LOAN_MEASURES
-from foldwise.sources.tables import Inputs, given_path, read_table, write_table
+from foldwise.sources.sinks import store
+from foldwise.sources.tables import Inputs, given_path, read_table
 
 CSV_INPUTS = ("loans_train", "loans_test")
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Loans in plain or gzipped CSV with a header. The id comes first, and loss may be absent."""
+    """Loans in plain or gzipped CSV with a header: an id, any measures, and perhaps ``loss``."""
     rows = spark.read.csv(path, header=True, enforceSchema=False)
+    key, *measures = (name for name in rows.columns if name != "loss")
     return rows.selectExpr(
-        f"CAST(`{rows.columns[0]}` AS BIGINT) AS loan_id",
-        *(f"try_cast({name} AS DOUBLE) AS {name}" for name in LOAN_MEASURES),
+        f"CAST(`{key}` AS BIGINT) AS loan_id",
+        *(f"try_cast(`{name}` AS DOUBLE) AS `{name}`" for name in measures),
         f"try_cast({'loss' if 'loss' in rows.columns else 'NULL'} AS DOUBLE) AS loss",
     )
 
 
 def read_loans(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """``id``, ``features`` and ``label`` of each loan, with null for whatever is not finite.
-
-    Loans come from the table, or from CSV files given as ``loans_train`` and ``loans_test``.
-    """
+    """The loans table, or the CSV files given as ``loans_train`` and ``loans_test``."""
     files = [_read_csv(spark, path) for name in CSV_INPUTS if (path := given_path(inputs, name))]
-    loans = reduce(DataFrame.union, files) if files else read_table(spark, inputs, "loans")
+    return reduce(DataFrame.unionByName, files) if files else read_table(spark, inputs, "loans")
+
+
+def measures_of(loans: DataFrame) -> list[str]:
+    """The names of the measure columns."""
+    return [name for name in loans.columns if name not in ("loan_id", "loss")]
+
+
+def as_examples(loans: DataFrame) -> DataFrame:
+    """``id``, ``features`` and ``label`` of each loan, with null for whatever is not finite."""
     return loans.select(
         F.col("loan_id").alias("id"),
-        assemble(*LOAN_MEASURES, missing=None).alias("features"),
+        assemble(*measures_of(loans), missing=None).alias("features"),
         finite("loss").alias("label"),
     )
 
 
-def fit_scaler(loans: DataFrame) -> VectorScaler:
+def fit_scaler(examples: DataFrame) -> VectorScaler:
     """The statistics of the training loans."""
-    return VectorScaler.fit(loans.where("label IS NOT NULL"), "features")
+    return VectorScaler.fit(examples.where("label IS NOT NULL"), "features")
 
 
-def standardised(loans: DataFrame) -> DataFrame:
-    """The loans with each measure filled by its training mean and then standardised."""
-    return loans.withColumn("features", fit_scaler(loans).standardise("features"))
+def standardised(examples: DataFrame) -> DataFrame:
+    """The examples with each measure filled by its training mean and then standardised."""
+    return examples.withColumn("features", fit_scaler(examples).standardise("features"))
 
 
 def loan_impute_and_scale(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fill each measure with its training mean, then standardise it and scale it to its range."""
     loans = read_loans(spark, inputs)
-    scaler = fit_scaler(loans)
-    measures = F.arrays_zip(
-        F.lit(list(LOAN_MEASURES)).alias("feature_name"),
-        scaler.fill("features").alias("filled"),
-        scaler.standardise("features").alias("standardised"),
-        scaler.to_range("features").alias("ranged"),
+    examples = as_examples(loans)
+    scaler, value, place = fit_scaler(examples), F.col("value"), F.col("place")
+    return examples.select("id", by_place("features", "value")).select(
+        F.col("id").alias("loan_id"),
+        F.get(F.lit(measures_of(loans)), place).alias("feature_name"),
+        scaler.filled(value, place).alias("filled"),
+        scaler.standardised(value, place).alias("standardised"),
+        scaler.ranged(value, place).alias("ranged"),
     )
-    return loans.select(F.col("id").alias("loan_id"), F.inline(measures))
 
 
 def approx_loan_medians(
@@ -68,14 +76,11 @@ def approx_loan_medians(
 ) -> DataFrame:
     """Find a near-median of every measure in one scan, and store the loans filled with them."""
     loans = read_loans(spark, inputs)
-    medians = approximate_medians(loans.where("label IS NOT NULL"), "features")
+    medians = approximate_medians(as_examples(loans).where("label IS NOT NULL"), "features")
     found = {place: rest for place, *rest in medians.collect()}
-    fills = [(name, *found.get(place, (0, 0, None))) for place, name in enumerate(LOAN_MEASURES)]
+    fills = [(name, *found.get(k, (0, 0, None))) for k, name in enumerate(measures_of(loans))]
 
-    measures = (f"features[{place}] AS {name}" for place, name in enumerate(LOAN_MEASURES))
-    filled = loans.selectExpr("id AS loan_id", *measures, "label AS loss")
-    if values := {name: value for name, _, _, value in fills if value is not None}:
-        filled = filled.fillna(values)
-    write_table(filled, output_folder(spark, output), "loans")
+    filled = {name: F.coalesce(finite(name), F.lit(median)) for name, _, _, median in fills}
+    store(loans.withColumns(filled), output_folder(spark, output), "filled_loans")
     schema = "feature_name STRING, n_present BIGINT, n_missing BIGINT, fill_value DOUBLE"
     return small_table(spark, fills, schema)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.text import DECIMAL_NUMBER, LONG_DIGITS, matches
+from foldwise.functions.vectors import by_place
 from foldwise.runtime import output_folder, small_table
 from foldwise.sources import csv_records
 from foldwise.sources.sinks import store
@@ -26,7 +27,7 @@ def _profile(counted: DataFrame, names: list[str]) -> list[tuple]:
     )
     number = F.col("value").try_cast("double")
     columns = (
-        counted.select(F.posexplode_outer("fields").alias("place", "value"))
+        counted.select(by_place("fields", "value"))
         .groupBy("place")
         .agg(F.max(needed_type), F.count("value"), F.count("*"), F.min(number), F.max(number))
     )
@@ -57,7 +58,7 @@ def loan_csv_type_inference(
     """Infer each column's type from all of its values, and store the delivery with those types.
 
     The first record is the header. Repeats of it are skipped, and records with another number of
-    fields are quarantined. Files can be given as ``loans``. The result describes each column.
+    fields are quarantined. Files can be given as ``loans_csv``. The result describes each column.
     """
     folder = output_folder(spark, output)
     records = csv_records.read_records(spark, inputs, ["loans"])

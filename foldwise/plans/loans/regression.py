@@ -12,9 +12,8 @@ from foldwise.models.moments import Moments, measure_moments, pooled
 from foldwise.models.training import TrainingSet, score_column
 from foldwise.operators.metrics import mean_absolute_error
 from foldwise.operators.sampling import consecutive_folds
-from foldwise.plans.loans.features import read_loans, standardised
+from foldwise.plans.loans.features import as_examples, measures_of, read_loans, standardised
 from foldwise.runtime import materialise, output_folder, small_table
-from foldwise.sources.schemas import LOAN_MEASURES
 from foldwise.sources.sinks import store, write_csv
 from foldwise.sources.tables import Inputs
 
@@ -29,7 +28,7 @@ def loan_loss_prediction(
     learning_rate: float = 0.1,
 ) -> DataFrame:
     """Predict the loss of every loan with boosted trees, and write the test predictions."""
-    loans = standardised(read_loans(spark, inputs)).withColumn("fit", F.lit(0))
+    loans = standardised(as_examples(read_loans(spark, inputs))).withColumn("fit", F.lit(0))
     with TrainingSet(loans) as training:
         scored = GradientBoosting("squared", n_trees, depth, learning_rate).predict(training, loans)
     result = materialise(
@@ -40,10 +39,10 @@ def loan_loss_prediction(
     return result
 
 
-def _folds(spark: SparkSession, inputs: Inputs, n_folds: int) -> TrainingSet:
+def _folds(loans: DataFrame, n_folds: int) -> TrainingSet:
     """The training loans, with each consecutive fold as a fit of its own."""
-    loans = read_loans(spark, inputs).where("label IS NOT NULL")
-    return TrainingSet(standardised(consecutive_folds(loans, "id", n_folds, name="fit")))
+    known = as_examples(loans).where("label IS NOT NULL")
+    return TrainingSet(standardised(consecutive_folds(known, "id", n_folds, name="fit")))
 
 
 def _fold_errors(
@@ -63,7 +62,7 @@ def loan_linear_cross_validation(
 ) -> DataFrame:
     """Estimate the mean absolute error of a least-squares model by cross-validation."""
     rows = []
-    with _folds(spark, inputs, n_folds) as folds:
+    with _folds(read_loans(spark, inputs), n_folds) as folds:
         if len(folds.sizes) == n_folds:
             (errors,) = _fold_errors(folds, measure_moments(folds.blocks), [LeastSquares()])
             rows = [(k, folds.sizes[k], error, fmean(errors)) for k, error in enumerate(errors)]
@@ -85,8 +84,8 @@ def loan_penalized_regression(
     """
     learners = {("lasso", alpha): LeastSquares(l1=alpha) for alpha in alphas}
     learners |= {("ridge", alpha): LeastSquares(l2=alpha) for alpha in alphas}
-    errors = {}
-    with _folds(spark, inputs, n_folds) as folds:
+    loans, errors = read_loans(spark, inputs), {}
+    with _folds(loans, n_folds) as folds:
         moments = measure_moments(folds.blocks)
         if len(moments) == n_folds:
             per_fold = _fold_errors(folds, moments, list(learners.values()))
@@ -95,10 +94,10 @@ def loan_penalized_regression(
     best_alphas = {}
     for penalty, alpha in sorted(errors, key=lambda setting: (errors[setting], -setting[1])):
         best_alphas.setdefault(penalty, alpha)
-    weights = []
+    names, weights = ["intercept", *measures_of(loans)], []
     for setting in best_alphas.items():
         model = learners[setting].solve(pooled(moments.values()))
-        named = zip(["intercept", *LOAN_MEASURES], [model.intercept, *model.weights], strict=True)
+        named = zip(names, [model.intercept, *model.weights], strict=True)
         weights += [(*setting, name, weight) for name, weight in named]
     schema = "penalty STRING, alpha DOUBLE, feature_name STRING, weight DOUBLE"
     store(small_table(spark, weights, schema), output_folder(spark, output), "weights")

@@ -56,6 +56,12 @@ MODEL_FEATURES = (
     *TITLE_FLAGS,
     "surname_rate",
 )
+FEATURE_SET = (
+    "passenger_id BIGINT, pclass INT, sibsp INT, parch INT, sex_code INT, fare_bin INT,"
+    " age_filled DOUBLE, port_filled INT, fare_filled DOUBLE, deck_filled INT, is_miss BOOLEAN,"
+    " is_mrs BOOLEAN, is_mr BOOLEAN, is_other BOOLEAN, surname_rate DOUBLE, surname STRING,"
+    " split STRING, survived INT"
+)
 
 
 def read_passengers(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -190,8 +196,7 @@ def load_feature_set(
     spark: SparkSession, folder: str, name: str, split: str | None = None, label: int | None = None
 ) -> DataFrame:
     """A stored feature set, or only one split or label of it. Other parts are not read."""
-    rows = spark.read.parquet(f"{folder}/feature_sets/{name}")
-    rows = rows.withColumn("survived", F.col("survived").cast("int"))
+    rows = spark.read.schema(FEATURE_SET).parquet(f"{folder}/feature_sets/{name}")
     for column, value in {"split": split, "survived": label}.items():
         if value is not None:
             rows = rows.where(F.col(column) == value)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.runtime import materialise, output_folder
 from foldwise.sources import csv_records
 from foldwise.sources.csv_records import IDENTIFIER, LABEL, OPTIONAL_DECIMAL, SMALL_NUMBER, TEXT
-from foldwise.sources.tables import Inputs, write_table
+from foldwise.sources.sinks import write_table
+from foldwise.sources.tables import Inputs
 
 FIELDS = {
     "passenger_id": IDENTIFIER,

@@ -88,7 +88,8 @@ def search_counts_merge(
         parsed = materialise(parse_log(lines))
         quarantine(search_log.rejected_lines(parsed), folder, delivery)
         tables = (search_log.lines_of_kind(parsed, kind) for kind in TABLE_OF_KIND)
-        delivered = count_by(SearchHistory.from_lines(*tables).facts(), USER_QUERY_URL, "new_clicks")
+        facts = SearchHistory.from_lines(*tables).facts()
+        delivered = count_by(facts, USER_QUERY_URL, "new_clicks")
         merged = (
             counts.read_last()
             .unionByName(delivered.withColumn("history_clicks", no_clicks))

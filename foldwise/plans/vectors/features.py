@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.categories import binary_label
 from foldwise.functions.numeric import doubles, ratio
-from foldwise.functions.vectors import euclidean_length, is_complete
+from foldwise.functions.vectors import by_place, euclidean_length, is_complete
 from foldwise.models.moments import principal_components
 from foldwise.operators.sampling import consecutive_folds
 from foldwise.runtime import materialise, small_table
@@ -57,7 +57,7 @@ def vector_unit_length(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return (
         read_vectors(spark, inputs)
         .withColumn("vector_length", euclidean_length("features"))
-        .select("id", "vector_length", F.posexplode("features").alias("place", "value"))
+        .select("id", "vector_length", by_place("features", "value"))
         .withColumn("scaled", ratio("value", "vector_length"))
         .selectExpr("id AS vector_id", "place + 1 AS feature_no", "vector_length", "scaled")
     )
@@ -72,9 +72,8 @@ def vector_whitened_pca(
     if components is None:
         schema = "vector_id BIGINT, component INT, projection DOUBLE, whitened DOUBLE"
         return small_table(spark, [], schema)
-    coordinates = F.posexplode_outer(components.column("features")).alias("place", "projection")
     return (
-        vectors.select("id", coordinates)
+        vectors.select("id", by_place(components.column("features"), "projection"))
         .withColumn("whitened", F.col("projection") * F.get(doubles(components.whitening), "place"))
         .selectExpr("id AS vector_id", "place + 1 AS component", "projection", "whitened")
     )

@@ -9,7 +9,8 @@ from foldwise.operators.ordering import number_rows
 from foldwise.runtime import materialise, output_folder
 from foldwise.sources import csv_records
 from foldwise.sources.schemas import VECTOR_WIDTH
-from foldwise.sources.tables import Inputs, write_table
+from foldwise.sources.sinks import write_table
+from foldwise.sources.tables import Inputs
 
 VALUES = f" *{DECIMAL_NUMBER} *(?:, *{DECIMAL_NUMBER} *){{{VECTOR_WIDTH - 1}}}"
 
@@ -41,8 +42,9 @@ def vector_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None =
             "IF(is_ok, features, NULL) AS features",
         )
     )
-    accepted = parsed.where("status = 'ok'").withColumnRenamed("record_id", "vector_id")
-    write_table(accepted, folder, "dense_vectors")
     csv_records.quarantine_records(parsed, folder)
-    numbered = number_rows(parsed.drop("record_text"), ["record_id"], "row_no", by=["feed"])
+    places = number_rows(parsed.select("record_id", "feed"), ["record_id"], "row_no", by=["feed"])
+    numbered = parsed.join(places, ["record_id", "feed"])
+    accepted = numbered.where("status = 'ok'").withColumnRenamed("record_id", "vector_id")
+    write_table(accepted, folder, "dense_vectors", "feed", "row_no")
     return numbered.select("record_id", "feed", "row_no", "status", "class_label", "features")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.text import DECIMAL_NUMBER, INT_DIGITS, LONG_DIGITS, matches
 from foldwise.runtime import spread
+from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.sinks import quarantine
 from foldwise.sources.tables import Inputs, given_path, read_table
 from foldwise.sources.text_files import read_lines, read_multiline_csv
@@ -51,12 +52,13 @@ def read_records(
 ) -> DataFrame:
     """``record_id``, ``feed`` and ``record_text`` of the feeds' records.
 
-    They come from CSV files where the inputs give a path under a feed's name, and otherwise from
-    the table of delivered records. Give the layouts if quoted text in the files may span lines.
+    They come from CSV files if the inputs give a path under a feed's name, with ``_csv`` added
+    where a table has that name. Otherwise they come from the table of delivered records. Give the
+    layouts if quoted text in the files may span lines.
     """
     from_files = []
     for place, feed in enumerate(feeds):
-        if path := given_path(inputs, feed):
+        if path := given_path(inputs, f"{feed}_csv" if feed in SCHEMAS else feed):
             records = (
                 read_multiline_csv(spark, path, len(multiline_layouts[feed]))
                 if multiline_layouts

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.files import Folder
 from foldwise.runtime import small_table
@@ -72,10 +71,3 @@ class Journal:
     def read_last(self) -> DataFrame:
         """The current table, where each step is a whole new version of it."""
         return self.read(self.steps()[-1:]).drop("step")
-
-    def read_merged(self, keys: Sequence[str]) -> DataFrame:
-        """The current table, where each step upserts some rows: the newest row of each key."""
-        rows = self.read()
-        columns = rows.columns[:-1]
-        newest = F.max_by(F.struct(*(c for c in columns if c not in keys)), "step").alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.text import LONG_DIGITS, matches, strip
 from foldwise.runtime import in_parallel, spread
-from foldwise.sources.sinks import quarantine
+from foldwise.sources.sinks import quarantine, write_table
 from foldwise.sources.tables import Inputs, conform, given_path, read_table, table_path
 from foldwise.sources.text_files import read_lines
 
@@ -70,8 +70,7 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
 def lines_of_kind(parsed: DataFrame, kind: str) -> DataFrame:
     """The parsed lines of one kind, in the schema of their table plus ``line_no``."""
-    columns = conform(parsed, TABLE_OF_KIND[kind]).columns
-    return parsed.where(F.col("kind") == kind).select(*columns, "line_no")
+    return conform(parsed.where(F.col("kind") == kind), TABLE_OF_KIND[kind], "line_no")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -86,7 +85,6 @@ def write_log_tables(parsed: DataFrame, folder: str) -> None:
         if kind == "rejected":
             quarantine(rejected_lines(parsed), folder)
         else:
-            path = table_path(folder, TABLE_OF_KIND[kind])
-            lines_of_kind(parsed, kind).write.mode("overwrite").parquet(path)
+            write_table(lines_of_kind(parsed, kind), folder, TABLE_OF_KIND[kind], "line_no")
 
     in_parallel(parsed.sparkSession, write, [*TABLE_OF_KIND, "rejected"])

@@ -3,12 +3,26 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from foldwise.files import Folder
+from foldwise.sources.tables import conform
+
 logger = logging.getLogger(__name__)
 
 
+def _replacing_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
+    """A writer that may replace an earlier result of this name, but nobody else's data."""
+    output, claim = Folder(rows.sparkSession, folder), f"_claims/{name}.claim"
+    if claim not in output:
+        if name in output:
+            raise FileExistsError(f"{folder}/{name} is not a job's result; choose another output")
+        output.create(claim, b"")
+    logger.info("writing %s/%s", folder, name)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_csv(
     rows: DataFrame, folder: str, name: str, header: Mapping[str, str] | None = None
 ) -> None:
@@ -19,22 +33,27 @@ def write_csv(
     """
     if header:
         rows = rows.select(*(F.col(column).alias(heading) for column, heading in header.items()))
-    rows.write.csv(f"{folder}/{name}", mode="overwrite", header=bool(header), escape='"')
-    logger.info("wrote %s/%s", folder, name)
+    _replacing_writer(rows, folder, name).csv(f"{folder}/{name}", header=bool(header), escape='"')
 
 
 def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as read back."""
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    logger.info("wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _replacing_writer(rows, folder, name).partitionBy(*partition_by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def write_table(rows: DataFrame, folder: str, table: str, *extra_columns: str) -> None:
+    """Store rows with a table's declared schema, so that the folder can be another job's input."""
+    store(conform(rows, table, *extra_columns), folder, f"{table}.parquet")
 
 
 def report(summary: DataFrame, folder: str, name: str) -> None:
-    """Write a summary of a few rows for people to read, as CSV under ``reports``."""
-    write_csv(summary, folder, f"reports/{name}", {column: column for column in summary.columns})
+    """Write a summary of a few rows for people to read, as one CSV file under ``reports``."""
+    header = {column: column for column in summary.columns}
+    in_order = summary.repartition(1).sortWithinPartitions(*header)
+    write_csv(in_order, folder, f"reports/{name}", header)
 
 
 def quarantine(rejected: DataFrame, folder: str, delivery: str | None = None) -> None:

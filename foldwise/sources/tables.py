@@ -32,7 +32,7 @@ def table_path(inputs: Inputs, name: str) -> str:
     return inputs[name]
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, *extra_columns: str) -> DataFrame:
     """The declared columns of the named table, or an error that lists what does not fit."""
     stored = dict(rows.dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
@@ -43,11 +43,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    if list(stored.items()) == list(declared.items()):
-        return rows
-    return rows.selectExpr(
-        *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
+    columns = (
+        column if stored[column] == kind else f"CAST({column} AS {kind}) AS {column}"
+        for column, kind in declared.items()
     )
+    return rows.selectExpr(*columns, *extra_columns)
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
@@ -57,8 +57,3 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     column as all nulls.
     """
     return conform(spark.read.parquet(table_path(inputs, name)), name)
-
-
-def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> None:
-    """Store rows with the named table's schema, so that the folder can be another job's input."""
-    conform(rows, name).write.mode(mode).parquet(table_path(folder, name))

@@ -56,5 +56,5 @@ def read_multiline_csv(spark: SparkSession, path: str, n_fields: int) -> DataFra
         columnNameOfCorruptRecord="malformed",
     )
     requoted = rf"""array_join(transform(array({", ".join(fields)}), field ->
-        IF(field RLIKE r'[",\r\n]', concat('"', replace(field, '"', '""'), '"'), field)), ',', '')"""
+        IF(field RLIKE r'[",\r\n]', '"' || replace(field, '"', '""') || '"', field)), ',', '')"""
     return _numbered(scan, f"coalesce(malformed, {requoted})")

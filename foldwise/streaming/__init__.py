@@ -2,5 +2,5 @@
 
 A job processes what has arrived and stops. Run again with the same ``output``, it carries on from
 its checkpoint. No row is ever dropped for being late, so there are no watermarks and state is kept
-for good; on a cluster, choose the RocksDB state store.
+for good. ``session.create_session`` therefore chooses the RocksDB state store.
 """

@@ -1,84 +1,58 @@
-"""Running streams over arriving files, and writing their batches exactly once."""
+"""Running streams over arriving files."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.sources.journal import Journal
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.tables import Inputs, given_path, read_table
 
-REPLAY_BATCHES = 3
+REPLAY_DELIVERIES = 3
 FILES_PER_BATCH = 1000
 
-# From a batch and its number to the rows that it changes in a table.
-type Changes = Callable[[DataFrame, int], DataFrame]
 
+class Arrivals:
+    """The streaming inputs of a job that keeps its checkpoints in ``folder``.
 
-def _replay(spark: SparkSession, inputs: Inputs, name: str, folder: str) -> tuple[str, int]:
-    """Deal a stored table into files once, and give their folder and how many make a batch.
-
-    Rows are dealt by a hash, so they arrive out of order, as late rows would.
-    """
-    replay = Journal(spark, f"{folder}/replay/{name}", SCHEMAS[name])
-    if 0 not in replay:
-        rows = read_table(spark, inputs, name)
-        n_files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
-        replay.commit(0, rows.repartition(n_files, *rows.columns), n_files=n_files)
-    return replay.path(0), replay.note(0)["n_files"] // REPLAY_BATCHES
-
-
-def read_arrivals(spark: SparkSession, inputs: Inputs, name: str, folder: str) -> DataFrame:
-    """The named table as a stream with its declared schema.
-
-    It follows the folder given as the input ``arriving_<name>``. Without one, the stored table is
-    replayed in a few batches, which is how a new stream is backfilled or tried out.
-    """
-    path, n_files = given_path(inputs, f"arriving_{name}"), FILES_PER_BATCH
-    if path is None:
-        path, n_files = _replay(spark, inputs, name, folder)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", n_files)
-    return reader.parquet(path)
-
-
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table. Spark's log of files keeps a repeated batch out."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
-def store_batch(
-    table: Journal, batch: DataFrame, number: int, changes: Changes | None = None
-) -> None:
-    """Store a batch, or the ``changes`` it brings, as a step. A repeated batch stores nothing."""
-    if number in table:
-        # Spark saves the state of a batch only when all of its rows have been read.
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.commit(number, changes(batch, number) if changes else batch)
-
-
-def upsert_into(
-    table: Journal, rows: DataFrame, changes: Changes | None = None
-) -> DataStreamWriter:
-    """Store each batch of updated rows as one step of a table, to be read with ``read_merged``.
-
-    A batch writes only what it changes, however large the table is.
+    A stream follows the folder given as the input ``arriving_<table>``. Without one, the stored
+    table is replayed, which is how a new stream is backfilled or tried out. A replay is dealt by a
+    hash into a few deliveries, so rows come out of order, and the streams restart for each.
     """
-    writer = rows.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, number: store_batch(table, batch, number, changes))
-
 
-def catch_up(folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run the streams side by side from their checkpoints until all arrivals are processed."""
-    queries = []
-    try:
-        for name, writer in writers.items():
-            resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-            queries.append(resumable.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
+        self._spark = spark
+        self._inputs = inputs
+        self._folder = folder
+        self._replayed: dict[str, DataFrame] = {}
+
+    def stream(self, table: str) -> DataFrame:
+        """The table as a stream with its declared schema."""
+        path = given_path(self._inputs, f"arriving_{table}")
+        if path is None:
+            self._replayed[table] = read_table(self._spark, self._inputs, table)
+            path = f"{self._folder}/replay/{table}/step=*"
+        reader = self._spark.readStream.schema(SCHEMAS[table])
+        reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+        return reader.parquet(path)
+
+    def catch_up(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        """Run the named streams from their checkpoints until all arrivals are processed."""
+        for delivery in range(REPLAY_DELIVERIES if self._replayed else 1):
+            for table, rows in self._replayed.items():
+                dealt = rows.where(f"pmod(xxhash64(*), {REPLAY_DELIVERIES}) = {delivery}")
+                Journal(self._spark, f"{self._folder}/replay/{table}").commit(delivery, dealt)
+            self._run(writers)
+
+    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        queries = []
+        try:
+            for name, writer in writers.items():
+                writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
+                queries.append(writer.trigger(availableNow=True).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()

@@ -18,7 +18,8 @@ from foldwise.plans.scores.classifiers import model_confusion
 from foldwise.runtime import output_folder
 from foldwise.sources.journal import Journal
 from foldwise.sources.tables import Inputs, read_table
-from foldwise.streaming.arrivals import append_to, catch_up, read_arrivals, upsert_into
+from foldwise.streaming.arrivals import Arrivals
+from foldwise.streaming.sinks import UpsertTable, append_to, on_updates
 
 # A slight ridge penalty keeps the weights of rare tags in bounds.
 COUNT_MODEL = LeastSquares(l2=1e-4)
@@ -79,8 +80,9 @@ def stream_issue_scoring(
     """Predict views, votes and comments of issues as they arrive, and append them to a table."""
     folder = output_folder(spark, output)
     store_count_models(spark, inputs, folder)
-    predictions = score_issues(read_arrivals(spark, inputs, "issues", folder), folder)
-    catch_up(folder, {"predictions": append_to(predictions, f"{folder}/predictions")})
+    arrivals = Arrivals(spark, inputs, folder)
+    predictions = score_issues(arrivals.stream("issues"), folder)
+    arrivals.catch_up({"predictions": append_to(predictions, f"{folder}/predictions")})
     return spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
 
 
@@ -89,8 +91,9 @@ def stream_classifier_metrics(
 ) -> DataFrame:
     """Keep each classifier's confusion counts, accuracy and F1 up to date while scores arrive."""
     folder = output_folder(spark, output)
-    counts = model_confusion(read_arrivals(spark, inputs, "class_scores", folder))
+    arrivals = Arrivals(spark, inputs, folder)
+    counts = model_confusion(arrivals.stream("class_scores"))
     running = with_metrics(counts).select("model_name", *CONFUSION, "accuracy", "f1")
-    table = Journal(spark, f"{folder}/metrics", running.schema.toDDL())
-    catch_up(folder, {"metrics": upsert_into(table, running)})
-    return table.read_merged(["model_name"])
+    table = UpsertTable(spark, f"{folder}/metrics", running.schema.toDDL(), ["model_name"])
+    arrivals.catch_up({"metrics": on_updates(running, table.upsert)})
+    return table.read()

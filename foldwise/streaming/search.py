@@ -1,5 +1,8 @@
 """Streams of the search log, its pages and its clicks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,27 +11,28 @@ from foldwise.operators.clicks import ENTROPY_THRESHOLD, PAGE, USER_QUERY_URL
 from foldwise.operators.joins import lookup
 from foldwise.plans.search.history import read_history
 from foldwise.plans.search.ranking import condensed_facts
-from foldwise.runtime import cached, in_parallel, output_folder
+from foldwise.runtime import cached, in_parallel, output_folder, ship_package
 from foldwise.sources import search_log
 from foldwise.sources.journal import Journal
 from foldwise.sources.schemas import RESULT_LIST
 from foldwise.sources.search_log import TABLE_OF_KIND, parse_log
 from foldwise.sources.tables import Inputs, read_table, table_path
-from foldwise.streaming.arrivals import append_to, catch_up, read_arrivals, store_batch, upsert_into
+from foldwise.streaming.arrivals import Arrivals
+from foldwise.streaming.sinks import UpsertTable, append_to, on_updates
+
+CLICKED_URL = [*PAGE, "url_id"]
 
+PAGE_KEY = "session_id BIGINT, serp_id BIGINT"
+CLICK_BUNDLES = f"{PAGE_KEY}, url_id BIGINT, time_passed_list ARRAY<BIGINT>"
 SESSION_SUMMARY = (
     "session_id BIGINT, day_no BIGINT, user_id BIGINT, n_pages BIGINT, n_clicks BIGINT,"
     " n_lines BIGINT, last_time BIGINT"
 )
 ENTROPY = "query_id BIGINT, n_rows BIGINT, n_clicks BIGINT, entropy DOUBLE"
-URL_COUNTS = "query_id BIGINT, url_id BIGINT, n_rows BIGINT"
-FIRST_LINES = (
-    f"session_id BIGINT, serp_id BIGINT, user_id BIGINT, query_id BIGINT, results {RESULT_LIST}"
-)
-RANKINGS = (
-    "session_id BIGINT, serp_id BIGINT,"
-    " ranking ARRAY<STRUCT<shown_rank: INT, url_id: BIGINT, new_rank: INT>>"
-)
+FACT_CHANGES = f"{PAGE_KEY}, query_id BIGINT, url_id BIGINT, n_rows BIGINT"
+USER_CLICKS = "user_id BIGINT, query_id BIGINT, url_id BIGINT, n_clicks BIGINT"
+FIRST_LINES = f"{PAGE_KEY}, user_id BIGINT, query_id BIGINT, results {RESULT_LIST}"
+RANKINGS = f"{PAGE_KEY}, ranking ARRAY<STRUCT<shown_rank: INT, url_id: BIGINT, new_rank: INT>>"
 
 
 def _session_summaries(parsed: DataFrame) -> DataFrame:
@@ -52,8 +56,9 @@ def stream_search_log_split(
 ) -> DataFrame:
     """Land the arriving log in three typed tables, and keep a running summary of each session."""
     folder = output_folder(spark, output)
-    parsed = parse_log(read_arrivals(spark, inputs, "search_log", folder))
-    summary = Journal(spark, f"{folder}/session_summary", SESSION_SUMMARY)
+    arrivals = Arrivals(spark, inputs, folder)
+    parsed = parse_log(arrivals.stream("search_log"))
+    summary = UpsertTable(spark, f"{folder}/session_summary", SESSION_SUMMARY, ["session_id"])
 
     def land(batch: DataFrame, number: int) -> None:
         with cached(batch):
@@ -64,41 +69,70 @@ def stream_search_log_split(
             parts[f"{folder}/quarantine"] = search_log.rejected_lines(batch)
             in_parallel(spark, lambda path: Journal(spark, path).commit(number, parts[path]), parts)
 
-    catch_up(
-        folder,
+    arrivals.catch_up(
         {
             "tables": parsed.writeStream.foreachBatch(land),
-            "session_summary": upsert_into(summary, _session_summaries(parsed)),
-        },
+            "session_summary": on_updates(_session_summaries(parsed), summary.upsert),
+        }
     )
-    return summary.read_merged(["session_id"])
+    return summary.read()
+
+
+def _bundle_clicks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per page and URL of each Arrow batch, with the times of its clicks."""
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(CLICKED_URL, use_threads=False)
+        bundles = groups.aggregate([("time_passed", "list")])
+        yield from bundles.select([*CLICKED_URL, "time_passed_list"]).to_batches()
 
 
 def stream_page_click_join(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, n_salts: int = 4
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Match arriving clicks with arriving pages, whichever comes first, and append the matches.
 
-    Adaptive execution does not split the state of a hot page, so each page is kept ``n_salts``
-    times and its clicks are divided among the copies. The number is fixed for an output's life.
+    Spark neither splits a hot key's state nor allows an aggregate ahead of a join of streams. Each
+    task therefore bundles its own clicks, and the bundles are spread out before they are unpacked.
     """
     folder = output_folder(spark, output)
+    ship_package(spark)
+    arrivals = Arrivals(spark, inputs, folder)
+    # Two flat lists take half as much room in the state as one list of pairs.
     pages = (
-        read_arrivals(spark, inputs, "search_pages", folder)
-        .select(*PAGE, "query_id", "results")
+        arrivals.stream("search_pages")
+        .selectExpr(*PAGE, "query_id", "(results.url_id, results.domain_id) AS shown")
         .dropDuplicates(PAGE)
-        .withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1:d}))"))
-    )
-    arriving_clicks = read_arrivals(spark, inputs, "search_clicks", folder).withColumn(
-        "salt", F.expr(f"pmod(hash(_metadata.file_name, _metadata.row_index), {n_salts:d})")
     )
-    matches = clicks.locate_click(arriving_clicks.join(pages, [*PAGE, "salt"])).selectExpr(
-        *PAGE, "time_passed AS click_time", "url_id", "query_id", "shown_rank", "domain_id"
+    bundles = arrivals.stream("search_clicks").mapInArrow(_bundle_clicks, CLICK_BUNDLES)
+    described = ["url_id", "query_id", "shown_rank", "domain_id"]
+    matches = (
+        clicks.locate_click(bundles.join(pages, PAGE), "shown")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .select(*PAGE, F.explode("time_passed_list").alias("click_time"), *described)
     )
-    catch_up(folder, {"matched_clicks": append_to(matches, f"{folder}/matched_clicks")})
+    arrivals.catch_up({"matched_clicks": append_to(matches, f"{folder}/matched_clicks")})
     return spark.read.schema(matches.schema).parquet(f"{folder}/matched_clicks")
 
 
+def _stored_page_queries(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame:
+    """The query of each page of a known session, stored once for all batches."""
+    stored = Journal(spark, f"{folder}/page_queries", f"{PAGE_KEY}, query_id BIGINT")
+    if 0 not in stored:
+        pages = read_table(spark, inputs, "search_pages").select(*PAGE, "query_id").dropna()
+        sessions = read_table(spark, inputs, "search_sessions").select("session_id")
+        stored.commit(0, lookup(pages.distinct(), sessions.distinct(), ["session_id"], "inner"))
+    return stored.read_last()
+
+
+def _fact_changes(new_clicks: DataFrame, pages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A click adds a fact row for its URL. A page's first click also takes its unclicked row."""
+    added = new_clicks.groupBy(*PAGE, "url_id").agg(F.count("*").alias("n_rows"))
+    clicked_pages = new_clicks.select(*PAGE).distinct().withColumn("n_rows", F.lit(-1))
+    taken_before = earlier.where("n_rows < 0").select(*PAGE, "step")
+    taken = clicked_pages.join(taken_before, PAGE, "left").where("step IS NULL").drop("step")
+    return lookup(added.unionByName(taken, allowMissingColumns=True), pages, PAGE, "inner")
+
+
 def stream_click_entropy(
     spark: SparkSession,
     inputs: Inputs,
@@ -108,35 +142,26 @@ def stream_click_entropy(
 ) -> DataFrame:
     """Keep each query's click entropy up to date while clicks arrive for the stored pages.
 
-    Every page starts as one unclicked fact row. A click adds a row for its URL, and a page's first
-    click also takes the unclicked row away. Only queries whose counts changed are worked out again.
+    Every page starts as one unclicked fact row, and each batch records how it changes those rows.
+    Only the queries that a batch touches are worked out and written again.
     """
     folder = output_folder(spark, output)
-    stored = Journal(spark, f"{folder}/pages", "session_id BIGINT, serp_id BIGINT, query_id BIGINT")
-    if 0 not in stored:
-        pages = read_table(spark, inputs, "search_pages").select(*PAGE, "query_id").dropna()
-        sessions = read_table(spark, inputs, "search_sessions").select("session_id")
-        stored.commit(0, lookup(pages.distinct(), sessions.distinct(), ["session_id"], "inner"))
-    pages = stored.read_last()
-
-    matched = read_arrivals(spark, inputs, "search_clicks", folder).join(pages, PAGE)
-    added = matched.selectExpr("query_id", "url_id", "1L AS change")
-    removed = matched.dropDuplicates(PAGE).selectExpr("query_id", "bigint(NULL)", "-1L")
-    running = added.union(removed).groupBy("query_id", "url_id").agg(F.sum("change").alias("n_rows"))
-    counts = Journal(spark, f"{folder}/url_counts", URL_COUNTS)
-    entropy = Journal(spark, f"{folder}/entropy", ENTROPY)
+    pages = _stored_page_queries(spark, inputs, folder)
+    unclicked = pages.selectExpr("query_id", "bigint(NULL) AS url_id", "1L AS n_rows")
+    changes = Journal(spark, f"{folder}/fact_changes", FACT_CHANGES)
+    entropy = UpsertTable(spark, f"{folder}/entropy", ENTROPY, ["query_id"])
 
-    def changed_entropy(changed_counts: DataFrame, number: int) -> DataFrame:
-        store_batch(counts, changed_counts, number)
-        queries = counts.read([number]).select("query_id").distinct()
-        unclicked = pages.selectExpr("query_id", "bigint(NULL) AS url_id", "1L AS n_rows")
-        facts = counts.read_merged(["query_id", "url_id"]).union(unclicked)
-        changed = lookup(facts, queries, ["query_id"], "left_semi")
-        return clicks.query_entropy(changed).where("n_clicks > 0").drop("shannon_entropy")
+    def update(batch: DataFrame, number: int) -> None:
+        changes.commit(number, _fact_changes(batch, pages, changes.read()))
+        touched = changes.read([number]).select("query_id").distinct()
+        facts = changes.read().select(*unclicked.columns).union(unclicked)
+        measured = clicks.query_entropy(lookup(facts, touched, ["query_id"], "inner"))
+        entropy.upsert(measured.where("n_clicks > 0").drop("shannon_entropy"), number)
 
-    catch_up(folder, {"entropy": upsert_into(entropy, running, changed_entropy)})
-    current = entropy.read_merged(["query_id"])
-    return current.withColumn("personalise", clicks.worth_personalising(threshold))
+    arrivals = Arrivals(spark, inputs, folder)
+    arriving_clicks = arrivals.stream("search_clicks")
+    arrivals.catch_up({"entropy": arriving_clicks.writeStream.foreachBatch(update)})
+    return entropy.read().withColumn("personalise", clicks.worth_personalising(threshold))
 
 
 def _stored_gated_clicks(
@@ -144,11 +169,7 @@ def _stored_gated_clicks(
 ) -> DataFrame:
     """Store the history's entropy and the users' clicks on personalised queries, once."""
     entropy = Journal(spark, f"{folder}/history_entropy", ENTROPY)
-    user_clicks = Journal(
-        spark,
-        f"{folder}/history_clicks",
-        "user_id BIGINT, query_id BIGINT, url_id BIGINT, n_clicks BIGINT",
-    )
+    user_clicks = Journal(spark, f"{folder}/history_clicks", USER_CLICKS)
     if 0 not in user_clicks:
         facts = condensed_facts(read_history(spark, inputs))
         entropy.commit(0, clicks.query_entropy(facts))
@@ -157,24 +178,13 @@ def _stored_gated_clicks(
     return user_clicks.read_last()
 
 
-def stream_rerank_pages(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: str | None = None,
-    *,
-    threshold: float = ENTROPY_THRESHOLD,
-) -> DataFrame:
-    """Re-rank test pages as they arrive in the raw log, against the stored click history.
+def _first_lines(parsed: DataFrame) -> DataFrame:
+    """The first line so far of each session, and of each page that ever came as a test page.
 
-    The state holds the first line so far of each session and page. When a late line takes that
-    place, the session's test pages are ranked again and replace their earlier rankings.
+    A session line has no page number. A page has results only if its first line is a test page.
     """
-    folder = output_folder(spark, output)
-    user_clicks = _stored_gated_clicks(spark, inputs, folder, threshold)
-    parsed = parse_log(read_arrivals(spark, inputs, "search_log", folder))
     content = "(user_id, query_id, IF(record_type = 'T', results, NULL) AS results)"
-    # A session line has no page number, so it is a group of its own.
-    first_lines = (
+    return (
         parsed.where("kind IN ('session', 'page')")
         .groupBy(*PAGE)
         .agg(
@@ -184,26 +194,44 @@ def stream_rerank_pages(
         .where("matters")
         .select(*PAGE, "first.*")
     )
-    lines = Journal(spark, f"{folder}/first_lines", FIRST_LINES)
-    rankings = Journal(spark, f"{folder}/rankings", RANKINGS)
 
-    def changed_rankings(changed_lines: DataFrame, number: int) -> DataFrame:
-        store_batch(lines, changed_lines, number)
-        touched = lines.read([number]).select("session_id").distinct()
-        current = lines.read_merged(PAGE).join(touched, "session_id", "left_semi")
+
+def stream_rerank_pages(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    threshold: float = ENTROPY_THRESHOLD,
+) -> DataFrame:
+    """Re-rank test pages as they arrive in the raw log, against the stored click history.
+
+    When a late line turns out to be the first about a session or page, that session's test pages
+    are ranked again and replace their earlier rankings. An output keeps the history and the
+    threshold that it started with.
+    """
+    folder = output_folder(spark, output)
+    user_clicks = _stored_gated_clicks(spark, inputs, folder, threshold)
+    lines = UpsertTable(spark, f"{folder}/first_lines", FIRST_LINES, PAGE)
+    rankings = UpsertTable(spark, f"{folder}/rankings", RANKINGS, PAGE)
+
+    def update(changed_lines: DataFrame, number: int) -> None:
+        lines.upsert(changed_lines, number)
+        touched = lines.written_by(number).select("session_id").distinct()
+        current = lookup(lines.read(), touched, ["session_id"], "left_semi")
         users = current.where("serp_id IS NULL").select("session_id", "user_id")
         pages = current.where("serp_id IS NOT NULL").drop("user_id")
         ranked = clicks.rerank_pages(
             lookup(pages, users, ["session_id"], "inner"), user_clicks, keep_empty=True
         )
-        entry = "IF(shown_rank IS NULL, NULL, (shown_rank, url_id, new_rank))"
-        return ranked.groupBy(*PAGE).agg(F.expr(f"collect_list({entry}) AS ranking"))
+        entries = "collect_list(IF(shown_rank IS NULL, NULL, (shown_rank, url_id, new_rank)))"
+        rankings.upsert(ranked.groupBy(*PAGE).agg(F.expr(f"{entries} AS ranking")), number)
 
-    catch_up(
-        folder,
+    arrivals = Arrivals(spark, inputs, folder)
+    parsed = parse_log(arrivals.stream("search_log"))
+    arrivals.catch_up(
         {
             "quarantine": append_to(search_log.rejected_lines(parsed), f"{folder}/quarantine"),
-            "rankings": upsert_into(rankings, first_lines, changed_rankings),
-        },
+            "rankings": on_updates(_first_lines(parsed), update),
+        }
     )
-    return rankings.read_merged(PAGE).select(*PAGE, F.inline("ranking"))
+    return rankings.read().select(*PAGE, F.inline("ranking"))

@@ -26,7 +26,8 @@ def _search_tables():
             query = chance.choice([7, 7, 7, 8, 9, session, None])
             urls = [10 * (query or 0) + place for place in range(6)]
             shown = [(url, chance.choice([url // 2] * 5 + [None])) for url in urls]
-            results = chance.choice([shown] * 5 + [None, [], [(None, 1), None, *shown, (urls[2], 5)]])
+            odd_lists = [None, [], [(None, 1), None, *shown, (urls[2], 5)]]
+            results = chance.choice([shown] * 5 + odd_lists)
             kind = "T" if (day or 0) > 27 and chance.random() < 0.6 else "Q"
             pages += [(session, page, kind, page, query, "1,2", results)] * chance.choice([1, 1, 2])
             for _ in range(chance.randrange(4) * (kind == "Q")):
@@ -194,6 +195,7 @@ def csv_line(*fields) -> str:
 
 
 WHEN = "2013-03-10 02:30:00"
+TWO_LONG_LINES = "two\nlines " + '"x' * 9000
 FEEDS = {
     "passengers_train": [
         "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked",
@@ -211,10 +213,10 @@ FEEDS = {
         "11,0,1234567890,N,male,22,1,0,T,7,,S",
         "",
     ],
-    "passengers_test": ["12,3,N,male,,1,0,T,,,S", "12,3,N,male,,1,0,T,,,S", "13,0,3,N,m,1,1,0,T,7,,S"],
+    "passengers_test": ["12,3,N,male,,1,0,T,,,S"] * 2 + ["13,0,3,N,m,1,1,0,T,7,,S"],
     "issues_train": [
         "id,latitude,longitude,summary,description,votes,comments,views,source,created_time,tag",
-        csv_line(BIG, 41.5, -87, 'A "b", c\\', "two\nlines " + '"x' * 9000, 1, -1, "", "NA", WHEN, ""),
+        csv_line(BIG, 41.5, -87, 'A "b", c\\', TWO_LONG_LINES, 1, -1, "", "NA", WHEN, ""),
         csv_line(5, "", "", "first", "", 1, 2, 3, "web", WHEN, "tree"),
         csv_line(5, " 1e1 ", "", " second ", "", " 4 ", 5, 6, "web", WHEN, "tree"),
         csv_line(6, 1, 1, "s", "d", 1, 2, 3, "web", "2013-02-30 00:00:00", "tree"),
@@ -225,8 +227,13 @@ FEEDS = {
         csv_line(6, 1, 1, "s", "too\nshort"),
         csv_line(7, 1, 1, "s", "d", 1, 2, 3, "web", WHEN, "tree"),
     ],
-    "issues_test": [csv_line(7, 2, 2, "again", "", "", WHEN, "NA"), csv_line(8, 2, 2, "", "", "", "", "")],
-    "vectors_train": [" 1 " + ",-1.5e-2 " * 40, "2" + ",1" * 40, "0" + ",1" * 39, "0" + ", .5" * 40],
+    "issues_test": [f"7,2,2,again,,,{WHEN},NA", "8,2,2,,,,,"],
+    "vectors_train": [
+        " 1 " + ",-1.5e-2 " * 40,
+        "2" + ",1" * 40,
+        "0" + ",1" * 39,
+        "0" + ", .5" * 40,
+    ],
     "vectors_test": ["3" + ",3" * 39, "", "1e999" + ",3" * 39, "inf" + ",3" * 39, "3" + ",3" * 39],
     "loans": [
         "id, whole ,mixed,huge,word,none,,id",
@@ -251,7 +258,8 @@ def _class_scores():
             p1 = chance.choice([chance.random(), 0.5, 0.99, 0.95, 0.0, 1.0] if case % 7 else [0.97])
             pair = chance.choice([(1 - p1, p1)] * 25 + [(None, p1), (0.2, NAN), (-0.1, 1.1)])
             rows += [(case, model, case % 3 - 1, label, *pair)] * (chance.random() < 0.97)
-    return [*rows, (1, "only_ones", 1, 1, 0.3, 0.7), (2, "", 1, 0, 1.0, -0.0), (3, "", 1, 0, 1.0, 0.0)]
+    rows += [(1, "only_ones", 1, 1, 0.3, 0.7), (2, "", 1, 0, 1.0, -0.0), (3, "", 1, 0, 1.0, 0.0)]
+    return rows
 
 
 def _forecasts():

@@ -137,7 +137,7 @@ def stopped_at(journal: str, step: int):
             raise InterruptedError("stopped by the test")
         commit(self, number, rows, **note)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Journal, "commit", stopping_commit)
         yield
 

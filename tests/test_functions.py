@@ -71,7 +71,8 @@ def test_days_before_counts_whole_periods(spark, anchor, moments):
 
 def test_any_days_of_the_week_can_be_flagged(spark):
     saturday_to_monday = [datetime(2013, 9, day, 23, 30) for day in (28, 29, 30)]
-    for flag, expected in (dates.weekday_flag("x"), [0, 0, 1]), (dates.weekday_flag("x", (5, 6)), [1, 1, 0]):
+    monday, weekend = dates.weekday_flag("x"), dates.weekday_flag("x", (5, 6))
+    for flag, expected in (monday, [0, 0, 1]), (weekend, [1, 1, 0]):
         assert apply(spark, flag, "TIMESTAMP_NTZ", saturday_to_monday) == expected
 
 

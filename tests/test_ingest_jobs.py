@@ -43,23 +43,26 @@ def test_every_record_is_stored_quarantined_or_a_header(spark, built, output, jo
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("job, feed, table", INGESTS)
-def test_files_give_the_same_as_delivered_records(spark, built, tmp_path, job, feed, table, line_end):
+def test_files_give_the_same_as_records(spark, built, tmp_path, job, feed, table, line_end):
     files = write_feed(tmp_path, f"{feed}_train", line_end)
     files |= write_feed(tmp_path, f"{feed}_test", line_end, zipped=True)
-    from_files, from_table = job(spark, files, f"{tmp_path}/a"), job(spark, built, f"{tmp_path}/b")
-    assert [r[1:] for r in sorted(from_files.collect())] == [r[1:] for r in sorted(from_table.collect())]
+    from_files = sorted(job(spark, files, f"{tmp_path}/a").collect())
+    from_table = sorted(job(spark, built, f"{tmp_path}/b").collect())
+    assert [row[1:] for row in from_files] == [row[1:] for row in from_table]
     assert quarantined(spark, f"{tmp_path}/a") == quarantined(spark, f"{tmp_path}/b")
 
 
 def test_quotes_padding_and_backslashes_are_read_as_written(spark, built):
     accepted = sorted(passenger_csv_ingest(spark, built).where("status = 'ok'").collect())
     assert [row.passenger_id for row in accepted] == [1, 2, 12, 12]
-    assert accepted[0][3:] == (1, 0, 3, 'Roe, Mr. Al "Bo"', "male", 22, 1, 0, "A/5 \\", 7.25, None, "S")
+    name = 'Roe, Mr. Al "Bo"'
+    assert accepted[0][3:] == (1, 0, 3, name, "male", 22, 1, 0, "A/5 \\", 7.25, None, "S")
     assert accepted[1][3:] == (2, 1, 1, " padded ", None, 5, 0, 0, '"', 5, "C85", None)
 
 
 def test_loans_are_stored_with_the_inferred_types(spark, tmp_path, output):
-    loan_csv_type_inference(spark, write_feed(tmp_path, "loans", zipped=True), output)
+    path = write_feed(tmp_path, "loans", zipped=True)["loans"]
+    loan_csv_type_inference(spark, {"loans_csv": path, "loans": "the stored table"}, output)
     stored = spark.read.parquet(f"{output}/delivered_loans")
     assert stored.dtypes[1:6] == [
         ("whole", "bigint"),

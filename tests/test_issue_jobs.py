@@ -75,10 +75,12 @@ def test_term_counts(spark, built, count_matrix):
 
 
 def test_latent_coordinates_keep_the_leading_singular_values(spark, built, count_matrix):
-    rows = to_pandas(text.issue_text_svd(spark, built), "issue_id", "component").coordinate.unstack()
+    coordinates = to_pandas(text.issue_text_svd(spark, built), "issue_id", "component")
+    rows = coordinates.coordinate.unstack()
     _, values, directions = np.linalg.svd(count_matrix[IS_KNOWN])
     assert list((rows[IS_KNOWN] ** 2).sum()) == approx(values[:20] ** 2)
-    assert rows.abs().to_numpy()[:, :5] == approx(abs(count_matrix @ directions[:5].T).to_numpy(), abs=1e-6)
+    leading = count_matrix.to_numpy() @ directions[:5].T
+    assert rows.abs().to_numpy()[:, :5] == approx(abs(leading), abs=1e-6)
 
 
 def test_hashed_text_has_unit_length(spark, built):
@@ -92,7 +94,8 @@ def test_hashed_text_has_unit_length(spark, built):
 
 
 def test_holdouts_are_exact_and_independent(spark, built):
-    held = to_pandas(samples.issue_holdout_splits(spark, built), "issue_id", "seed").held_out.unstack()
+    splits = to_pandas(samples.issue_holdout_splits(spark, built), "issue_id", "seed")
+    held = splits.held_out.unstack()
     n_issues = IS_KNOWN.sum()
     assert len(held) == n_issues
     assert list(held.sum()) == [math.ceil(n_issues / 5)] * 5 + [math.ceil(2 * n_issues / 5)]
@@ -111,7 +114,8 @@ def test_thinning_keeps_about_a_tenth(spark, built):
 
 def test_exports_read_back(spark, built, output):
     lengths = profiles.issue_text_length_export(spark, built, output).collect()
-    assert sorted(tuple(map(int, row)) for row in read_csv(f"{output}/text_lengths")) == sorted(lengths)
+    written = read_csv(f"{output}/text_lengths")
+    assert sorted(tuple(map(int, row)) for row in written) == sorted(lengths)
     profiles.issue_zero_baseline(spark, built, output)
     zeros = [[str(key), "0", "0", "0"] for key in np.array(IDS)[~IS_KNOWN]]
     assert sorted(read_csv(f"{output}/predictions")) == zeros
@@ -153,7 +157,8 @@ def test_robust_regression_is_linear_and_no_worse_than_least_squares(spark, buil
 def test_the_isotonic_curve_is_the_best_rising_one(spark, built):
     days = to_pandas(views.issue_isotonic_views(spark, built), "days_before")
     assert days.n_issues.sum() == IS_KNOWN.sum()
-    assert list(days.fitted) == approx(rising_fit(days.mean_log_views.to_numpy(), days.n_issues.to_numpy()))
+    expected = rising_fit(days.mean_log_views.to_numpy(), days.n_issues.to_numpy())
+    assert list(days.fitted) == approx(expected)
 
 
 def test_selection_keeps_the_planted_feature(spark, built, output, slots):
@@ -167,7 +172,8 @@ def test_selection_keeps_the_planted_feature(spark, built, output, slots):
 
 
 def test_a_folds_own_views_do_not_reach_its_predictions(spark, built, output, tmp_path):
-    rows = to_pandas(views.issue_views_cross_validation(spark, built, output, n_folds=3), "issue_id")
+    result = views.issue_views_cross_validation(spark, built, output, n_folds=3)
+    rows = to_pandas(result, "issue_id")
     reported = read_report(output, "error_summary").set_index("model_name").mean_error
     for model in ("forest", "boosted", "blend"):
         errors = rows[model].clip(0) - rows.log_views
@@ -182,11 +188,13 @@ def test_a_folds_own_views_do_not_reach_its_predictions(spark, built, output, tm
 
 
 def test_regressors_are_ranked_by_held_out_error(spark, built):
-    rows = to_pandas(comparison.issue_regressor_comparison(spark, built, n_seeds=2), "model_name", "seed")
+    result = comparison.issue_regressor_comparison(spark, built, n_seeds=2)
+    rows = to_pandas(result, "model_name", "seed")
     models = rows.groupby("model_name").mean().sort_values("model_rank")
     assert list(models.model_rank) == list(range(1, 11)) and models.index[-1] == "zero"
     assert list(models.rmsle) == approx(sorted(models.mean_rmsle))
-    assert models.rmsle[["tree_3", "tree_8", "boosted", "adaboost_trees"]].max() < 0.2 * models.rmsle["zero"]
+    trees = ["tree_3", "tree_8", "boosted", "adaboost_trees"]
+    assert models.rmsle[trees].max() < 0.2 * models.rmsle["zero"]
 
     held = samples.issue_holdout_splits(spark, built).where("seed = 1 AND held_out")
     is_held = np.isin(IDS, to_pandas(held, "issue_id").index)
@@ -197,7 +205,8 @@ def test_regressors_are_ranked_by_held_out_error(spark, built):
         penalised_fit(matrix[trains], count[trains])(matrix[is_held]).clip(0)
         for count in np.expm1(TRUE_LOGS).to_numpy().T
     ]
-    assert rows.rmsle["least_squares", 1] == approx(rms(np.log1p(plain).T - TRUE_LOGS[is_held]), rel=1e-4)
+    expected = rms(np.log1p(plain).T - TRUE_LOGS[is_held])
+    assert rows.rmsle["least_squares", 1] == approx(expected, rel=1e-4)
 
 
 def test_tags_are_filled_from_their_words_and_a_rerun_resumes(spark, built, output):
@@ -220,11 +229,12 @@ def test_tags_are_filled_from_their_words_and_a_rerun_resumes(spark, built, outp
     assert turns.n_untagged.iloc[-1] == (rows.filled_tag == "NA").sum()
 
 
-def test_the_evolved_formula_is_what_it_says_and_a_resumed_run_finds_it(spark, built, output, slots):
+def test_a_resumed_search_finds_the_same_formula_and_applies_it(spark, built, output, slots):
     unbroken = formulas.issue_formula_search(spark, built, n_generations=15).first().formula
     with stopped_at("progress", 8):
         formulas.issue_formula_search(spark, built, output, n_generations=15)
-    rows = to_pandas(formulas.issue_formula_search(spark, built, output, n_generations=15), "issue_id")
+    resumed = formulas.issue_formula_search(spark, built, output, n_generations=15)
+    rows = to_pandas(resumed, "issue_id")
     assert set(rows.formula) == {unbroken}
     assert (rows.split == "held").sum() == math.ceil(2 * IS_KNOWN.sum() / 5)
     assert hidden_error(rows.formula_value.clip(0)) < 1

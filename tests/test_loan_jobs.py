@@ -6,7 +6,6 @@ from pytest import approx
 
 from foldwise.plans.loans import features, regression
 from foldwise.sources.schemas import LOAN_MEASURES
-from foldwise.sources.tables import read_table
 from tests.brute_force import penalised_fit
 from tests.made_up import LOANS, TRUE_LOSSES
 from tests.support import read_csv, rms, to_pandas, write_tables
@@ -71,6 +70,7 @@ def test_near_medians_fill_the_stored_loans(spark, built, output):
         row = fills.loc[name]
         assert (row.n_present, row.n_missing) == (values.count(), values.isna().sum())
         assert row.fill_value in set(values) if row.n_present else np.isnan(row.fill_value)
-        assert max(sum(values < row.fill_value), sum(values > row.fill_value)) <= 0.501 * row.n_present
-    stored = to_pandas(read_table(spark, output, "loans"), "loan_id")
+        larger_side = max(sum(values < row.fill_value), sum(values > row.fill_value))
+        assert larger_side <= 0.501 * row.n_present
+    stored = to_pandas(spark.read.parquet(f"{output}/filled_loans"), "loan_id")
     np.testing.assert_array_equal(stored, TABLE.fillna(fills.fill_value))

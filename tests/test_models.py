@@ -115,7 +115,8 @@ def test_adaboost_stops_at_a_perfect_fit(spark, learner):
 
 def test_huber_regression_ignores_outliers(spark):
     labels = FEATURES @ [1, -2, 0, 0.5] + 1e4 * (np.arange(400) % 50 == 0)
-    assert fit_one(spark, HuberRegression(), labels=labels).weights == approx([1, -2, 0, 0.5], abs=0.01)
+    model = fit_one(spark, HuberRegression(), labels=labels)
+    assert model.weights == approx([1, -2, 0, 0.5], abs=0.01)
 
 
 def test_each_fit_gets_the_penalty_with_the_lowest_error(spark):
@@ -140,7 +141,8 @@ def test_logistic_regression_agrees_with_mllib(spark, learner):
     ).fit(rows.withColumn("features", array_to_vector("features")).coalesce(1))
     with TrainingSet(rows) as training:
         ours = learner.log_odds(training)[0]
-    assert [ours.intercept, *ours.weights] == approx([theirs.intercept, *theirs.coefficients], abs=0.02)
+    assert ours.intercept == approx(theirs.intercept, abs=0.02)
+    assert ours.weights == approx(theirs.coefficients.toArray(), abs=0.02)
 
 
 def test_the_kernel_model_separates_rings_that_no_line_can(spark):

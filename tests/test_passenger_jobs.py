@@ -140,7 +140,8 @@ def test_classifiers_beat_the_majority_on_hidden_labels(spark, built, output):
         spark, {"feature_sets": output}, output, models=["logistic"], scaling="minmax", balanced=40
     )
     assert sampled.where("split = 'train' AND model_name = 'logistic'").count() == 80
-    assert dict(metrics_history(spark, output).read().groupBy("step").count().collect()) == {1: 9, 2: 2}
+    history = metrics_history(spark, output).read()
+    assert dict(history.groupBy("step").count().collect()) == {1: 9, 2: 2}
 
 
 def test_the_labels_of_a_fold_do_not_reach_its_predictions(spark, built, tmp_path):
@@ -184,7 +185,8 @@ def test_nested_search_picks_winners_without_the_outer_fold(spark, built, tmp_pa
 
 
 def test_importance_finds_the_planted_feature(spark, built, output):
-    ranking = to_pandas(classifiers.passenger_feature_importance(spark, built, output), "importance_rank")
+    result = classifiers.passenger_feature_importance(spark, built, output)
+    ranking = to_pandas(result, "importance_rank")
     assert set(ranking.feature_name) == set(features.MODEL_FEATURES)
     assert ranking.importance.sum() == approx(1) and ranking.importance.is_monotonic_decreasing
     assert set(ranking.feature_name[:2]) == {"sex_code", "is_mr"}

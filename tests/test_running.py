@@ -7,12 +7,15 @@ import pytest
 from foldwise import cli, runtime
 from foldwise.jobs import JOBS
 from foldwise.sources.journal import fingerprint
-from tests.support import read_csv
+from tests.made_up import TABLES
+from tests.support import change_times, read_csv, write_tables
 
 
 def test_options_reach_the_job_and_its_result_is_stored(spark, built, output):
-    cli.main(["search_rerank_backtest", "--input", built, "--output", output, "--thresholds", "0.25", "3"])
-    assert sorted(row.threshold for row in spark.read.parquet(f"{output}/result").collect()) == [0.25, 3]
+    options = ["--input", built, "--output", output, "--thresholds", "0.25", "3"]
+    cli.main(["search_rerank_backtest", *options])
+    stored = spark.read.parquet(f"{output}/result")
+    assert sorted(row.threshold for row in stored.collect()) == [0.25, 3]
 
 
 def test_a_named_path_replaces_a_table_of_the_folder(spark, built, empty, output):
@@ -28,6 +31,14 @@ def test_every_job_explains_itself(capsys):
         assert "--output" in capsys.readouterr().out
 
 
+def test_a_job_does_not_replace_data_that_no_job_wrote(spark, tmp_path):
+    folder = write_tables(tmp_path, **TABLES)
+    stored = change_times(folder, "passengers.parquet")
+    with pytest.raises(FileExistsError):
+        JOBS["passenger_csv_ingest"](spark, folder, folder)
+    assert change_times(folder, "passengers.parquet") == stored
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

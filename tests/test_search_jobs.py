@@ -43,14 +43,16 @@ def tiny(tmp_path_factory):
 
 
 def written_urls(output, session):
-    return [int(url) for found, url in read_csv(f"{output}/ranking", HEADER) if int(found) == session]
+    lines = read_csv(f"{output}/ranking", HEADER)
+    return [int(url) for found, url in lines if int(found) == session]
 
 
 def test_entropy_and_scores(spark, tiny):
     entropy = to_pandas(history.search_click_entropy(spark, tiny), "query_id")
     assert list(entropy.entropy) == approx([1.834876, 0.5], abs=1e-6)
     assert list(entropy.shannon_entropy) == approx([1.5, 0])
-    scores = to_pandas(ranking.search_personal_scores(spark, tiny), "session_id", "url_id").url_score
+    results = ranking.search_personal_scores(spark, tiny)
+    scores = to_pandas(results, "session_id", "url_id").url_score
     expected = {(4, 72): 2 / 5.5, (4, 74): 1 / 5.5, (4, 76): 1 / 5.5, (5, 83): 0.4}
     assert scores[scores > 0].to_dict() == approx(expected)
 
@@ -98,7 +100,8 @@ def test_text_files_are_read_in_order_across_splits(spark, tmp_path, output):
     table = write_tables(tmp_path / "table", search_log=enumerate(lines, start=1))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert_same(raw_log.search_log_split(spark, files), run_sql(table, sql.LOG_LINES))
-    assert_same(raw_log.search_log_to_ranking(spark, files, output), run_sql(table, sql.LOG_RANKING))
+    ranked = raw_log.search_log_to_ranking(spark, files, output)
+    assert_same(ranked, run_sql(table, sql.LOG_RANKING))
 
 
 def test_ranking_resumes_only_from_the_tables_of_the_same_log(spark, built, sample, output):
@@ -109,7 +112,8 @@ def test_ranking_resumes_only_from_the_tables_of_the_same_log(spark, built, samp
 
     with stopped_at("splits", 3):
         raw_log.search_log_to_ranking(spark, sample, output)
-    assert_same(raw_log.search_log_to_ranking(spark, built, output), run_sql(built, sql.LOG_RANKING))
+    ranked = raw_log.search_log_to_ranking(spark, built, output)
+    assert_same(ranked, run_sql(built, sql.LOG_RANKING))
 
 
 def test_a_delivery_counts_once_across_stops_and_reruns(spark, built, output):

@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 
 from foldwise.plans.search.sql import LOG_LINES
+from foldwise.runtime import small_table
 from foldwise.sources.tables import read_table
-from foldwise.streaming import scoring, search, sql
+from foldwise.streaming import scoring, search, sinks, sql
 from tests.made_up import TABLES, TRUE_COUNTS
 from tests.support import assert_same, rms, run_sql, stopped_at, to_pandas, write_rows
 
+PAGES_AND_CLICKS = ["search_pages", "search_clicks"]
+
 
 def forget_last_commit(output):
     """Leave the checkpoints as if the job had died just before it marked its last batch done."""
@@ -40,7 +43,7 @@ def run_in_three_deliveries(spark, job, built, tmp_path, arriving, stopping_tabl
 @pytest.mark.parametrize(
     "job, arriving, stopping_table, statement",
     [
-        (search.stream_page_click_join, ["search_pages", "search_clicks"], None, sql.MATCHED_CLICKS),
+        (search.stream_page_click_join, PAGES_AND_CLICKS, None, sql.MATCHED_CLICKS),
         (search.stream_click_entropy, ["search_clicks"], "entropy", sql.CLICKED_QUERY_ENTROPY),
         (search.stream_rerank_pages, ["search_log"], "rankings", sql.ARRIVING_PAGE_RANKING),
         (scoring.stream_classifier_metrics, ["class_scores"], "metrics", sql.CLASSIFIER_METRICS),
@@ -65,6 +68,18 @@ def test_every_arriving_line_lands_in_one_table(spark, built, tmp_path, output):
         assert_same(spark.read.parquet(f"{output}/{folder}").select("line_no"), expected)
 
 
+def test_upserts_outlive_snapshots_and_repeats(spark, output, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
+    schema, expected = "key INT, value INT", {}
+    table = sinks.UpsertTable(spark, output, schema, ["key"])
+    for number, changes in enumerate([{1: 1, 2: 2}, {2: None}, {}, {3: 3, 1: 4}, {3: 5}]):
+        table.upsert(small_table(spark, changes.items(), schema), number)
+        table.upsert(small_table(spark, [(9, 9)], schema), number)
+        expected |= changes
+        assert sorted(table.read().collect()) == sorted(expected.items())
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"step=3", "step=4"}
+
+
 def test_a_late_earlier_line_withdraws_a_ranking(spark, built, tmp_path, output):
     inputs = {name: f"{built}/{name}.parquet" for name in TABLES}
     inputs["arriving_search_log"] = f"{tmp_path}/log"
@@ -80,7 +95,8 @@ def test_a_late_earlier_line_withdraws_a_ranking(spark, built, tmp_path, output)
 
 
 def test_arriving_issues_get_what_the_stored_models_give(spark, built, tmp_path, output):
-    result = run_in_three_deliveries(spark, scoring.stream_issue_scoring, built, tmp_path, ["issues"])
+    job = scoring.stream_issue_scoring
+    result = run_in_three_deliveries(spark, job, built, tmp_path, ["issues"])
     assert_same(result, scoring.score_issues(read_table(spark, built, "issues"), output).toArrow())
     test = to_pandas(result.where("is_test"), "issue_id")
     hidden = np.log1p([TRUE_COUNTS[key][2] for key in test.index])

@@ -49,7 +49,8 @@ def test_components_without_variance_are_zero(spark, tmp_path):
     rows = [(n, [0, 1, 1, None][n], list(POINTS[n])) for n in range(4)]
     found = features.vector_whitened_pca(spark, write_tables(tmp_path, dense_vectors=rows))
     assert found.count() == 4 * 12
-    assert {row.component for row in found.where("projection != 0 OR whitened != 0").collect()} == {1, 2}
+    nonzero = found.where("projection != 0 OR whitened != 0")
+    assert {row.component for row in nonzero.collect()} == {1, 2}
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,8 @@ def test_neighbour_votes_match_all_pairs(spark, built):
     assert list(exact.nearest_id) == list(IDS[nearest[:, 0]])
     assert list(exact.p1) == approx(CLASSES[nearest].mean(axis=1))
 
-    listed = to_pandas(neighbours.approx_nearest_neighbours(spark, built), "vector_id", "neighbour_rank")
+    approximate = neighbours.approx_nearest_neighbours(spark, built)
+    listed = to_pandas(approximate, "vector_id", "neighbour_rank")
     found = np.searchsorted(IDS, listed.neighbour_id.unstack())
     distances = np.linalg.norm(POINTS[found] - POINTS[~IS_KNOWN, None], axis=2)
     farthest_true = np.linalg.norm(POINTS[nearest[:, -1]] - POINTS[~IS_KNOWN], axis=1)
@@ -95,7 +97,8 @@ def test_the_neighbour_grid_matches_all_pairs(spark, built, output):
     for k, row in scores.iterrows():
         hits = pd.Series([(order[:k].mean() > 0.5) == CLASSES[n] for n, order in orders.items()])
         per_fold = hits.groupby(folds[IS_KNOWN]).mean()
-        assert (row.mean_accuracy, row.half_deviation) == approx((per_fold.mean(), np.std(per_fold) / 2))
+        assert row.mean_accuracy == approx(per_fold.mean())
+        assert row.half_deviation == approx(np.std(per_fold) / 2)
     assert list(scores.index[scores.is_best]) == [scores.mean_accuracy.round(9).idxmax()]
     assert spark.read.parquet(f"{output}/predictions").count() == (~IS_KNOWN).sum()
 
