@@ -42,8 +42,8 @@ def _graft(formula: Formula, path: Sequence[int], part: Formula) -> Formula:
 
 
 def depth_of(formula: Formula) -> int:
-    """How deeply the formula's operations are nested."""
-    return max(len(path) for path, _ in _parts(formula))
+    """How many levels the formula has, counting that of its innermost columns and constants."""
+    return 1 + max(len(path) for path, _ in _parts(formula))
 
 
 def _squared_error(formula: Formula, columns: dict[str, np.ndarray], block: Block) -> float:

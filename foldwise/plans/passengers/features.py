@@ -64,13 +64,17 @@ FEATURE_SET = (
 )
 
 
-def read_passengers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The passengers, with null for every unknown label, age and fare."""
-    return read_table(spark, inputs, "passengers").withColumns(
+def _with_unknowns_as_null(passengers: DataFrame) -> DataFrame:
+    return passengers.withColumns(
         {"survived": binary_label("survived"), "age": finite("age"), "fare": finite("fare")}
     )
 
 
+def read_passengers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The passengers, with null for every unknown label, age and fare."""
+    return _with_unknowns_as_null(read_table(spark, inputs, "passengers"))
+
+
 def labelled(passengers: DataFrame) -> DataFrame:
     """The passengers whose fate is known."""
     return passengers.where("survived IS NOT NULL")
@@ -220,7 +224,8 @@ def passenger_feature_sets(
     if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
         raise ValueError(f"a feature set's name may have only letters, digits, _ and -: {name!r}")
     folder = output_folder(spark, output)
-    passengers = with_plain_features(read_passengers(spark, inputs))
+    recorded = read_table(spark, inputs, "passengers").selectExpr("*", "survived AS as_recorded")
+    passengers = with_plain_features(_with_unknowns_as_null(recorded))
     quota = sampling.percent_of(validation_percent)
     sets = sampling.draw_exactly(passengers, "passenger_id", quota, seed, ["survived"]).withColumns(
         {
@@ -228,8 +233,8 @@ def passenger_feature_sets(
             "training_label": F.expr("IF(drawn, NULL, survived)"),
         }
     )
-    features = target_rates(sets, "surname", "training_label").select(
-        "passenger_id", "split", "survived", *MODEL_FEATURES, "surname"
+    features = target_rates(sets, "surname", "training_label").selectExpr(
+        "passenger_id", "split", "as_recorded AS survived", *MODEL_FEATURES, "surname"
     )
     stored = store(features, folder, f"feature_sets/{name}", ["split", "survived"])
     sizes = stored.groupBy("split", "survived").agg(F.count("*").alias("n_passengers"))

@@ -87,6 +87,7 @@ def test_feature_sets(spark, built, reversed_rows, output):
     sets = to_pandas(features.load_feature_set(spark, output, "default"), "passenger_id")
     held = sets[sets.split == "validation"].survived.value_counts()
     assert held.to_dict() == (KNOWN.value_counts() // 10).to_dict()
+    assert list(sets.survived.fillna(-1)) == [-1 if r[1] is None else r[1] for r in PASSENGERS]
     assert set(sets.index[sets.split != "test"]) == set(KNOWN.index)
     seen = sets.survived.where(sets.split == "train")
     rates = seen.fillna(seen.mean()).groupby(sets.surname).transform("mean").fillna(seen.mean())
