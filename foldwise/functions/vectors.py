@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldwise.functions import ColumnOrName
-from foldwise.functions.numeric import ratio
+from foldwise.functions.numeric import doubles, ratio
 
 
 def assemble(*names: str, missing: float | None = 0.0) -> Column:
@@ -44,10 +44,10 @@ def unit_length(vector: ColumnOrName) -> Column:
     )
 
 
-def weighted_sum(vector: str, weights: Sequence[float]) -> Column:
-    """The inner product of a vector column with fixed weights."""
-    terms = (f"get(`{vector}`, {place}) * {float(w)!r}D" for place, w in enumerate(weights))
-    return F.expr(" + ".join(["0D", *terms]))
+def weighted_sum(vector: ColumnOrName, weights: Sequence[float]) -> Column:
+    """The inner product of a vector with fixed weights."""
+    products = F.zip_with(vector, doubles(weights), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def by_place(vector: ColumnOrName, name: str) -> Column:

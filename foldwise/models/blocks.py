@@ -85,7 +85,7 @@ def _merged(pieces: Iterable[tuple[Any, Any]], merge: Callable) -> dict:
 
 
 class Blocks:
-    """Blocks of training rows, checkpointed so that a lost executor's share can be read again."""
+    """Training rows in blocks, of which each fit has at most ``n_shards`` tasks' worth."""
 
     def __init__(self, packed: DataFrame, fits: Collection[int], n_shards: int):
         self.fits = frozenset(fits)
@@ -97,7 +97,8 @@ class Blocks:
     def pack(cls, rows: DataFrame, sizes: Mapping[int, int], width: int) -> "Blocks":
         """Shard each fit's rows by a hash of their id, and cache them as blocks.
 
-        A task holds as few fits as possible, which keeps its partial sums small.
+        A task holds as few fits as possible, which keeps its partial sums small. The blocks are
+        checkpointed, so the share of a lost executor can be read again.
         """
         ship_package(rows.sparkSession)
         n_tasks = task_count(sum(sizes.values()), width)
@@ -111,6 +112,17 @@ class Blocks:
         packed = sharded.sortWithinPartitions("fit", "id").mapInArrow(_pack, PAYLOADS)
         return cls(materialise(packed).persist(), sizes.keys(), n_shards)
 
+    @classmethod
+    def scan(cls, rows: DataFrame, fits: Collection[int]) -> "Blocks":
+        """The rows as they lie, neither shuffled nor kept: the cheapest way to make one pass."""
+        ship_package(rows.sparkSession)
+        # With two shards or more, no task takes its sum for the whole, however the scan is split.
+        n_shards = max(2, rows.rdd.getNumPartitions())
+        placed = rows.selectExpr(
+            "*", "xxhash64(id) AS ticket", f"spark_partition_id() % {n_shards} AS shard"
+        )
+        return cls(placed.mapInArrow(_pack, PAYLOADS), fits, n_shards)
+
     def release(self) -> None:
         """Free the executors' memory."""
         self._packed.unpersist()

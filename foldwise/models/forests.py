@@ -52,7 +52,7 @@ class Forest(Learner):
     def rows_of(self, training: TrainingSet, fit: int = 0) -> DataFrame:
         """One fit's rows in a fixed layout, as MLlib draws samples by partition and position."""
         n_tasks = task_count(training.sizes[fit], training.width)
-        rows = training.rows.where(F.col("fit") == fit).repartition(n_tasks, "id")
+        rows = training.rows_of(fit).repartition(n_tasks, "id")
         vector = array_to_vector("features").alias("features")
         return rows.sortWithinPartitions("id").select(vector, self._label(), "weight")
 

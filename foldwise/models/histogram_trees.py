@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import doubles
+from foldwise.functions.vectors import by_place
 from foldwise.models.blocks import Block, Blocks
 from foldwise.models.training import TrainingSet
 
@@ -34,7 +35,7 @@ class Binning(NamedTuple):
         """Take each feature's least value and its distinct quantiles, up to its greatest value."""
         levels = doubles(np.linspace(0, 1, N_BINS + 1))
         quantiles = (
-            training.rows.select(F.posexplode("features").alias("place", "x"))
+            training.rows.select(by_place("features", "x"))
             .groupBy("place")
             .agg(F.percentile_approx("x", levels, 16 * N_BINS))
         )

@@ -89,7 +89,7 @@ class LeastSquares(ModelLearner):
         }
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        return {fit: self.solve(part) for fit, part in measure_moments(training.blocks).items()}
+        return {fit: self.solve(part) for fit, part in measure_moments(training.scan()).items()}
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ class TunedLeastSquares(ModelLearner):
         part = F.expr(f"fit * {self.n_folds:d} + pmod(xxhash64(id), {self.n_folds:d})")
         with TrainingSet(training.rows.withColumn("fit", part)) as parts:
             folds = defaultdict(dict)
-            for number, moments in measure_moments(parts.blocks).items():
+            for number, moments in measure_moments(parts.scan()).items():
                 folds[number // self.n_folds][number] = moments
             predictions = (
                 score_column(dict(ChainMap(*map(candidate.solve_without_each, folds.values()))))
@@ -134,7 +134,8 @@ class HuberRegression(ModelLearner):
     tolerance: float = 0.01
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        models = LeastSquares().fit(training)
+        blocks = training.blocks
+        models = {fit: LeastSquares().solve(part) for fit, part in measure_moments(blocks).items()}
         moving = set(models)
 
         def weigh(block: Block) -> np.ndarray:
@@ -144,7 +145,7 @@ class HuberRegression(ModelLearner):
         for _ in range(self.max_passes):
             if not moving:
                 break
-            for fit, moments in measure_moments(training.blocks, weigh, moving).items():
+            for fit, moments in measure_moments(blocks, weigh, moving).items():
                 old, models[fit] = models[fit], LeastSquares().solve(moments)
                 if _distance(old, models[fit], moments) < self.tolerance * self.delta:
                     moving.remove(fit)

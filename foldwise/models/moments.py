@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from foldwise.arrays import batch_udf, row_products, to_matrix, to_vectors
 from foldwise.functions import ColumnOrName
 from foldwise.models.blocks import Block, Blocks
-from foldwise.models.training import TrainingSet
 
 # A direction with at most this share of the largest variance is rounding noise.
 NEGLIGIBLE_VARIANCE = 1e-12
@@ -88,8 +87,8 @@ class Projection:
 
 
 def _feature_moments(rows: DataFrame) -> Moments | None:
-    with TrainingSet(rows.selectExpr("id", "features", "0 AS label")) as training:
-        moments = measure_moments(training.blocks).get(0)
+    examples = rows.selectExpr("0 AS fit", "id", "features", "0D AS label", "1D AS weight")
+    moments = measure_moments(Blocks.scan(examples, [0])).get(0)
     return moments and Moments(moments.weight, moments.means[:-1], moments.scatter[:-1, :-1])
 
 

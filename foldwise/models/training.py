@@ -31,35 +31,47 @@ class TrainingSet:
         def optional(name: str, default: int) -> str:
             return name if name in examples.columns else str(default)
 
-        rows = examples.where("label IS NOT NULL").selectExpr(
+        self.spark = examples.sparkSession
+        self.rows = examples.where("label IS NOT NULL").selectExpr(
             f"int({optional('fit', 0)}) AS fit",
             "id",
             "features",
             "double(label) AS label",
             f"double({optional('weight', 1)}) AS weight",
         )
-        self.spark = examples.sparkSession
-        # Sorted rows let a scan of the cache skip the batches of other fits.
-        self.rows = rows.sortWithinPartitions("fit").persist()
-        shapes = self.rows.groupBy("fit").agg(F.count("*"), F.max(F.size("features"))).collect()
-        self.sizes = {fit: n_rows for fit, n_rows, _ in shapes}
-        self.width = max((width for _, _, width in shapes), default=0)
+        self.sizes: dict[int, int] = dict(self.rows.groupBy("fit").count().collect())
+        self.width: int = self.rows.select(F.size("features")).first()[0] if self.sizes else 0
         self._blocks: Blocks | None = None
-        self._packing = threading.Lock()
+        self._by_fit: DataFrame | None = None
+        self._packing, self._caching = threading.Lock(), threading.Lock()
 
     @property
     def blocks(self) -> Blocks:
-        """The rows as matrices, packed when the first learner asks for them."""
+        """The rows as matrices for many passes, packed when the first learner asks for them."""
         with self._packing:
             if self._blocks is None:
                 self._blocks = Blocks.pack(self.rows, self.sizes, self.width)
             return self._blocks
 
+    def scan(self) -> Blocks:
+        """The rows as matrices for a single pass, which is not worth packing them for."""
+        return self._blocks or Blocks.scan(self.rows, self.sizes)
+
+    def rows_of(self, fit: int) -> DataFrame:
+        """One fit's rows, from a cache that is sorted so that scans can skip the other fits."""
+        if len(self.sizes) == 1:
+            return self.rows
+        with self._caching:
+            if self._by_fit is None:
+                self._by_fit = self.rows.sortWithinPartitions("fit").persist()
+        return self._by_fit.where(F.col("fit") == fit)
+
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.rows.unpersist()
+        if self._by_fit is not None:
+            self._by_fit.unpersist()
         if self._blocks is not None:
             self._blocks.release()
 

@@ -29,12 +29,13 @@ def locate_click(rows: DataFrame, results: str = "results") -> DataFrame:
     )
 
 
-def shown_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def shown_results(pages: DataFrame, *extra_columns: str, keep_empty: bool = False) -> DataFrame:
     """One row per entry of each page's ``results``, with its ``shown_rank`` from 1.
 
     With ``keep_empty``, a page without results gives one row whose rank is null.
     """
-    carried, explode = [*PAGE, *USER_QUERY], F.posexplode_outer if keep_empty else F.posexplode
+    carried = [*PAGE, *USER_QUERY, *extra_columns]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     entries = pages.select(*carried, explode("results").alias("place", "result"))
     return entries.selectExpr(*carried, "place + 1 AS shown_rank", "result.*")
 
@@ -142,9 +143,10 @@ def with_count(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str
     return counted.withColumn(name, F.zeroifnull(name))
 
 
-def personal_scores(results: DataFrame, facts: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Add the share of the user's fact rows for the query that went to the URL and the domain."""
-    counted = with_count(results, facts, USER_QUERY, "n_searches")
+def personal_scores(pages: DataFrame, facts: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """Each result, with the shares of the user's fact rows for the query on its URL and domain."""
+    searched = with_count(pages, facts, USER_QUERY, "n_searches")
+    counted = shown_results(searched, "n_searches")
     counted = with_count(counted, facts, USER_QUERY_URL, "url_clicks")
     counted = with_count(counted, facts, USER_QUERY_DOMAIN, "domain_clicks")
     searches = F.col("n_searches") + smoothing
@@ -178,5 +180,5 @@ def gated_clicks(
 
 def rerank_pages(pages: DataFrame, user_clicks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Rank the results of each page by its user's ``n_clicks`` on them for the same query."""
-    results = lookup(shown_results(pages, keep_empty), user_clicks, USER_QUERY_URL)
+    results = lookup(shown_results(pages, keep_empty=keep_empty), user_clicks, USER_QUERY_URL)
     return rerank(results, "n_clicks").select(*PAGE, "shown_rank", "url_id", "new_rank")

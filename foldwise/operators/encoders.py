@@ -23,8 +23,9 @@ class OneHot:
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> "OneHot":
         """Find the codes of all columns in one scan. For open sets, use ``index_entries``."""
-        seen = training.unpivot([], list(columns), "column", "code").dropna().distinct()
-        pairs = sorted(collect_bounded(seen, "codes to give indicators", MAX_INDICATORS))
+        seen = training.unpivot([], list(columns), "column", "code").distinct()
+        found = collect_bounded(seen, "codes to give indicators", MAX_INDICATORS)
+        pairs = sorted(pair for pair in found if pair.code is not None)
         return cls({name: [code for column, code in pairs if column == name] for name in columns})
 
     def encode(self, *columns: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions import ColumnOrName
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import GroupValues
 from foldwise.runtime import materialise
 
 
@@ -46,7 +46,7 @@ def running_totals(
         name: F.col(f"_before_{name}") + F.sum(value).over(so_far)
         for name, value in amounts.items()
     }
-    placed = lookup(sliced, offsets, keys, null_safe=True).withColumns(totals)
+    placed = GroupValues(offsets, keys).onto(sliced).withColumns(totals)
     return placed.drop("_slice", *(f"_before_{name}" for name in amounts))
 
 

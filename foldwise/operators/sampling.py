@@ -13,7 +13,7 @@ from foldwise.operators.joins import GroupValues
 from foldwise.operators.ordering import number_rows, running_totals
 
 # Tickets are uniform, so their leading bits cut any table into this many equal slices.
-SLICE_BITS = 14
+SLICE_BITS = 13
 
 # How many rows to draw, given the size of the group.
 type Quota = Callable[[Column], Column]

@@ -10,7 +10,7 @@ from foldwise.functions import dates
 from foldwise.functions.categories import recode
 from foldwise.functions.geo import nearest_centre
 from foldwise.functions.numeric import bucket, doubles
-from foldwise.functions.vectors import assemble, unit_length
+from foldwise.functions.vectors import assemble, by_place, unit_length
 from foldwise.models.moments import principal_components
 from foldwise.operators.encoders import OneHot
 from foldwise.operators.joins import GroupValues
@@ -198,8 +198,9 @@ def issue_one_hot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the non-zero slots of each issue's vector of age and city, source and tag indicators."""
     features = read_features(spark, inputs)
     codes = fit_indicators(features)
-    slots = features.select(
-        "issue_id", F.posexplode(slot_vector(codes)).alias("slot", "feature_value")
+    return (
+        features.select("issue_id", by_place(slot_vector(codes), "feature_value"))
+        .where("feature_value != 0")
+        .withColumn("feature_name", F.get(F.lit(slot_names(codes)), "place"))
+        .selectExpr("issue_id", "place AS slot", "feature_name", "feature_value")
     )
-    name = F.get(F.lit(slot_names(codes)), "slot").alias("feature_name")
-    return slots.where("feature_value != 0").select("issue_id", "slot", name, "feature_value")

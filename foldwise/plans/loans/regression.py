@@ -42,7 +42,8 @@ def loan_loss_prediction(
 def _folds(loans: DataFrame, n_folds: int) -> TrainingSet:
     """The training loans, with each consecutive fold as a fit of its own."""
     known = as_examples(loans).where("label IS NOT NULL")
-    return TrainingSet(standardised(consecutive_folds(known, "id", n_folds, name="fit")))
+    folds = consecutive_folds(known, "id", n_folds, name="fit")
+    return TrainingSet(standardised(folds))
 
 
 def _fold_errors(
@@ -64,7 +65,7 @@ def loan_linear_cross_validation(
     rows = []
     with _folds(read_loans(spark, inputs), n_folds) as folds:
         if len(folds.sizes) == n_folds:
-            (errors,) = _fold_errors(folds, measure_moments(folds.blocks), [LeastSquares()])
+            (errors,) = _fold_errors(folds, measure_moments(folds.scan()), [LeastSquares()])
             rows = [(k, folds.sizes[k], error, fmean(errors)) for k, error in enumerate(errors)]
     return small_table(spark, rows, "fold INT, n_loans BIGINT, mae DOUBLE, mean_mae DOUBLE")
 
@@ -86,7 +87,7 @@ def loan_penalized_regression(
     learners |= {("ridge", alpha): LeastSquares(l2=alpha) for alpha in alphas}
     loans, errors = read_loans(spark, inputs), {}
     with _folds(loans, n_folds) as folds:
-        moments = measure_moments(folds.blocks)
+        moments = measure_moments(folds.scan())
         if len(moments) == n_folds:
             per_fold = _fold_errors(folds, moments, list(learners.values()))
             errors = dict(zip(learners, map(fmean, per_fold), strict=True))

@@ -61,10 +61,8 @@ def search_personal_scores(
     """Score each result of each test page by its user's clicks on the URL and on the domain."""
     history = read_history(spark, inputs)
     facts = condensed_facts(history, [*USER_QUERY_URL, "domain_id"])
-    results = clicks.shown_results(history.known_pages("T"))
-    return clicks.personal_scores(results, facts, smoothing).select(
-        *RESULT, "url_score", "domain_score"
-    )
+    scores = clicks.personal_scores(history.known_pages("T"), facts, smoothing)
+    return scores.select(*RESULT, "url_score", "domain_score")
 
 
 def search_rerank_by_domain(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -39,10 +39,18 @@ class Arrivals:
 
     def catch_up(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the named streams from their checkpoints until all arrivals are processed."""
-        for delivery in range(REPLAY_DELIVERIES if self._replayed else 1):
-            for table, rows in self._replayed.items():
-                dealt = rows.where(f"pmod(xxhash64(*), {REPLAY_DELIVERIES}) = {delivery}")
-                Journal(self._spark, f"{self._folder}/replay/{table}").commit(delivery, dealt)
+        replays = [
+            (Journal(self._spark, f"{self._folder}/replay/{table}"), rows)
+            for table, rows in self._replayed.items()
+        ]
+        # A delivery that a stop cut short must be dealt again before any stream sees its files.
+        due = [n for n in range(REPLAY_DELIVERIES) if any(n not in dealt for dealt, _ in replays)]
+        for number in due:
+            share = f"pmod(xxhash64(*), {REPLAY_DELIVERIES}) = {number}"
+            for dealt, rows in replays:
+                dealt.commit(number, rows.where(share))
+            self._run(writers)
+        if not due:
             self._run(writers)
 
     def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:

@@ -69,9 +69,11 @@ def score_issues(issues: DataFrame, folder: str) -> DataFrame:
     vectors = features.derive_features(features.mark_test(issues), tag_codes).withColumn(
         "features", _model_vector(OneHot(note["codes"]))
     )
-    logs = (linear_column(LinearModel(*model)) for model in note["models"])
-    counts = [count_from_log(F.least(value, F.lit(LARGEST_LOG_COUNT))) for value in logs]
-    return select_predictions(vectors, counts)
+    logs = {
+        f"log_{fit}": F.least(linear_column(LinearModel(*model)), F.lit(LARGEST_LOG_COUNT))
+        for fit, model in enumerate(note["models"])
+    }
+    return select_predictions(vectors.withColumns(logs), list(map(count_from_log, logs)))
 
 
 def stream_issue_scoring(

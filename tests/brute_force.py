@@ -3,7 +3,7 @@
 import numpy as np
 
 
-def greedy_tree(features, targets, weights, depth, leaf_value=None):
+def greedy_tree(features, targets, weights, depth):
     """The fitted values of a regression tree that tries every split."""
     fitted = np.zeros(len(targets))
 
@@ -21,8 +21,6 @@ def greedy_tree(features, targets, weights, depth, leaf_value=None):
         if gains and max(gains) > 0:
             for side in splits[np.argmax(gains)]:
                 grow(side, levels - 1)
-        elif leaf_value:
-            fitted[rows] = leaf_value(rows)
         else:
             fitted[rows] = np.average(targets[rows], weights=weights[rows])
 

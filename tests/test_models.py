@@ -46,11 +46,11 @@ def layout(request, monkeypatch):
 
 def test_moments_are_the_same_in_every_layout(spark, layout):
     features, fits = FEATURES + [0, 0, 0, 1e9], np.minimum(np.arange(400) // 399, 1) * 5
-    with TrainingSet(examples(spark, features, LABELS, fits)) as training:
-        moments = measure_moments(training.blocks)
-    assert {fit: part.weight for fit, part in moments.items()} == {0: 399, 5: 1}
     expected = np.cov(np.column_stack([FEATURES, LABELS])[:399].T)
-    assert moments[0].scatter / 398 == approx(expected, abs=1e-6)
+    with TrainingSet(examples(spark, features, LABELS, fits)) as training:
+        for moments in map(measure_moments, [training.scan(), training.blocks]):
+            assert {fit: part.weight for fit, part in moments.items()} == {0: 399, 5: 1}
+            assert moments[0].scatter / 398 == approx(expected, abs=1e-6)
 
 
 def test_blocks_survive_the_loss_of_their_cache(spark):
@@ -85,9 +85,10 @@ def test_overlapping_trees_fit_as_well_as_textbook_ones(spark):
     assert rms(model(FEATURES) - SIGNAL) < 1.1 * rms(textbook - SIGNAL)
 
 
-def test_absolute_loss_follows_medians_through_a_heavy_tail(spark):
+@pytest.mark.parametrize("loss", ["absolute", "huber"])
+def test_robust_losses_see_through_a_heavy_tail(spark, loss):
     labels = 100 * SIGNAL + 1e6 * (np.arange(400) % 25 == 0)
-    model = fit_one(spark, GradientBoosting("absolute", 40, 3, subsample=0.8), labels=labels)
+    model = fit_one(spark, GradientBoosting(loss, 40, 3, subsample=0.8), labels=labels)
     assert np.median(np.abs(model(FEATURES) - 100 * SIGNAL)) < 25
 
 

@@ -68,6 +68,14 @@ def test_every_arriving_line_lands_in_one_table(spark, built, tmp_path, output):
         assert_same(spark.read.parquet(f"{output}/{folder}").select("line_no"), expected)
 
 
+def test_a_replay_stopped_while_it_deals_rows_counts_them_once(spark, built, output):
+    with stopped_at("replay/class_scores", 1):
+        scoring.stream_classifier_metrics(spark, built, output)
+    for _ in range(2):
+        result = scoring.stream_classifier_metrics(spark, built, output)
+        assert_same(result, run_sql(built, sql.CLASSIFIER_METRICS))
+
+
 def test_upserts_outlive_snapshots_and_repeats(spark, output, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
     schema, expected = "key INT, value INT", {}
