@@ -192,6 +192,6 @@ class Blocks:
             n_shards = math.ceil(n_shards / FAN_IN)
             bundles = sums.selectExpr("*", f"shard div {FAN_IN} AS bundle").groupBy("fit", "bundle")
             sums = bundles.applyInArrow(merge_task(n_shards == 1), PAYLOADS)
-        collected = ((fit, pickle.loads(payload)) for fit, _, payload in sorted(sums.collect()))
-        totals = _merged(collected, merge)
+        collected = _from_batches(sums.toArrow().sort_by("shard").to_batches())
+        totals = _merged(((fit, total) for fit, _, total in collected), merge)
         return totals if n_shards == 1 else {fit: finish(fit, sum_) for fit, sum_ in totals.items()}

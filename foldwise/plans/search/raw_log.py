@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from foldwise.operators.clicks import ENTROPY_THRESHOLD, USER_QUERY_URL, SearchHistory, count_by
 from foldwise.plans.search.history import read_history
 from foldwise.plans.search.ranking import write_gated_ranking
-from foldwise.runtime import materialise, output_folder
+from foldwise.runtime import output_folder
 from foldwise.sources import search_log
 from foldwise.sources.journal import Journal, fingerprint
 from foldwise.sources.search_log import TABLE_OF_KIND, parse_log, read_log
-from foldwise.sources.sinks import quarantine
+from foldwise.sources.sinks import quarantine, store
 from foldwise.sources.tables import Inputs, table_path
 from foldwise.sources.text_files import list_files
 
@@ -19,13 +19,18 @@ CLICK_COUNTS = (
 )
 
 
+def _parse_once(lines: DataFrame) -> DataFrame:
+    """The parsed lines, kept by kind in the shared folder so that each reader gets only its own."""
+    return store(parse_log(lines), output_folder(lines.sparkSession, None), "lines", ["kind"])
+
+
 def _split(spark: SparkSession, inputs: Inputs, folder: str, log: str | None = None) -> DataFrame:
     """Parse the log once and store its tables, noting whose tables the folder now holds."""
     splits = Journal(spark, f"{folder}/splits")
     step = max(splits.steps(), default=-1) + 1
     # Until all tables are replaced they belong to no log, so nothing may resume from them.
     splits.commit(step, log=None)
-    parsed = materialise(parse_log(read_log(spark, inputs)))
+    parsed = _parse_once(read_log(spark, inputs))
     search_log.write_log_tables(parsed, folder)
     splits.commit(step + 1, log=log)
     return parsed
@@ -85,7 +90,7 @@ def search_counts_merge(
     version = counts.steps()[-1]
     merged_before = counts.note(version)["deliveries"]
     if delivery not in merged_before:
-        parsed = materialise(parse_log(lines))
+        parsed = _parse_once(lines)
         quarantine(search_log.rejected_lines(parsed), folder, delivery)
         tables = (search_log.lines_of_kind(parsed, kind) for kind in TABLE_OF_KIND)
         facts = SearchHistory.from_lines(*tables).facts()

@@ -1,10 +1,12 @@
 """Running streams over arriving files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldwise.runtime import is_local
 from foldwise.sources.journal import Journal
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.tables import Inputs, given_path, read_table
@@ -13,6 +15,21 @@ REPLAY_DELIVERIES = 3
 FILES_PER_BATCH = 1000
 
 
+@contextmanager
+def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start streams with no more state partitions than cores.
+
+    Spark never merges state partitions, and each writes its own files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    chosen, cores = int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, min(chosen, cores) if is_local(spark) else chosen)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, chosen)
+
+
 class Arrivals:
     """The streaming inputs of a job that keeps its checkpoints in ``folder``.
 
@@ -58,7 +75,8 @@ class Arrivals:
         try:
             for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-                queries.append(writer.trigger(availableNow=True).start())
+                with _state_partitions_fitted(self._spark):
+                    queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:

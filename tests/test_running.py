@@ -1,5 +1,8 @@
 """The command line, and what jobs ask of the cluster."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -24,6 +27,13 @@ def test_a_named_path_replaces_a_table_of_the_folder(spark, built, empty, output
     assert read_csv(f"{output}/predictions")
 
 
+def test_tasks_find_the_package_without_it_being_installed(spark, built, output, tmp_path):
+    script = Path(__file__).parents[1] / "run_job.py"
+    job = ["vector_whitened_pca", "--input", built, "--output", output]
+    subprocess.run([sys.executable, script, *job], cwd=tmp_path, check=True, timeout=300)
+    assert not spark.read.parquet(f"{output}/result").isEmpty()
+
+
 def test_every_job_explains_itself(capsys):
     for name in JOBS:
         with pytest.raises(SystemExit, match="0"):
