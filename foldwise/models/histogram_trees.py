@@ -17,8 +17,10 @@ from foldwise.functions.numeric import doubles
 from foldwise.functions.vectors import by_place
 from foldwise.models.blocks import Block, Blocks
 from foldwise.models.training import TrainingSet
+from foldwise.operators.sampling import uniform
 
 N_BINS = 64
+THRESHOLD_SAMPLE = 30_000
 NO_SPLIT = 255
 
 # For a block and the number of a tree: each row's weighted residual, and its weight.
@@ -32,14 +34,21 @@ class Binning(NamedTuple):
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "Binning":
-        """Take each feature's least value and its distinct quantiles, up to its greatest value."""
-        levels = doubles(np.linspace(0, 1, N_BINS + 1))
+        """Take each feature's distinct quantiles, from its least value to below its greatest.
+
+        As in MLlib, large sets give them from a random sample; all rows then train the trees. A
+        quantile sketch could see every row, but the models would depend on the order of the rows.
+        """
+        share = THRESHOLD_SAMPLE / max(1, sum(training.sizes.values()))
         quantiles = (
-            training.rows.select(by_place("features", "x"))
+            training.rows.where(uniform("id", F.col("fit")) < share)
+            .select(by_place("features", "x"))
             .groupBy("place")
-            .agg(F.percentile_approx("x", levels, 16 * N_BINS))
+            .agg(F.percentile("x", doubles(np.linspace(0, 1, N_BINS + 1))))
         )
-        return cls([np.unique(values or [])[:-1] for _, values in sorted(quantiles.collect())])
+        distinct = (np.unique(values or []) for _, values in sorted(quantiles.collect()))
+        # A lone value stays, as an indicator may be too rare for the sample.
+        return cls([values[: max(1, len(values) - 1)] for values in distinct])
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         """How many thresholds each value exceeds, with a row per feature and a column per case."""

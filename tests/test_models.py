@@ -165,14 +165,18 @@ def test_classifiers_cope_with_one_class_and_constant_features(spark):
     assert list(decided.prediction) == list(decided.label)
 
 
-def test_a_forest_does_not_depend_on_the_order_of_its_rows(spark):
-    rows = examples(spark, FEATURES, LABELS > 3)
+@pytest.mark.parametrize(
+    "learner", [ForestClassifier(), GradientBoosting("logistic", 5, subsample=0.6), KernelSvm()]
+)
+def test_a_model_does_not_depend_on_the_order_of_its_rows(spark, learner):
+    points = np.random.default_rng(4).normal(size=(5000, 3))
+    rows = examples(spark, points, points.sum(axis=1) > 0)
 
     def scores(table):
         with TrainingSet(table) as training:
-            return sorted(ForestClassifier().predict(training, rows).collect())
+            return list(to_pandas(learner.predict(training, rows), "id").score)
 
-    assert scores(rows) == scores(rows.repartition(7, "features"))
+    assert scores(rows) == approx(scores(rows.repartition(7, "features")), abs=1e-12)
 
 
 @pytest.mark.parametrize(
