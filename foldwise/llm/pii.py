@@ -25,7 +25,7 @@ EXAMPLES_PER_STEP = 48
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def fit_to_examples(examples: list[Example], epochs: int = 14) -> SkipChain:
+def fit_to_examples(examples: list[Example], epochs: int = 12) -> SkipChain:
     """Fit the field to texts with their spans."""
     graphs = []
     for batch in batched(examples, EXAMPLES_PER_STEP):
@@ -64,16 +64,16 @@ def fit_tagger(
 def _tagged(batch: pa.RecordBatch, tagger: Broadcast, confidence: float) -> Columns:
     words = WordGraph(batch["text"])
     marginals = tagger.value.marginals(words.graph)
-    labels = (marginals[:, 1:].argmax(axis=1) + 1) * (1 - marginals[:, 0] >= confidence)
+    labels = marginals.argmax(axis=1) * (marginals.max(axis=1) >= confidence)
     pairs = zip(words.patterns, words.added_spans(labels), strict=True)
     return {"pattern_spans": words.patterns, "spans": [in_reading_order(a + b) for a, b in pairs]}
 
 
-def find_personal_data(docs: DataFrame, tagger: SkipChain, confidence: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: SkipChain, confidence: float = 0.7) -> DataFrame:
     """For every row: ``doc_id``, its ``pattern_spans``, and all ``spans`` in reading order.
 
     A span is ``kind``, ``start`` and ``end`` in code points, end exclusive. The field never removes
-    a pattern's span. It adds words that it holds personal with at least the given ``confidence``.
+    a pattern's span. It adds words whose kind it knows with at least the given ``confidence``.
 
     Each row is tagged on its own, so ids may be null or repeated. A null or empty text has no
     spans, and an empty table gives an empty result.

@@ -14,7 +14,8 @@ from foldwise.llm.pii_patterns import Span, is_card, pattern_spans
 
 type Example = tuple[str, list[Span]]
 
-MIN_EXAMPLES = 400
+MIN_EXAMPLES = 720
+VALUES_PER_EXAMPLE = 8
 _CREDENTIAL = re.compile(r"(?i)\b(?:token|secret|password|key)\s*[=:]\s*[\"']?([a-z0-9]{8,})")
 _FILLER = "The notes were read on Monday. It is a short list, and the rest was kept. They left."
 
@@ -69,12 +70,14 @@ _VALUES: dict[str, Callable[[random.Random], str]] = {
     "phone": lambda rng: _fill(rng, "999-999-9999", "999 999 9999", "999.999.9999", "099 9999999"),
     "id": lambda rng: _fill(rng, "999-99-9999", "999999999", "X99999999"),
 }
-# Values that the patterns alone decide, valid or not.
-_PATTERNED: tuple[Callable[[random.Random], str], ...] = (
+# Values that are personal only if a pattern says so: numbers, addresses, headlines and chants.
+_UNCUED: tuple[Callable[[random.Random], str], ...] = (
     _card,
     lambda rng: f"{_word(rng)}.{_fill(rng, '99')}@{_word(rng)}.example",
     lambda rng: _fill(rng, "99.199.9.99", "999.999.999.999", "9.99.9", "9999-99-99", "9.9"),
     lambda rng: _fill(rng, "+9 (999) 999-9999", "+99 99 9999 9999", "+99 999"),
+    lambda rng: " ".join(_word(rng).title() for _ in range(rng.randint(2, 6))),
+    lambda rng: " ".join([_word(rng).title() + rng.choice(("", "", ".", ","))] * rng.randint(2, 6)),
 )
 
 
@@ -86,7 +89,7 @@ def _mentions(rng: random.Random) -> list[Example]:
     if kind == "name":
         forms += [value, value.split()[-1], value.split()[-1], value.upper(), value + "s"]
     frames = [rng.choice((_CUES if is_personal else _DECOYS)[kind])]
-    frames += rng.choices(("{}", "{}", "{},", "so. {}"), k=rng.choice((0, 0, 1, 1, 2, 3, 5, 8)))
+    frames += rng.choices(("{}", "{}", "{},", "so. {}"), k=rng.choice((0, 0, 0, 1, 1, 2, 3, 6)))
     mentions = []
     for frame in frames:
         form = rng.choice(forms) if mentions else value
@@ -96,8 +99,8 @@ def _mentions(rng: random.Random) -> list[Example]:
 
 
 def _example(background: str, rng: random.Random) -> Example:
-    inserts = [mention for _ in range(rng.randint(1, 3)) for mention in _mentions(rng)]
-    inserts.append((rng.choice(_PATTERNED)(rng), []))
+    inserts = [mention for _ in range(VALUES_PER_EXAMPLE) for mention in _mentions(rng)]
+    inserts += [(make(rng), []) for make in rng.sample(_UNCUED, 3)]
     rng.shuffle(inserts)
     while len(stretches := re.split(r"(?<=[a-z]) (?=[a-z])", background)) <= len(inserts):
         background += f"\n{_FILLER}"

@@ -7,17 +7,18 @@ no node, and it reaches its neighbours as a feature. That leaves about a tenth o
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from foldwise.llm.pii_patterns import KINDS, Span, pattern_spans
-from foldwise.llm.skip_chain import Edges, Graph
+from foldwise.llm.skip_chain import NO_FEATURE, Edges, Graph
 from foldwise.llm.words import HASH_BASE, Words, hash_spans, mix, unroll, utf8
 
 # Label 0 is "no personal data", and label n is KINDS[n - 1].
 N_LABELS = len(KINDS) + 1
 _SHAPE_TESTS = (pc.utf8_is_lower, pc.utf8_is_alpha, pc.utf8_is_title, pc.utf8_is_digit)
-_PLAIN_SHAPE = 0b0011
+_LETTERS, _PLAIN_SHAPE = 0b0010, 0b0011
 _JOINERS = np.frombuffer(b"-.'/_@", np.uint8)
 
 
@@ -32,6 +33,27 @@ def _within(values: np.ndarray, at: np.ndarray, bounds: np.ndarray, text: np.nda
     return values.take(at, mode="clip").astype(np.uint64) * inside
 
 
+def _repeats(values: np.ndarray) -> np.ndarray:
+    return pd.Index(values.ravel()).duplicated().reshape(values.shape)
+
+
+def _skip_edges(groups: np.ndarray, spellings: np.ndarray) -> list[Edges]:
+    """The nodes of each group as a binary tree.
+
+    So there are as many edges as nodes, not their square, and a message soon reaches them all.
+    """
+    order = np.argsort(groups, kind="stable")
+    _, number = unroll(np.unique(groups, return_counts=True)[1])
+    later = np.flatnonzero(number)
+    child, parent = order[later], order[later - number[later] + (number[later] - 1) // 2]
+    same, odd = spellings[child] == spellings[parent], number[later] % 2 == 1
+    return [
+        Edges(family, parent[alike & side], child[alike & side])
+        for family, alike in (("same", same), ("similar", ~same))
+        for side in (odd, ~odd)
+    ]
+
+
 class WordGraph:
     """The ``graph`` of some texts, and the ``patterns`` found in each."""
 
@@ -47,9 +69,18 @@ class WordGraph:
         matched = self._word_labels(self.patterns)
         self._nodes = nodes = np.flatnonzero((shapes != _PLAIN_SHAPE) | (matched > 0))
         self._text, self._matched = words.owners()[nodes], matched[nodes]
-        features = self._features(_hashes(pc.utf8_lower(spellings)), shapes + 1)
-        self._chains = self._chain_edges()
-        self.graph = Graph(features, self._chains + self._skip_edges(spellings.take(nodes)))
+        lowered = _hashes(pc.utf8_lower(spellings))
+        features = self._features(lowered, shapes + 1)
+        self._chains = self._chain_edges(np.where(shapes & _LETTERS, lowered, 0)[nodes])
+        spellings = spellings.take(nodes)
+        groups = self._groups(spellings, shapes[nodes])
+        # Mentions of a word share their evidence, so a feature or neighbour counts once for them.
+        features[_repeats(features + groups[:, None])] = NO_FEATURE
+        edges = _skip_edges(groups, _hashes(spellings))
+        for family, left, right in self._chains:
+            new = ~_repeats(groups[left] * HASH_BASE + groups[right])
+            edges.append(Edges(family, left[new], right[new]))
+        self.graph = Graph(features, edges)
 
     def _to_points(self, offsets: np.ndarray) -> np.ndarray:
         return offsets - np.searchsorted(self._continuations, offsets)
@@ -98,37 +129,31 @@ class WordGraph:
                 features[:, column] = mix(features[:, column] * HASH_BASE + part)
         return features
 
-    def _chain_edges(self) -> list[Edges]:
-        """Between nodes that only a space, or only a joining mark, keeps apart."""
+    def _chain_edges(self, letters: np.ndarray) -> list[Edges]:
+        """Between nodes that only a space, or only a joining mark, keeps apart.
+
+        A word said twice in a row has a skip edge already, and must not be its own evidence.
+        """
         starts, ends = self._words.starts[self._nodes], self._words.ends[self._nodes]
-        left = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (self._text[1:] == self._text[:-1]))
+        touch = (starts[1:] == ends[:-1] + 1) & (self._text[1:] == self._text[:-1])
+        left = np.flatnonzero(touch & ((letters[1:] != letters[:-1]) | (letters[1:] == 0)))
         between = self._words.data[ends[left]]
         families = {"spaced": between == ord(" "), "joined": np.isin(between, _JOINERS)}
         return [Edges(family, left[own], left[own] + 1) for family, own in families.items()]
 
-    def _skip_edges(self, spellings: pa.Array) -> list[Edges]:
-        """Between a text's words of two or more letters that differ at most in case or a last "s".
+    def _groups(self, spellings: pa.Array, shapes: np.ndarray) -> np.ndarray:
+        """A key that a text's words share if they differ at most in case or a last "s".
 
-        The occurrences of a word form a binary tree. So edges are as many as nodes, not their
-        square, and a message needs few steps to reach them all.
+        Short words and numbers repeat by chance and stay apart, as do the parts of a pattern.
         """
         data, bounds = utf8(pc.utf8_lower(spellings))
-        long = np.flatnonzero(np.diff(bounds) > 1)
-        ends = bounds[long + 1]
-        stems = hash_spans(data, bounds[long], ends - (data[ends - 1] == ord("s")))
-        keys = stems + self._text[long].view(np.uint64)
-        order = np.argsort(keys, kind="stable")
-        _, number = unroll(np.unique(keys, return_counts=True)[1])
-        later = np.flatnonzero(number)
-        child = long[order[later]]
-        parent = long[order[later - number[later] + (number[later] - 1) // 2]]
-        exact = _hashes(spellings)
-        same, odd = exact[child] == exact[parent], number[later] % 2 == 1
-        return [
-            Edges(family, parent[alike & side], child[alike & side])
-            for family, alike in (("same", same), ("similar", ~same))
-            for side in (odd, ~odd)
-        ]
+        shortest = np.where(shapes & _LETTERS, 3, 4)
+        linked = np.flatnonzero((np.diff(bounds) >= shortest) & (self._matched == 0))
+        ends = bounds[linked + 1]
+        stems = hash_spans(data, bounds[linked], ends - (data[ends - 1] == ord("s")))
+        groups = mix(np.arange(1, len(shapes) + 1, dtype=np.uint64))
+        groups[linked] = stems + self._text[linked].view(np.uint64)
+        return groups
 
     def added_spans(self, labels: np.ndarray) -> list[list[Span]]:
         """For each text, the runs of chained nodes with one label that no pattern covers."""

@@ -13,10 +13,17 @@ import pandas as pd
 
 from foldwise.llm.descent import Weights, adam
 
-EDGE_FAMILIES = ("spaced", "joined", "same", "similar")
-SWEEPS = 6
-# A feature has to occur this often to get weights; rarer ones would only memorise examples.
-MIN_FEATURE_COUNT = 4
+SKIP_FAMILIES = ("same", "similar")
+EDGE_FAMILIES = ("spaced", "joined", *SKIP_FAMILIES)
+# Skip potentials only charge for disagreeing, at first this much. If agreeing on a label earned
+# something, a word that is repeated often enough would take that label without any evidence.
+DISAGREEMENT = 9.0
+NO_FEATURE = 0
+MAX_SWEEPS = 64
+# A message that changes by less than this factor for every label has settled.
+SETTLED = 1.1
+# A feature gets weights if this share of the graphs has it. Rarer ones would memorise examples.
+MIN_FEATURE_SHARE = 0.3
 
 
 class Edges(NamedTuple):
@@ -39,24 +46,32 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 def propagate(
-    scores: np.ndarray, edges: Sequence[Edges], potentials: Weights, sweeps: int = SWEEPS
+    scores: np.ndarray, edges: Sequence[Edges], potentials: Weights, settled: float = SETTLED
 ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Sum-product message passing, from log scores per node and label.
 
-    Returns each node's marginals, and for each set of edges what its two ends believe without it.
+    A node sends again only after a message to it has changed, so each document takes the sweeps
+    that it needs. Returns each node's marginals, and for each set of edges what its two ends
+    believe without it.
     """
     beliefs = np.exp(scores - scores.max(axis=1, keepdims=True))
     to_left, to_right = ([np.ones((len(e.left), scores.shape[1])) for e in edges] for _ in range(2))
+    stirred = np.ones(len(scores), bool)
 
-    def send(source, received, potential, target, sent) -> None:
-        message = _normalised((beliefs.take(source, axis=0) / received) @ potential)
-        beliefs[target] = beliefs.take(target, axis=0) * (message / sent)
-        sent[:] = message
+    def send(sources, received, potential, targets, sent) -> None:
+        edge = np.flatnonzero(sending[sources])
+        message = _normalised((beliefs[sources[edge]] / received[edge]) @ potential)
+        change, sent[edge] = message / sent[edge], message
+        beliefs[targets[edge]] *= change
+        stirred[targets[edge[((change > settled) | (change < 1 / settled)).any(axis=1)]]] = True
 
-    for _ in range(sweeps):
+    for _ in range(MAX_SWEEPS):
+        sending, stirred = stirred, np.zeros(len(scores), bool)
         for e, leftward, rightward in zip(edges, to_left, to_right, strict=True):
             send(e.left, leftward, potentials[e.family], e.right, rightward)
             send(e.right, rightward, potentials[e.family].T, e.left, leftward)
+        if not stirred.any():
+            break
     cavities = [
         (beliefs[e.left] / leftward, beliefs[e.right] / rightward)
         for e, leftward, rightward in zip(edges, to_left, to_right, strict=True)
@@ -74,14 +89,15 @@ class SkipChain:
     @classmethod
     def fit(cls, examples: Sequence[tuple[Graph, np.ndarray]], n_labels: int, epochs: int) -> Self:
         """Maximise the conditional likelihood of each graph's labels."""
-        hashes = np.concatenate([graph.features.ravel() for graph, _ in examples])
+        hashes = np.concatenate([pd.unique(graph.features.ravel()) for graph, _ in examples])
         seen, counts = np.unique(hashes, return_counts=True)
-        known = pd.Index(seen[counts >= MIN_FEATURE_COUNT])
-        weights = {family: np.zeros((n_labels, n_labels)) for family in EDGE_FAMILIES}
+        known = pd.Index(seen[(counts >= MIN_FEATURE_SHARE * len(examples)) & (seen != NO_FEATURE)])
+        charge = DISAGREEMENT * (np.eye(n_labels) - 1)
+        weights = {family: charge * (family in SKIP_FAMILIES) for family in EDGE_FAMILIES}
         # The last row stays zero and stands for every unknown feature.
         model = cls(known, weights | {"features": np.zeros((len(known) + 1, n_labels))})
         batches = list(examples) * epochs
-        adam(model.weights, lambda batch: model.gradient(*batch), batches, rate=0.08, penalty=2e-5)
+        adam(model.weights, lambda batch: model.gradient(*batch), batches, rate=0.12, penalty=5e-6)
         return model
 
     def _infer(self, graph: Graph):
@@ -107,4 +123,6 @@ class SkipChain:
             total = ((left @ potentials[e.family]) * right).sum(axis=1, keepdims=True)
             expected = (left / total).T @ right * potentials[e.family]
             slopes[e.family] += expected - truth[e.left].T @ truth[e.right]
+        for family in SKIP_FAMILIES:
+            np.fill_diagonal(slopes[family], 0)
         return {name: slope / max(len(labels), 1) for name, slope in slopes.items()}
