@@ -1,6 +1,6 @@
 """Gradient descent for the small models that are fitted on a bounded sample."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -10,17 +10,22 @@ type Weights = dict[str, np.ndarray]
 def adam[T](
     weights: Weights,
     gradient: Callable[[T], Weights],
-    batches: Iterable[T],
+    batches: Sequence[T],
     rate: float,
     penalty: float,
 ) -> None:
-    """Update the weights in place, one Adam step per batch, under an L2 penalty."""
+    """Update the weights in place by one Adam step per batch, ever shorter in the second half.
+
+    The penalty is on the squared distance from where the weights started.
+    """
+    starts = {name: value.copy() for name, value in weights.items()}
     means = {name: np.zeros_like(value) for name, value in weights.items()}
     squares = {name: np.zeros_like(value) for name, value in weights.items()}
     for step, batch in enumerate(batches, 1):
-        size = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        fading = min(1, 2 * (len(batches) - step + 1) / len(batches))
+        size = rate * fading * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in gradient(batch).items():
-            slope = slope + penalty * weights[name]
+            slope = slope + penalty * (weights[name] - starts[name])
             means[name] += 0.1 * (slope - means[name])
             squares[name] += 0.001 * (slope * slope - squares[name])
             weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-6)

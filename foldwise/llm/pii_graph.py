@@ -102,7 +102,7 @@ class WordGraph:
     def _features(self, lowered: np.ndarray, shapes: np.ndarray) -> np.ndarray:
         words, nodes, text = self._words, self._nodes, self._text
         starts, ends = words.starts[nodes], words.ends[nodes]
-        word = {d: _within(lowered, nodes + d, words.bounds, text) for d in (-2, -1, 0, 1)}
+        word = {d: _within(lowered, nodes + d, words.bounds, text) for d in (-3, -2, -1, 0, 1)}
         shape = {d: _within(shapes, nodes + d, words.bounds, text) for d in (-1, 0, 1)}
         previous_end = _within(words.ends, nodes - 1, words.bounds, text).view(np.int64)
         before, opening, after = (
@@ -118,6 +118,8 @@ class WordGraph:
             (word[-1], shape[0]),
             (word[-1], opening),
             (word[-2], word[-1]),
+            (word[-2], shape[-1], shape[0]),
+            (word[-3], word[-2], shape[-1]),
             (word[1],),
             (shape[0], opening, before),
             (shape[0], after),

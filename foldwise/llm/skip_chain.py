@@ -23,7 +23,7 @@ MAX_SWEEPS = 64
 # A message that changes by less than this factor for every label has settled.
 SETTLED = 1.1
 # A feature gets weights if this share of the graphs has it. Rarer ones would memorise examples.
-MIN_FEATURE_SHARE = 0.3
+MIN_FEATURE_SHARE = 0.45
 
 
 class Edges(NamedTuple):
