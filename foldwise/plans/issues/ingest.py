@@ -32,7 +32,7 @@ LAYOUTS = {
 
 
 def _parse_delivery(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    records = csv_records.read_records(spark, inputs, list(LAYOUTS), multiline_layouts=LAYOUTS)
+    records = csv_records.read_records(spark, inputs, list(LAYOUTS), multiline=True)
     return materialise(csv_records.parse_records(records, LAYOUTS, heading="id"))
 
 

@@ -16,9 +16,7 @@ from foldwise.runtime import spread
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.sinks import quarantine
 from foldwise.sources.tables import Inputs, given_path, read_table
-from foldwise.sources.text_files import read_lines, read_multiline_csv
-
-ANY_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+from foldwise.sources.text_files import ANY_FIELD, read_lines, read_multiline_csv
 
 
 class FieldType(NamedTuple):
@@ -45,25 +43,18 @@ type Layout = Mapping[str, FieldType]
 
 
 def read_records(
-    spark: SparkSession,
-    inputs: Inputs,
-    feeds: Sequence[str],
-    multiline_layouts: Mapping[str, Layout] | None = None,
+    spark: SparkSession, inputs: Inputs, feeds: Sequence[str], multiline: bool = False
 ) -> DataFrame:
     """``record_id``, ``feed`` and ``record_text`` of the feeds' records.
 
     They come from CSV files if the inputs give a path under a feed's name, with ``_csv`` added
-    where a table has that name. Otherwise they come from the table of delivered records. Give the
-    layouts if quoted text in the files may span lines.
+    where a table has that name. Otherwise they come from the table of delivered records. Say
+    ``multiline`` if quoted text in the files may span lines.
     """
     from_files = []
     for place, feed in enumerate(feeds):
         if path := given_path(inputs, f"{feed}_csv" if feed in SCHEMAS else feed):
-            records = (
-                read_multiline_csv(spark, path, len(multiline_layouts[feed]))
-                if multiline_layouts
-                else read_lines(spark, path)
-            )
+            records = (read_multiline_csv if multiline else read_lines)(spark, path)
             from_files.append(
                 records.select(
                     (F.col("record_no") + (place << 48)).cast("bigint").alias("record_id"),
@@ -77,6 +68,11 @@ def read_records(
     return spread(delivered, "record_id")
 
 
+def first_record(records: DataFrame) -> str | None:
+    """The text of the record that arrived first, if there is any."""
+    return records.agg(F.min_by("record_text", "record_id")).first()[0]
+
+
 def _split_quoted(record: str) -> Column:
     """The content of each field of a well-quoted record, with null for an empty field."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({ANY_FIELD})"))

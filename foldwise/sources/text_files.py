@@ -1,13 +1,21 @@
 """Plain or gzipped text files as numbered records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.joins import GroupValues
+from foldwise.functions.text import matches
+from foldwise.operators.joins import GroupValues, lookup
 from foldwise.operators.ordering import running_totals
 from foldwise.runtime import materialise, spread
 
 SPLIT = ["file_path", "file_block_start"]
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+ANY_FIELD = f'"{QUOTED_TEXT}"|[^",]*+'
+# A quote that is still open after this many lines is taken for a stray one.
+MAX_RECORD_LINES = 100_000
+LINES_PER_SLICE = 1_000_000
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -32,29 +40,72 @@ def _numbered(scan: DataFrame, text: str) -> DataFrame:
     )
     ends = GroupValues(running_totals(splits, SPLIT, {"last_no": "n_records"}), SPLIT)
     return ends.onto(spread(records, "serial")).selectExpr(
-        "last_no - (last_serial - serial) AS record_no", "text"
+        "last_no - (last_serial - serial) AS record_no",
+        "text",
+        "file_block_start = 0 AND last_serial - serial = n_records - 1 AS is_first",
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``record_no`` and ``text`` of every line. Lines may end in LF or CRLF."""
-    return _numbered(spark.read.text(path, lineSep="\n"), r"regexp_replace(value, r'\r\z', '')")
+    lines = _numbered(spark.read.text(path, lineSep="\n"), r"regexp_replace(value, r'\r\z', '')")
+    return lines.drop("is_first")
+
+
+def _with_total_before(
+    lines: DataFrame, name: str, total: Callable[[str], Column], value: str
+) -> DataFrame:
+    """Add the sum or maximum of an SQL value over all earlier lines, or 0, slice by slice."""
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    valued = lines.withColumn("_value", F.expr(value))
+    slices = valued.groupBy("slice").agg(total("_value").alias("_value"))
+    carried = slices.select("slice", total("_value").over(earlier.orderBy("slice")).alias("_carried"))
+    within = total("_value").over(earlier.partitionBy("slice").orderBy("line_no"))
+    parts = F.zeroifnull("_carried"), F.zeroifnull(within)
+    combined = parts[0] + parts[1] if total is F.sum else F.greatest(*parts)
+    placed = GroupValues(carried, ["slice"]).onto(valued)
+    return placed.withColumn(name, combined).drop("_value", "_carried")
+
+
+def _continuations(lines: DataFrame) -> DataFrame:
+    """``line_no`` and the ``record_no`` of its first line, for lines that continue a record.
+
+    Whether a line begins inside quotes depends on all lines before it. But a line either settles
+    that for the next one, leaves it as it is, or flips it. So it follows from the last line that
+    settled it and the number of flips since, and no task has to read a file from its start.
+    """
+    more_fields, opening = f"(?:,(?:{ANY_FIELD})(?=,|\\r?\\z))*+", f',"{QUOTED_TEXT}'
+    kinds = lines.select(
+        "line_no",
+        F.expr(f"line_no div {LINES_PER_SLICE} AS slice"),
+        "is_first",
+        matches(F.concat(F.lit(","), "text"), more_fields + opening).alias("opens"),
+        matches("text", f'{QUOTED_TEXT}(?:"{more_fields}{opening})?').alias("stays"),
+        matches("text", f'{QUOTED_TEXT}"{more_fields}\\r?').alias("closes"),
+    ).withColumn("breaks", F.expr("is_first OR NOT (stays OR closes)"))
+    flips, settles = "opens AND closes AND NOT breaks", "breaks OR opens != closes"
+    scanned = _with_total_before(materialise(kinds), "flips", F.sum, f"int({flips})")
+    scanned = _with_total_before(
+        scanned, "settled", F.max, f"IF({settles}, 2 * line_no + (int(opens) + flips) % 2, 0)"
+    ).withColumn("continues", F.expr("(settled + flips) % 2 = 1 AND NOT breaks"))
+    scanned = _with_total_before(scanned, "record_no", F.max, "IF(continues, 0, line_no)")
+    inside = materialise(scanned.where("continues").select("line_no", "record_no", "closes"))
+    closed = inside.where(f"closes AND line_no - record_no < {MAX_RECORD_LINES}").select("record_no")
+    return lookup(inside, closed, ["record_no"], "left_semi").drop("closes")
 
 
-def read_multiline_csv(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
-    """``record_no`` and ``text`` of every record of CSV files whose quoted fields span lines.
+def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``record_no`` and untouched ``text`` of every record of CSV files whose fields span lines.
 
-    Spark's CSV reader finds where records end, and needs one task per file for that. Records with
-    ``n_fields`` fields come back with standard quoting, and all others exactly as written.
+    A quote opens only at the start of a field. If it is not validly closed, its line is a record of
+    its own and reading resumes with the next, so a bad record never takes good ones with it. A
+    record has the number of its first line.
     """
-    fields = [f"field_{place}" for place in range(n_fields)]
-    scan = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} STRING" for name in [*fields, "malformed"]),
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord="malformed",
+    lines = _numbered(spark.read.text(path, lineSep="\n"), "value")
+    lines = lines.withColumnRenamed("record_no", "line_no")
+    text = r"array_join(sort_array(collect_list((line_no, text))).text, '\n')"
+    return (
+        lines.join(_continuations(lines), "line_no", "left")
+        .groupBy(F.coalesce("record_no", "line_no").alias("record_no"))
+        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') AS text"))
     )
-    requoted = rf"""array_join(transform(array({", ".join(fields)}), field ->
-        IF(field RLIKE r'[",\r\n]', '"' || replace(field, '"', '""') || '"', field)), ',', '')"""
-    return _numbered(scan, f"coalesce(malformed, {requoted})")

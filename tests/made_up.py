@@ -225,6 +225,11 @@ FEEDS = {
         csv_line(6, 1, 1, "s", "d", 1, 2, 3, "web", "2013-2-3 01:00:00", "tree"),
         csv_line(6, 1, 1, "s", "d", "1.0", 2, 3, "web", WHEN, "tree"),
         csv_line(6, 1, 1, "s", "too\nshort"),
+        f'20,1,1,"never closed,d,1,2,3,web,{WHEN},tree',
+        csv_line(21, 1, 1, "s", "after an open quote", 1, 2, 3, "web", WHEN, "tree"),
+        f'22,1,1,6" hole,d,1,2,3,web,{WHEN},tree',
+        f'23,1,1,"bad"tail,d,1,2,3,web,{WHEN},tree',
+        csv_line(24, 1, 1, "a\r\nb", "\nends with a break\n", 1, 2, 3, "web", WHEN, "tree"),
         csv_line(7, 1, 1, "s", "d", 1, 2, 3, "web", WHEN, "tree"),
     ],
     "issues_test": [f"7,2,2,again,,,{WHEN},NA", "8,2,2,,,,,"],
