@@ -27,7 +27,14 @@ class Journal:
     readers, so a stop leaves each step either whole or absent. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        self._partition_by = partition_by
         self._spark = spark
         self._folder = folder
         self._schema = schema
@@ -54,7 +61,7 @@ class Journal:
         if step in self:
             return
         if rows is not None:
-            rows.write.mode("overwrite").parquet(self.path(step))
+            rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(self.path(step))
         elif self._schema:
             Folder(self._spark, self._folder).create_folder(f"step={step}")
         self._notes.create(f"{step}.json", json.dumps(note).encode())

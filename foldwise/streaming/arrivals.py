@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.runtime import is_local
-from foldwise.sources.journal import Journal
+from foldwise.sources.journal import Journal, fingerprint
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.tables import Inputs, given_path, read_table
 
@@ -35,7 +35,8 @@ class Arrivals:
 
     A stream follows the folder given as the input ``arriving_<table>``. Without one, the stored
     table is replayed, which is how a new stream is backfilled or tried out. A replay is dealt by a
-    hash into a few deliveries, so rows come out of order, and the streams restart for each.
+    hash into a few deliveries, so rows come out of order, and the streams restart for each. An
+    output belongs to the rows that were first replayed into it, and refuses any others.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
@@ -54,12 +55,16 @@ class Arrivals:
         reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
         return reader.parquet(path)
 
+    def _deliveries(self, table: str, rows: DataFrame) -> Journal:
+        source, content = Journal(self._spark, f"{self._folder}/replayed/{table}"), fingerprint(rows)
+        source.commit(0, content=content)
+        if source.note(0)["content"] != content:
+            raise ValueError(f"{table} has changed since it was replayed; choose another output")
+        return Journal(self._spark, f"{self._folder}/replay/{table}")
+
     def catch_up(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the named streams from their checkpoints until all arrivals are processed."""
-        replays = [
-            (Journal(self._spark, f"{self._folder}/replay/{table}"), rows)
-            for table, rows in self._replayed.items()
-        ]
+        replays = [(self._deliveries(table, rows), rows) for table, rows in self._replayed.items()]
         # A delivery that a stop cut short must be dealt again before any stream sees its files.
         due = [n for n in range(REPLAY_DELIVERIES) if any(n not in dealt for dealt, _ in replays)]
         for number in due:

@@ -21,6 +21,8 @@ from foldwise.streaming.arrivals import Arrivals
 from foldwise.streaming.sinks import UpsertTable, append_to, on_updates
 
 CLICKED_URL = [*PAGE, "url_id"]
+QUERY_URL = ["query_id", "url_id"]
+PAGES_PER_BUCKET = 1_000_000
 
 PAGE_KEY = "session_id BIGINT, serp_id BIGINT"
 CLICK_BUNDLES = f"{PAGE_KEY}, url_id BIGINT, time_passed_list ARRAY<BIGINT>"
@@ -29,7 +31,8 @@ SESSION_SUMMARY = (
     " n_lines BIGINT, last_time BIGINT"
 )
 ENTROPY = "query_id BIGINT, n_rows BIGINT, n_clicks BIGINT, entropy DOUBLE"
-FACT_CHANGES = f"{PAGE_KEY}, query_id BIGINT, url_id BIGINT, n_rows BIGINT"
+PAGE_QUERIES = f"{PAGE_KEY}, query_id BIGINT"
+FACT_COUNTS = "query_id BIGINT, url_id BIGINT, n_rows BIGINT"
 USER_CLICKS = "user_id BIGINT, query_id BIGINT, url_id BIGINT, n_clicks BIGINT"
 FIRST_LINES = f"{PAGE_KEY}, user_id BIGINT, query_id BIGINT, results {RESULT_LIST}"
 RANKINGS = f"{PAGE_KEY}, ranking ARRAY<STRUCT<shown_rank: INT, url_id: BIGINT, new_rank: INT>>"
@@ -114,23 +117,20 @@ def stream_page_click_join(
     return spark.read.schema(matches.schema).parquet(f"{folder}/matched_clicks")
 
 
-def _stored_page_queries(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame:
-    """The query of each page of a known session, stored once for all batches."""
-    stored = Journal(spark, f"{folder}/page_queries", f"{PAGE_KEY}, query_id BIGINT")
-    if 0 not in stored:
-        pages = read_table(spark, inputs, "search_pages").select(*PAGE, "query_id").dropna()
-        sessions = read_table(spark, inputs, "search_sessions").select("session_id")
-        stored.commit(0, lookup(pages.distinct(), sessions.distinct(), ["session_id"], "inner"))
-    return stored.read_last()
+def _bucket_count(spark: SparkSession, inputs: Inputs, folder: str, wanted: int | None) -> int:
+    """The number of buckets of an output's tables, fixed when it is first used."""
+    layout = Journal(spark, f"{folder}/layout")
+    if 0 not in layout:
+        n_buckets = wanted or read_table(spark, inputs, "search_pages").count() // PAGES_PER_BUCKET
+        layout.commit(0, n_buckets=max(n_buckets, 1))
+    return layout.note(0)["n_buckets"]
 
 
-def _fact_changes(new_clicks: DataFrame, pages: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A click adds a fact row for its URL. A page's first click also takes its unclicked row."""
-    added = new_clicks.groupBy(*PAGE, "url_id").agg(F.count("*").alias("n_rows"))
-    clicked_pages = new_clicks.select(*PAGE).distinct().withColumn("n_rows", F.lit(-1))
-    taken_before = earlier.where("n_rows < 0").select(*PAGE, "step")
-    taken = clicked_pages.join(taken_before, PAGE, "left").where("step IS NULL").drop("step")
-    return lookup(added.unionByName(taken, allowMissingColumns=True), pages, PAGE, "inner")
+def _page_queries(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The query of each page of a known session."""
+    pages = read_table(spark, inputs, "search_pages").select(*PAGE, "query_id").dropna()
+    sessions = read_table(spark, inputs, "search_sessions").select("session_id")
+    return lookup(pages.distinct(), sessions.distinct(), ["session_id"], "inner")
 
 
 def stream_click_entropy(
@@ -139,24 +139,48 @@ def stream_click_entropy(
     output: str | None = None,
     *,
     threshold: float = ENTROPY_THRESHOLD,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Keep each query's click entropy up to date while clicks arrive for the stored pages.
 
-    Every page starts as one unclicked fact row, and each batch records how it changes those rows.
-    Only the queries that a batch touches are worked out and written again.
+    Every page starts as one unclicked fact row. A click adds a row for its URL, and a page's first
+    click takes the unclicked one away. The job keeps the clicked pages and the fact rows per query
+    and URL, and a batch reads only the buckets of the sessions and queries that it touches.
     """
     folder = output_folder(spark, output)
-    pages = _stored_page_queries(spark, inputs, folder)
-    unclicked = pages.selectExpr("query_id", "bigint(NULL) AS url_id", "1L AS n_rows")
-    changes = Journal(spark, f"{folder}/fact_changes", FACT_CHANGES)
-    entropy = UpsertTable(spark, f"{folder}/entropy", ENTROPY, ["query_id"])
+    n_buckets = _bucket_count(spark, inputs, folder, n_buckets)
+    pages = UpsertTable(spark, f"{folder}/page_queries", PAGE_QUERIES, PAGE, n_buckets)
+    clicked = UpsertTable(spark, f"{folder}/clicked_pages", PAGE_KEY, PAGE, n_buckets)
+    entropy = UpsertTable(spark, f"{folder}/entropy", ENTROPY, ["query_id"], n_buckets)
+    # Step 0 holds the unclicked rows, so the counts are one step ahead of the batches.
+    counts = UpsertTable(spark, f"{folder}/fact_counts", FACT_COUNTS, QUERY_URL, n_buckets)
+    if 0 not in counts:
+        pages.upsert(_page_queries(spark, inputs), 0)
+        unclicked = pages.read().groupBy("query_id", F.expr("bigint(NULL) AS url_id"))
+        counts.upsert(unclicked.agg(F.count("*").alias("n_rows")), 0)
 
     def update(batch: DataFrame, number: int) -> None:
-        changes.commit(number, _fact_changes(batch, pages, changes.read()))
-        touched = changes.read([number]).select("query_id").distinct()
-        facts = changes.read().select(*unclicked.columns).union(unclicked)
-        measured = clicks.query_entropy(lookup(facts, touched, ["query_id"], "inner"))
-        entropy.upsert(measured.where("n_clicks > 0").drop("shannon_entropy"), number)
+        per_url = batch.groupBy(*CLICKED_URL).agg(F.count("*").alias("n_rows"))
+        known = clicked.read(number, batch).withColumn("was_clicked", F.lit(True))
+        added = lookup(lookup(per_url, pages.read(touched_by=batch), PAGE, "inner"), known, PAGE)
+        with cached(added):
+            first = added.where("was_clicked IS NULL").select(*PAGE, "query_id").distinct()
+            taken = first.selectExpr("query_id", "NULL", "-1")
+            changes = added.select(*QUERY_URL, "n_rows").union(taken)
+            facts = (
+                counts.read(number + 1, added)
+                .unionByName(changes.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+                .groupBy(*QUERY_URL)
+                .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("changed").alias("changed"))
+            )
+            with cached(facts):
+                measured = clicks.query_entropy(facts).where("n_clicks > 0")
+                updates = [
+                    (clicked, first.select(*PAGE), number),
+                    (counts, facts.where("changed").drop("changed"), number + 1),
+                    (entropy, measured.drop("shannon_entropy"), number),
+                ]
+                in_parallel(spark, lambda update: UpsertTable.upsert(*update), updates)
 
     arrivals = Arrivals(spark, inputs, folder)
     arriving_clicks = arrivals.stream("search_clicks")
@@ -165,17 +189,17 @@ def stream_click_entropy(
 
 
 def _stored_gated_clicks(
-    spark: SparkSession, inputs: Inputs, folder: str, threshold: float
-) -> DataFrame:
+    spark: SparkSession, inputs: Inputs, folder: str, threshold: float, n_buckets: int
+) -> UpsertTable:
     """Store the history's entropy and the users' clicks on personalised queries, once."""
     entropy = Journal(spark, f"{folder}/history_entropy", ENTROPY)
-    user_clicks = Journal(spark, f"{folder}/history_clicks", USER_CLICKS)
-    if 0 not in user_clicks:
+    stored = UpsertTable(spark, f"{folder}/history_clicks", USER_CLICKS, USER_QUERY_URL, n_buckets)
+    if 0 not in stored:
         facts = condensed_facts(read_history(spark, inputs))
         entropy.commit(0, clicks.query_entropy(facts))
         counted = clicks.count_by(facts, USER_QUERY_URL, "n_clicks")
-        user_clicks.commit(0, clicks.gated_clicks(counted, entropy.read_last(), threshold))
-    return user_clicks.read_last()
+        stored.upsert(clicks.gated_clicks(counted, entropy.read_last(), threshold), 0)
+    return stored
 
 
 def _first_lines(parsed: DataFrame) -> DataFrame:
@@ -202,6 +226,7 @@ def stream_rerank_pages(
     output: str | None = None,
     *,
     threshold: float = ENTROPY_THRESHOLD,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Re-rank test pages as they arrive in the raw log, against the stored click history.
 
@@ -210,18 +235,23 @@ def stream_rerank_pages(
     threshold that it started with.
     """
     folder = output_folder(spark, output)
-    user_clicks = _stored_gated_clicks(spark, inputs, folder, threshold)
-    lines = UpsertTable(spark, f"{folder}/first_lines", FIRST_LINES, PAGE)
-    rankings = UpsertTable(spark, f"{folder}/rankings", RANKINGS, PAGE)
+    n_buckets = _bucket_count(spark, inputs, folder, n_buckets)
+    user_clicks = _stored_gated_clicks(spark, inputs, folder, threshold, n_buckets)
+    lines = UpsertTable(spark, f"{folder}/first_lines", FIRST_LINES, PAGE, n_buckets)
+    rankings = UpsertTable(spark, f"{folder}/rankings", RANKINGS, PAGE, n_buckets)
 
     def update(changed_lines: DataFrame, number: int) -> None:
-        lines.upsert(changed_lines, number)
-        touched = lines.written_by(number).select("session_id").distinct()
-        current = lookup(lines.read(), touched, ["session_id"], "left_semi")
+        with cached(changed_lines):
+            lines.upsert(changed_lines, number)
+            rerank(lines.read(number + 1, changed_lines), number)
+
+    def rerank(current: DataFrame, number: int) -> None:
         users = current.where("serp_id IS NULL").select("session_id", "user_id")
         pages = current.where("serp_id IS NOT NULL").drop("user_id")
         ranked = clicks.rerank_pages(
-            lookup(pages, users, ["session_id"], "inner"), user_clicks, keep_empty=True
+            lookup(pages, users, ["session_id"], "inner"),
+            user_clicks.read(touched_by=users),
+            keep_empty=True,
         )
         entries = "collect_list(IF(shown_rank IS NULL, NULL, (shown_rank, url_id, new_rank)))"
         rankings.upsert(ranked.groupBy(*PAGE).agg(F.expr(f"{entries} AS ranking")), number)

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldwise.operators.joins import first_per_key
+from foldwise.operators.joins import first_per_key, lookup
 from foldwise.sources.journal import Journal
 
-BATCHES_PER_SNAPSHOT = 50
-
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table. Spark's log of files keeps a repeated batch out."""
@@ -22,40 +20,60 @@ def on_updates(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Dat
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def _steps_holding(n_batches: int) -> list[int]:
+    """The steps that together hold so many first batches: one for each set bit of that number."""
+    return [(n_batches >> bit << bit) - 1 for bit in range(64) if n_batches >> bit & 1]
+
+
 class UpsertTable:
-    """A Parquet table in which each batch inserts or replaces rows by key.
+    """A Parquet table in which batches, numbered from 0, insert or replace rows by key.
 
-    A batch writes only the rows that it changes, and readers take the newest row of each key. Now
-    and then a batch writes the whole table, so that readers need nothing older.
+    A batch writes the rows that it changes, and readers take the newest row of each key. Steps are
+    merged as a binary counter carries: every second takes in the one before, every fourth the three
+    before, and so on. After n batches a reader opens log n steps, and a row has been written log n
+    times. Each step is cut into ``n_buckets`` by the first key, which must never change for a table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        self._batches = Journal(spark, folder, schema)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], n_buckets: int = 1
+    ):
+        self._batches = Journal(spark, folder, f"{schema}, bucket INT", ["bucket"])
         self._keys = keys
+        self._n_buckets = n_buckets
+        self._bucket = F.pmod(F.xxhash64(keys[0]), n_buckets).cast("int").alias("bucket")
 
-    def _since_snapshot(self) -> DataFrame:
-        steps = self._batches.steps()
-        snapshot = max((step for step in steps if step % BATCHES_PER_SNAPSHOT == 0), default=0)
-        return self._batches.read([step for step in steps if step >= snapshot])
+    def __contains__(self, number: int) -> bool:
+        return number in self._batches
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self._keys, "-step").drop("step")
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self._newest(self._since_snapshot())
-
-    def written_by(self, number: int) -> DataFrame:
-        """The rows that a finished batch wrote, which include all that it changed."""
-        return self._batches.read([number]).drop("step")
+        return first_per_key(versions, self._keys, "-step")
+
+    def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished batch, or as it was ``before`` a batch.
+
+        With ``touched_by``, only the rows that share their first key with one of its rows, and only
+        the buckets that hold those are read.
+        """
+        if before is None:
+            before = max(self._batches.steps(), default=-1) + 1
+        steps = _steps_holding(before)
+        versions = self._batches.read(steps)
+        if touched_by is not None:
+            wanted = touched_by.select(self._keys[0]).distinct()
+            if self._n_buckets > 1:
+                buckets = [row.bucket for row in wanted.select(self._bucket).distinct().collect()]
+                versions = versions.where(F.col("bucket").isin(buckets))
+            versions = lookup(versions, wanted, wanted.columns, "left_semi")
+        return (self._newest(versions) if len(steps) > 1 else versions).drop("step", "bucket")
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Apply a batch. One that is repeated after a stop changes nothing."""
+        """Apply a batch with at most one row per key. One repeated after a stop changes nothing."""
         if number in self._batches:
             # Spark saves the state of a batch only when all of its rows have been read.
             rows.write.format("noop").mode("append").save()
             return
-        if number and number % BATCHES_PER_SNAPSHOT == 0:
+        rows = rows.select("*", self._bucket)
+        if merged := set(_steps_holding(number)) - set(_steps_holding(number + 1)):
             changes = rows.withColumn("step", F.lit(number))
-            rows = self._newest(changes.unionByName(self._since_snapshot()))
-        self._batches.commit(number, rows)
+            rows = self._newest(changes.unionByName(self._batches.read(sorted(merged)))).drop("step")
+        self._batches.commit(number, rows.hint("rebalance", "bucket") if self._n_buckets > 1 else rows)

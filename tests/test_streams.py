@@ -1,6 +1,8 @@
 """Streams that get their rows late and in reverse, and are stopped in the middle of a batch."""
 
+import re
 from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +13,19 @@ from foldwise.runtime import small_table
 from foldwise.sources.tables import read_table
 from foldwise.streaming import scoring, search, sinks, sql
 from tests.made_up import TABLES, TRUE_COUNTS
-from tests.support import assert_same, rms, run_sql, stopped_at, to_pandas, write_rows
+from tests.support import (
+    assert_same,
+    final_plan,
+    rms,
+    run_sql,
+    stopped_at,
+    to_pandas,
+    write_rows,
+)
 
 PAGES_AND_CLICKS = ["search_pages", "search_clicks"]
+BUCKETED_ENTROPY = partial(search.stream_click_entropy, n_buckets=3)
+BUCKETED_RERANK = partial(search.stream_rerank_pages, n_buckets=3)
 
 
 def forget_last_commit(output):
@@ -44,8 +56,8 @@ def run_in_three_deliveries(spark, job, built, tmp_path, arriving, stopping_tabl
     "job, arriving, stopping_table, statement",
     [
         (search.stream_page_click_join, PAGES_AND_CLICKS, None, sql.MATCHED_CLICKS),
-        (search.stream_click_entropy, ["search_clicks"], "entropy", sql.CLICKED_QUERY_ENTROPY),
-        (search.stream_rerank_pages, ["search_log"], "rankings", sql.ARRIVING_PAGE_RANKING),
+        (BUCKETED_ENTROPY, ["search_clicks"], "entropy", sql.CLICKED_QUERY_ENTROPY),
+        (BUCKETED_RERANK, ["search_log"], "rankings", sql.ARRIVING_PAGE_RANKING),
         (scoring.stream_classifier_metrics, ["class_scores"], "metrics", sql.CLASSIFIER_METRICS),
     ],
     ids=["join", "entropy", "rerank", "metrics"],
@@ -76,8 +88,7 @@ def test_a_replay_stopped_while_it_deals_rows_counts_them_once(spark, built, out
         assert_same(result, run_sql(built, sql.CLASSIFIER_METRICS))
 
 
-def test_upserts_outlive_snapshots_and_repeats(spark, output, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
+def test_upserts_outlive_merges_and_repeats(spark, output):
     schema, expected = "key INT, value INT", {}
     table = sinks.UpsertTable(spark, output, schema, ["key"])
     for number, changes in enumerate([{1: 1, 2: 2}, {2: None}, {}, {3: 3, 1: 4}, {3: 5}]):
@@ -85,7 +96,28 @@ def test_upserts_outlive_snapshots_and_repeats(spark, output, monkeypatch):
         table.upsert(small_table(spark, [(9, 9)], schema), number)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"step=3", "step=4"}
+    assert {Path(name).parts[-3] for name in table.read().inputFiles()} == {"step=3", "step=4"}
+
+
+def test_a_batch_reads_few_steps_and_only_the_buckets_that_it_touches(spark, output):
+    schema, expected = "key BIGINT, value BIGINT", {}
+    table = sinks.UpsertTable(spark, output, schema, ["key"], n_buckets=8)
+    for number in range(23):
+        changes = {(7 * number + step) % 40: number for step in range(5)}
+        table.upsert(small_table(spark, changes.items(), schema), number)
+        expected |= changes
+        assert len({Path(name).parts[-3] for name in table.read().inputFiles()}) <= 4
+    assert dict(table.read().collect()) == expected
+
+    touched = table.read(touched_by=small_table(spark, [(9, 0)], schema))
+    assert touched.collect() == [(9, expected[9])]
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", final_plan(touched))
+
+
+def test_a_replay_of_other_rows_into_the_same_output_is_refused(spark, built, empty, output):
+    scoring.stream_classifier_metrics(spark, empty, output)
+    with pytest.raises(ValueError, match="class_scores has changed"):
+        scoring.stream_classifier_metrics(spark, built, output)
 
 
 def test_a_late_earlier_line_withdraws_a_ranking(spark, built, tmp_path, output):
