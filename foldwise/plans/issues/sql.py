@@ -1,7 +1,5 @@
 """The results of the issue jobs in plain DuckDB SQL, which the tests compare them with."""
 
-from foldwise.operators.terms import STOP_WORDS
-from foldwise.plans.issues.features import CITY_CENTRES
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.sql import SPLIT_RECORDS, is_optional_decimal, typed_fields
 
@@ -60,7 +58,8 @@ FEATURES = f"""
 WITH {MARKED},
 placed AS (
     SELECT *, if(isfinite(latitude) AND isfinite(longitude), list_transform(
-                  {[list(centre) for centre in CITY_CENTRES]}::DOUBLE[][],
+                  [[41.8819, -87.6278], [41.3100, -72.9236],
+                   [37.8044, -122.2708], [37.5410, -77.4329]]::DOUBLE[][],
                   lambda c: sqrt((latitude - c[1]) ^ 2 + (longitude - c[2]) ^ 2)), NULL) AS gaps
     FROM marked
 )
@@ -155,7 +154,8 @@ counts AS (
     FROM (SELECT *, unnest(regexp_extract_all(lower(concat_ws(' ', summary, description, tag_type)),
                                               '[\pL\pN_]{{2,}}')) AS term
           FROM marked)
-    WHERE term NOT IN {STOP_WORDS} GROUP BY ALL
+    WHERE term NOT IN ('a', 'an', 'and', 'at', 'for', 'in', 'is', 'it', 'of', 'on', 'the', 'to')
+    GROUP BY ALL
 ),
 frequencies AS (
     SELECT term, count(*) AS df, (SELECT count(*) FROM training) AS n

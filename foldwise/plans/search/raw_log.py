@@ -19,9 +19,9 @@ CLICK_COUNTS = (
 )
 
 
-def _parse_once(lines: DataFrame) -> DataFrame:
-    """The parsed lines, kept by kind in the shared folder so that each reader gets only its own."""
-    return store(parse_log(lines), output_folder(lines.sparkSession, None), "lines", ["kind"])
+def _parse_once(lines: DataFrame, folder: str) -> DataFrame:
+    """The parsed lines, stored by kind so that each reader gets only its own."""
+    return store(parse_log(lines), folder, "parsed_lines", ["kind"])
 
 
 def _split(spark: SparkSession, inputs: Inputs, folder: str, log: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def _split(spark: SparkSession, inputs: Inputs, folder: str, log: str | None = N
     step = max(splits.steps(), default=-1) + 1
     # Until all tables are replaced they belong to no log, so nothing may resume from them.
     splits.commit(step, log=None)
-    parsed = _parse_once(read_log(spark, inputs))
+    parsed = _parse_once(read_log(spark, inputs), folder)
     search_log.write_log_tables(parsed, folder)
     splits.commit(step + 1, log=log)
     return parsed
@@ -90,7 +90,7 @@ def search_counts_merge(
     version = counts.steps()[-1]
     merged_before = counts.note(version)["deliveries"]
     if delivery not in merged_before:
-        parsed = _parse_once(lines)
+        parsed = _parse_once(lines, folder)
         quarantine(search_log.rejected_lines(parsed), folder, delivery)
         tables = (search_log.lines_of_kind(parsed, kind) for kind in TABLE_OF_KIND)
         facts = SearchHistory.from_lines(*tables).facts()
