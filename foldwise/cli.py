@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from foldwise.jobs import JOBS, Job
+from foldwise.models.validation import Grids, grid
 from foldwise.session import create_session
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.sinks import store
@@ -19,20 +22,34 @@ def _named_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _grids(defaults: Grids, text: str) -> Grids:
+    """The default grids, with those of the models that a JSON object names replaced."""
+    try:
+        given = {name: grid(defaults[name][0], **axes) for name, axes in json.loads(text).items()}
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"not grids for {', '.join(defaults)}: {error}") from error
+    return {**defaults, **given}
+
+
+def _option(setting: inspect.Parameter) -> dict | None:
+    """How to read a switch, grids, a number, a word or a list of those; nothing for others."""
+    if setting.annotation is Grids:
+        return {"type": partial(_grids, setting.default), "help": 'such as {"knn": {"k": [5, 20]}}'}
+    if isinstance(setting.default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    is_list = isinstance(setting.default, tuple)
+    example = setting.default[0] if is_list else setting.default
+    if not isinstance(example, str | int | float | None):
+        return None
+    kind = str if isinstance(example, str) else number
+    return {"type": kind, "nargs": "+" if is_list else None, "help": "default: %(default)s"}
+
+
 def _add_settings(parser: argparse.ArgumentParser, job: Job) -> list[str]:
-    """Add an option for each setting that is a number, a word or a list of those."""
     added = []
     for name, setting in inspect.signature(job).parameters.items():
-        is_list = isinstance(setting.default, tuple)
-        example = setting.default[0] if is_list else setting.default
-        if setting.kind is setting.KEYWORD_ONLY and isinstance(example, str | int | float | None):
-            parser.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=str if isinstance(example, str) else number,
-                nargs="+" if is_list else None,
-                default=setting.default,
-                help="default: %(default)s",
-            )
+        if setting.kind is setting.KEYWORD_ONLY and (option := _option(setting)):
+            parser.add_argument(f"--{name.replace('_', '-')}", default=setting.default, **option)
             added.append(name)
     return added
 
@@ -45,10 +62,10 @@ def number(text: str) -> int | float:
         return float(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwise", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet per table")
@@ -67,13 +84,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    tables: Iterable[str] = SCHEMAS,
+) -> None:
     """Run the named job, and store what it returns as the Parquet table ``result``."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
 
-    inputs = {name: table_path(options.input, name) for name in SCHEMAS if options.input}
+    inputs = {name: table_path(options.input, name) for name in tables if options.input}
     settings = {name: getattr(options, name) for name in options.settings}
     if "output" in inspect.signature(options.job).parameters:
         settings["output"] = options.output

@@ -13,6 +13,7 @@ from foldwise.plans.issues import profiles as issue_profiles
 from foldwise.plans.issues import samples as issue_samples
 from foldwise.plans.issues import tagging as issue_tagging
 from foldwise.plans.issues import text as issue_text
+from foldwise.plans.issues import tree_count as issue_tree_count
 from foldwise.plans.issues import views as issue_views
 from foldwise.plans.loans import features as loan_features
 from foldwise.plans.loans import ingest as loan_ingest
@@ -43,6 +44,7 @@ JOBS: dict[str, Job] = {
         issue_comparison.issue_regressor_comparison,
         issue_counts.issue_count_regression,
         issue_counts.issue_count_ensemble,
+        issue_counts.issue_retag_and_predict,
         issue_features.issue_feature_table,
         issue_features.issue_time_features,
         issue_features.issue_one_hot,
@@ -62,6 +64,7 @@ JOBS: dict[str, Job] = {
         issue_text.issue_text_svd,
         issue_text.issue_tfidf,
         issue_text.issue_hashed_text,
+        issue_tree_count.issue_tree_count_search,
         issue_views.issue_adaboost_views,
         issue_views.issue_robust_regression,
         issue_views.issue_isotonic_views,
@@ -71,10 +74,12 @@ JOBS: dict[str, Job] = {
         loan_features.approx_loan_medians,
         loan_ingest.loan_csv_type_inference,
         loan_regression.loan_loss_prediction,
+        loan_regression.loan_delivery_scoring,
         loan_regression.loan_linear_cross_validation,
         loan_regression.loan_penalized_regression,
         passenger_classifiers.passenger_classifier_comparison,
         passenger_classifiers.passenger_nested_grid_search,
+        passenger_classifiers.passenger_tuned_predictions,
         passenger_classifiers.passenger_feature_importance,
         passenger_features.passenger_name_fields,
         passenger_features.passenger_category_codes,
@@ -122,6 +127,7 @@ JOBS: dict[str, Job] = {
         vector_ensembles.vector_cross_validation,
         vector_ensembles.vector_stacking,
         vector_ensembles.vector_self_training,
+        vector_ensembles.vector_self_training_tuning,
         vector_features.vector_unit_length,
         vector_features.vector_whitened_pca,
         vector_features.vector_fold_assignment,

@@ -10,17 +10,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.models.blocks import Block, Blocks
+from foldwise.functions.numeric import COMPARED_DECIMALS
 from foldwise.models.formulas import OPERATIONS, Formula, evaluate, is_leaf
-from foldwise.models.training import TrainingSet
-from foldwise.runtime import materialise
+from foldwise.models.sums import Examples, sum_per_fit
+from foldwise.runtime import cached, materialise
 from foldwise.sources.journal import Journal
 
 logger = logging.getLogger(__name__)
 
 
 class Generation(NamedTuple):
-    """Candidate formulas and their errors, which are infinite for unreliable ones."""
+    """Candidate formulas and their errors, which are infinite where they overflow."""
 
     candidates: list[Formula]
     errors: list[float]
@@ -46,20 +46,6 @@ def depth_of(formula: Formula) -> int:
     return 1 + max(len(path) for path, _ in _parts(formula))
 
 
-def _squared_error(formula: Formula, columns: dict[str, np.ndarray], block: Block) -> float:
-    """The weighted sum of squared errors, or infinity for a formula that cannot be relied on.
-
-    Nested divisions and waves can turn on the last digits of their inputs. Such a formula would
-    predict something else on another machine, so it is as useless as one that overflows.
-    """
-    values = evaluate(formula, columns)
-    nudged = evaluate(formula, {name: x * (1 + 1e-12) for name, x in columns.items()})
-    with np.errstate(all="ignore"):
-        if not np.all(np.abs(values - nudged) < 1e-8):
-            return np.inf
-        return block.weight @ (np.maximum(values, 0) - block.label) ** 2
-
-
 @dataclass(frozen=True)
 class Evolution:
     """Tournament selection, subtree crossover and subtree mutation (Koza 1992)."""
@@ -105,12 +91,15 @@ class Evolution:
             return [self._new_formula(chance, depth) for depth in depths]
         return [self._offspring(chance, parents) for _ in range(self.n_candidates)]
 
-    def _squared_errors(self, blocks: Blocks, candidates: list[Formula]) -> np.ndarray:
-        def measure(block: Block) -> np.ndarray:
-            columns = dict(zip(self.inputs, np.ascontiguousarray(block.features.T), strict=True))
-            return np.array([_squared_error(formula, columns, block) for formula in candidates])
+    def _squared_errors(self, pools: DataFrame, candidates: list[Formula]) -> np.ndarray:
+        def measure(rows: Examples) -> np.ndarray:
+            columns = dict(zip(self.inputs, np.ascontiguousarray(rows.features.T), strict=True))
+            values = (np.maximum(evaluate(formula, columns), 0) for formula in candidates)
+            with np.errstate(all="ignore"):
+                return np.array([rows.weight @ (value - rows.label) ** 2 for value in values])
 
-        return blocks.reduce(measure).get(0, np.zeros(len(candidates)))
+        squares = sum_per_fit(pools, measure).get(0, np.zeros(len(candidates)))
+        return np.where(np.isnan(squares), np.inf, squares)
 
     def run(self, examples: DataFrame, n_generations: int, journal: Journal) -> list[Generation]:
         """The random start and the generations after it, on rows with ``features`` and ``label``.
@@ -121,6 +110,7 @@ class Evolution:
         """
         pools = materialise(
             examples.groupBy("features").agg(
+                F.lit(0).alias("fit"),
                 F.count("*").alias("weight"),
                 F.avg("label").alias("label"),
                 F.var_pop("label").alias("variance"),
@@ -130,14 +120,15 @@ class Evolution:
             "nvl(sum(weight), 1)", "nvl(sum(weight * variance), 0D)"
         ).first()
         generations = []
-        with TrainingSet(pools.withColumn("id", F.xxhash64("features"))) as training:
+        with cached(pools):
             for number in range(n_generations + 1):
                 if number in journal:
                     generations.append(Generation(**journal.note(number)))
                     continue
                 candidates = self.breed(number, generations[-1] if generations else None)
-                squares = self._squared_errors(training.blocks, candidates)
-                generation = Generation(candidates, np.sqrt((squares + spread) / n_rows).tolist())
+                errors = np.sqrt((self._squared_errors(pools, candidates) + spread) / n_rows)
+                # Rounded, so that the order of a sum cannot decide a tournament.
+                generation = Generation(candidates, errors.round(COMPARED_DECIMALS).tolist())
                 journal.commit(number, **generation._asdict())
                 generations.append(generation)
                 logger.info("generation %d: lowest error %.6f", number, min(generation.errors))

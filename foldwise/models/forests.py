@@ -1,76 +1,60 @@
-"""Decision trees and random forests, which MLlib trains. The fits run side by side."""
+"""Decision trees and random forests, which MLlib trains."""
 
-from abc import abstractmethod
-from dataclasses import dataclass
-from functools import reduce
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.wrapper import JavaEstimator, JavaModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from foldwise.models.blocks import task_count
-from foldwise.models.training import Learner, TrainingSet
-from foldwise.runtime import in_parallel, materialise
+from foldwise.models.training import TrainingSet, stack
+from foldwise.models.trees import (
+    FitByFit,
+    RandomForestClassifier,
+    RandomForestRegressor,
+    TreeModel,
+    tree_rows,
+)
+from foldwise.runtime import in_parallel
 
-# Tells MLlib that there are two classes, even if the rows of a fit show only one.
-TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Held-out accuracy of the passenger and vector forests has stopped rising here. MLlib allows 30.
+FOREST_DEPTH = 16
 
 
 @dataclass(frozen=True)
-class Forest(Learner):
+class Forest(FitByFit):
     """A random forest. One tree that may split on 'all' features is a plain decision tree."""
 
     n_trees: int = 10
-    depth: int = 8
+    depth: int = FOREST_DEPTH
     split_features: str = "auto"
     seed: int = 0
 
-    @abstractmethod
-    def estimator(self) -> JavaEstimator:
-        """The MLlib estimator with these settings."""
-
-    @abstractmethod
-    def _label(self) -> Column: ...
-
-    @abstractmethod
-    def _score(self) -> Column: ...
-
     def _settings(self) -> dict[str, object]:
         return {
             "numTrees": self.n_trees,
             "maxDepth": self.depth,
-            "featureSubsetStrategy": self.split_features,
+            "featureSubsetStrategy": str(self.split_features),
             "bootstrap": self.n_trees > 1,
             "seed": self.seed,
             "weightCol": "weight",
         }
 
-    def rows_of(self, training: TrainingSet, fit: int = 0) -> DataFrame:
-        """One fit's rows in a fixed layout, as MLlib draws samples by partition and position."""
-        n_tasks = task_count(training.sizes[fit], training.width)
-        rows = training.rows_of(fit).repartition(n_tasks, "id")
-        vector = array_to_vector("features").alias("features")
-        return rows.sortWithinPartitions("id").select(vector, self._label(), "weight")
-
-    def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
-        carried = [column for column in cases.columns if column != "features"]
-        vectors = cases.withColumn("features", array_to_vector("features"))
-
-        def predict_fit(fit: int) -> DataFrame:
-            # ``fit`` would wrap every tree in a Python object, which takes longer than training.
-            forest = JavaModel(self.estimator()._fit_java(self.rows_of(training, fit)))
-            scored = forest.transform(vectors.where(F.col("fit") == fit))
-            # Scored apart, because in one plan every task would have to load every forest.
-            return materialise(scored.select(*carried, self._score().alias("score")))
+    def _with_feature_count(self, width: int) -> "Forest":
+        counts = {"sqrt": math.sqrt(width), "log2": math.log2(max(width, 2))}
+        if self.split_features not in counts:
+            return self
+        return replace(self, split_features=str(math.ceil(counts[self.split_features])))
 
-        untrained = cases.where(~F.col("fit").isin(*training.sizes))
-        unscored = untrained.select(*carried, F.lit(None).cast("double").alias("score"))
-        scored = in_parallel(training.spark, predict_fit, training.sizes)
-        return reduce(DataFrame.union, scored, unscored)
+    @classmethod
+    def predict_each(
+        cls, settings: Sequence["Forest"], training: TrainingSet, cases: DataFrame
+    ) -> DataFrame:
+        """Settings that come to the same number of features per split are trained once."""
+        alike = [setting._with_feature_count(training.width) for setting in settings]
+        distinct = list(dict.fromkeys(alike))
+        scored = in_parallel(training.spark, lambda one: one.predict(training, cases), distinct)
+        return stack({n: scored[distinct.index(one)] for n, one in enumerate(alike)}, "setting_no")
 
 
 @dataclass(frozen=True)
@@ -79,14 +63,9 @@ class ForestClassifier(Forest):
 
     impurity: str = "gini"
 
-    def estimator(self) -> JavaEstimator:
-        return RandomForestClassifier(impurity=self.impurity, **self._settings())
-
-    def _label(self) -> Column:
-        return F.col("label").alias("label", metadata=TWO_CLASSES)
-
-    def _score(self) -> Column:
-        return vector_to_array("probability")[1]
+    def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
+        forest = RandomForestClassifier(impurity=self.impurity, **self._settings())
+        return TreeModel(forest.fit(tree_rows(training, fit, classifies=True)))
 
 
 @dataclass(frozen=True)
@@ -95,14 +74,8 @@ class ForestRegressor(Forest):
 
     split_features: str = "all"
 
-    def estimator(self) -> JavaEstimator:
-        return RandomForestRegressor(**self._settings())
-
-    def _label(self) -> Column:
-        return F.col("label")
-
-    def _score(self) -> Column:
-        return F.col("prediction")
+    def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
+        return TreeModel(RandomForestRegressor(**self._settings()).fit(tree_rows(training, fit)))
 
 
 def feature_importances(
@@ -112,7 +85,7 @@ def feature_importances(
 
     Trees that never split have no shares and are left out. If none splits, all features tie.
     """
-    trees = forest.estimator().fit(forest.rows_of(training)).trees if training.sizes else []
+    trees = forest.model(training).model.trees if training.sizes else []
     shares = [tree.featureImportances.toArray() for tree in trees]
     shares = np.array([share for share in shares if share.any()] or [np.full(width, 1 / width)])
     return shares.mean(axis=0), shares.std(axis=0)

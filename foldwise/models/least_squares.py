@@ -1,5 +1,6 @@
 """Linear regression from the moments of the rows: plain, ridge, lasso and Huber."""
 
+import warnings
 from collections import ChainMap, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,12 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldwise.arrays import row_products
+from foldwise.functions import ColumnOrName
 from foldwise.functions.vectors import weighted_sum
-from foldwise.models.blocks import Block
 from foldwise.models.moments import NEGLIGIBLE_VARIANCE, Moments, measure_moments, pooled
+from foldwise.models.sums import Examples
 from foldwise.models.training import ModelLearner, TrainingSet, score_column
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A solver reached its limit of steps, and returns the best model that it has found."""
+
+
 class LinearModel(NamedTuple):
     """An intercept plus a weighted sum of the features."""
 
@@ -26,7 +32,7 @@ class LinearModel(NamedTuple):
         return self.intercept + row_products(features, self.weights)
 
 
-def linear_column(model: LinearModel, features: str = "features") -> Column:
+def linear_column(model: LinearModel, features: ColumnOrName = "features") -> Column:
     """The model's prediction as a native expression."""
     return weighted_sum(features, model.weights) + float(model.intercept)
 
@@ -39,7 +45,7 @@ def minimise_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray)
     """
     weights, signs = np.zeros(len(pull)), np.zeros(len(pull))
     curvature = curvature + np.diag(NEGLIGIBLE_VARIANCE * np.diag(curvature) + 1e-300)
-    for _ in range(20 * len(pull)):
+    for _ in range(20 * len(pull) + 1):
         active = (signs != 0) | (l1 == 0)
         target = np.zeros(len(pull))
         target[active] = np.linalg.solve(
@@ -56,6 +62,8 @@ def minimise_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray)
         if excess.max() <= 0:
             break
         signs[excess.argmax()] = np.sign(force[excess.argmax()])
+    else:
+        warnings.warn("the search for sparse weights did not settle", ConvergenceWarning, 2)
     return weights
 
 
@@ -89,7 +97,7 @@ class LeastSquares(ModelLearner):
         }
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        return {fit: self.solve(part) for fit, part in measure_moments(training.scan()).items()}
+        return {fit: self.solve(part) for fit, part in measure_moments(training.rows).items()}
 
 
 @dataclass(frozen=True)
@@ -108,7 +116,7 @@ class TunedLeastSquares(ModelLearner):
         part = F.expr(f"fit * {self.n_folds:d} + pmod(xxhash64(id), {self.n_folds:d})")
         with TrainingSet(training.rows.withColumn("fit", part)) as parts:
             folds = defaultdict(dict)
-            for number, moments in measure_moments(parts.scan()).items():
+            for number, moments in measure_moments(parts.rows).items():
                 folds[number // self.n_folds][number] = moments
             predictions = (
                 score_column(dict(ChainMap(*map(candidate.solve_without_each, folds.values()))))
@@ -130,25 +138,28 @@ class HuberRegression(ModelLearner):
     """
 
     delta: float = 0.2
-    max_passes: int = 30
+    max_passes: int = 100
     tolerance: float = 0.01
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        blocks = training.blocks
-        models = {fit: LeastSquares().solve(part) for fit, part in measure_moments(blocks).items()}
+        rows = training.cached_rows
+        models = {fit: LeastSquares().solve(part) for fit, part in measure_moments(rows).items()}
         moving = set(models)
 
-        def weigh(block: Block) -> np.ndarray:
-            errors = np.abs(block.label - models[block.fit](block.features))
-            return block.weight * self.delta / np.maximum(errors, self.delta)
+        def weigh(examples: Examples) -> np.ndarray:
+            errors = np.abs(examples.label - models[examples.fit](examples.features))
+            return examples.weight * self.delta / np.maximum(errors, self.delta)
 
         for _ in range(self.max_passes):
             if not moving:
                 break
-            for fit, moments in measure_moments(blocks, weigh, moving).items():
+            unsettled = rows.where(F.col("fit").isin(*moving))
+            for fit, moments in measure_moments(unsettled, weigh).items():
                 old, models[fit] = models[fit], LeastSquares().solve(moments)
                 if _distance(old, models[fit], moments) < self.tolerance * self.delta:
                     moving.remove(fit)
+        if moving:
+            warnings.warn(f"{self} has not settled for {len(moving)} fits", ConvergenceWarning, 2)
         return models
 
 

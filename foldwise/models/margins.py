@@ -1,10 +1,13 @@
 """Logistic regression and support vector classifiers, fitted by Newton's method.
 
-With tens or hundreds of features a pass can sum the whole Hessian. About ten passes then fit all
-folds together, where MLlib's quasi-Newton solvers take up to several hundred for each fold.
+With tens or hundreds of features a pass can sum the whole Hessian. Some tens of passes then fit
+all folds and all settings of a grid together, where MLlib's quasi-Newton solvers take up to several
+hundred for each fold and setting.
 """
 
-from collections.abc import Callable, Mapping
+import warnings
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
@@ -13,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import row_products
-from foldwise.models.blocks import Block, Blocks
-from foldwise.models.least_squares import LinearModel, minimise_quadratic
+from foldwise.models.least_squares import ConvergenceWarning, LinearModel, minimise_quadratic
+from foldwise.models.sums import Examples, sum_per_fit
 from foldwise.models.training import Model, ModelLearner, TrainingSet
 from foldwise.operators.joins import GroupValues
+from foldwise.runtime import in_parallel
 
-MAX_PASSES = 100
+MAX_PASSES = 200
 # Shares of a Newton step whose loss every pass also sums, in case the whole step is too long.
 SHORTER_STEPS = 0.5 ** np.arange(1, 13)
+# A fainter likeness changes no sum, but its products would underflow, which is slow.
+FAINTEST_EXPONENT = 100
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -58,22 +64,23 @@ class _MarginProblem:
     fit_intercept: bool = True
     hinge_gap: float | None = None
 
-    def measure(self, features: np.ndarray, block: Block, search: _Search) -> np.ndarray:
+    def measure(self, features: np.ndarray, rows: Examples, search: _Search) -> np.ndarray:
         """Losses at the search's points, and duality gap, gradient and Hessian at its trial."""
         design = np.column_stack([np.full(len(features), float(self.fit_intercept)), features])
-        signs, weights, softness = 2 * block.label - 1, self.c * block.weight, search.softness
+        signs, weights, softness = 2 * rows.label - 1, self.c * rows.weight, search.softness
         shortfalls = bool(self.hinge_gap) - signs[:, None] * (design @ search.points)
         losses = weights @ (softness * np.logaddexp(0, shortfalls / softness))
         pulls = sigmoid(shortfalls[:, 0] / softness)
         gap = weights @ (np.maximum(shortfalls[:, 0], 0) - pulls * shortfalls[:, 0])
         gradient = -(weights * pulls * signs) @ design
         design *= np.sqrt(weights * pulls * (1 - pulls) / softness)[:, None]
-        return np.concatenate([losses, [gap], gradient, (design.T @ design).ravel()])
+        hessian = (design.T @ design)[np.tri(len(gradient), dtype=bool)]
+        return np.concatenate([losses, [gap], gradient, hessian])
 
     def advance(self, search: _Search, sums: np.ndarray) -> _Search:
         """The state after a pass: a new Newton step, or a shorter one if the last overshot."""
         points, width = search.points, len(search.best)
-        losses, (gap,), gradient, hessian = np.split(sums, np.cumsum([points.shape[1], 1, width]))
+        losses, (gap,), gradient, lower = np.split(sums, np.cumsum([points.shape[1], 1, width]))
         penalised = np.arange(width) > 0
         l1, l2 = penalised * float(self.penalty == "l1"), penalised * float(self.penalty == "l2")
         objectives = losses + l1 @ np.abs(points) + l2 @ points**2 / 2
@@ -82,7 +89,9 @@ class _MarginProblem:
             return replace(search, trial=points[:, objectives.argmin()], is_done=is_stuck)
 
         here, gradient = search.trial, gradient + l2 * search.trial
-        hessian = hessian.reshape(width, width) + np.diag(l2 + 1e-9)
+        hessian = np.zeros((width, width))
+        hessian[np.tri(width, dtype=bool)] = lower
+        hessian += np.tril(hessian, -1).T + np.diag(l2 + 1e-9)
         hessian += 1e-12 * np.diag(np.diag(hessian))
         target = minimise_quadratic(hessian, hessian @ here - gradient, l1)
         promised = gradient @ (here - target) + l1 @ (np.abs(here) - np.abs(target))
@@ -93,25 +102,40 @@ class _MarginProblem:
             return _Search(target, target, search.softness / 2.5)
         return replace(moved, is_done=True)
 
-    def solve(
-        self,
-        blocks: Blocks,
-        width: int,
-        features: Callable[[Block], np.ndarray] = lambda block: block.features,
-    ) -> dict[int, LinearModel]:
-        """The best linear margin of each fit."""
-        start = _Search(np.zeros(width + 1), np.zeros(width + 1), 1.0)
-        searches = dict.fromkeys(blocks.fits, start)
-        for _ in range(MAX_PASSES):
-            moving = {fit: search for fit, search in searches.items() if not search.is_done}
-            if not moving:
-                break
-            sums = blocks.reduce(
-                lambda block, at=moving: self.measure(features(block), block, at[block.fit]),
-                fits=moving,
-            )
-            searches.update({fit: self.advance(moving[fit], sums[fit]) for fit in moving})
-        return {fit: LinearModel(s.best[0], s.best[1:]) for fit, s in searches.items()}
+
+def _solve(
+    problems: Sequence[_MarginProblem],
+    training: TrainingSet,
+    width: int,
+    features: Callable[[Examples], Sequence[np.ndarray]],
+) -> list[dict[int, LinearModel]]:
+    """The best linear margin for each problem and fit. ``features`` gives those of each problem."""
+    start = _Search(np.zeros(width + 1), np.zeros(width + 1), 1.0)
+    searches = {fit: [start] * len(problems) for fit in training.sizes}
+
+    def moving(fit: int) -> list[int]:
+        return [number for number, search in enumerate(searches[fit]) if not search.is_done]
+
+    def measure(rows: Examples) -> np.ndarray:
+        each, own = features(rows), searches[rows.fit]
+        return np.concatenate([problems[n].measure(each[n], rows, own[n]) for n in moving(rows.fit)])
+
+    for _ in range(MAX_PASSES):
+        if not (fits := ", ".join(map(str, filter(moving, searches)))):
+            break
+        for fit, sums in sum_per_fit(training.cached_rows.where(f"fit IN ({fits})"), measure).items():
+            for n, part in zip(moving(fit), np.split(sums, len(moving(fit))), strict=True):
+                searches[fit][n] = problems[n].advance(searches[fit][n], part)
+    if unsettled := {problems[n] for fit in searches for n in moving(fit)}:
+        warnings.warn(f"not settled in {MAX_PASSES} passes: {unsettled}", ConvergenceWarning, 2)
+    return [
+        {fit: LinearModel(own[n].best[0], own[n].best[1:]) for fit, own in searches.items()}
+        for n in range(len(problems))
+    ]
+
+
+def _solve_linear(problems: Sequence[_MarginProblem], training: TrainingSet):
+    return _solve(problems, training, training.width, lambda rows: [rows.features] * len(problems))
 
 
 @dataclass(frozen=True)
@@ -126,16 +150,24 @@ class Logistic(ModelLearner):
         if self.penalty not in ("l1", "l2"):
             raise ValueError(f"unknown penalty {self.penalty!r}")
 
+    def _problem(self) -> _MarginProblem:
+        return _MarginProblem(self.c, self.penalty, self.fit_intercept)
+
     def log_odds(self, training: TrainingSet) -> dict[int, LinearModel]:
         """The fitted log odds of class 1."""
-        problem = _MarginProblem(self.c, self.penalty, self.fit_intercept)
-        return problem.solve(training.blocks, training.width)
+        return _solve_linear([self._problem()], training)[0]
 
     def fit(self, training: TrainingSet) -> Mapping[int, Model]:
-        return {
-            fit: lambda features, log_odds=log_odds: sigmoid(log_odds(features))
-            for fit, log_odds in self.log_odds(training).items()
-        }
+        return self.fit_each([self], training)[0]
+
+    @classmethod
+    def fit_each(
+        cls, settings: Sequence["Logistic"], training: TrainingSet
+    ) -> list[Mapping[int, Model]]:
+        return [
+            {fit: lambda x, log_odds=one: sigmoid(log_odds(x)) for fit, one in models.items()}
+            for models in _solve_linear([setting._problem() for setting in settings], training)
+        ]
 
 
 @dataclass(frozen=True)
@@ -147,8 +179,7 @@ class LinearSvm(ModelLearner):
     tolerance: float = 0.005
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        problem = _MarginProblem(self.c, hinge_gap=self.tolerance)
-        return problem.solve(training.blocks, training.width)
+        return _solve_linear([_MarginProblem(self.c, hinge_gap=self.tolerance)], training)[0]
 
 
 def balance_classes(examples: DataFrame) -> DataFrame:
@@ -163,22 +194,31 @@ class KernelMap(NamedTuple):
 
     landmarks: np.ndarray
     gamma: float
+    unit_length: bool
     basis: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, training: TrainingSet, gamma: float, n_landmarks: int, seed: int) -> "KernelMap":
+    def fit(cls, training: TrainingSet, svm: "KernelSvm") -> "KernelMap":
         """Take random training vectors as landmarks, and orthonormalise their kernel functions."""
-        lottery = training.rows.orderBy(F.xxhash64(F.lit(seed), "fit", "id")).select("features")
-        distinct = dict.fromkeys(tuple(row.features) for row in lottery.take(4 * n_landmarks))
-        kernel = cls(np.array(list(distinct)[:n_landmarks]), gamma)
+        lottery = training.rows.orderBy(F.xxhash64(F.lit(svm.seed), "fit", "id")).select("features")
+        distinct = dict.fromkeys(tuple(row.features) for row in lottery.take(4 * svm.n_landmarks))
+        landmarks = np.array(list(distinct)[: svm.n_landmarks])
+        kernel = cls(landmarks, svm.gamma or 1 / training.width, svm.unit_length)
         values, vectors = np.linalg.eigh(kernel.likeness(kernel.landmarks))
         is_sound = values > 1e-8 * values[-1]
         return kernel._replace(basis=vectors[:, is_sound] / np.sqrt(values[is_sound]))
 
     def likeness(self, features: np.ndarray, multiply: Callable = np.matmul) -> np.ndarray:
         """The kernel between each row and each landmark."""
-        lengths = (features**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
-        return np.exp(-self.gamma * (lengths - 2 * multiply(features, self.landmarks.T)).clip(0))
+        rows, landmarks = self._placed(features), self._placed(self.landmarks)
+        lengths = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
+        exponents = self.gamma * (lengths - 2 * multiply(rows, landmarks.T))
+        return np.exp(-exponents.clip(0, FAINTEST_EXPONENT))
+
+    def _placed(self, vectors: np.ndarray) -> np.ndarray:
+        if not self.unit_length:
+            return vectors
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-300)
 
 
 class KernelModel(NamedTuple):
@@ -202,32 +242,54 @@ class KernelSvm(ModelLearner):
 
     Rows are compared with a fixed number of landmarks rather than with each other, so the cost is
     linear in the rows. A rising logistic curve turns margins into probabilities (Platt 1999).
-    Without a ``gamma``, one over the number of features is used.
+    Without a ``gamma``, one over the number of features is used. With ``unit_length``, only the
+    directions of the vectors are compared.
     """
 
     c: float = 1.0
     gamma: float | None = None
     n_landmarks: int = 128
     seed: int = 0
-    tolerance: float = 0.1
+    tolerance: float = 0.01
+    unit_length: bool = False
 
     def fit(self, training: TrainingSet) -> dict[int, KernelModel]:
-        if not training.sizes:
-            return {}
-        gamma = self.gamma or 1 / training.width
-        kernel = KernelMap.fit(training, gamma, self.n_landmarks, self.seed)
-        in_basis = _MarginProblem(self.c, hinge_gap=self.tolerance).solve(
-            training.blocks,
-            kernel.basis.shape[1],
-            lambda block: kernel.likeness(block.features) @ kernel.basis,
-        )
-        margins = {fit: LinearModel(b, kernel.basis @ w) for fit, (b, w) in in_basis.items()}
-        curves = _MarginProblem(c=1.0).solve(
-            training.blocks,
-            1,
-            lambda block: margins[block.fit](kernel.likeness(block.features))[:, None],
-        )
-        return {
-            fit: KernelModel(kernel, margins[fit], LinearModel(intercept, slope.clip(0)))
-            for fit, (intercept, slope) in curves.items()
-        }
+        return self.fit_each([self], training)[0]
+
+    def _fit_costs(self, costs: Sequence[float], training: TrainingSet) -> list[dict]:
+        """The models for several values of ``c``, which share a kernel and every pass."""
+        kernel = KernelMap.fit(training, self)
+
+        def in_basis(rows: Examples) -> list[np.ndarray]:
+            return [kernel.likeness(rows.features) @ kernel.basis] * len(costs)
+
+        hinges = [_MarginProblem(c, hinge_gap=self.tolerance) for c in costs]
+        margins = [
+            {fit: LinearModel(b, kernel.basis @ w) for fit, (b, w) in models.items()}
+            for models in _solve(hinges, training, kernel.basis.shape[1], in_basis)
+        ]
+
+        def margin_values(rows: Examples) -> list[np.ndarray]:
+            likeness = kernel.likeness(rows.features)
+            return [models[rows.fit](likeness)[:, None] for models in margins]
+
+        curves = _solve([_MarginProblem(c=1.0)] * len(costs), training, 1, margin_values)
+        return [
+            {
+                fit: KernelModel(kernel, models[fit], LinearModel(intercept, slope.clip(0)))
+                for fit, (intercept, slope) in own.items()
+            }
+            for models, own in zip(margins, curves, strict=True)
+        ]
+
+    @classmethod
+    def fit_each(
+        cls, settings: Sequence["KernelSvm"], training: TrainingSet
+    ) -> list[dict[int, KernelModel]]:
+        def fit_kernel(base: KernelSvm) -> dict:
+            own = [setting for setting in settings if replace(setting, c=1) == base]
+            return dict(zip(own, base._fit_costs([s.c for s in own], training), strict=True))
+
+        kernels = {replace(setting, c=1) for setting in settings if training.sizes}
+        fitted = ChainMap(*in_parallel(training.spark, fit_kernel, kernels))
+        return [fitted.get(setting, {}) for setting in settings]

@@ -4,7 +4,7 @@ One pass gives a matrix whose size depends on the number of features alone. Prin
 and all least-squares fits need nothing else.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 
 from foldwise.arrays import batch_udf, row_products, to_matrix, to_vectors
 from foldwise.functions import ColumnOrName
-from foldwise.models.blocks import Block, Blocks
+from foldwise.models.sums import Examples, sum_per_fit
 
 # A direction with at most this share of the largest variance is rounding noise.
 NEGLIGIBLE_VARIANCE = 1e-12
@@ -43,21 +43,28 @@ def pooled(parts: Iterable[Moments]) -> Moments:
 
 
 def measure_moments(
-    blocks: Blocks,
-    weigh: Callable[[Block], np.ndarray] = lambda block: block.weight,
-    fits: Collection[int] | None = None,
+    rows: DataFrame, weigh: Callable[[Examples], np.ndarray] = lambda examples: examples.weight
 ) -> dict[int, Moments]:
-    """The moments of each fit. Sums are centred from the start, so large means cost no digits."""
+    """The moments of each fit. Sums are taken about one of the rows, so large means cost no digits."""
+    first = rows.select("features", "label").first()
+    if first is None:
+        return {}
+    origin = np.array([0, *first.features, first.label])
 
-    def measure(block: Block) -> tuple:
-        weights, values = weigh(block), np.column_stack([block.features, block.label])
-        shifted = values - values[0]
-        offsets = np.average(shifted, axis=0, weights=weights)
-        centred = (shifted - offsets) * np.sqrt(weights)[:, None]
-        return weights.sum(), values[0] + offsets, centred.T @ centred
+    def measure(examples: Examples) -> np.ndarray:
+        values = np.column_stack([np.ones_like(examples.label), examples.features, examples.label])
+        shifted = (values - origin) * np.sqrt(weigh(examples))[:, None]
+        return (shifted.T @ shifted).ravel()
 
-    totals = blocks.reduce(measure, merge=_pool, fits=fits)
-    return {fit: Moments(*total) for fit, total in totals.items()}
+    def centred(sums: np.ndarray) -> Moments:
+        weight, offsets = sums[0, 0], sums[0, 1:] / sums[0, 0]
+        scatter = sums[1:, 1:] - weight * np.outer(offsets, offsets)
+        # What is left of a feature that is constant within a fit is rounding noise.
+        varies = scatter.diagonal() > NEGLIGIBLE_VARIANCE * sums.diagonal()[1:]
+        return Moments(weight, origin[1:] + offsets, scatter * np.outer(varies, varies))
+
+    totals = sum_per_fit(rows, measure)
+    return {fit: centred(sums.reshape(len(origin), -1)) for fit, sums in totals.items()}
 
 
 @dataclass(frozen=True)
@@ -87,8 +94,8 @@ class Projection:
 
 
 def _feature_moments(rows: DataFrame) -> Moments | None:
-    examples = rows.selectExpr("0 AS fit", "id", "features", "0D AS label", "1D AS weight")
-    moments = measure_moments(Blocks.scan(examples, [0])).get(0)
+    examples = rows.selectExpr("0 AS fit", "features", "0D AS label", "1D AS weight")
+    moments = measure_moments(examples).get(0)
     return moments and Moments(moments.weight, moments.means[:-1], moments.scatter[:-1, :-1])
 
 
@@ -101,7 +108,7 @@ def _leading_directions(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndar
 
 
 def principal_components(rows: DataFrame, k: int) -> Projection | None:
-    """The leading components of the sample covariance of rows with ``id`` and ``features``.
+    """The leading components of the sample covariance of rows with ``features``.
 
     A component without variance projects everything to 0. Fewer than two rows give nothing.
     """

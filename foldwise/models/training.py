@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.arrays import batch_udf, to_matrix
+from foldwise.arrays import batch_udf, to_matrix, to_vectors
 from foldwise.functions import ColumnOrName
-from foldwise.models.blocks import Blocks
-from foldwise.runtime import in_parallel
+from foldwise.functions.vectors import by_place
+from foldwise.runtime import in_parallel, materialise
 
 # A trained model: it gives one score for each row of a feature matrix.
 type Model = Callable[[np.ndarray], np.ndarray]
@@ -24,56 +24,76 @@ class TrainingSet:
     """Labelled rows, prepared once for any number of learners. Use it in a ``with`` block.
 
     The columns are ``id``, ``features`` and ``label``, and optionally ``fit`` (default 0) and
-    ``weight`` (default 1). Rows without a label are left out.
+    ``weight`` (default 1). Rows without a label are left out. Where fits share rows, as folds do,
+    ``per_fit`` derives those columns from examples with an ``id``. Only the examples are stored,
+    once, and every fit is a view of them.
     """
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, per_fit: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark = examples.sparkSession
+        self._per_fit = per_fit
+        self.rows = self._view(examples)
+        self._examples = examples if per_fit else self.rows
+        shapes = self.rows.groupBy("fit").agg(F.count("*"), F.max(F.size("features"))).collect()
+        self.sizes: dict[int, int] = {fit: size for fit, size, _ in sorted(shapes)}
+        self.width: int = max((width for _, _, width in shapes), default=0)
+        self._cache: DataFrame | None = None
+        self._cached_rows: DataFrame | None = None
+        self._indicators: frozenset[int] | None = None
+        self._preparing = threading.RLock()
+
+    def _view(self, examples: DataFrame) -> DataFrame:
+        rows = self._per_fit(examples) if self._per_fit else examples
+
         def optional(name: str, default: int) -> str:
-            return name if name in examples.columns else str(default)
+            return name if name in rows.columns else str(default)
 
-        self.spark = examples.sparkSession
-        self.rows = examples.where("label IS NOT NULL").selectExpr(
+        return rows.where("label IS NOT NULL").selectExpr(
             f"int({optional('fit', 0)}) AS fit",
             "id",
             "features",
             "double(label) AS label",
             f"double({optional('weight', 1)}) AS weight",
         )
-        self.sizes: dict[int, int] = dict(self.rows.groupBy("fit").count().collect())
-        self.width: int = self.rows.select(F.size("features")).first()[0] if self.sizes else 0
-        self._blocks: Blocks | None = None
-        self._by_fit: DataFrame | None = None
-        self._packing, self._caching = threading.Lock(), threading.Lock()
 
     @property
-    def blocks(self) -> Blocks:
-        """The rows as matrices for many passes, packed when the first learner asks for them."""
-        with self._packing:
-            if self._blocks is None:
-                self._blocks = Blocks.pack(self.rows, self.sizes, self.width)
-            return self._blocks
-
-    def scan(self) -> Blocks:
-        """The rows as matrices for a single pass, which is not worth packing them for."""
-        return self._blocks or Blocks.scan(self.rows, self.sizes)
-
-    def rows_of(self, fit: int) -> DataFrame:
-        """One fit's rows, from a cache that is sorted so that scans can skip the other fits."""
-        if len(self.sizes) == 1:
-            return self.rows
-        with self._caching:
-            if self._by_fit is None:
-                self._by_fit = self.rows.sortWithinPartitions("fit").persist()
-        return self._by_fit.where(F.col("fit") == fit)
+    def cached_rows(self) -> DataFrame:
+        """``rows`` for learners that make many passes, cached when the first one asks for them.
+
+        Spark sizes the partitions. They are sorted by id, as MLlib draws samples by position, and
+        checkpointed, so that the share of a lost executor comes back as it was.
+        """
+        with self._preparing:
+            if self._cached_rows is None:
+                laid_out = self._examples.repartition("id").sortWithinPartitions("id")
+                self._cache = materialise(laid_out).persist()
+                self._cached_rows = self._view(self._cache)
+            return self._cached_rows
+
+    @property
+    def indicators(self) -> frozenset[int]:
+        """The places at which all rows have 0 or 1."""
+        with self._preparing:
+            if self._indicators is None:
+                values = self.cached_rows.select(by_place("features", "x"))
+                measures = values.where("x NOT IN (0, 1)").select("place").distinct().collect()
+                self._indicators = frozenset(range(self.width)) - {row.place for row in measures}
+            return self._indicators
 
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._by_fit is not None:
-            self._by_fit.unpersist()
-        if self._blocks is not None:
-            self._blocks.release()
+        if self._cache is not None:
+            self._cache.unpersist()
+
+
+def _scores(models: Mapping[int, Model], vectors: pa.Array, numbers: pa.Array) -> np.ndarray:
+    matrix, fits = to_matrix(vectors), numbers.to_numpy()
+    scores = np.full(len(fits), np.nan)
+    for number in models.keys() & set(np.unique(fits)):
+        scores[fits == number] = models[number](matrix[fits == number])
+    return scores
 
 
 def score_column(
@@ -82,11 +102,7 @@ def score_column(
     """Each row's score from the model of its fit; null where that fit had no training rows."""
 
     def score(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
-        matrix, fits = to_matrix(vectors), numbers.to_numpy()
-        scores = np.full(len(fits), np.nan)
-        for number in models.keys() & set(np.unique(fits)):
-            scores[fits == number] = models[number](matrix[fits == number])
-        return pa.array(scores, from_pandas=True)
+        return pa.array(_scores(models, vectors, numbers), from_pandas=True)
 
     return batch_udf(score, "double")(features, fit)
 
@@ -128,3 +144,24 @@ class ModelLearner(Learner):
 
     def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
         return cases.withColumn("score", score_column(self.fit(training))).drop("features")
+
+    @classmethod
+    def fit_each(
+        cls, settings: Sequence["ModelLearner"], training: TrainingSet
+    ) -> Sequence[Mapping[int, Model]]:
+        """``fit`` with each of several settings."""
+        return in_parallel(training.spark, lambda setting: setting.fit(training), settings)
+
+    @classmethod
+    def predict_each(
+        cls, settings: Sequence["ModelLearner"], training: TrainingSet, cases: DataFrame
+    ) -> DataFrame:
+        """All settings score the cases in one pass."""
+        fitted = cls.fit_each(settings, training)
+
+        def score(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
+            return to_vectors(np.column_stack([_scores(own, vectors, numbers) for own in fitted]))
+
+        scores = batch_udf(score, "array<double>")("features", "fit")
+        scored = cases.select("*", F.posexplode_outer(scores).alias("setting_no", "score"))
+        return scored.withColumn("score", F.nanvl("score", F.lit(None))).drop("features")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,24 @@ from pyspark.sql import functions as F
 from foldwise.functions.numeric import comparable
 from foldwise.models.training import Learner, TrainingSet, stack
 from foldwise.operators.metrics import confusion_counts, with_metrics
-from foldwise.runtime import in_parallel
+from foldwise.operators.sampling import consecutive_folds
+from foldwise.runtime import in_parallel, materialise
 
 # For each model, by name, the settings to try. All settings of a model are of one class.
 type Grids = Mapping[str, Sequence[Learner]]
 
+TRIALS = "model_name STRING, setting_no INT, mean_score DOUBLE, half_deviation DOUBLE, is_best BOOLEAN"
+
+
+class Trial(NamedTuple):
+    """How one setting of a grid fared."""
+
+    model_name: str
+    setting_no: int
+    mean_score: float
+    half_deviation: float
+    is_best: bool
+
 
 def grid[L: Learner](base: L, **choices: Sequence) -> list[L]:
     """The base learner with every combination of the choices."""
@@ -24,6 +38,18 @@ def grid[L: Learner](base: L, **choices: Sequence) -> list[L]:
     ]
 
 
+def adjusted(grids: Grids, kind: type[Learner], **changes: object) -> Grids:
+    """The grids with a change to all their learners of one kind, such as the depth of forests.
+
+    A change to ``None`` leaves the grids' own values.
+    """
+    changes = {name: value for name, value in changes.items() if value is not None}
+    return {
+        name: [replace(one, **changes) if isinstance(one, kind) else one for one in settings]
+        for name, settings in grids.items()
+    }
+
+
 def for_each_fit(rows: DataFrame, n_fits: int) -> DataFrame:
     """Every row once for each ``fit`` from 0 to ``n_fits - 1``."""
     return rows.withColumn("fit", F.expr(f"explode(sequence(0, {n_fits - 1:d}))"))
@@ -31,7 +57,9 @@ def for_each_fit(rows: DataFrame, n_fits: int) -> DataFrame:
 
 def without_own_fold(rows: DataFrame, n_folds: int, with_final: bool = False) -> TrainingSet:
     """Fit k trains on the rows outside ``fold`` k. The final fit, numbered ``n_folds``, on all."""
-    return TrainingSet(for_each_fit(rows, n_folds + with_final).where("fit != fold"))
+    folded = rows.where("fold IS NOT NULL").select("id", "features", "label", "fold")
+    n_fits = n_folds + with_final
+    return TrainingSet(folded, lambda once: for_each_fit(once, n_fits).where("fit != fold"))
 
 
 def by_own_fold(rows: DataFrame, n_folds: int) -> DataFrame:
@@ -98,3 +126,17 @@ def grid_scores(decided: DataFrame, metric: str, by: Sequence[str] = ()) -> Data
 def best_settings(scores: DataFrame) -> dict[str, int]:
     """The ``setting_no`` of each model's winner."""
     return dict(scores.where("is_best").select("model_name", "setting_no").collect())
+
+
+def tune(grids: Grids, rows: DataFrame, n_folds: int) -> list[Trial]:
+    """Every setting's accuracy in stratified cross-validation on the rows that have a label."""
+    known = rows.where("label IS NOT NULL").select("id", "features", "label")
+    folds = materialise(consecutive_folds(known, "id", n_folds, ["label"]))
+    scores = grid_scores(cross_validate(grids, folds, n_folds), "accuracy")
+    return sorted(Trial(*row) for row in scores.select(*Trial._fields).collect())
+
+
+def winners(grids: Grids, trials: Sequence[Trial]) -> dict[str, Learner]:
+    """Each model's best setting; its first if there was nothing to tune on."""
+    best = {trial.model_name: trial.setting_no for trial in trials if trial.is_best}
+    return {name: settings[best.get(name, 0)] for name, settings in grids.items()}

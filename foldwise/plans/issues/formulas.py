@@ -1,8 +1,9 @@
 """Arithmetic formulas that predict the logarithm of an issue's views."""
 
+import math
 from collections.abc import Sequence
+from statistics import fmean, pstdev
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,10 @@ CANDIDATES = (
 # The search's input x1 is the age in days, and the others are the indicators of these codes.
 SEARCH_CODES = OneHot({"city": range(4), "source_code": (0, 1, 3, 4, 5, 6), "tag_code": range(8)})
 SEARCH_INPUTS = tuple(f"x{number}" for number in range(1, 20))
+GENERATION_ERRORS = (
+    "generation INT, mean DOUBLE, deviation DOUBLE, minimum DOUBLE, maximum DOUBLE,"
+    " n_overflowing INT"
+)
 
 
 def issue_formula_scores(
@@ -63,11 +68,10 @@ def _search_examples(issues: DataFrame, held_percent: int, seed: int) -> DataFra
 
 
 def _error_spread(generation: Generation) -> list[float | None]:
-    """Mean, deviation, minimum and maximum of a generation's finite errors."""
-    errors = np.array([error for error in generation.errors if np.isfinite(error)])
-    if not errors.size:
-        return [None] * 4
-    return [errors.mean(), errors.std(), errors.min(), errors.max()]
+    """Mean, deviation, minimum and maximum of a generation's errors, and how many overflowed."""
+    errors = list(filter(math.isfinite, generation.errors))
+    spread = [summary(errors) if errors else None for summary in (fmean, pstdev, min, max)]
+    return [*spread, len(generation.errors) - len(errors)]
 
 
 def issue_formula_search(
@@ -107,8 +111,7 @@ def issue_formula_search(
     )
 
     spreads = [(number, *_error_spread(one)) for number, one in enumerate(generations)]
-    schema = "generation INT, mean DOUBLE, deviation DOUBLE, minimum DOUBLE, maximum DOUBLE"
-    report(small_table(spark, spreads, schema), folder, "generation_errors")
+    report(small_table(spark, spreads, GENERATION_ERRORS), folder, "generation_errors")
     error = F.expr("sqrt(avg(pow(greatest(formula_value, 0D) - label, 2))) AS rmsle")
     report(valued.where("split != 'test'").groupBy("split", "formula").agg(error), folder, "winner")
     header = {"issue_id": "id", "predicted_views": "num_views"}

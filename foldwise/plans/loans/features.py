@@ -9,27 +9,34 @@ from foldwise.functions.numeric import finite
 from foldwise.functions.vectors import assemble, by_place
 from foldwise.operators.impute import approximate_medians
 from foldwise.operators.scaling import VectorScaler
+from foldwise.plans.loans.ingest import parse_loans
 from foldwise.runtime import output_folder, small_table
+from foldwise.sources import csv_records
 from foldwise.sources.sinks import store
 from foldwise.sources.tables import Inputs, given_path, read_table
 
 CSV_INPUTS = ("loans_train", "loans_test")
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, inputs: Inputs, feed: str, output: str | None) -> DataFrame:
     """Loans in plain or gzipped CSV with a header: an id, any measures, and perhaps ``loss``."""
-    rows = spark.read.csv(path, header=True, enforceSchema=False)
-    key, *measures = (name for name in rows.columns if name != "loss")
-    return rows.selectExpr(
-        f"CAST(`{key}` AS BIGINT) AS loan_id",
-        *(f"try_cast(`{name}` AS DOUBLE) AS `{name}`" for name in measures),
-        f"try_cast({'loss' if 'loss' in rows.columns else 'NULL'} AS DOUBLE) AS loss",
-    )
-
-
-def read_loans(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The loans table, or the CSV files given as ``loans_train`` and ``loans_test``."""
-    files = [_read_csv(spark, path) for name in CSV_INPUTS if (path := given_path(inputs, name))]
+    records = csv_records.read_records(spark, inputs, [feed])
+    header = csv_records.first_record(records)
+    if header is None:
+        raise ValueError(f"{feed} has no header line")
+    heading, *names = (name.strip('" ') for name in header.split(","))
+    parsed = parse_loans(records, heading, names, exported=True)
+    csv_records.quarantine_records(parsed, output_folder(spark, output), feed)
+    loans = parsed.where("status = 'ok'").drop(*records.columns, "status")
+    return loans if "loss" in names else loans.withColumn("loss", F.lit(None).cast("double"))
+
+
+def read_loans(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """The loans table, or the CSV files given as ``loans_train`` and ``loans_test``.
+
+    Repeats of a file's header are skipped, and records that do not fit it are quarantined.
+    """
+    files = [_read_csv(spark, inputs, feed, output) for feed in CSV_INPUTS if given_path(inputs, feed)]
     return reduce(DataFrame.unionByName, files) if files else read_table(spark, inputs, "loans")
 
 
@@ -75,7 +82,7 @@ def approx_loan_medians(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Find a near-median of every measure in one scan, and store the loans filled with them."""
-    loans = read_loans(spark, inputs)
+    loans = read_loans(spark, inputs, output)
     medians = approximate_medians(as_examples(loans).where("label IS NOT NULL"), "features")
     found = {place: rest for place, *rest in medians.collect()}
     fills = [(name, *found.get(k, (0, 0, None))) for k, name in enumerate(measures_of(loans))]

@@ -1,4 +1,7 @@
-"""Loading a loan delivery whose columns are not declared."""
+"""Loading loan deliveries, with known measures or with columns that are not declared."""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,40 @@ PROFILE = (
 )
 
 
+def parse_loans(
+    records: DataFrame, heading: str, names: Sequence[str], exported: bool = False
+) -> DataFrame:
+    """Add ``status``, ``loan_id`` and the named numbers, which only 'ok' records have.
+
+    The status is 'header' if the first field is ``heading``. It is 'ok' for an id followed by one
+    finite or missing number per name. Files ``exported`` by other tools may also quote a field,
+    and write NaN or infinity for a missing number.
+    """
+    quote = '"?' if exported else ""
+    missing = "NA|[+-]?(?i:nan|inf|infinity)" if exported else "NA"
+
+    def field(content: str) -> str:
+        return f" *+{quote}(?:{content}){quote} *+"
+
+    number = field(f"{DECIMAL_NUMBER}|{missing}|")
+    fields = F.split(F.translate("record_text", '" ', ""), ",")
+    overflows = F.expr("exists(fields, f -> f RLIKE '[0-9]' AND abs(try_cast(f AS DOUBLE)) <=> 'inf')")
+    fits = matches("record_text", f"{field(LONG_DIGITS)}(?>,{number}(?![^,])){{{len(names)}}}")
+    status = (
+        F.when(matches("record_text", f"{field(re.escape(heading))}(?s:,.*)?"), "header")
+        .when(fits & ~overflows, "ok")
+        .otherwise("rejected")
+    )
+    judged = records.withColumn("fields", fields).withColumn("status", status)
+    accepted = judged.withColumn("fields", F.expr("IF(status = 'ok', fields, NULL)"))
+    return accepted.selectExpr(
+        *records.columns,
+        "status",
+        "bigint(fields[0])",
+        *(f"try_cast(fields[{place}] AS DOUBLE)" for place in range(1, len(names) + 1)),
+    ).toDF(*records.columns, "status", "loan_id", *names)
+
+
 def _profile(counted: DataFrame, names: list[str]) -> list[tuple]:
     """The type, counts and extremes of each column, from one scan of all values."""
     needed_type = (
@@ -62,7 +99,7 @@ def loan_csv_type_inference(
     """
     folder = output_folder(spark, output)
     records = csv_records.read_records(spark, inputs, ["loans"])
-    header = records.agg(F.min_by("record_text", "record_id")).first()[0]
+    header = csv_records.first_record(records)
     if header is None:
         return small_table(spark, [], PROFILE)
     names = [name.strip(" ") for name in header.split(",")]

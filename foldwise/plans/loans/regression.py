@@ -1,21 +1,39 @@
 """Models of the loss on a loan."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from statistics import fmean
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import assemble
 from foldwise.models.boosting import GradientBoosting
 from foldwise.models.least_squares import LeastSquares
 from foldwise.models.moments import Moments, measure_moments, pooled
 from foldwise.models.training import TrainingSet, score_column
+from foldwise.models.trees import TreeModel, as_vectors
 from foldwise.operators.metrics import mean_absolute_error
 from foldwise.operators.sampling import consecutive_folds
-from foldwise.plans.loans.features import as_examples, measures_of, read_loans, standardised
+from foldwise.operators.scaling import VectorScaler
+from foldwise.plans.loans.features import (
+    as_examples,
+    fit_scaler,
+    measures_of,
+    read_loans,
+    standardised,
+)
+from foldwise.plans.loans.ingest import parse_loans
 from foldwise.runtime import materialise, output_folder, small_table
-from foldwise.sources.sinks import store, write_csv
-from foldwise.sources.tables import Inputs
+from foldwise.sources import csv_records
+from foldwise.sources.journal import Journal
+from foldwise.sources.sinks import report, store, write_csv
+from foldwise.sources.tables import Inputs, given_path
+
+LOSS_MODEL = GradientBoosting("squared", n_trees=100, depth=3, learning_rate=0.1)
+SUBMISSION_HEADER = {"loan_id": "id", "predicted_loss": "loss"}
 
 
 def loan_loss_prediction(
@@ -23,19 +41,67 @@ def loan_loss_prediction(
     inputs: Inputs,
     output: str | None = None,
     *,
-    n_trees: int = 100,
-    depth: int = 3,
-    learning_rate: float = 0.1,
+    n_trees: int = LOSS_MODEL.n_trees,
+    depth: int = LOSS_MODEL.depth,
+    learning_rate: float = LOSS_MODEL.learning_rate,
 ) -> DataFrame:
     """Predict the loss of every loan with boosted trees, and write the test predictions."""
-    loans = standardised(as_examples(read_loans(spark, inputs))).withColumn("fit", F.lit(0))
+    loans = standardised(as_examples(read_loans(spark, inputs, output))).withColumn("fit", F.lit(0))
     with TrainingSet(loans) as training:
         scored = GradientBoosting("squared", n_trees, depth, learning_rate).predict(training, loans)
     result = materialise(
         scored.selectExpr("id AS loan_id", "label IS NULL AS is_test", "score AS predicted_loss")
     )
-    header = {"loan_id": "id", "predicted_loss": "loss"}
-    write_csv(result.where("is_test"), output_folder(spark, output), "predictions", header)
+    test = result.where("is_test")
+    write_csv(test, output_folder(spark, output), "predictions", SUBMISSION_HEADER)
+    return result
+
+
+def store_loss_model(spark: SparkSession, inputs: Inputs, folder: str) -> None:
+    """Fit the fill values, scaling and boosted trees, and store them as the folder's newest model."""
+    loans, models = read_loans(spark, inputs, folder), Journal(spark, f"{folder}/loss_model")
+    examples = as_examples(loans)
+    scaler, version = fit_scaler(examples), max(models.steps(), default=-1) + 1
+    with TrainingSet(examples.withColumn("features", scaler.standardise("features"))) as training:
+        if not training.sizes:
+            raise ValueError("there are no loans with a loss to fit the model to")
+        trees = f"trees-{uuid.uuid4().hex}"
+        LOSS_MODEL.model(training).model.save(f"{models.path(version)}/{trees}")
+    models.commit(version, trees=trees, measures=measures_of(loans), scaler=asdict(scaler))
+
+
+def loan_delivery_scoring(
+    spark: SparkSession, inputs: Inputs, output: str | None = None
+) -> DataFrame:
+    """Predict the loss of delivered loans with a stored model, and set bad records aside.
+
+    The input ``loss_model`` names an earlier output of this job. Without it, a model is first
+    fitted to ``loans`` and stored. Files can be given as ``loans_csv``. The error on delivered
+    losses is reported, and the predictions for the other loans are written.
+    """
+    folder, stored = output_folder(spark, output), given_path(inputs, "loss_model")
+    if stored is None:
+        store_loss_model(spark, inputs, folder)
+    models = Journal(spark, f"{stored or folder}/loss_model")
+    if not models.steps():
+        raise ValueError(f"{stored} holds no loss model")
+    version = models.steps()[-1]
+    note = models.note(version)
+    model = TreeModel(GBTRegressionModel.load(f"{models.path(version)}/{note['trees']}"))
+
+    records = csv_records.read_records(spark, inputs, ["loans"])
+    parsed = materialise(parse_loans(records, "id", [*note["measures"], "loss"]))
+    csv_records.quarantine_records(parsed, folder)
+    measures = VectorScaler(**note["scaler"]).standardise(assemble(*note["measures"], missing=None))
+    vectors = parsed.select("record_id", "status", "loan_id", "loss", measures.alias("features"))
+    result = materialise(
+        model(as_vectors(vectors), "score")
+        .withColumn("predicted_loss", F.expr("IF(status = 'ok', score, NULL)"))
+        .drop("features", "score")
+    )
+    error = mean_absolute_error("predicted_loss", "loss").alias("mae")
+    report(result.agg(F.count("loss").alias("n_losses"), error), folder, "delivery_error")
+    write_csv(result.where("status = 'ok' AND loss IS NULL"), folder, "predictions", SUBMISSION_HEADER)
     return result
 
 
@@ -65,7 +131,7 @@ def loan_linear_cross_validation(
     rows = []
     with _folds(read_loans(spark, inputs), n_folds) as folds:
         if len(folds.sizes) == n_folds:
-            (errors,) = _fold_errors(folds, measure_moments(folds.scan()), [LeastSquares()])
+            (errors,) = _fold_errors(folds, measure_moments(folds.rows), [LeastSquares()])
             rows = [(k, folds.sizes[k], error, fmean(errors)) for k, error in enumerate(errors)]
     return small_table(spark, rows, "fold INT, n_loans BIGINT, mae DOUBLE, mean_mae DOUBLE")
 
@@ -85,9 +151,9 @@ def loan_penalized_regression(
     """
     learners = {("lasso", alpha): LeastSquares(l1=alpha) for alpha in alphas}
     learners |= {("ridge", alpha): LeastSquares(l2=alpha) for alpha in alphas}
-    loans, errors = read_loans(spark, inputs), {}
+    loans, errors = read_loans(spark, inputs, output), {}
     with _folds(loans, n_folds) as folds:
-        moments = measure_moments(folds.scan())
+        moments = measure_moments(folds.rows)
         if len(moments) == n_folds:
             per_fold = _fold_errors(folds, moments, list(learners.values()))
             errors = dict(zip(learners, map(fmean, per_fold), strict=True))

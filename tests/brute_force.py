@@ -28,6 +28,26 @@ def greedy_tree(features, targets, weights, depth):
     return fitted
 
 
+def adaboost(features, targets, depth, max_members):
+    """The fitted values of AdaBoost.R2 over such trees, and how many of them it keeps."""
+    weights, members, says = np.ones(len(targets)), [], []
+    for _ in range(max_members):
+        member = greedy_tree(features, targets, weights, depth)
+        losses = np.abs(member - targets) / np.abs(member - targets).max()
+        loss = np.average(losses, weights=weights)
+        if loss >= 0.5:
+            break
+        weights = weights * (loss / (1 - loss)) ** (1 - losses)
+        weights /= weights.mean()
+        members.append(member)
+        says.append(np.log((1 - loss) / loss))
+    medians = [
+        min(value for value in row if np.dot(says, row <= value) >= sum(says) / 2)
+        for row in np.transpose(members)
+    ]
+    return medians, len(members)
+
+
 def penalised_fit(features, labels, l1=0.0, l2=0.0):
     """The predictor that minimises penalised squares, by coordinate descent if need be."""
     means, n_rows = features.mean(axis=0), len(labels)

@@ -1,19 +1,23 @@
 """Deliveries read from files, and the tables and quarantines that they leave."""
 
 import gzip
+import random
+import re
 
 import pytest
 
 from foldwise.plans.issues import ingest as issues
 from foldwise.plans.issues import sql as issue_sql
+from foldwise.plans.loans.features import read_loans
 from foldwise.plans.loans.ingest import loan_csv_type_inference
 from foldwise.plans.passengers.ingest import passenger_csv_ingest
 from foldwise.plans.vectors.ingest import vector_csv_ingest
+from foldwise.sources import text_files
 from foldwise.sources.journal import Journal
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.tables import read_table
 from tests.made_up import CSV_RECORDS, FEEDS
-from tests.support import assert_same, run_sql, stopped_at
+from tests.support import assert_same, configured, run_sql, stopped_at
 
 INGESTS = [
     (passenger_csv_ingest, "passengers", "passengers"),
@@ -52,6 +56,34 @@ def test_files_give_the_same_as_records(spark, built, tmp_path, job, feed, table
     assert quarantined(spark, f"{tmp_path}/a") == quarantined(spark, f"{tmp_path}/b")
 
 
+def records_read_in_order(content):
+    field = r'(?:"(?:[^"]|"")*+"|[^",\n]*)'
+    record = rf"(?:{field}(?:,{field})*\r?|[^\n]*)\n"
+    return [found.removesuffix("\n").removesuffix("\r") for found in re.findall(record, content)]
+
+
+def test_records_are_found_across_splits_whatever_the_quotes(spark, tmp_path, monkeypatch):
+    chance, expected = random.Random(0), []
+    for name in ("a.csv", "b.csv"):
+        pieces = chance.choices(['"', '"', ',"', '",', '""', ",", "x", "\n", "\n", "\r\n"], k=6000)
+        (tmp_path / name).write_bytes((content := '"\n' + "".join(pieces) + '\nx"x\n"\n').encode())
+        expected += records_read_in_order(content)
+    monkeypatch.setattr(text_files, "LINES_PER_SLICE", 7)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        found = text_files.read_multiline_csv(spark, str(tmp_path)).collect()
+    assert [text for _, text in sorted(found)] == expected
+    assert sum("\n" in text for text in expected) > 100
+
+
+def test_loan_files_lose_and_invent_nothing(spark, tmp_path, output):
+    bad = ["2,1,7", "3,1,2,3,4", "4,abc,2,3", "x,1,2,3", "6,1e999,2,3", "7,1 2,2,3"]
+    lines = ["id,f1,f2,loss", "1,0.5,NA,3", *bad, "id,f1,f2,loss", '"5", 1e1 ,"2",']
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    loans = read_loans(spark, {"loans_train": f"{tmp_path}/loans.csv"}, output)
+    assert sorted(loans.collect()) == [(1, 0.5, None, 3), (5, 10, 2, None)]
+    assert quarantined(spark, output) == sorted(bad)
+
+
 def test_quotes_padding_and_backslashes_are_read_as_written(spark, built):
     accepted = sorted(passenger_csv_ingest(spark, built).where("status = 'ok'").collect())
     assert [row.passenger_id for row in accepted] == [1, 2, 12, 12]

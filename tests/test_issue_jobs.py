@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from foldwise.models.evolution import Evolution
 from foldwise.operators.terms import STOP_WORDS
 from foldwise.plans.issues import (
     comparison,
@@ -21,6 +22,7 @@ from foldwise.plans.issues import (
     sql,
     tagging,
     text,
+    tree_count,
     views,
 )
 from tests.brute_force import penalised_fit, rising_fit
@@ -229,6 +231,47 @@ def test_tags_are_filled_from_their_words_and_a_rerun_resumes(spark, built, outp
     assert turns.n_untagged.iloc[-1] == (rows.filled_tag == "NA").sum()
 
 
+def test_filled_tags_reach_the_count_models(spark, tmp_path, output):
+    codes = [row for row in TAG_CODES if row[0] in ("NA", "trash", "pothole")]
+    folder = write_tables(tmp_path, issues=ISSUES, tag_codes=codes)
+    rows = to_pandas(counts.issue_retag_and_predict(spark, folder, output), "issue_id")
+    listed = {tag: code for tag, code, _ in codes}
+    assert list(rows.tag_code) == [listed.get(tag, 99) for tag in rows.filled_tag]
+    assert set(rows.filled_tag[rows.confidence > 0.95]) == {"trash", "pothole"}
+    stored = to_pandas(spark.read.parquet(f"{output}/issues.parquet"), "issue_id")
+    assert list(stored.tag_type) == list(rows.filled_tag)
+    assert hidden_error(np.log1p(rows.predicted_views)) < 0.6
+    assert len(read_csv(f"{output}/predictions", ["id", *features.COUNTS])) == rows.is_test.sum()
+
+
+def test_the_tree_count_with_the_lowest_error_predicts_the_test_issues(spark, built, output):
+    search = tree_count.issue_tree_count_search
+    result = search(spark, built, output, tree_counts=(20, 1, 5), n_folds=3)
+    rows = to_pandas(result, "n_trees", "issue_id").reset_index("n_trees")
+    held, test = rows[rows.fold.notna()], rows[rows.fold.isna()]
+    errors = np.log1p(held.predicted_views.to_numpy()) - TRUE_LOGS.views[held.index].to_numpy()
+    means = held.assign(error=errors).groupby(["n_trees", "fold"]).error.agg(rms).groupby(level=0).mean()
+    assert len(held) == 3 * IS_KNOWN.sum() and set(test.n_trees) == {means.idxmin()}
+    assert list(rows.mean_rmsle) == approx(list(means[rows.n_trees]))
+    assert list(rows.is_best) == list(rows.n_trees == means.idxmin())
+    assert hidden_error(np.log1p(test.predicted_views).reindex(IDS)) < 0.6
+    assert len(read_csv(f"{output}/predictions", ["id", "num_views"])) == len(test)
+    few = write_tables(f"{output}/few", issues=ISSUES[:9], tag_codes=TAG_CODES)
+    assert search(spark, few).collect() == []
+
+
+def test_every_candidate_with_a_finite_error_is_reported(spark, built, output, monkeypatch):
+    huge = ("exp", ("exp", ("exp", ("exp", 0.6))))
+    values = {0.5: 0.5, ("exp", ("exp", ("exp", 0.99))): math.exp(math.exp(math.exp(0.99)))}
+    monkeypatch.setattr(Evolution, "breed", lambda *_: [*values, huge])
+    result = formulas.issue_formula_search(spark, built, output, n_generations=1)
+    truth = TRUE_LOGS.views[to_pandas(result.where("split = 'fit'"), "issue_id").index]
+    errors = np.array([rms(value - truth) for value in values.values()])
+    expected = [errors.mean(), errors.std(), errors.min(), errors.max(), 1]
+    reported = read_report(output, "generation_errors").set_index("generation")
+    assert errors.max() > 1e6 and reported.to_numpy() == approx(np.array([expected] * 2))
+
+
 def test_a_resumed_search_finds_the_same_formula_and_applies_it(spark, built, output, slots):
     unbroken = formulas.issue_formula_search(spark, built, n_generations=15).first().formula
     with stopped_at("progress", 8):

@@ -1,5 +1,7 @@
 """Loan jobs against NumPy, and on losses that the table hides."""
 
+import gzip
+
 import numpy as np
 import pandas as pd
 from pytest import approx
@@ -8,7 +10,7 @@ from foldwise.plans.loans import features, regression
 from foldwise.sources.schemas import LOAN_MEASURES
 from tests.brute_force import penalised_fit
 from tests.made_up import LOANS, TRUE_LOSSES
-from tests.support import read_csv, rms, to_pandas, write_tables
+from tests.support import read_csv, read_report, rms, to_pandas, write_tables
 
 TABLE = pd.DataFrame(LOANS, columns=["id", *LOAN_MEASURES, "loss"]).set_index("id").sort_index()
 TABLE = TABLE.astype(float).replace(np.inf, np.nan)
@@ -64,6 +66,31 @@ def test_boosting_predicts_hidden_losses_from_gzipped_csv(spark, tmp_path, outpu
     assert {int(key): float(value) for key, value in written} == predicted.to_dict()
 
 
+def test_a_stored_model_scores_a_delivery_without_the_training_loans(spark, tmp_path, output):
+    unseen = TABLE[TABLE.loss.isna()].drop(columns="loss")
+    delivered = unseen.assign(loss=[TRUE_LOSSES[key] if key % 2 else None for key in unseen.index])
+    header, *lines = delivered.to_csv(na_rep="NA").splitlines()
+    bad = [lines[0] + ",1", "1" + ",NaN" * 41, "-1" + ",1" * 41, "1" + ",1e999" * 41, ""]
+    records = [header, *lines, " id ,cut", lines[0], *bad]
+    table = [(number, "loans", text) for number, text in enumerate(records, 1)]
+    folder = write_tables(tmp_path, loans=LOANS, csv_records=table)
+    rows = to_pandas(regression.loan_delivery_scoring(spark, folder, output), "record_id")
+
+    assert list(rows.status) == ["header", *["ok"] * len(lines), "header", "ok", *["rejected"] * 5]
+    assert list(rows.predicted_loss.notna()) == list(rows.loan_id.notna()) == list(rows.status == "ok")
+    errors = (rows.predicted_loss - rows.loss).dropna()
+    assert rms(errors) < 0.4 * rows.loss.std()
+    assert read_report(output, "delivery_error").mae[0] == approx(errors.abs().mean())
+    written = read_csv(f"{output}/predictions", ["id", "loss"])
+    assert len(written) == (rows.status == "ok").sum() - len(errors)
+    assert spark.read.parquet(f"{output}/quarantine").count() == len(bad)
+
+    (tmp_path / "new.csv.gz").write_bytes(gzip.compress("".join(f"{r}\n" for r in records).encode()))
+    inputs = {"loss_model": output, "loans_csv": f"{tmp_path}/new.csv.gz"}
+    again = to_pandas(regression.loan_delivery_scoring(spark, inputs), "record_id")
+    pd.testing.assert_frame_equal(again, rows)
+
+
 def test_near_medians_fill_the_stored_loans(spark, built, output):
     fills = to_pandas(features.approx_loan_medians(spark, built, output), "feature_name")
     for name, values in MEASURES.items():

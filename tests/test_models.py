@@ -6,23 +6,30 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 from pytest import approx
 
-from foldwise.models import blocks, formulas
+from foldwise.models import formulas, margins, validation
 from foldwise.models.adaboost import AdaBoostLinear, AdaBoostTrees
-from foldwise.models.boosting import GradientBoosting
+from foldwise.models.boosting import GradientBoosting, staged_scores
 from foldwise.models.evolution import Evolution, Generation, depth_of
 from foldwise.models.forests import ForestClassifier
-from foldwise.models.least_squares import HuberRegression, LeastSquares, TunedLeastSquares
+from foldwise.models.least_squares import (
+    ConvergenceWarning,
+    HuberRegression,
+    LeastSquares,
+    TunedLeastSquares,
+)
 from foldwise.models.margins import KernelSvm, LinearSvm, Logistic
 from foldwise.models.moments import measure_moments
 from foldwise.models.simple import Majority, NaiveBayes, Neighbours
 from foldwise.models.training import TrainingSet
+from foldwise.models.trees import as_vectors
 from foldwise.models.validation import classify, grid
 from foldwise.operators.metrics import mean_absolute_error
 from foldwise.runtime import small_table
 from tests import brute_force
-from tests.support import examples, rms, to_pandas
+from tests.support import examples, to_pandas
 
 CHANCE = np.random.default_rng(0)
 FEATURES = CHANCE.integers(0, 12, (400, 4)).astype(float)
@@ -35,83 +42,107 @@ def fit_one(spark, learner, features=FEATURES, labels=LABELS):
         return learner.fit(training)[0]
 
 
-@pytest.fixture(params=["one task", "few shards", "tree of shuffles"])
-def layout(request, monkeypatch):
-    """Small tables are sharded and merged as large ones would be."""
-    if request.param != "one task":
-        monkeypatch.setattr(blocks, "TASK_COST_IN_ROWS", 10)
-    if request.param == "tree of shuffles":
-        monkeypatch.setattr(blocks, "FAN_IN", 3)
+def scores_of(scorer, rows):
+    return to_pandas(scorer(as_vectors(rows), "score").drop("features"), "id").score.to_numpy()
 
 
-def test_moments_are_the_same_in_every_layout(spark, layout):
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_moments_are_the_same_in_every_layout(spark, n_partitions):
     features, fits = FEATURES + [0, 0, 0, 1e9], np.minimum(np.arange(400) // 399, 1) * 5
     expected = np.cov(np.column_stack([FEATURES, LABELS])[:399].T)
-    with TrainingSet(examples(spark, features, LABELS, fits)) as training:
-        for moments in map(measure_moments, [training.scan(), training.blocks]):
-            assert {fit: part.weight for fit, part in moments.items()} == {0: 399, 5: 1}
-            assert moments[0].scatter / 398 == approx(expected, abs=1e-6)
+    moments = measure_moments(
+        TrainingSet(examples(spark, features, LABELS, fits).repartition(n_partitions)).rows
+    )
+    assert {fit: part.weight for fit, part in moments.items()} == {0: 399, 5: 1}
+    assert moments[0].scatter / 398 == approx(expected, abs=1e-6)
 
 
-def test_blocks_survive_the_loss_of_their_cache(spark):
-    with TrainingSet(examples(spark, FEATURES, LABELS)) as training, training.blocks.fork() as own:
-        for _ in range(blocks.MAX_PENDING_STEPS + 3):
-            own.update(lambda block: block._replace(state=block.state + block.label))
-        before = own.reduce(lambda block: block.state.sum())
+def test_folds_are_views_of_one_cache_that_survives_its_loss(spark):
+    spark.catalog.clearCache()
+    rows = examples(spark, FEATURES, LABELS).withColumn("fold", F.col("id") % 10)
+    with validation.without_own_fold(rows, 10) as training:
+        before = training.cached_rows.collect()
+        plan = training.cached_rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        assert (len(before), plan.size(), plan.head().stats().rowCount().get()) == (3600, 1, 400)
         spark.catalog.clearCache()
-        assert own.reduce(lambda block: block.state.sum()) == before
-    assert before[0] == approx((blocks.MAX_PENDING_STEPS + 3) * LABELS.sum())
+        assert training.cached_rows.where("true").collect() == before
 
 
 def test_training_leaves_nothing_cached(spark):
     spark.catalog.clearCache()
-    fit_one(spark, GradientBoosting(n_trees=25, depth=1))
+    with TrainingSet(examples(spark, FEATURES, LABELS)) as training:
+        GradientBoosting(n_trees=2, depth=1).model(training)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, layout):
-    expected = np.full(400, LABELS.mean())
+def test_boosting_and_its_stages_are_the_textbook_algorithm(spark):
+    stages = [brute_force.greedy_tree(FEATURES, LABELS, np.ones(400), 3)]
     for _ in range(3):
-        expected += 0.1 * brute_force.greedy_tree(FEATURES, LABELS - expected, np.ones(400), 3)
-    model = fit_one(spark, GradientBoosting(n_trees=3, depth=3, overlap=False))
-    assert model(FEATURES) == approx(expected)
-
-
-def test_overlapping_trees_fit_as_well_as_textbook_ones(spark):
-    textbook = np.full(400, LABELS.mean())
-    for _ in range(40):
-        textbook += 0.1 * brute_force.greedy_tree(FEATURES, LABELS - textbook, np.ones(400), 4)
-    model = fit_one(spark, GradientBoosting(n_trees=40, depth=4))
-    assert rms(model(FEATURES) - SIGNAL) < 1.1 * rms(textbook - SIGNAL)
-
-
-@pytest.mark.parametrize("loss", ["absolute", "huber"])
-def test_robust_losses_see_through_a_heavy_tail(spark, loss):
-    labels = 100 * SIGNAL + 1e6 * (np.arange(400) % 25 == 0)
-    model = fit_one(spark, GradientBoosting(loss, 40, 3, subsample=0.8), labels=labels)
-    assert np.median(np.abs(model(FEATURES) - 100 * SIGNAL)) < 25
-
-
-def test_adaboost_without_overlap_is_the_textbook_algorithm(spark):
-    weights, members, says = np.ones(400), [], []
-    for _ in range(4):
-        members.append(brute_force.greedy_tree(FEATURES, LABELS, weights, 2))
-        losses = np.abs(members[-1] - LABELS) / np.abs(members[-1] - LABELS).max()
-        beta = 1 / (1 / np.average(losses, weights=weights) - 1)
-        weights = weights * beta ** (1 - losses)
-        says.append(-np.log(beta))
-    expected = [
-        min(value for value in row if np.dot(says, row <= value) >= sum(says) / 2)
-        for row in np.transpose(members)
-    ]
-    assert fit_one(spark, AdaBoostTrees(4, 2, overlap=False))(FEATURES) == approx(expected)
-
-
-@pytest.mark.parametrize("learner", [AdaBoostTrees(depth=4), AdaBoostLinear(LeastSquares())])
+        slope = 2 * (LABELS - stages[-1])
+        stages.append(stages[-1] + 0.1 * brute_force.greedy_tree(FEATURES, slope, np.ones(400), 3))
+    rows = examples(spark, FEATURES, LABELS)
+    with TrainingSet(rows) as training:
+        model = GradientBoosting(n_trees=4, depth=3).model(training)
+    assert scores_of(model, rows) == approx(stages[3])
+    staged = staged_scores(model, as_vectors(rows), [1, 2, 4]).drop("features")
+    staged = to_pandas(staged, "n_trees", "id").score.unstack()
+    assert staged.to_numpy() == approx(np.array(stages)[[0, 1, 3]])
+
+
+def test_a_rare_indicator_can_be_split_in_a_large_table(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id", "array(double(id >= 3), double(id % 7)) AS features", "IF(id < 3, 100, 0) AS label"
+    )
+    with TrainingSet(rows) as training:
+        model = GradientBoosting(n_trees=1, depth=1).model(training)
+    assert scores_of(model, rows.where("id < 5")) == approx([100, 100, 100, 0, 0])
+
+
+def test_a_deep_forest_learns_a_rule_that_depth_six_cannot(spark):
+    bits = (np.random.default_rng(5).random((3000, 12)) < 0.06).astype(float)
+    rows = examples(spark, bits, bits.any(axis=1))
+
+    def held_out_accuracy(forest):
+        with TrainingSet(rows.where("id < 2000")) as training:
+            p1 = scores_of(forest.model(training), rows.where("id >= 2000"))
+        return np.mean((p1 > 0.5) == bits[2000:].any(axis=1))
+
+    assert held_out_accuracy(ForestClassifier(1, depth=6, split_features="all")) < 0.85
+    assert held_out_accuracy(ForestClassifier(1, split_features="all")) == 1
+
+
+def test_adaboost_is_the_textbook_algorithm_and_stops_where_it_does(spark):
+    labels = SIGNAL + np.random.default_rng(1).uniform(-6, 6, 400)
+    expected, n_members = brute_force.adaboost(FEATURES, labels, 2, 30)
+    rows = examples(spark, FEATURES, labels)
+    with TrainingSet(rows) as training:
+        committee = AdaBoostTrees(30, depth=2).model(training)
+    assert 1 < len(committee.members) == n_members < 30
+    assert scores_of(committee, rows) == approx(expected)
+
+
+@pytest.mark.parametrize("learner", [AdaBoostTrees(100, depth=4), AdaBoostLinear(10)])
 def test_adaboost_stops_at_a_perfect_fit(spark, learner):
-    committee = fit_one(spark, learner, labels=FEATURES[:, 0])
+    rows = examples(spark, FEATURES, FEATURES[:, 0])
+    with TrainingSet(rows) as training:
+        committee = learner.model(training)
     assert len(committee.members) == 1
-    assert committee(FEATURES) == approx(FEATURES[:, 0], abs=1e-9)
+    assert scores_of(committee, rows) == approx(FEATURES[:, 0], abs=1e-9)
+
+
+def test_solvers_say_when_they_have_not_settled(spark, monkeypatch):
+    monkeypatch.setattr(margins, "MAX_PASSES", 1)
+    for learner in (Logistic(), HuberRegression(max_passes=1, tolerance=0)):
+        with pytest.warns(ConvergenceWarning):
+            fit_one(spark, learner, labels=LABELS > 3)
+
+
+def test_settings_that_share_passes_get_their_own_models(spark):
+    with TrainingSet(examples(spark, FEATURES / 6, LABELS > 3)) as training:
+        for settings in (grid(Logistic(), c=(0.01, 10)), grid(KernelSvm(), c=(0.1, 10))):
+            together = settings[0].fit_each(settings, training)
+            alone = settings[1].fit(training)[0](FEATURES / 6)
+            assert together[1][0](FEATURES / 6) == approx(alone) != together[0][0](FEATURES / 6)
 
 
 def test_huber_regression_ignores_outliers(spark):

@@ -10,7 +10,8 @@ from foldwise.models.forests import ForestClassifier
 from foldwise.models.margins import Logistic
 from foldwise.models.self_training import VOTERS
 from foldwise.models.simple import Neighbours
-from foldwise.models.validation import grid
+from foldwise.models.validation import for_each_fit, grid
+from foldwise.operators.target_encoding import FoldRates, target_rates
 from foldwise.plans.passengers import classifiers, features, samples, sql
 from foldwise.plans.passengers.self_training import passenger_self_training
 from foldwise.plans.scores.classifiers import metrics_history
@@ -185,6 +186,29 @@ def test_nested_search_picks_winners_without_the_outer_fold(spark, built, tmp_pa
     pd.testing.assert_frame_equal(after[after.fold == 1], before)
 
 
+def test_tuned_models_predict_the_other_passengers(spark, built, output):
+    grids = {"logistic": grid(Logistic(), c=(1e-6, 1000)), "knn": grid(Neighbours(), k=(5000, 5))}
+    result = classifiers.passenger_tuned_predictions(spark, built, output, grids=grids, n_folds=3)
+    rows = to_pandas(result, "model_name", "passenger_id")
+    assert set(rows.split) == {"validation", "test"}
+    assert set(rows.setting) == {repr(settings[-1]) for settings in grids.values()}
+    test = rows.loc["logistic"].query("split == 'test'").prediction
+    assert len(test) == len(PASSENGERS) - len(KNOWN) and accuracy(test) > 0.88
+    written = read_csv(f"{output}/predictions/logistic", HEADER)
+    assert {int(key): int(value) for key, value in written} == test.to_dict()
+
+
+def test_rates_from_cell_sums_equal_those_of_a_copy_per_fit(spark, built):
+    named = features.with_name_fields(features.read_passengers(spark, built))
+    rows = named.selectExpr("passenger_id", "surname", "survived", "nullif(passenger_id % 4, 3) cell")
+    rates = FoldRates(rows, "surname", "survived", 4, lambda fit, cell: fit != cell)
+    found = for_each_fit(rates.rows, 4).withColumn("surname_others_rate", rates.others_rate())
+    copies = for_each_fit(rows, 4).withColumn("seen", F.expr("IF(fit != cell, survived, NULL)"))
+    expected = target_rates(copies, "surname", "seen", by=["fit"])
+    columns = "passenger_id", "fit", "surname_others_rate"
+    assert_same(found.select(*columns), expected.select(*columns).toArrow())
+
+
 def test_importance_finds_the_planted_feature(spark, built, output):
     result = classifiers.passenger_feature_importance(spark, built, output)
     ranking = to_pandas(result, "importance_rank")

@@ -9,6 +9,8 @@ import pytest
 
 from foldwise import cli, runtime
 from foldwise.jobs import JOBS
+from foldwise.models.self_training import VOTER_GRIDS
+from foldwise.models.validation import Grids
 from foldwise.sources.journal import fingerprint
 from tests.made_up import TABLES
 from tests.support import change_times, read_csv, write_tables
@@ -21,6 +23,18 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, built, output):
     assert sorted(row.threshold for row in stored.collect()) == [0.25, 3]
 
 
+def test_grids_and_switches_reach_the_job(spark, output):
+    def tuned(spark, inputs, *, grids: Grids = VOTER_GRIDS, retune: bool = False):
+        """Note the settings."""
+        given.update(grids, retune=retune)
+        return spark.range(1)
+
+    given, options = {}, ["--retune", "--grids", '{"knn": {"k": [3, 4]}}']
+    cli.main(["tuned", "--output", output, *options], {"tuned": tuned})
+    assert given["retune"] and [setting.k for setting in given["knn"]] == [3, 4]
+    assert given["forest"] == VOTER_GRIDS["forest"]
+
+
 def test_a_named_path_replaces_a_table_of_the_folder(spark, built, empty, output):
     path = f"issues={built}/issues.parquet"
     cli.main(["issue_zero_baseline", "--input", empty, "--path", path, "--output", output])

@@ -7,6 +7,7 @@ from pytest import approx
 
 from foldwise.models.self_training import VOTERS
 from foldwise.models.simple import Neighbours
+from foldwise.models.validation import grid
 from foldwise.plans.vectors import classifiers, ensembles, features, neighbours
 from tests import brute_force
 from tests.made_up import BROKEN_VECTORS, GOOD_VECTORS, TRUE_CLASSES
@@ -170,6 +171,28 @@ def test_resumed_self_training_equals_an_unbroken_run(spark, built, output):
     assert list(rows.used_label[IS_KNOWN]) == list(CLASSES[IS_KNOWN])
     assert set(rows.joined_round.dropna()) == {0, 1, 2}
     assert hidden_accuracy(rows.prediction) > 0.85
-    assert "Neighbours(k=9)" in set(read_report(output, "grid_scores").query("is_best").setting)
+    assert repr(Neighbours(9)) in set(read_report(output, "grid_scores").query("is_best").setting)
     assert spark.read.parquet(f"{output}/quarantine").count() == len(BROKEN_VECTORS)
     assert len(read_csv(f"{output}/predictions", ["Id", "Solution"])) == (~IS_KNOWN).sum()
+
+
+def test_every_round_is_tuned_on_the_vectors_that_it_has(spark, built, output):
+    grids = {
+        "kernel": grid(VOTERS["kernel"], c=(10,), gamma=(10_000, None)),
+        "logistic": grid(VOTERS["logistic"], c=(0.001, 5), fit_intercept=(True,)),
+        "naive_bayes": [VOTERS["naive_bayes"]],
+    }
+    result = ensembles.vector_self_training_tuning(spark, built, output, grids=grids, max_rounds=2)
+    rows = to_pandas(result, "round_no", "model_name", "setting")
+    voters = [("kernel", "10,1/12"), ("logistic", "5,on")]
+    closing = [(3, "final", "10,1/12"), (3, "labeller", "10,1/12")]
+    assert list(rows.index[rows.is_best]) == [(n, *best) for n in (1, 2) for best in voters] + closing
+    assert len(rows) == 12 and rows.mean_accuracy[rows.is_best].min() > 0.85
+
+    rounds = rows.groupby("round_no").first()
+    assert rounds.n_training[1] == IS_KNOWN.sum() == rounds.n_training[2] - rounds.n_added[1]
+    assert set(rows.n_training[3, "final"]) == {len(IDS)}
+    assert list(rounds.round_accuracy > 0.85) == [True, True, False]
+    assert list(read_report(output, "growth").accuracy) == approx(list(rounds.round_accuracy[:2]))
+    written = dict(read_csv(f"{output}/predictions", ["Id", "Solution"]))
+    assert hidden_accuracy([int(written.get(str(key), 0)) for key in IDS]) > 0.85
