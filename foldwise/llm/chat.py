@@ -21,7 +21,7 @@ _PREFIX = ["position", *_HALVES]
 
 @dataclass(frozen=True)
 class Template:
-    """A turn is written as start, role, separator, text, end and a line break. ChatML by default."""
+    """A turn is start, role, separator, text, end and a line break. ChatML by default."""
 
     start: str = "<|im_start|>"
     separator: str = "\n"
@@ -68,7 +68,8 @@ def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
         )
     )
     totals = terms.groupBy("conv_id", "part").agg(*(F.bit_xor(h).alias(h) for h in _HALVES))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy("conv_id").orderBy("part")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         "conv_id",
         "part",

@@ -27,7 +27,13 @@ MAX_SIEVE_BITS = 1 << 28
 SIEVE_BITS_PER_SEED = 256
 # A seed in more items than this is a stock phrase, such as the instruction of every question.
 STOCK_PHRASE_ITEMS = 8
-_TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
+_FRAGMENTS = (
+    "doc_id long, digest binary, doc_words array<long>, places array<long>, seeds array<long>"
+)
+_TILED = (
+    "digest binary, item_id long, needed long, covered long, coverage double, "
+    "tiles array<struct<item_start: int, doc_start: int, length: int>>"
+)
 
 
 def _seeded(texts: pa.Array, min_match: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +114,8 @@ def _probes(seeds: DataFrame, min_match: int) -> DataFrame:
 
 def _tile(batch: pa.RecordBatch, min_match: int) -> Columns:
     found = []
-    columns = (batch[n].to_numpy(zero_copy_only=False) for n in ("item_words", "doc_words", "places"))
+    sides = batch.select(["item_words", "doc_words", "places"])
+    columns = (column.to_numpy(zero_copy_only=False) for column in sides.columns)
     for item, words, places in zip(*columns, strict=True):
         # A word that matches nothing stands in for each stretch that the sieve took out.
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
@@ -137,8 +144,8 @@ def _scan(
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(seeds))
 
     texts = document_texts(docs).withColumn("digest", digest("text"))
-    schema = "doc_id long, digest binary, doc_words array<long>, places array<long>, seeds array<long>"
-    scanned = stage(map_batches(texts, partial(_fragments, sieve=sieve, min_match=min_match), schema))
+    sift = partial(_fragments, sieve=sieve, min_match=min_match)
+    scanned = stage(map_batches(texts, sift, _FRAGMENTS))
     sieve.unpersist()
     fragments = scanned.where("size(seeds) > 0").drop("doc_id").dropDuplicates(["digest"])
 
@@ -151,8 +158,7 @@ def _scan(
         .join(fragments.drop("seeds"), "digest")
         .join(items.select("item", "item_id", "item_words"), "item")
     )
-    schema = f"digest binary, item_id long, needed long, covered long, coverage double, tiles {_TILES}"
-    tiled = map_batches(pairs, partial(_tile, min_match=min_match), schema)
+    tiled = map_batches(pairs, partial(_tile, min_match=min_match), _TILED)
     return scanned.select("doc_id", "digest"), tiled.where("covered >= needed")
 
 

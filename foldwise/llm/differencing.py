@@ -43,11 +43,12 @@ def _aligned(places: list[int], ours: list[int], theirs: list[int]) -> list[int]
     half = len(ours) // 2
     front, back = ours[:half], ours[half:]
     cut = np.argmax(_lengths(front, theirs) + _lengths(back[::-1], theirs[::-1])[::-1])
-    return _aligned(places[:half], front, theirs[:cut]) + _aligned(places[half:], back, theirs[cut:])
+    before = _aligned(places[:half], front, theirs[:cut])
+    return before + _aligned(places[half:], back, theirs[cut:])
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The places in ``ours`` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
+    """The places in ``ours`` of a longest common subsequence, in linear space (Hirschberg)."""
     both = set(ours).intersection(theirs)
     places = [place for place, line in enumerate(ours) if line in both]
     return _aligned(places, [ours[p] for p in places], [line for line in theirs if line in both])

@@ -113,7 +113,8 @@ class _Reader:
             if tag in ("br", "hr"):
                 self.end_line()
             return
-        classes, hidden, is_furniture, is_header = _marks(attributes * (tag not in ("html", "body")))
+        is_whole_page = tag in ("html", "body")
+        classes, hidden, is_furniture, is_header = _marks("" if is_whole_page else attributes)
         block = None
         if tag in _BLOCKS:
             inner = self._block.tag

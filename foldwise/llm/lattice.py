@@ -113,6 +113,8 @@ class Lattice:
         ids: list[list[int]] = [[] for _ in range(n_units)]
         while tail:
             unit, node, piece, tail = tail
-            is_known = piece != self._vocabulary.unknown
-            ids[unit] += [piece] if is_known else self._vocabulary.spell(self._next_character[node - 1])
+            if piece == self._vocabulary.unknown:
+                ids[unit] += self._vocabulary.spell(self._next_character[node - 1])
+            else:
+                ids[unit].append(piece)
         return ids

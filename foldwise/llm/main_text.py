@@ -52,7 +52,7 @@ def _neighbours(pages: DataFrame) -> DataFrame:
     ranked = in_order(stage(map_batches(located, _hashed, schema)), ["host", "path", "page"])
 
     # The first and last page of a window also visit the window beside it.
-    windows = F.array_distinct(F.array(*(F.expr(f"(rank + {d}) div {WINDOW_PAGES}") for d in (-1, 1))))
+    windows = F.expr(f"sequence((rank - 1) div {WINDOW_PAGES}, (rank + 1) div {WINDOW_PAGES})")
     along = Window.partitionBy("window", "host").orderBy("rank")
     beside = F.array_compact(F.array(F.lag("lines").over(along), F.lead("lines").over(along)))
     is_repeat = F.col("page").eqNullSafe(F.lag("page").over(along))
@@ -77,4 +77,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = spread(rows.withColumn("page", F.xxhash64(*rows.columns)), "page")
     packed = map_batches(keyed, _packed, "page long, page_id long, url string, packed binary")
     paired = packed.join(_neighbours(keyed), "page", "left")
-    return map_batches(paired, _extracted, "page_id long, url string, text string, n_shared_lines long")
+    schema = "page_id long, url string, text string, n_shared_lines long"
+    return map_batches(paired, _extracted, schema)

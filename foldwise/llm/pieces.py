@@ -61,13 +61,12 @@ def _alternatives(lattice: Lattice, units: np.ndarray, starts: np.ndarray, score
         return []
     (top, best), *others = islice(lattice.best_first(units[closest]), n + 1)
     places = starts[closest].tolist()
-    return [
-        (
-            (score + other - top) / SCORE_UNIT,
-            [(at, len(old), new) for at, old, new in zip(places, best, ids, strict=True) if new != old],
-        )
-        for other, ids in others
-    ]
+
+    def edits(ids: list[list[int]]) -> list[tuple]:
+        changes = zip(places, best, ids, strict=True)
+        return [(start, len(old), new) for start, old, new in changes if new != old]
+
+    return [((score + other - top) / SCORE_UNIT, edits(ids)) for other, ids in others]
 
 
 def _encoded(batch: pa.RecordBatch, vocabulary: Broadcast, n_best: int) -> Columns:
@@ -77,8 +76,8 @@ def _encoded(batch: pa.RecordBatch, vocabulary: Broadcast, n_best: int) -> Colum
     ids = lattice.ids.take(coded.indices)
     starts, scores = ids.offsets.to_numpy(), np.diff(bounds_of(lattice.scores[units])[bounds])
     alternatives = [
-        _alternatives(lattice, units[first:end], starts[first:end] - starts[first], score, n_best - 1)
-        for (first, end), score in zip(pairwise(bounds.tolist()), scores.tolist(), strict=True)
+        _alternatives(lattice, units[a:b], starts[a:b] - starts[a], score, n_best - 1)
+        for (a, b), score in zip(pairwise(bounds.tolist()), scores.tolist(), strict=True)
     ]
     return {
         "n_tokens": np.diff(starts[bounds]),

@@ -154,3 +154,20 @@ def near_copies(
     """Give every document the smallest id among its near copies and theirs."""
     docs = read(spark, inputs, "documents")
     return near_duplicates(docs, Similarity(shingle_words, percent)).drop("text_sha256")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        personal_data,
+        exact_copies,
+        chat_texts,
+        benchmark_leaks,
+        document_shards,
+        quality_scores,
+        main_texts,
+        piece_ids,
+        archived_pages,
+        near_copies,
+    )
+}

@@ -67,7 +67,8 @@ class Vocabulary:
         for i in ordinary:
             surfaces[i], state = names[i].encode(), 0
             for character in names[i]:
-                state = steps.setdefault(state * (NO_CHARACTER + 1) + ord(character), len(steps) + 1)
+                step = state * (NO_CHARACTER + 1) + ord(character)
+                state = steps.setdefault(step, len(steps) + 1)
             ends[state] = i
             for pair in pairwise(surfaces[i]):
                 bound_pairs[pair] = True

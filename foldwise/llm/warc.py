@@ -97,7 +97,7 @@ def write_archives(
     chunk_bytes: int = CHUNK_BYTES,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write a record per row into ``.warc.gz`` files in a new folder, and list the ``archive`` files.
+    """Write a record per row into ``.warc.gz`` files in a new folder, and list the files.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is a
     response and the others revisit it. A retried task writes the same file again.
@@ -132,7 +132,8 @@ def write_archives(
 def _archive_rows(uri: str, chunk_bytes: int) -> Iterator[tuple]:
     files, path = FileSystem.from_uri(uri)
     with files.open_input_stream(path) as stream:
-        for header, *chunk in warc_format.read_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes):
+        buffered = io.BufferedReader(stream, CHUNK_BYTES)
+        for header, *chunk in warc_format.read_chunks(buffered, chunk_bytes):
             page_id = header.get("warc-page-id", "")
             yield (
                 path.rpartition("/")[2],
@@ -167,10 +168,11 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     and the size and SHA-1 of the payload so far, which are final where ``is_last``. A record
     without payload has one empty chunk. A malformed or truncated archive raises an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     names = files.where("length > 0").select(F.col("_metadata.file_path").alias("uri"))
     read = partial(_read_archives, chunk_bytes=chunk_bytes, schema=arrow_schema(_CHUNK_TABLE))
-    return map_partitions(names.repartitionByRange(max(names.count(), 1), "uri"), read, _CHUNK_TABLE)
+    one_per_task = names.repartitionByRange(max(names.count(), 1), "uri")
+    return map_partitions(one_per_task, read, _CHUNK_TABLE)
 
 
 def resolve_records(chunks: DataFrame) -> DataFrame:
@@ -183,11 +185,12 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     records = stage(chunks.where("is_last").drop("data").withColumnsRenamed(measured))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(~is_revisit)
-    originals = responses.selectExpr("record_id original_id", "page_id refers_to", *measured.values())
-    revisits = records.where(is_revisit).drop(*measured.values()).join(originals, "original_id", "left")
+    payload = list(measured.values())
+    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *payload)
+    revisits = records.where(is_revisit).drop(*payload).join(originals, "original_id", "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id",
-        *measured.values(),
+        *payload,
         "record_type",
         "refers_to",
         "url",

@@ -9,6 +9,7 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 MAX_HEADER_BYTES = 1 << 20
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -37,12 +38,13 @@ def base32(digest: bytes) -> str:
 def _head(record: Mapping, date: str) -> bytes:
     """The WARC header and the HTTP header, which a revisit has as well."""
     is_revisit, size = record["original_id"] is not None, record["payload_bytes"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: {PAYLOAD_TYPE}\r\nContent-Length: {size}\r\n\r\n"
+    url = _UNSAFE_IN_URL.sub(lambda match: quote(match[0]), record["url"] or "about:blank")
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record["record_id"],
         "WARC-Date": date,
-        "WARC-Target-URI": _UNSAFE_IN_URL.sub(lambda m: quote(m[0]), record["url"] or "about:blank"),
+        "WARC-Target-URI": url,
         "WARC-Page-ID": record["page_id"],
         "WARC-Payload-Digest": f"sha1:{base32(record['sha1'])}",
         "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
