@@ -91,14 +91,14 @@ class Evolution:
             return [self._new_formula(chance, depth) for depth in depths]
         return [self._offspring(chance, parents) for _ in range(self.n_candidates)]
 
-    def _squared_errors(self, pools: DataFrame, candidates: list[Formula]) -> np.ndarray:
+    def _squared_errors(self, pools: DataFrame, n_tasks: int, candidates: list) -> np.ndarray:
         def measure(rows: Examples) -> np.ndarray:
             columns = dict(zip(self.inputs, np.ascontiguousarray(rows.features.T), strict=True))
             values = (np.maximum(evaluate(formula, columns), 0) for formula in candidates)
             with np.errstate(all="ignore"):
                 return np.array([rows.weight @ (value - rows.label) ** 2 for value in values])
 
-        squares = sum_per_fit(pools, measure).get(0, np.zeros(len(candidates)))
+        squares = sum_per_fit(pools, measure, n_tasks).get(0, np.zeros(len(candidates)))
         return np.where(np.isnan(squares), np.inf, squares)
 
     def run(self, examples: DataFrame, n_generations: int, journal: Journal) -> list[Generation]:
@@ -119,14 +119,15 @@ class Evolution:
         n_rows, spread = pools.selectExpr(
             "nvl(sum(weight), 1)", "nvl(sum(weight * variance), 0D)"
         ).first()
-        generations = []
+        generations, n_tasks = [], pools.rdd.getNumPartitions()
         with cached(pools):
             for number in range(n_generations + 1):
                 if number in journal:
                     generations.append(Generation(**journal.note(number)))
                     continue
                 candidates = self.breed(number, generations[-1] if generations else None)
-                errors = np.sqrt((self._squared_errors(pools, candidates) + spread) / n_rows)
+                squares = self._squared_errors(pools, n_tasks, candidates)
+                errors = np.sqrt((squares + spread) / n_rows)
                 # Rounded, so that the order of a sum cannot decide a tournament.
                 generation = Generation(candidates, errors.round(COMPARED_DECIMALS).tolist())
                 journal.commit(number, **generation._asdict())

@@ -4,6 +4,7 @@ import warnings
 from collections import ChainMap, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.arrays import row_products
 from foldwise.functions import ColumnOrName
 from foldwise.functions.vectors import weighted_sum
-from foldwise.models.moments import NEGLIGIBLE_VARIANCE, Moments, measure_moments, pooled
+from foldwise.models.moments import NEGLIGIBLE_VARIANCE, Moments, measure_moments, pooled, some_row
 from foldwise.models.sums import Examples
 from foldwise.models.training import ModelLearner, TrainingSet, score_column
 
@@ -143,7 +144,8 @@ class HuberRegression(ModelLearner):
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
         rows = training.cached_rows
-        models = {fit: LeastSquares().solve(part) for fit, part in measure_moments(rows).items()}
+        measure = partial(measure_moments, about=some_row(rows), n_tasks=training.n_tasks)
+        models = {fit: LeastSquares().solve(part) for fit, part in measure(rows).items()}
         moving = set(models)
 
         def weigh(examples: Examples) -> np.ndarray:
@@ -154,7 +156,7 @@ class HuberRegression(ModelLearner):
             if not moving:
                 break
             unsettled = rows.where(F.col("fit").isin(*moving))
-            for fit, moments in measure_moments(unsettled, weigh).items():
+            for fit, moments in measure(unsettled, weigh).items():
                 old, models[fit] = models[fit], LeastSquares().solve(moments)
                 if _distance(old, models[fit], moments) < self.tolerance * self.delta:
                     moving.remove(fit)

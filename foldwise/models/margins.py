@@ -118,12 +118,13 @@ def _solve(
 
     def measure(rows: Examples) -> np.ndarray:
         each, own = features(rows), searches[rows.fit]
-        return np.concatenate([problems[n].measure(each[n], rows, own[n]) for n in moving(rows.fit)])
+        return np.hstack([problems[n].measure(each[n], rows, own[n]) for n in moving(rows.fit)])
 
     for _ in range(MAX_PASSES):
         if not (fits := ", ".join(map(str, filter(moving, searches)))):
             break
-        for fit, sums in sum_per_fit(training.cached_rows.where(f"fit IN ({fits})"), measure).items():
+        rows = training.cached_rows.where(f"fit IN ({fits})")
+        for fit, sums in sum_per_fit(rows, measure, training.n_tasks).items():
             for n, part in zip(moving(fit), np.split(sums, len(moving(fit))), strict=True):
                 searches[fit][n] = problems[n].advance(searches[fit][n], part)
     if unsettled := {problems[n] for fit in searches for n in moving(fit)}:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 from foldwise.arrays import batch_udf, row_products, to_matrix, to_vectors
 from foldwise.functions import ColumnOrName
@@ -42,14 +42,22 @@ def pooled(parts: Iterable[Moments]) -> Moments:
     return Moments(*reduce(_pool, parts))
 
 
+def some_row(rows: DataFrame) -> Row | None:
+    """A row about which to take sums, so that large means cost no digits."""
+    return rows.select("features", "label").first()
+
+
 def measure_moments(
-    rows: DataFrame, weigh: Callable[[Examples], np.ndarray] = lambda examples: examples.weight
+    rows: DataFrame,
+    weigh: Callable[[Examples], np.ndarray] = lambda examples: examples.weight,
+    about: Row | None = None,
+    n_tasks: int | None = None,
 ) -> dict[int, Moments]:
-    """The moments of each fit. Sums are taken about one of the rows, so large means cost no digits."""
-    first = rows.select("features", "label").first()
-    if first is None:
+    """The moments of each fit. For many passes, give ``some_row`` and the number of partitions."""
+    about = about or some_row(rows)
+    if about is None:
         return {}
-    origin = np.array([0, *first.features, first.label])
+    origin = np.array([0, *about.features, about.label])
 
     def measure(examples: Examples) -> np.ndarray:
         values = np.column_stack([np.ones_like(examples.label), examples.features, examples.label])
@@ -63,7 +71,7 @@ def measure_moments(
         varies = scatter.diagonal() > NEGLIGIBLE_VARIANCE * sums.diagonal()[1:]
         return Moments(weight, origin[1:] + offsets, scatter * np.outer(varies, varies))
 
-    totals = sum_per_fit(rows, measure)
+    totals = sum_per_fit(rows, measure, n_tasks)
     return {fit: centred(sums.reshape(len(origin), -1)) for fit, sums in totals.items()}
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from foldwise.arrays import to_matrix
 from foldwise.runtime import ship_package
 
+# The sums of so few tasks are collected as they are, which saves a shuffle in every pass.
+FEW_TASKS = 16
+
 
 class Examples(NamedTuple):
     """The rows of one fit in one Arrow batch."""
@@ -21,8 +24,10 @@ class Examples(NamedTuple):
     weight: np.ndarray
 
 
-def sum_per_fit(rows: DataFrame, measure: Callable[[Examples], np.ndarray]) -> dict[int, np.ndarray]:
-    """The sum of ``measure`` over each fit's rows. Tasks add up their own; Spark adds the rest."""
+def sum_per_fit(
+    rows: DataFrame, measure: Callable[[Examples], np.ndarray], n_tasks: int | None = None
+) -> dict[int, np.ndarray]:
+    """The sum of ``measure`` over each fit's rows, which lie in ``n_tasks`` partitions if known."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -38,9 +43,10 @@ def sum_per_fit(rows: DataFrame, measure: Callable[[Examples], np.ndarray]) -> d
             yield pa.record_batch(columns, ["fit", "place", "value"])
 
     ship_package(rows.sparkSession)
-    parts = rows.select(*Examples._fields).mapInArrow(task_sums, "fit long, place long, value double")
-    table = parts.groupBy("fit", "place").agg(F.sum("value").alias("value")).toArrow()
-    fits, places, values = (column.to_numpy() for column in table.columns)
-    order = np.lexsort((places, fits))
-    numbers, firsts = np.unique(fits[order], return_index=True)
-    return dict(zip(numbers.tolist(), np.split(values[order], firsts)[1:], strict=True))
+    schema = "fit BIGINT, place BIGINT, value DOUBLE"
+    parts = rows.selectExpr(*Examples._fields).mapInArrow(task_sums, schema)
+    if n_tasks is None or n_tasks > FEW_TASKS:
+        parts = parts.groupBy("fit", "place").agg(F.sum("value"))
+    fits, places, values = (column.to_numpy() for column in parts.toArrow().columns)
+    numbers = np.unique(fits).tolist()
+    return {fit: np.bincount(places[fits == fit], values[fits == fit]) for fit in numbers}

@@ -29,7 +29,9 @@ class TrainingSet:
     once, and every fit is a view of them.
     """
 
-    def __init__(self, examples: DataFrame, per_fit: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, examples: DataFrame, per_fit: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = examples.sparkSession
         self._per_fit = per_fit
         self.rows = self._view(examples)
@@ -39,6 +41,7 @@ class TrainingSet:
         self.width: int = max((width for _, _, width in shapes), default=0)
         self._cache: DataFrame | None = None
         self._cached_rows: DataFrame | None = None
+        self.n_tasks: int | None = None
         self._indicators: frozenset[int] | None = None
         self._preparing = threading.RLock()
 
@@ -67,6 +70,7 @@ class TrainingSet:
             if self._cached_rows is None:
                 laid_out = self._examples.repartition("id").sortWithinPartitions("id")
                 self._cache = materialise(laid_out).persist()
+                self.n_tasks = self._cache.rdd.getNumPartitions()
                 self._cached_rows = self._view(self._cache)
             return self._cached_rows
 

@@ -17,7 +17,9 @@ from foldwise.runtime import in_parallel, materialise
 # For each model, by name, the settings to try. All settings of a model are of one class.
 type Grids = Mapping[str, Sequence[Learner]]
 
-TRIALS = "model_name STRING, setting_no INT, mean_score DOUBLE, half_deviation DOUBLE, is_best BOOLEAN"
+TRIALS = (
+    "model_name STRING, setting_no INT, mean_score DOUBLE, half_deviation DOUBLE, is_best BOOLEAN"
+)
 
 
 class Trial(NamedTuple):

@@ -37,7 +37,8 @@ def issue_tree_count_search(
     """
     if target not in TARGETS:
         raise ValueError(f"unknown count {target!r}; choose from {', '.join(TARGETS)}")
-    folder, sizes, name = output_folder(spark, output), sorted(set(tree_counts)), f"predicted_{target}"
+    folder = output_folder(spark, output)
+    sizes, name = sorted(set(tree_counts)), f"predicted_{target}"
     issues = features.with_compact_vector(features.read_features(spark, inputs))
     examples = issues.selectExpr("issue_id AS id", "features", f"num_{target} AS label", "is_test")
     folds = consecutive_folds(examples, "id", n_folds, among=~F.col("is_test"))
@@ -53,7 +54,8 @@ def issue_tree_count_search(
             schema = f"n_trees INT, fold INT, {name} DOUBLE, mean_rmsle DOUBLE, is_best BOOLEAN"
             return small_table(spark, [], f"issue_id BIGINT, {schema}")
         held = reduce(DataFrame.union, in_parallel(spark, predict, range(n_folds)))
-        errors = materialise(held.groupBy("n_trees", "fold").agg(rmsle(name, "label").alias("rmsle")))
+        per_fold = held.groupBy("n_trees", "fold")
+        errors = materialise(per_fold.agg(rmsle(name, "label").alias("rmsle")))
         means = errors.groupBy("n_trees").agg(F.avg("rmsle").alias("mean_rmsle"))
         _, best = min((round(error, COMPARED_DECIMALS), size) for size, error in means.collect())
         test = predict(n_folds, [best])

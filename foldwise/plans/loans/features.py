@@ -36,7 +36,8 @@ def read_loans(spark: SparkSession, inputs: Inputs, output: str | None = None) -
 
     Repeats of a file's header are skipped, and records that do not fit it are quarantined.
     """
-    files = [_read_csv(spark, inputs, feed, output) for feed in CSV_INPUTS if given_path(inputs, feed)]
+    feeds = [feed for feed in CSV_INPUTS if given_path(inputs, feed)]
+    files = [_read_csv(spark, inputs, feed, output) for feed in feeds]
     return reduce(DataFrame.unionByName, files) if files else read_table(spark, inputs, "loans")
 
 

@@ -1,5 +1,6 @@
 """Loading loan deliveries, with known measures or with columns that are not declared."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -38,7 +39,9 @@ def parse_loans(
 
     number = field(f"{DECIMAL_NUMBER}|{missing}|")
     fields = F.split(F.translate("record_text", '" ', ""), ",")
-    overflows = F.expr("exists(fields, f -> f RLIKE '[0-9]' AND abs(try_cast(f AS DOUBLE)) <=> 'inf')")
+    overflows = F.exists(
+        "fields", lambda f: f.rlike("[0-9]") & F.abs(f.try_cast("double")).eqNullSafe(math.inf)
+    )
     fits = matches("record_text", f"{field(LONG_DIGITS)}(?>,{number}(?![^,])){{{len(names)}}}")
     status = (
         F.when(matches("record_text", f"{field(re.escape(heading))}(?s:,.*)?"), "header")

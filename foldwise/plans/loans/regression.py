@@ -58,7 +58,7 @@ def loan_loss_prediction(
 
 
 def store_loss_model(spark: SparkSession, inputs: Inputs, folder: str) -> None:
-    """Fit the fill values, scaling and boosted trees, and store them as the folder's newest model."""
+    """Fit fill values, scaling and boosted trees, and store them as the folder's newest model."""
     loans, models = read_loans(spark, inputs, folder), Journal(spark, f"{folder}/loss_model")
     examples = as_examples(loans)
     scaler, version = fit_scaler(examples), max(models.steps(), default=-1) + 1
@@ -101,7 +101,8 @@ def loan_delivery_scoring(
     )
     error = mean_absolute_error("predicted_loss", "loss").alias("mae")
     report(result.agg(F.count("loss").alias("n_losses"), error), folder, "delivery_error")
-    write_csv(result.where("status = 'ok' AND loss IS NULL"), folder, "predictions", SUBMISSION_HEADER)
+    unknown = result.where("status = 'ok' AND loss IS NULL")
+    write_csv(unknown, folder, "predictions", SUBMISSION_HEADER)
     return result
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.files import Folder
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 MAX_COLLECTED_ROWS = 100_000
 PACKAGE_ARCHIVE = "foldwise-tasks.zip"
 

@@ -59,7 +59,8 @@ def _with_total_before(
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     valued = lines.withColumn("_value", F.expr(value))
     slices = valued.groupBy("slice").agg(total("_value").alias("_value"))
-    carried = slices.select("slice", total("_value").over(earlier.orderBy("slice")).alias("_carried"))
+    before = total("_value").over(earlier.orderBy("slice"))
+    carried = slices.select("slice", before.alias("_carried"))
     within = total("_value").over(earlier.partitionBy("slice").orderBy("line_no"))
     parts = F.zeroifnull("_carried"), F.zeroifnull(within)
     combined = parts[0] + parts[1] if total is F.sum else F.greatest(*parts)
@@ -90,8 +91,8 @@ def _continuations(lines: DataFrame) -> DataFrame:
     ).withColumn("continues", F.expr("(settled + flips) % 2 = 1 AND NOT breaks"))
     scanned = _with_total_before(scanned, "record_no", F.max, "IF(continues, 0, line_no)")
     inside = materialise(scanned.where("continues").select("line_no", "record_no", "closes"))
-    closed = inside.where(f"closes AND line_no - record_no < {MAX_RECORD_LINES}").select("record_no")
-    return lookup(inside, closed, ["record_no"], "left_semi").drop("closes")
+    closed = inside.where(f"closes AND line_no - record_no < {MAX_RECORD_LINES}")
+    return lookup(inside, closed.select("record_no"), ["record_no"], "left_semi").drop("closes")
 
 
 def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -56,7 +56,8 @@ class Arrivals:
         return reader.parquet(path)
 
     def _deliveries(self, table: str, rows: DataFrame) -> Journal:
-        source, content = Journal(self._spark, f"{self._folder}/replayed/{table}"), fingerprint(rows)
+        source = Journal(self._spark, f"{self._folder}/replayed/{table}")
+        content = fingerprint(rows)
         source.commit(0, content=content)
         if source.note(0)["content"] != content:
             raise ValueError(f"{table} has changed since it was replayed; choose another output")

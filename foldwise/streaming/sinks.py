@@ -31,7 +31,7 @@ class UpsertTable:
     A batch writes the rows that it changes, and readers take the newest row of each key. Steps are
     merged as a binary counter carries: every second takes in the one before, every fourth the three
     before, and so on. After n batches a reader opens log n steps, and a row has been written log n
-    times. Each step is cut into ``n_buckets`` by the first key, which must never change for a table.
+    times. Each step is cut into ``n_buckets`` by the first key; that number must never change.
     """
 
     def __init__(
@@ -75,5 +75,8 @@ class UpsertTable:
         rows = rows.select("*", self._bucket)
         if merged := set(_steps_holding(number)) - set(_steps_holding(number + 1)):
             changes = rows.withColumn("step", F.lit(number))
-            rows = self._newest(changes.unionByName(self._batches.read(sorted(merged)))).drop("step")
-        self._batches.commit(number, rows.hint("rebalance", "bucket") if self._n_buckets > 1 else rows)
+            versions = changes.unionByName(self._batches.read(sorted(merged)))
+            rows = self._newest(versions).drop("step")
+        if self._n_buckets > 1:
+            rows = rows.hint("rebalance", "bucket")
+        self._batches.commit(number, rows)

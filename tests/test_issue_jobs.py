@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from foldwise.models.adaboost import AdaBoostTrees
 from foldwise.models.evolution import Evolution
 from foldwise.operators.terms import STOP_WORDS
 from foldwise.plans.issues import (
@@ -190,7 +191,8 @@ def test_a_folds_own_views_do_not_reach_its_predictions(spark, built, output, tm
 
 
 def test_regressors_are_ranked_by_held_out_error(spark, built):
-    result = comparison.issue_regressor_comparison(spark, built, n_seeds=2)
+    regressors = comparison.REGRESSORS | {"adaboost_trees": AdaBoostTrees(max_members=5)}
+    result = comparison.issue_regressor_comparison(spark, built, regressors=regressors, n_seeds=2)
     rows = to_pandas(result, "model_name", "seed")
     models = rows.groupby("model_name").mean().sort_values("model_rank")
     assert list(models.model_rank) == list(range(1, 11)) and models.index[-1] == "zero"
@@ -250,7 +252,8 @@ def test_the_tree_count_with_the_lowest_error_predicts_the_test_issues(spark, bu
     rows = to_pandas(result, "n_trees", "issue_id").reset_index("n_trees")
     held, test = rows[rows.fold.notna()], rows[rows.fold.isna()]
     errors = np.log1p(held.predicted_views.to_numpy()) - TRUE_LOGS.views[held.index].to_numpy()
-    means = held.assign(error=errors).groupby(["n_trees", "fold"]).error.agg(rms).groupby(level=0).mean()
+    per_fold = held.assign(error=errors).groupby(["n_trees", "fold"]).error.agg(rms)
+    means = per_fold.groupby("n_trees").mean()
     assert len(held) == 3 * IS_KNOWN.sum() and set(test.n_trees) == {means.idxmin()}
     assert list(rows.mean_rmsle) == approx(list(means[rows.n_trees]))
     assert list(rows.is_best) == list(rows.n_trees == means.idxmin())

@@ -77,7 +77,8 @@ def test_a_stored_model_scores_a_delivery_without_the_training_loans(spark, tmp_
     rows = to_pandas(regression.loan_delivery_scoring(spark, folder, output), "record_id")
 
     assert list(rows.status) == ["header", *["ok"] * len(lines), "header", "ok", *["rejected"] * 5]
-    assert list(rows.predicted_loss.notna()) == list(rows.loan_id.notna()) == list(rows.status == "ok")
+    is_ok = list(rows.status == "ok")
+    assert list(rows.predicted_loss.notna()) == list(rows.loan_id.notna()) == is_ok
     errors = (rows.predicted_loss - rows.loss).dropna()
     assert rms(errors) < 0.4 * rows.loss.std()
     assert read_report(output, "delivery_error").mae[0] == approx(errors.abs().mean())
@@ -85,7 +86,7 @@ def test_a_stored_model_scores_a_delivery_without_the_training_loans(spark, tmp_
     assert len(written) == (rows.status == "ok").sum() - len(errors)
     assert spark.read.parquet(f"{output}/quarantine").count() == len(bad)
 
-    (tmp_path / "new.csv.gz").write_bytes(gzip.compress("".join(f"{r}\n" for r in records).encode()))
+    (tmp_path / "new.csv.gz").write_bytes(gzip.compress("\n".join([*records, ""]).encode()))
     inputs = {"loss_model": output, "loans_csv": f"{tmp_path}/new.csv.gz"}
     again = to_pandas(regression.loan_delivery_scoring(spark, inputs), "record_id")
     pd.testing.assert_frame_equal(again, rows)

@@ -200,7 +200,7 @@ def test_tuned_models_predict_the_other_passengers(spark, built, output):
 
 def test_rates_from_cell_sums_equal_those_of_a_copy_per_fit(spark, built):
     named = features.with_name_fields(features.read_passengers(spark, built))
-    rows = named.selectExpr("passenger_id", "surname", "survived", "nullif(passenger_id % 4, 3) cell")
+    rows = named.withColumn("cell", F.expr("nullif(passenger_id % 4, 3)"))
     rates = FoldRates(rows, "surname", "survived", 4, lambda fit, cell: fit != cell)
     found = for_each_fit(rates.rows, 4).withColumn("surname_others_rate", rates.others_rate())
     copies = for_each_fit(rows, 4).withColumn("seen", F.expr("IF(fit != cell, survived, NULL)"))

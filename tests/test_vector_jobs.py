@@ -186,7 +186,8 @@ def test_every_round_is_tuned_on_the_vectors_that_it_has(spark, built, output):
     rows = to_pandas(result, "round_no", "model_name", "setting")
     voters = [("kernel", "10,1/12"), ("logistic", "5,on")]
     closing = [(3, "final", "10,1/12"), (3, "labeller", "10,1/12")]
-    assert list(rows.index[rows.is_best]) == [(n, *best) for n in (1, 2) for best in voters] + closing
+    winners = [(number, *best) for number in (1, 2) for best in voters]
+    assert list(rows.index[rows.is_best]) == winners + closing
     assert len(rows) == 12 and rows.mean_accuracy[rows.is_best].min() > 0.85
 
     rounds = rows.groupby("round_no").first()
