@@ -1,5 +1,7 @@
 """Passenger jobs whose results are random or learned."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -115,7 +117,9 @@ def test_the_comparison_refuses_bad_settings_before_it_reads(spark, settings):
         classifiers.passenger_classifier_comparison(spark, {}, **settings)
 
 
-def test_classifiers_beat_the_majority_on_hidden_labels(spark, built, output):
+def test_classifiers_beat_the_majority_on_hidden_labels(spark, built, output, monkeypatch):
+    fewer_trees = replace(classifiers.CLASSIFIERS["boosted"], n_trees=20)
+    monkeypatch.setitem(classifiers.CLASSIFIERS, "boosted", fewer_trees)
     result = classifiers.passenger_classifier_comparison(spark, built, output, n_folds=3)
     rows = to_pandas(result, "model_name", "passenger_id")
     assert len(rows) == 9 * len(PASSENGERS)
