@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.frames import stage
+from foldwise.llm.frames import Hint, sized_hint, stage
 from foldwise.operators.joins import lookup
 
 
@@ -11,24 +11,25 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("component").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hint: Hint) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     onward = _lowest(edges).withColumnRenamed("node", "component")
-    moved = lookup(edges, onward, ["component"])
-    return moved.select("node", F.coalesce("lowest", "component").alias("component")).distinct()
+    moved = lookup(edges, hint(onward), ["component"])
+    return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hint: Hint) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    joined = lookup(edges, _lowest(edges), ["node"])
+    joined = lookup(edges, hint(_lowest(edges)), ["node"])
     higher = F.expr("IF(component = lowest, node, component)")
     return joined.select(higher.alias("node"), F.col("lowest").alias("component")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, node, true, component, false) AS (id, is_higher)")
-    degrees = ends.groupBy("id").agg(F.expr("bool_or(is_higher) AND count(*) > 1 AS inner"))
-    return degrees.where("`inner`").count() == 0
+def _unfinished(edges: DataFrame) -> int:
+    """The number of edges, or 0 if they form nothing but stars."""
+    ends = edges.selectExpr("stack(2, node, 1, component, 0) AS (id, is_higher)")
+    degrees = ends.groupBy("id").agg(F.sum("is_higher").alias("down"), F.count("*").alias("n"))
+    return degrees.selectExpr("IF(bool_or(down > 0 AND n > 1), sum(down), 0)").first()[0]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -39,12 +40,14 @@ def components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
-    edges = stage(oriented.where("node != component").distinct())
-    while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+    edges = stage(oriented.where("node != component"))
+    while n_edges := _unfinished(edges):
+        hint = sized_hint(n_edges)
+        edges = stage(_small_star(_large_star(edges, hint), hint))
     return edges
 
 
-def with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node``, given a result of ``components``."""
-    return rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def merged(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows with their ``component`` moved on as a result of ``components`` says."""
+    joined = rows.join(found.toDF("component", "root"), "component", "left")
+    return joined.withColumn("component", F.coalesce("root", "component")).drop("root")

@@ -1,7 +1,7 @@
 """Steps on whole tables that several corpus operators share. All are plain DataFrame code."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
@@ -17,6 +17,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # monotonically_increasing_id puts the partition above this many bits of row number.
 _ROW_BITS = 33
 
+type Hint = Callable[[DataFrame], DataFrame]
+
 
 def or_empty(name: str) -> Column:
     """A text column in which null counts as empty."""
@@ -48,6 +50,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sized_hint(max_rows: int) -> Hint:
+    """For join sides of at most so many fixed-width rows: broadcast them if those are few."""
+    return F.broadcast if max_rows <= MAX_BROADCAST_ROWS else lambda table: table
+
+
 def join_keys(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
     """Join wide rows to a staged table of fixed-width columns, if possible without moving them.
 
@@ -57,8 +64,7 @@ def join_keys(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how
     """
     prefix = "_" * (1 + max(map(len, rows.columns)))
     theirs = table.withColumnsRenamed({name: prefix + name for name in keys})
-    if table.count() <= MAX_BROADCAST_ROWS:
-        theirs = F.broadcast(theirs)
+    theirs = sized_hint(table.count())(theirs)
     same = reduce(and_, (value.eqNullSafe(F.col(prefix + name)) for name, value in keys.items()))
     return rows.join(theirs, same, how).drop(*(prefix + name for name in keys))
 

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import minhash
 from foldwise.llm.batches import Columns, document_texts, lists, map_batches
-from foldwise.llm.components import components, with_components
-from foldwise.llm.frames import digest, join_keys, kept_documents, stage
+from foldwise.llm.components import components, merged
+from foldwise.llm.frames import Hint, digest, kept_documents, sized_hint, stage
 from foldwise.llm.words import bounds_of
 from foldwise.operators.joins import lookup
 
 BLOCK_DOCUMENTS = 1024
 BLOCK_BYTES = 4 << 20
+_SKETCHES = (
+    "node long, digest binary, size int, n_shingles long, set_digest binary, buckets array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ class Similarity:
         """For each component in two blocks, the smallest one that their links lead to."""
         sets = self._sets(tile["text"].combine_chunks())
         sizes = np.array(list(map(len, sets)))
-        left, right = (np.flatnonzero(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
+        block = tile["block"].to_numpy()
+        left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
         names, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
         root = np.arange(len(names))
         if len(left) and len(right):
@@ -98,18 +102,18 @@ class Similarity:
 
 
 def star_edges(sets: DataFrame) -> DataFrame:
-    """Distinct (``node``, ``centre``) for rows of ``node`` and ``buckets``."""
-    members = sets.select("node", F.explode("buckets").alias("bucket"))
+    """Each ``node`` and its ``size``, once for every ``centre`` of one of its ``buckets``."""
+    members = sets.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     edges = lookup(members, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
-    return edges.where("node != centre").select("node", "centre").distinct()
+    return edges.where("node != centre").groupBy("node", "centre").agg(F.max("size").alias("size"))
 
 
 def _blocks(rows: Column, size: Column) -> Column:
     return F.ceil(F.greatest(rows / BLOCK_DOCUMENTS, size / BLOCK_BYTES))
 
 
-def _in_divided_stars(members: DataFrame) -> DataFrame:
+def _in_divided_stars(members: DataFrame, hint: Hint) -> DataFrame:
     """The members of stars that span several components, with the plan of each star's blocks.
 
     The first ``stray_blocks`` of a star's ``blocks`` are for those outside its ``main`` component.
@@ -124,7 +128,7 @@ def _in_divided_stars(members: DataFrame) -> DataFrame:
         strays.alias("stray_blocks"),
         (strays + _blocks(main["rows"], main["size"])).alias("blocks"),
     )
-    return lookup(members, stars.where("stray_blocks > 0"), ["centre"], "inner")
+    return lookup(members, hint(stars.where("stray_blocks > 0")), ["centre"], "inner")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,34 +137,31 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     This clears, in linear time, the large buckets of documents that only share a passage.
     """
     sets = map_batches(texts, similarity.shingles, "node long, shingles array<long>")
-    owner = F.struct("node", F.size("shingles").alias("n_shingles")).alias("owner")
-    held = sets.select(owner, "shingles").select("owner.*", F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("n_shingles", F.size("shingles"))
+    held = sized.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("node").alias("node"), F.min("n_shingles").alias("total")
     )
     own = holders.where("n = 1").groupBy("node", "total").count()
-    hopeless = own.where(f"100 * (total - count) < {similarity.percent} * total")
-    return hopeless.join(texts.groupBy("node").count().where("count = 1"), "node", "left_semi")
+    return own.where(f"100 * (total - count) < {similarity.percent} * total").select("node")
 
 
 def _links_between_members(
-    edges: DataFrame, found: DataFrame, texts: DataFrame, similarity: Similarity
+    members: DataFrame, texts: DataFrame, similarity: Similarity, hint: Hint
 ) -> DataFrame:
     """The links that join components within a star, other than through its centre."""
-    sizes = texts.groupBy("node").agg(F.sum(F.octet_length("text")).alias("size"))
-    members = with_components(edges, found).join(sizes, "node")
-    doubtful = stage(_in_divided_stars(members).select(*members.columns))
-    loners = _loners(texts.join(doubtful, "node", "left_semi"), similarity)
-    hopeful = stage(doubtful.join(loners, "node", "left_anti"))
+    doubtful = stage(_in_divided_stars(members, hint).select(*members.columns))
+    loners = _loners(texts.join(hint(doubtful.select("node")), "node", "left_semi"), similarity)
+    hopeful = stage(doubtful.join(hint(loners), "node", "left_anti"))
 
     is_stray, draw = F.col("component") != F.col("main"), F.xxhash64("node")
     strays, blocks = F.col("stray_blocks"), F.col("blocks")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, blocks - strays))
     partners = F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)
     tiles = (
-        _in_divided_stars(hopeful)
-        .join(texts, "node")
-        .select("centre", "component", "text", block.alias("block"), F.explode(partners).alias("to"))
+        texts.join(hint(_in_divided_stars(hopeful, hint)), "node")
+        .withColumns({"block": block, "to": F.explode(partners)})
+        .select("centre", "component", "text", "block", "to")
         .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
         .groupBy("centre", "low", "high")
     )
@@ -174,30 +175,36 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Documents with equal sets enter the buckets once. No bucket is capped.
 
     A null text or one without words has no shingles and is linked with nothing. So is a row without
-    an id, which is kept. Rows that share an id are one document with the links of all its texts.
-    An empty table gives an empty result.
+    an id, which is kept. Repeated rows get the same answer, and where an id has several texts,
+    its candidate links are judged by the greatest. An empty table gives an empty result.
     """
     texts = document_texts(docs).withColumnRenamed("doc_id", "node")
-    schema = "node long, digest binary, n_shingles long, set_digest binary, buckets array<long>"
-    digested = texts.withColumn("digest", digest("text"))
-    sketches = stage(map_batches(digested, similarity.sketch, schema))
-    linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
-    sets = linkable.groupBy("set_digest").agg(
-        F.min("node").alias("node"), F.first("buckets").alias("buckets"), F.count("*").alias("n")
+    described = texts.withColumns({"digest": digest("text"), "size": F.octet_length("text")})
+    sketches = stage(map_batches(described, similarity.sketch, _SKETCHES))
+    is_linkable = F.expr("n_shingles > 0 AND node IS NOT NULL")
+    sets = (
+        sketches.where(is_linkable)
+        .groupBy("set_digest")
+        .agg(F.min(F.struct("node", "size", "buckets")).alias("original"), F.count("*").alias("n"))
     )
-    edges = stage(star_edges(sets))
+    edges = stage(star_edges(sets.select("original.*")))
+    # No table of ids below has more rows than the edges have ends.
+    hint = sized_hint(2 * edges.count())
 
     ends = edges.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    candidates = stage(join_keys(texts, ends, {"node": F.col("node")}, "left_semi").distinct())
+    wanted = texts.join(hint(ends), "node", "left_semi")
+    candidates = stage(wanted.groupBy("node").agg(F.max("text").alias("text")))
     centres = candidates.toDF("centre", "centre_text")
-    pairs = edges.join(candidates, "node").join(centres, "centre")
+    pairs = candidates.join(hint(edges), "node").join(centres, "centre")
     checked = map_batches(pairs, similarity.confirm, "node long, centre long, linked boolean")
-    found = components(checked.where("linked").drop("linked"))
-
-    originals = sets.where("n > 1").select("set_digest", F.col("node").alias("original"))
-    copies = lookup(linkable, originals, ["set_digest"], "inner").select("node", "original")
-    further = _links_between_members(edges, found, candidates, similarity)
-    return with_components(sketches, components(found.union(further).union(copies))).select(
+    found = hint(components(checked.where("linked").drop("linked")))
+    members = merged(edges.withColumn("component", F.col("node")), found)
+    further = hint(components(_links_between_members(members, candidates, similarity, hint)))
+
+    originals = sets.where("n > 1").select("set_digest", F.col("original.node").alias("original"))
+    component = F.coalesce(F.when(is_linkable, F.col("original")), "node")
+    placed = lookup(sketches, originals, ["set_digest"]).withColumn("component", component)
+    return merged(merged(placed, found), further).select(
         F.col("node").alias("doc_id"),
         "n_shingles",
         F.col("component").alias("component_id"),
