@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from foldwise.llm.frames import or_empty
 from foldwise.runtime import ship_package, spread
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Batches = Iterator[pa.RecordBatch]
@@ -52,6 +52,8 @@ def map_batches(
             made = work(batch)
             columns = {name: made[name] if name in made else batch[name] for name in target.names}
             yield pa.RecordBatch.from_pydict(columns, target)
+        # The worker lives on for other tasks, and should not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return map_partitions(rows, run, schema)
 

@@ -29,7 +29,7 @@ MAX_MODEL_BYTES = 64 << 20
 _EDITS = "array<struct<start: long, length: long, ids: array<int>>>"
 _ENCODED = (
     "doc_id long, text_sha256 string, n_tokens long, score double, ids array<int>, "
-    f"alternatives array<struct<score: double, edits: {_EDITS}>>"
+    f"alternatives array<struct<score: double, edits: {_EDITS}>>, round_trip boolean"
 )
 
 
@@ -69,6 +69,16 @@ def _alternatives(lattice: Lattice, units: np.ndarray, starts: np.ndarray, score
     return [((score + other - top) / SCORE_UNIT, edits(ids)) for other, ids in others]
 
 
+def _spell(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = rows.flatten()
+    outside = pc.or_(pc.less(ids, 0), pc.greater_equal(ids, len(vocabulary.surfaces)))
+    surfaces = vocabulary.surfaces.take(pc.if_else(outside, vocabulary.unknown, ids)).fill_null(b"")
+    grouped = lists(bounds_of(rows.value_lengths().fill_null(0).to_numpy()), surfaces)
+    joined = pc.binary_join(grouped, b"").to_pylist()
+    texts = [text.decode(errors="replace").removeprefix(vocabulary.prefix) for text in joined]
+    return pa.array(texts, pa.string(), mask=np.asarray(rows.is_null()))
+
+
 def _encoded(batch: pa.RecordBatch, vocabulary: Broadcast, n_best: int) -> Columns:
     cut, bounds = _units(batch["text"], vocabulary.value)
     coded = cut.dictionary_encode()
@@ -79,11 +89,14 @@ def _encoded(batch: pa.RecordBatch, vocabulary: Broadcast, n_best: int) -> Colum
         _alternatives(lattice, units[a:b], starts[a:b] - starts[a], score, n_best - 1)
         for (a, b), score in zip(pairwise(bounds.tolist()), scores.tolist(), strict=True)
     ]
+    best = lists(starts[bounds], ids.values)
     return {
         "n_tokens": np.diff(starts[bounds]),
         "score": scores / SCORE_UNIT,
-        "ids": lists(starts[bounds], ids.values),
+        "ids": best,
         "alternatives": alternatives,
+        # Decoding in a step of its own would double the Python workers of every task.
+        "round_trip": pc.equal(_spell(best, vocabulary.value), batch["text"]),
     }
 
 
@@ -93,7 +106,8 @@ def encode(docs: DataFrame, vocabulary: Broadcast, n_best: int = 4) -> DataFrame
     A segmentation's score is the sum of its pieces' log probabilities. With a BPE model the best
     one is therefore not always the one that its merges give. ``alternatives`` has the next
     ``n_best - 1`` that exist, as edits of ``ids``; ``segmentations`` spells them out. Of equally
-    good segmentations, the one whose later pieces are shorter is the best.
+    good segmentations, the one whose later pieces are shorter is the best. ``round_trip`` says
+    whether decoding ``ids`` gives the text back.
 
     Each row is encoded on its own, so ids may be null or repeated. A null or empty text has no
     tokens, and an empty table gives an empty result.
@@ -125,14 +139,4 @@ def decode(ids: ColumnOrName, vocabulary: Broadcast) -> Column:
     Null ids and control pieces spell nothing. Unknown pieces, ids outside the vocabulary and bytes
     that are no UTF-8 become the replacement character.
     """
-
-    def spell(rows: pa.Array) -> pa.Array:
-        own, values = vocabulary.value, rows.flatten()
-        outside = pc.or_(pc.less(values, 0), pc.greater_equal(values, len(own.surfaces)))
-        surfaces = own.surfaces.take(pc.if_else(outside, own.unknown, values)).fill_null(b"")
-        grouped = lists(bounds_of(rows.value_lengths().fill_null(0).to_numpy()), surfaces)
-        joined = pc.binary_join(grouped, b"").to_pylist()
-        texts = [text.decode(errors="replace").removeprefix(own.prefix) for text in joined]
-        return pa.array(texts, pa.string(), mask=np.asarray(rows.is_null()))
-
-    return batch_udf(spell, "string")(ids)
+    return batch_udf(lambda rows: _spell(rows, vocabulary.value), "string")(ids)

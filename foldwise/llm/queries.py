@@ -50,9 +50,7 @@ def tokenise(docs: DataFrame, inputs: Inputs, n_best: int = 4) -> DataFrame:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the input piece_model, or set TOKENIZER_DIR")
     path = path or f"file://{Path(os.environ['TOKENIZER_DIR']).resolve() / DEFAULT_PIECE_MODEL}"
-    vocabulary = pieces.load_vocabulary(docs.sparkSession, path)
-    restored = F.sha2(pieces.decode("ids", vocabulary), 256) == F.col("text_sha256")
-    return pieces.encode(docs, vocabulary, n_best).withColumn("round_trip", restored)
+    return pieces.encode(docs, pieces.load_vocabulary(docs.sparkSession, path), n_best)
 
 
 def personal_data(spark: SparkSession, inputs: Inputs) -> DataFrame:
