@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,16 +28,19 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(docs["doc_id"].cast("long"), or_empty("text")), "doc_id")
 
 
-def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Stream each partition through ``work``.
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session ``BATCH_BYTES`` as its limit for Arrow batches, unless it has its own.
 
-    Work on texts needs many times their size in memory, so unless the session has its own limit
-    for Arrow batches it gets ``BATCH_BYTES``. A longer row is a batch of its own.
+    Work on texts needs many times their size in memory. A longer row is a batch of its own.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream each partition through ``work``, in batches of a limited size."""
+    ship_package(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

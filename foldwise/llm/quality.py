@@ -9,8 +9,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.arrays import batch_udf
 from foldwise.llm.attention import AttentionModel
-from foldwise.llm.batches import Columns, document_texts, lists, map_batches
+from foldwise.llm.batches import Columns, document_texts, limit_batches, lists, map_batches
 from foldwise.llm.frames import digest, join_keys, or_empty, stage, training_sample
 from foldwise.llm.passages import PASSAGE_WORDS, STYLE_FEATURES, Bags
 from foldwise.llm.words import bounds_of
@@ -68,23 +69,26 @@ def _scored(batch: pa.RecordBatch, model: Broadcast) -> Columns:
     }
 
 
-def _score(texts: DataFrame, model: AttentionModel, schema: str) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    return map_batches(texts, partial(_scored, model=shared), schema)
-
-
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, and the ``attention`` on each passage.
 
     The score depends on the whole text and on nothing else, so ids may be null or repeated. A null
     or empty text is one empty passage. An empty table gives an empty result.
     """
-    return _score(document_texts(docs), model, "doc_id long, score double, attention array<float>")
+    scored = partial(_scored, model=docs.sparkSession.sparkContext.broadcast(model))
+    schema = "doc_id long, score double, attention array<float>"
+    return map_batches(document_texts(docs), scored, schema)
 
 
 def drop_low_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score at least ``threshold``, with all their columns."""
-    texts = document_texts(docs).select("text", digest("text").alias("digest"))
-    scores = _score(texts, model, "digest binary, score double")
-    rejected = stage(scores.where(F.col("score") < threshold).select("digest").distinct())
-    return join_keys(docs, rejected, {"digest": digest(or_empty("text"))}, "left_anti")
+    """The rows to which ``score_quality`` gives at least ``threshold``, with all their columns.
+
+    Rows are judged where they are read, so this is one scan and no join, however many go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def is_good(texts: pa.Array) -> pa.Array:
+        return pa.array(_scored(pa.record_batch({"text": texts}), shared)["score"] >= threshold)
+
+    limit_batches(docs.sparkSession)
+    return docs.where(batch_udf(is_good, "boolean")(or_empty("text")))

@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pytest import approx
 
-from foldwise.llm import queries
+from foldwise.arrays import batch_udf
+from foldwise.llm import frames, queries
 from foldwise.llm.attention import AttentionModel
+from foldwise.llm.batches import BATCH_BYTES, limit_batches
 from foldwise.llm.frames import training_sample
 from foldwise.llm.passages import Bags
+from foldwise.llm.quality import drop_low_quality, score_quality
 from foldwise.runtime import small_table
 from tests.llm.support import documents, in_any_order, prose, words
 
@@ -74,6 +77,30 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
     assert in_any_order(flipped) == in_any_order(found)
 
 
+def test_dropping_agrees_with_the_scores_and_moves_no_text(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    texts = [prose(n, 100) if n % 2 else " | ".join(words(n, 100)) for n in range(40)]
+    model = AttentionModel.fit(Bags.of(pa.array(texts)), np.arange(40) % 2, steps=50, seed=0)
+    odd = [(40, None), (41, ""), (None, texts[0]), (None, texts[1]), (1, texts[1])]
+    docs = documents(spark, [*enumerate(texts), *odd])
+    good = score_quality(docs, model).where("score >= 0.5").select("doc_id").collect()
+
+    kept = drop_low_quality(docs, model)
+    assert kept.dtypes == docs.dtypes and 22 <= len(good) <= 24
+    assert in_any_order(row[:1] for row in kept.collect()) == in_any_order(good)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_column_functions_get_batches_of_a_limited_size(spark):
+    def batch_size(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    limit_batches(spark)
+    texts = spark.range(0, 100, numPartitions=1).selectExpr("repeat(id % 10, 100000) AS text")
+    sizes = texts.select(batch_udf(batch_size, "long")("text")).collect()
+    assert max(sizes)[0] < 2 * BATCH_BYTES
+
+
 def test_a_training_sample_keeps_to_both_bounds(spark):
     docs = documents(spark, [(n, "x" * (10 if n % 2 else 10_000)) for n in range(400)])
     docs = docs.select("doc_id", "text")
