@@ -19,6 +19,8 @@ from foldwise.runtime import in_parallel
 
 # Held-out accuracy of the passenger and vector forests has stopped rising here. MLlib allows 30.
 FOREST_DEPTH = 16
+# From so many trees on, rows remember their nodes, which spares sending the forest at every level.
+LARGE_FOREST = 50
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class Forest(FitByFit):
             "maxDepth": self.depth,
             "featureSubsetStrategy": str(self.split_features),
             "bootstrap": self.n_trees > 1,
+            "cacheNodeIds": self.n_trees >= LARGE_FOREST,
             "seed": self.seed,
             "weightCol": "weight",
         }

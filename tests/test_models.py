@@ -246,3 +246,15 @@ def test_breeding_keeps_to_the_depth_limit():
         errors = [random.Random(number).random() - depth_of(one) for one in candidates]
         parents = Generation(candidates, errors)
     assert max(map(depth_of, candidates)) == 5
+
+
+def test_remembering_nodes_leaves_a_forest_as_it_is(spark, monkeypatch):
+    features = "array(sin(id), cos(3 * id), sin(7 * id)) AS features"
+    rows = spark.range(300).selectExpr("0 AS fit", "id", features, "pmod(hash(id), 2) AS label")
+
+    def scores(large_forest):
+        monkeypatch.setattr("foldwise.models.forests.LARGE_FOREST", large_forest)
+        return sorted(ForestClassifier(n_trees=5, depth=12).predict(training, rows).collect())
+
+    with TrainingSet(rows) as training:
+        assert scores(5) == scores(6)
