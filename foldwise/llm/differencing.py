@@ -14,6 +14,7 @@ import numpy as np
 from foldwise.llm.html_lines import HEADINGS, Block, Page
 
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
+_MARKED = -1
 # A neighbour with the same headings that leaves less than this share of the text is a copy.
 TWIN_SHARE = 0.2
 # The share of a page's own text that its body must hold: by <article>, headline, or size alone.
@@ -76,16 +77,42 @@ def _unmarked(page: Page) -> list[int]:
     ]
 
 
-def _is_twin(page: Page, unmarked: list[int], shared: set[int]) -> bool:
+def _roles(page: Page, unmarked: list[int]) -> list[int]:
+    roles = [int(bool(page.title)), *[_MARKED] * len(page.lines)]
+    for place in unmarked:
+        line = page.lines[place]
+        roles[place + 1] = 2 * line.unlinked + (line.block.tag in HEADINGS)
+    return roles
+
+
+def line_roles(page: Page) -> list[int]:
+    """For each of ``line_hashes``, what it takes to recognise a twin without the markup.
+
+    That is twice the length outside links, plus 1 for a title or heading; or -1 in furniture.
+    """
+    return _roles(page, _unmarked(page))
+
+
+def _is_twin(roles: Sequence[int], shared: set[int]) -> bool:
     """Whether a neighbour shows the same article, so that its lines say nothing of the template."""
-    left = [page.lines[place] for place in unmarked if place not in shared]
+    unmarked = {place: role for place, role in enumerate(roles[1:]) if role != _MARKED}
+    left = [role for place, role in unmarked.items() if place not in shared]
     if not left:
         return True
-    headed = page.title or any(page.lines[place].block.tag in HEADINGS for place in unmarked)
-    if not headed or -1 not in shared or any(line.block.tag in HEADINGS for line in left):
+    headed = roles[0] or any(role % 2 for role in unmarked.values())
+    if not headed or -1 not in shared or any(role % 2 for role in left):
+        return False
+    total = sum(role // 2 for role in unmarked.values())
+    return sum(role // 2 for role in left) < TWIN_SHARE * total
+
+
+def has_twin(ours: Sequence[int], roles: Sequence[int], theirs: Sequence[int]) -> bool:
+    """Whether the page with the hashes ``theirs`` shows the article of the page with ``ours``."""
+    # Most pages differ even if lines may match in any order, and need no alignment.
+    anywhere = set(theirs)
+    if not _is_twin(roles, {p - 1 for p, line in enumerate(ours) if line in anywhere}):
         return False
-    total = sum(page.lines[place].unlinked for place in unmarked)
-    return sum(line.unlinked for line in left) < TWIN_SHARE * total
+    return _is_twin(roles, {p - 1 for p in common_subsequence(ours, theirs)})
 
 
 def _body(page: Page, own: list[int]) -> Block:
@@ -124,7 +151,8 @@ def article_lines(page: Page, neighbours: Sequence[Sequence[int]]) -> tuple[list
     """
     hashes, unmarked = line_hashes(page), _unmarked(page)
     alignments = [{p - 1 for p in common_subsequence(hashes, theirs)} for theirs in neighbours]
-    alignments = [shared for shared in alignments if not _is_twin(page, unmarked, shared)]
+    roles = _roles(page, unmarked)
+    alignments = [shared for shared in alignments if not _is_twin(roles, shared)]
     shared = set().union(*alignments) - {-1}
     disputed = shared - set.intersection(*alignments) if alignments else set()
     own = [place for place in unmarked if place not in shared]

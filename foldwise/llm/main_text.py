@@ -3,18 +3,24 @@
 Pages with neighbouring URLs share a template. Only line hashes are sorted to find neighbours, and
 the order is cut into ranges, so a host with a third of all pages spreads over many tasks. The
 markup is shuffled once, compressed, to meet its neighbours' hashes.
+
+Copies of a page say nothing of the template, so a run of them is passed over, however long it is.
 """
 
 import zlib
+from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import Columns, map_batches
-from foldwise.llm.differencing import article_lines, line_hashes
-from foldwise.llm.frames import in_order, or_empty, stage
-from foldwise.llm.html_lines import read_page
+from foldwise.llm.differencing import article_lines, has_twin, line_hashes, line_roles
+from foldwise.llm.frames import constant, in_order, or_empty, stage
+from foldwise.llm.html_lines import Page, read_page
+from foldwise.operators.joins import lookup
 from foldwise.runtime import spread
 
 WINDOW_PAGES = 32
@@ -23,44 +29,127 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
 
 def _hashed(batch: pa.RecordBatch) -> Columns:
-    return {"lines": [line_hashes(read_page(markup)) for markup in batch["html"].to_pylist()]}
+    lines, roles = [], []
+    for page in map(read_page, batch["html"].to_pylist()):
+        lines.append(line_hashes(page))
+        roles.append(line_roles(page))
+    return {"lines": lines, "roles": roles}
+
+
+def _linked(batch: pa.RecordBatch) -> Columns:
+    """Whether each page finds a twin in the page before it, and whether that page does in it."""
+    sides = batch.select(["lines", "roles", "prior_lines", "prior_roles"])
+    columns = (column.to_numpy(zero_copy_only=False) for column in sides.columns)
+    back, forth = np.zeros((2, len(batch)), bool)
+    for row, pair in enumerate(zip(*columns, strict=True)):
+        if pair[-1] is not None:
+            lines, roles, prior_lines, prior_roles = (values.tolist() for values in pair)
+            back[row] = has_twin(lines, roles, prior_lines)
+            forth[row] = has_twin(prior_lines, prior_roles, lines)
+    return {"back": back, "forth": forth}
 
 
 def _packed(batch: pa.RecordBatch) -> Columns:
     return {"packed": [zlib.compress(markup.as_buffer(), 1) for markup in batch["html"]]}
 
 
+def _nearest(page: Page, found: list[dict]) -> Iterator[list[int]]:
+    """Of the neighbours on each side, the nearer unless it is the page's twin."""
+    for is_after in (False, True):
+        side = [other["lines"] for other in found if other["is_after"] == is_after]
+        if len(side) > 1 and has_twin(line_hashes(page), line_roles(page), side[0]):
+            del side[0]
+        yield from side[:1]
+
+
 def _extracted(batch: pa.RecordBatch) -> Columns:
     pages = (read_page(zlib.decompress(packed).decode()) for packed in batch["packed"].to_pylist())
-    neighbours = (found or () for found in batch["neighbours"].to_pylist())
-    articles = list(map(article_lines, pages, neighbours))
+    articles = [
+        article_lines(page, list(_nearest(page, found or [])))
+        for page, found in zip(pages, batch["neighbours"].to_pylist(), strict=True)
+    ]
     return {
         "text": ["\n".join(lines) for lines, _ in articles],
         "n_shared_lines": [deleted for _, deleted in articles],
     }
 
 
+def _links(ranked: DataFrame) -> DataFrame:
+    """For each page, whether the step ``back`` from it, or ``forth`` to it, leads to a twin."""
+    # The last page of a window also visits the next window.
+    windows = F.expr(f"sequence(rank div {WINDOW_PAGES}, (rank + 1) div {WINDOW_PAGES})")
+    along = Window.partitionBy("window", "host").orderBy("rank")
+    prior = {f"prior_{name}": F.lag(name).over(along) for name in ("page", "lines", "roles")}
+    pairs = (
+        ranked.select("page", "host", "rank", "lines", "roles", F.explode(windows).alias("window"))
+        .withColumns(prior)
+        .where(f"window = rank div {WINDOW_PAGES}")
+        .withColumn("is_repeat", F.expr("page <=> prior_page"))
+    )
+    schema = "page long, host string, rank long, is_repeat boolean, back boolean, forth boolean"
+    return stage(map_batches(pairs, _linked, schema))
+
+
+def _beyond_runs(links: DataFrame) -> DataFrame:
+    """For each ``page``, the ``rank`` of the pages just beyond its run of twins.
+
+    Being a twin need not be mutual, so an abridged copy may meet another behind a full one. Such
+    a page also gets the page beyond all that are twins in either direction.
+
+    Runs are followed within even slices of the order, and only each slice's ends are collected.
+    """
+    n_pages = links.count()
+    n_slices = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = links.selectExpr(
+        "*",
+        f"int(rank div {n_pages // n_slices + 1}) AS slice",
+        "IF(back, NULL, rank - 1) AS before",
+        "IF(back OR forth, NULL, rank - 1) AS far_before",
+        "IF(forth, NULL, rank) AS after",
+        "IF(back OR forth, NULL, rank) AS far_after",
+    )
+    earlier, later = ("before", "far_before"), ("after", "far_after")
+    ends = [F.max(n).alias(n) for n in earlier] + [F.min(n).alias(n) for n in later]
+    slices = sliced.groupBy("slice").agg(*ends).collect()
+
+    def nearest(name: str) -> Column:
+        known = {row.slice: row[name] for row in slices if row[name] is not None}
+        within, start = Window.partitionBy("slice"), Window.unboundedPreceding
+        if name in earlier:
+            own = F.max(name).over(within.orderBy("rank").rowsBetween(start, 0))
+            carried = list(accumulate((known.get(n - 1, -1) for n in range(n_slices)), max))
+        else:
+            own = F.min(name).over(within.orderBy(F.desc("rank")).rowsBetween(start, -1))
+            following = (known.get(n, n_pages) for n in range(n_slices, 0, -1))
+            carried = list(accumulate(following, min))[::-1]
+        return F.coalesce(own, F.get(constant(carried, "long"), "slice")).alias(name)
+
+    names = earlier + later
+    return (
+        sliced.select("page", "host", "rank", "is_repeat", *map(nearest, names))
+        .where("NOT is_repeat")
+        .withColumn("other", F.explode(F.array_distinct(F.array(*names))))
+        .selectExpr("page", "host", "other AS rank", "other - rank AS steps")
+    )
+
+
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """For each ``page``, the line hashes of the pages before and after it on its host."""
+    """For each ``page``, the line hashes of its host's pages around its copies, nearest first."""
     located = pages.select(
         "page",
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
         "html",
     ).where("host != ''")
-    schema = "page long, host string, path string, lines array<int>"
+    schema = "page long, host string, path string, lines array<int>, roles array<int>"
     ranked = in_order(stage(map_batches(located, _hashed, schema)), ["host", "path", "page"])
 
-    # The first and last page of a window also visit the window beside it.
-    windows = F.expr(f"sequence((rank - 1) div {WINDOW_PAGES}, (rank + 1) div {WINDOW_PAGES})")
-    along = Window.partitionBy("window", "host").orderBy("rank")
-    beside = F.array_compact(F.array(F.lag("lines").over(along), F.lead("lines").over(along)))
-    is_repeat = F.col("page").eqNullSafe(F.lag("page").over(along))
+    wanted, hashes = _beyond_runs(_links(ranked)), ranked.select("host", "rank", "lines")
+    other = F.expr("struct(abs(steps) AS distance, steps > 0 AS is_after, lines)")
     return (
-        ranked.withColumn("window", F.explode(windows))
-        .withColumns({"neighbours": beside, "is_repeat": is_repeat})
-        .where(f"window = rank div {WINDOW_PAGES} AND NOT is_repeat")
-        .select("page", "neighbours")
+        lookup(wanted, hashes, ["host", "rank"], "inner")
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_list(other)).alias("neighbours"))
     )
 
 
@@ -68,7 +157,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row: ``page_id``, ``url``, the article's ``text`` and ``n_shared_lines`` deleted.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by line breaks. A neighbour that is a copy of the page is not used.
+    joined in page order by line breaks. Copies beside a page are passed over for the pages beyond.
 
     A page without a URL, or alone on its host, is judged by its markup only. Null markup gives the
     empty text. Repeated rows each get the same text, and an empty table gives an empty result.

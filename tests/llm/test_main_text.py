@@ -90,6 +90,37 @@ def test_templates_are_deleted_on_each_host_and_copies_keep_their_text(spark, mo
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def test_every_copy_in_a_run_is_differenced_with_the_pages_beyond_it(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "WINDOW_PAGES", 3)
+    rows, expected = [], []
+
+    def add(host, number, extra=(), has_others=True):
+        lines = [*(prose(f"{host}-{number}-{n}", 40) for n in range(2)), *extra]
+        markup = f"<title>{number}</title>{unmarked_page(host, lines)}"
+        rows.append((len(rows), f"https://{host}/{number}?visit={len(rows):03}", markup))
+        kept = lines if has_others else extracted(markup)
+        expected.append((*rows[-1][:2], "\n".join(kept), 4 * has_others))
+
+    hosts = {"a.example": (1, 70, 1), "b.example": (2, 1, 2), "c.example": (5, 5)}
+    for host, runs in hosts.items():
+        for number, n_copies in enumerate(runs):
+            for _ in range(n_copies):
+                add(host, number)
+    for visit in range(6):
+        add("d.example", 0, has_others=False)
+        add("e.example", 0, [f"visit {visit}"])
+    add("e.example", 1)
+    assert in_any_order(extract_main_text(pages(spark, rows)).collect()) == in_any_order(expected)
+
+
+def test_an_abridged_copy_looks_beyond_full_and_abridged_ones(spark):
+    short, full = [prose(1, 40)], [prose(1, 40), prose(2, 40)]
+    articles = enumerate([short, full, short, full, short, [prose(3, 40)]])
+    rows = [(n, f"https://a.example/{n}", unmarked_page("a", lines)) for n, lines in articles]
+    found = sorted(extract_main_text(pages(spark, rows)).collect())
+    assert [row[2:] for row in found[::2]] == [(short[0], 4)] * 3
+
+
 def test_realistic_pages_give_their_articles(spark, sample):
     def article(markup):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
