@@ -13,6 +13,7 @@ from foldwise.models.trees import (
     RandomForestClassifier,
     RandomForestRegressor,
     TreeModel,
+    flagged_places,
     tree_rows,
 )
 from foldwise.runtime import in_parallel
@@ -54,7 +55,8 @@ class Forest(FitByFit):
         cls, settings: Sequence["Forest"], training: TrainingSet, cases: DataFrame
     ) -> DataFrame:
         """Settings that come to the same number of features per split are trained once."""
-        alike = [setting._with_feature_count(training.width) for setting in settings]
+        width = training.width + len(training.scaled_indicators)
+        alike = [setting._with_feature_count(width) for setting in settings]
         distinct = list(dict.fromkeys(alike))
         scored = in_parallel(training.spark, lambda one: one.predict(training, cases), distinct)
         return stack({n: scored[distinct.index(one)] for n, one in enumerate(alike)}, "setting_no")
@@ -68,7 +70,9 @@ class ForestClassifier(Forest):
 
     def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
         forest = RandomForestClassifier(impurity=self.impurity, **self._settings())
-        return TreeModel(forest.fit(tree_rows(training, fit, classifies=True)))
+        flagged = flagged_places(training, fit)
+        rows = tree_rows(training, fit, classifies=True, flagged=flagged)
+        return TreeModel(forest.fit(rows), flagged=flagged)
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,8 @@ class ForestRegressor(Forest):
     split_features: str = "all"
 
     def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
-        return TreeModel(RandomForestRegressor(**self._settings()).fit(tree_rows(training, fit)))
+        forest, flagged = RandomForestRegressor(**self._settings()), flagged_places(training, fit)
+        return TreeModel(forest.fit(tree_rows(training, fit, flagged=flagged)), flagged=flagged)
 
 
 def feature_importances(
@@ -87,8 +92,11 @@ def feature_importances(
     """The mean and the deviation, over the trees, of each feature's share of the impurity decrease.
 
     Trees that never split have no shares and are left out. If none splits, all features tie.
+    A flag's share goes to its feature.
     """
     trees = forest.model(training).model.trees if training.sizes else []
     shares = [tree.featureImportances.toArray() for tree in trees]
+    if shares and (flagged := flagged_places(training, 0)):
+        shares = [np.bincount([*range(width), *flagged], share) for share in shares]
     shares = np.array([share for share in shares if share.any()] or [np.full(width, 1 / width)])
     return shares.mean(axis=0), shares.std(axis=0)

@@ -43,6 +43,7 @@ class TrainingSet:
         self._cached_rows: DataFrame | None = None
         self.n_tasks: int | None = None
         self._indicators: frozenset[int] | None = None
+        self._scaled_indicators: tuple[int, ...] | None = None
         self._preparing = threading.RLock()
 
     def _view(self, examples: DataFrame) -> DataFrame:
@@ -84,6 +85,23 @@ class TrainingSet:
                 self._indicators = frozenset(range(self.width)) - {row.place for row in measures}
             return self._indicators
 
+    @property
+    def scaled_indicators(self) -> tuple[int, ...]:
+        """If the rows have unit length, the other places that are 0 in some and else positive.
+
+        Such scaling turns the 1 of an indicator into another value in every row.
+        """
+        with self._preparing:
+            if self._scaled_indicators is None:
+                squares = "aggregate(features, 0D, (total, x) -> total + x * x)"
+                places = set()
+                if self.cached_rows.where(f"round({squares}, 6) NOT IN (0, 1)").isEmpty():
+                    values = self.cached_rows.select(by_place("features", "x")).groupBy("place")
+                    kinds = values.agg(F.expr("min(x) = 0 AND max(x) > 0 AS switches"))
+                    places = {row.place for row in kinds.where("switches").collect()}
+                self._scaled_indicators = tuple(sorted(places - self.indicators))
+            return self._scaled_indicators
+
     def __enter__(self) -> "TrainingSet":
         return self
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.models.training import Learner, TrainingSet
@@ -50,20 +50,37 @@ def as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 
 
-def tree_rows(training: TrainingSet, fit: int, classifies: bool = False) -> DataFrame:
+def flagged_places(training: TrainingSet, fit: int) -> tuple[int, ...]:
+    """The places for which the trees of a fit also get a flag, which is 1 where they are not 0."""
+    return training.scaled_indicators if training.sizes[fit] > 1 else ()
+
+
+def _with_flags(width: int, flagged: tuple[int, ...]) -> Column:
+    """The first ``width`` values of the array ``features`` and their flags, as an MLlib vector."""
+    if not flagged:
+        return array_to_vector("features")
+    flags = f"transform(array({', '.join(map(str, flagged))}), p -> double(features[p] != 0))"
+    return array_to_vector(F.concat(F.slice("features", 1, width), F.expr(flags)))
+
+
+def tree_rows(
+    training: TrainingSet, fit: int, classifies: bool = False, flagged: tuple[int, ...] = ()
+) -> DataFrame:
     """One fit's rows for MLlib.
 
     It looks for split points in a sample, which could miss a rare indicator. So indicators are
-    declared as categories, which can always be split.
+    declared as categories, which can always be split. So are the flags that follow the features,
+    one for each ``flagged`` place.
     """
     # MLlib refuses a category with more values than there are rows.
     indicators = training.indicators if training.sizes[fit] > 1 else ()
-    kinds = defaultdict(list)
-    for place in range(training.width):
-        kinds["binary" if place in indicators else "numeric"].append({"idx": place})
-    layout = {"ml_attr": {"attrs": kinds, "num_attrs": training.width}}
+    kinds, width = defaultdict(list), training.width + len(flagged)
+    for place in range(width):
+        is_binary = place in indicators or place >= training.width
+        kinds["binary" if is_binary else "numeric"].append({"idx": place})
+    layout = {"ml_attr": {"attrs": kinds, "num_attrs": width}}
     return training.cached_rows.where(f"fit = {fit:d}").select(
-        array_to_vector("features").alias("features", metadata=layout),
+        _with_flags(training.width, flagged).alias("features", metadata=layout),
         F.col("label").alias("label", metadata=_TWO_CLASSES if classifies else None),
         "weight",
     )
@@ -73,16 +90,31 @@ def tree_rows(training: TrainingSet, fit: int, classifies: bool = False) -> Data
 class TreeModel:
     """An MLlib model as a ``Scorer``. A classifier's score is its probability of class 1.
 
-    A regressor may have learned its labels as multiples of a ``unit``.
+    A regressor may have learned its labels as multiples of a ``unit``. The ``flagged`` places are
+    those that ``tree_rows`` was given.
     """
 
     model: JavaModel
     unit: float = 1.0
+    flagged: tuple[int, ...] = ()
+
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """The rows with MLlib's output columns. Their ``features`` need not have the flags."""
+        if not self.flagged:
+            return self.model.transform(vectors)
+        features = _with_flags(self.model.numFeatures - len(self.flagged), self.flagged)
+        widened = (
+            vectors.withColumnRenamed("features", "_given")
+            .withColumn("features", vector_to_array("_given"))
+            .withColumn("features", features)
+        )
+        scored = self.model.transform(widened).drop("features")
+        return scored.withColumnRenamed("_given", "features")
 
     def __call__(self, vectors: DataFrame, name: str) -> DataFrame:
         classifies = self.model.hasParam("probabilityCol")
         score = vector_to_array("probability")[1] if classifies else F.col("prediction") * self.unit
-        return self.model.transform(vectors).select(*vectors.columns, score.alias(name))
+        return self.transform(vectors).select(*vectors.columns, score.alias(name))
 
 
 class FitByFit(Learner):

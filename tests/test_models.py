@@ -9,11 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
+from foldwise.functions.vectors import unit_length
 from foldwise.models import formulas, margins, validation
 from foldwise.models.adaboost import AdaBoostLinear, AdaBoostTrees
 from foldwise.models.boosting import GradientBoosting, staged_scores
 from foldwise.models.evolution import Evolution, Generation, depth_of
-from foldwise.models.forests import ForestClassifier
+from foldwise.models.forests import ForestClassifier, ForestRegressor, feature_importances
 from foldwise.models.least_squares import (
     ConvergenceWarning,
     HuberRegression,
@@ -98,6 +99,24 @@ def test_a_rare_indicator_can_be_split_in_a_large_table(spark):
     assert scores_of(model, rows.where("id < 5")) == approx([100, 100, 100, 0, 0])
 
 
+def test_a_rare_indicator_can_be_split_in_rows_of_unit_length(spark):
+    rows = spark.range(300_000).select(
+        "id",
+        unit_length(F.expr("array(double(id < 3), 1000D + id % 7, 1000D)")).alias("features"),
+        F.expr("int(id < 3) AS label"),
+    )
+    cases, expected = rows.where("id < 5"), approx([1, 1, 1, 0, 0])
+    stump = ForestClassifier(n_trees=1, depth=1, split_features="all")
+    with TrainingSet(rows) as training:
+        for learner in (stump, ForestRegressor(n_trees=1, depth=1), AdaBoostTrees(1, depth=1)):
+            assert scores_of(learner.model(training), cases) == expected
+        boosted = GradientBoosting(n_trees=1, depth=1).model(training)
+        assert feature_importances(stump, training, 3)[0] == approx([1, 0, 0])
+    assert scores_of(boosted, cases) == expected
+    staged = staged_scores(boosted, as_vectors(cases), [1]).orderBy("id").collect()
+    assert [row.score for row in staged] == expected and len(staged[0].features) == 3
+
+
 def test_a_deep_forest_learns_a_rule_that_depth_six_cannot(spark):
     bits = (np.random.default_rng(5).random((3000, 12)) < 0.06).astype(float)
     rows = examples(spark, bits, bits.any(axis=1))
