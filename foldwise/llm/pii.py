@@ -9,6 +9,7 @@ import random
 from functools import partial
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ def fit_to_examples(examples: list[Example], epochs: int = 12) -> SkipChain:
     graphs = []
     for batch in batched(examples, EXAMPLES_PER_STEP):
         texts, spans = zip(*batch, strict=True)
-        words = WordGraph(pa.array(texts))
+        words = WordGraph(pa.array(texts), spans)
         graphs.append((words.graph, words.labels(spans)))
     return SkipChain.fit(graphs, N_LABELS, epochs)
 
@@ -62,10 +63,21 @@ def fit_tagger(
 
 
 def _tagged(batch: pa.RecordBatch, tagger: Broadcast, confidence: float) -> Columns:
+    def decided(words: WordGraph) -> np.ndarray:
+        marginals = tagger.value.marginals(words.graph)
+        return marginals.argmax(axis=1) * (marginals.max(axis=1) >= confidence)
+
     words = WordGraph(batch["text"])
-    marginals = tagger.value.marginals(words.graph)
-    labels = marginals.argmax(axis=1) * (marginals.max(axis=1) >= confidence)
-    pairs = zip(words.patterns, words.added_spans(labels), strict=True)
+    added = words.added_spans(decided(words))
+    # Echoes are judged afterwards, so that every "will" in a text cannot outvote "Dr. Will".
+    if rows := [row for row, spans in enumerate(added) if spans]:
+        found = [added[row] for row in rows]
+        wider = WordGraph(batch["text"].take(rows), found)
+        if wider.echoes.any():
+            labels = np.where(wider.echoes, decided(wider), wider.labels(found))
+            for row, spans in zip(rows, wider.added_spans(labels), strict=True):
+                added[row] = spans
+    pairs = zip(words.patterns, added, strict=True)
     return {"pattern_spans": words.patterns, "spans": [in_reading_order(a + b) for a, b in pairs]}
 
 

@@ -16,6 +16,7 @@ type Example = tuple[str, list[Span]]
 
 MIN_EXAMPLES = 720
 VALUES_PER_EXAMPLE = 8
+LOWER_CASE_SHARE = 0.2
 _CREDENTIAL = re.compile(r"(?i)\b(?:token|secret|password|key)\s*[=:]\s*[\"']?([a-z0-9]{8,})")
 _FILLER = "The notes were read on Monday. It is a short list, and the rest was kept. They left."
 
@@ -33,6 +34,16 @@ _CUES = {
     "phone": ("call {}", "Call me at {}", "Phone: {}", "phone {}", "Tel. {}", "mobile {}"),
     "id": ("SSN {}", "SSN: {}", "passport {}", "Passport number {}", "social security number {}"),
 }
+# The last words of the phrases whose value may be a plain word, in lower case.
+CUE_WORDS = frozenset(
+    tuple(re.findall(r"[^\W_]+", frame.partition("{}")[0].lower())[-2:])
+    for frame in _CUES["name"] + _CUES["secret"]
+)
+# The same words in ordinary prose.
+_HARMLESS = (
+    *("the key {}", "a secret {}", "one token {}", "the password {}", "a name {}", "so dear {}"),
+    *("the bearer {}", "no key. {}", "by name, {}", "a secret, {}", "file name is {}"),
+)
 _DECOYS = {
     "name": (
         *("in {}", "the {}", "The {}", "it is {}", "made by {}", "Title: {}", "Fig. {}", "of {}"),
@@ -53,6 +64,11 @@ def _word(rng: random.Random) -> str:
     return "".join(syllables)[: rng.randint(3, 11)]
 
 
+def _name(rng: random.Random) -> str:
+    parts = (_word(rng)[: 2 if rng.random() < 0.1 else None] for _ in range(rng.randint(1, 2)))
+    return " ".join(parts).title()
+
+
 def _card(rng: random.Random) -> str:
     stem = _fill(rng, "999999999999999", "9999 9999 9999 999", "9999-9999-9999-999")
     valid = next(stem + digit for digit in string.digits if is_card(stem + digit))
@@ -60,12 +76,14 @@ def _card(rng: random.Random) -> str:
 
 
 def _secret(rng: random.Random) -> str:
+    if rng.random() < LOWER_CASE_SHARE:
+        return _word(rng)
     alphabet = rng.choice(("0123456789abcdef", string.ascii_letters + string.digits))
     return "".join(rng.choices(alphabet, k=rng.choice((11, 19, 31, 39)))) + _fill(rng, "9")
 
 
 _VALUES: dict[str, Callable[[random.Random], str]] = {
-    "name": lambda rng: " ".join(_word(rng).title() for _ in range(rng.randint(1, 2))),
+    "name": _name,
     "secret": _secret,
     "phone": lambda rng: _fill(rng, "999-999-9999", "999 999 9999", "999.999.9999", "099 9999999"),
     "id": lambda rng: _fill(rng, "999-99-9999", "999999999", "X99999999"),
@@ -73,6 +91,7 @@ _VALUES: dict[str, Callable[[random.Random], str]] = {
 # Values that are personal only if a pattern says so: numbers, addresses, headlines and chants.
 _UNCUED: tuple[Callable[[random.Random], str], ...] = (
     _card,
+    lambda rng: rng.choice(_HARMLESS).format(_word(rng)),
     lambda rng: f"{_word(rng)}.{_fill(rng, '99')}@{_word(rng)}.example",
     lambda rng: _fill(rng, "99.199.9.99", "999.999.999.999", "9.99.9", "9999-99-99", "9.9"),
     lambda rng: _fill(rng, "+9 (999) 999-9999", "+99 99 9999 9999", "+99 999"),
@@ -88,11 +107,14 @@ def _mentions(rng: random.Random) -> list[Example]:
     forms = [value]
     if kind == "name":
         forms += [value, value.split()[-1], value.split()[-1], value.upper(), value + "s"]
+        forms.append(value.split()[-1].lower())
     frames = [rng.choice((_CUES if is_personal else _DECOYS)[kind])]
     frames += rng.choices(("{}", "{}", "{},", "so. {}"), k=rng.choice((0, 0, 0, 1, 1, 2, 3, 6)))
+    if kind == "name" and rng.random() < LOWER_CASE_SHARE:
+        forms, frames = ([text.lower() for text in texts] for texts in (forms, frames))
     mentions = []
     for frame in frames:
-        form = rng.choice(forms) if mentions else value
+        form = rng.choice(forms) if mentions else forms[0]
         start = frame.index("{}")
         mentions.append((frame.format(form), [Span(kind, start, start + len(form))] * is_personal))
     return mentions

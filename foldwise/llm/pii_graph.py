@@ -1,7 +1,8 @@
 """A batch of texts as one skip-chain graph, and the way between its nodes and spans.
 
-A plain lower-case word outside any pattern is never personal data. Its label is fixed, so it needs
-no node, and it reaches its neighbours as a feature. That leaves about a tenth of the words.
+A plain lower-case word has a node if it lies in a pattern, follows a cue, or echoes a word that was
+found to be personal data. The others have nothing that speaks for a label, and reach their
+neighbours as a feature. That leaves about a tenth of the words.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from foldwise.llm.pii_examples import CUE_WORDS
 from foldwise.llm.pii_patterns import KINDS, Span, pattern_spans
 from foldwise.llm.skip_chain import NO_FEATURE, Edges, Graph
 from foldwise.llm.words import HASH_BASE, Words, hash_spans, mix, unroll, utf8
@@ -33,6 +35,29 @@ def _within(values: np.ndarray, at: np.ndarray, bounds: np.ndarray, text: np.nda
     return values.take(at, mode="clip").astype(np.uint64) * inside
 
 
+def _stems(spellings: pa.Array, text: np.ndarray) -> np.ndarray:
+    """A key that a text's words share if they differ at most in case or a last "s"."""
+    data, bounds = utf8(pc.utf8_lower(spellings))
+    starts, ends = bounds[:-1], bounds[1:]
+    has_ending = (data[ends - 1] == ord("s")) & (ends - starts > 2)
+    return hash_spans(data, starts, ends - has_ending) + text.view(np.uint64)
+
+
+def _cued(lowered: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each word is one of the two after a cue, as a first and a last name are."""
+    cued = np.zeros(len(lowered), bool)
+    cues = [_hashes(pa.array(cue)) for cue in CUE_WORDS]
+    last_words = np.flatnonzero(np.isin(lowered, [cue[-1] for cue in cues]))
+    for cue in cues:
+        ends = last_words[last_words >= len(cue) - 1]
+        for back, word in enumerate(cue[::-1]):
+            ends = ends[(lowered[ends - back] == word) & (owners[ends - back] == owners[ends])]
+        for ahead in (1, 2):
+            ends = ends[ends + ahead < len(lowered)]
+            cued[ends[owners[ends + ahead] == owners[ends]] + ahead] = True
+    return cued
+
+
 def _repeats(values: np.ndarray) -> np.ndarray:
     return pd.Index(values.ravel()).duplicated().reshape(values.shape)
 
@@ -55,9 +80,13 @@ def _skip_edges(groups: np.ndarray, spellings: np.ndarray) -> list[Edges]:
 
 
 class WordGraph:
-    """The ``graph`` of some texts, and the ``patterns`` found in each."""
+    """The ``graph`` of some texts, and the ``patterns`` found in each.
+
+    Given the spans ``found`` in each text, the lower-case repeats of their words get nodes as well,
+    which ``echoes`` marks.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, found: Sequence[Sequence[Span]] = ()):
         self._words = words = Words.alphanumeric(texts)
         self.patterns = [pattern_spans(text) for text in texts.to_pylist()]
         # Continuation bytes of UTF-8 are what sets byte and code point offsets apart.
@@ -67,9 +96,15 @@ class WordGraph:
         spellings = words.spellings()
         shapes = sum(np.asarray(test(spellings)) << bit for bit, test in enumerate(_SHAPE_TESTS))
         matched = self._word_labels(self.patterns)
-        self._nodes = nodes = np.flatnonzero((shapes != _PLAIN_SHAPE) | (matched > 0))
-        self._text, self._matched = words.owners()[nodes], matched[nodes]
-        lowered = _hashes(pc.utf8_lower(spellings))
+        lowered, owners = _hashes(pc.utf8_lower(spellings)), words.owners()
+        candidates = (shapes != _PLAIN_SHAPE) | (matched > 0) | _cued(lowered, owners)
+        echoes = np.zeros_like(candidates)
+        if any(found):
+            stems = _stems(spellings, owners)
+            personal = stems[(self._word_labels(found) > 0) & (matched == 0)]
+            echoes = np.isin(stems, personal) & ~candidates & (words.ends - words.starts > 1)
+        self._nodes = nodes = np.flatnonzero(candidates | echoes)
+        self._text, self._matched, self.echoes = owners[nodes], matched[nodes], echoes[nodes]
         features = self._features(lowered, shapes + 1)
         self._chains = self._chain_edges(np.where(shapes & _LETTERS, lowered, 0)[nodes])
         spellings = spellings.take(nodes)
@@ -111,7 +146,7 @@ class WordGraph:
         )
         size = np.log2((ends - starts) ** 2).astype(np.uint64)
         templates = (
-            (self._matched.astype(np.uint64),),
+            (self._matched.astype(np.uint64), self.echoes.astype(np.uint64)),
             (shape[0], size),
             (word[0],),
             (word[-1],),
@@ -144,18 +179,14 @@ class WordGraph:
         return [Edges(family, left[own], left[own] + 1) for family, own in families.items()]
 
     def _groups(self, spellings: pa.Array, shapes: np.ndarray) -> np.ndarray:
-        """A key that a text's words share if they differ at most in case or a last "s".
+        """A key that the mentions of a word in one text share.
 
-        Short words and numbers repeat by chance and stay apart, as do the parts of a pattern.
+        Single letters and short numbers repeat by chance and stay apart, as do a pattern's parts.
         """
-        data, bounds = utf8(pc.utf8_lower(spellings))
-        shortest = np.where(shapes & _LETTERS, 3, 4)
-        linked = np.flatnonzero((np.diff(bounds) >= shortest) & (self._matched == 0))
-        ends = bounds[linked + 1]
-        stems = hash_spans(data, bounds[linked], ends - (data[ends - 1] == ord("s")))
-        groups = mix(np.arange(1, len(shapes) + 1, dtype=np.uint64))
-        groups[linked] = stems + self._text[linked].view(np.uint64)
-        return groups
+        sizes = (self._words.ends - self._words.starts)[self._nodes]
+        linked = (sizes >= np.where(shapes & _LETTERS, 2, 4)) & (self._matched == 0)
+        apart = mix(np.arange(1, len(shapes) + 1, dtype=np.uint64))
+        return np.where(linked, _stems(spellings, self._text), apart)
 
     def added_spans(self, labels: np.ndarray) -> list[list[Span]]:
         """For each text, the runs of chained nodes with one label that no pattern covers."""

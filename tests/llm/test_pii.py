@@ -1,6 +1,7 @@
 """Patterns, message passing and the tagger. All names, numbers and credentials are made up."""
 
 import hashlib
+import re
 from itertools import product
 
 import numpy as np
@@ -84,6 +85,36 @@ def test_a_cue_reaches_distant_mentions_in_its_own_document_only(spark, tagger):
     ]
 
 
+def test_lower_case_and_two_letter_mentions_are_tagged(spark, tagger):
+    # The names and the password are made up for this test.
+    cases = {
+        "We met Dr. Okafor here, and okafor left.": "We met Dr. [name] here, and [name] left.",
+        "we met dr. okafor, and then okafor left.": "we met dr. [name], and then [name] left.",
+        "password: sunshine, so type sunshine in": "password: [secret], so type [secret] in",
+        "We met Dr. Li here, and then Li left.": "We met Dr. [name] here, and then [name] left.",
+    }
+    clean = ["then okafor and Li left in the sunshine", "the key was lost, and a name came up"]
+    docs = documents(spark, list(enumerate([*cases, *clean])))
+    found = find_personal_data(docs, tagger).join(docs, "doc_id")
+    redacted = found.select("doc_id", redact(F.col("text"), F.col("spans")))
+    assert [text for _, text in sorted(redacted.collect())] == [*cases.values(), *clean]
+
+
+def test_held_out_lower_case_and_two_letter_words_are_recalled(spark, tagger):
+    unseen = weak_examples([prose(n, 150) for n in range(1000, 1300)], seed=1)[:300]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(unseen)])
+    lower, short = [], []
+    for row in find_personal_data(docs, tagger).collect():
+        text, spans = unseen[row.doc_id]
+        for kind, start, end in set(spans) - set(pattern_spans(text)):
+            for word in re.compile(r"\b[A-Za-z]+\b").finditer(text, start, end):
+                hit = any(s.kind == kind and s.start <= word.start() < s.end for s in row.spans)
+                lower += [hit] * word[0].islower()
+                short += [hit] * (len(word[0]) == 2)
+    assert min(len(lower), len(short)) > 50
+    assert np.mean(lower) > 0.8 and np.mean(short) > 0.8
+
+
 def test_realistic_documents_keep_their_pattern_spans_and_clean_ones_get_none(spark, sample):
     texts = dict(queries.read(spark, sample, "documents").select("doc_id", "text").collect())
     found = queries.personal_data(spark, sample).collect()
