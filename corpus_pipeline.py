@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFram
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFrame:
-    """Drop the documents that contain at least half of an item of ``benchmark``."""
+    """Drop the documents that contain half of an item of ``benchmark``, or 13 words in a row."""
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 

@@ -2,7 +2,7 @@
 
 A seed is a run of ``min_match`` words. Documents are joined with items on shared seeds, and each
 promising pair is tiled: the longest common runs are marked one after another, in any order. An item
-has leaked if the tiles cover enough of it.
+has leaked if the tiles cover enough of it, or if one of them is too long to be chance.
 
 Texts are read once and never shuffled. A bitmap of bounded size over the benchmark's seeds reduces
 each document to the few words that could be part of a tile, and only those travel on.
@@ -23,6 +23,8 @@ from foldwise.llm.tiling import greedy_tiles
 from foldwise.llm.words import Words, hash_windows
 from foldwise.operators.joins import lookup
 
+# So many consecutive words are a quotation, however long the item is.
+LONG_MATCH = 13
 MAX_SIEVE_BITS = 1 << 28
 SIEVE_BITS_PER_SEED = 256
 # A seed in more items than this is a stock phrase, such as the instruction of every question.
@@ -31,7 +33,7 @@ _FRAGMENTS = (
     "doc_id long, digest binary, doc_words array<long>, places array<long>, seeds array<long>"
 )
 _TILED = (
-    "digest binary, item_id long, needed long, covered long, coverage double, "
+    "digest binary, item_id long, enough long, covered long, coverage double, "
     "tiles array<struct<item_start: int, doc_start: int, length: int>>"
 )
 
@@ -128,17 +130,18 @@ def _tile(batch: pa.RecordBatch, min_match: int) -> Columns:
 
 
 def _scan(
-    docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int
+    docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int, long_match: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of every row's text, and the leaks in each distinct text."""
-    if min_match < 1 or not 0 < percent <= 100:
-        raise ValueError("min_match must be positive, and percent 1 to 100")
+    if min(min_match, long_match) < 1 or not 0 < percent <= 100:
+        raise ValueError("long_match and min_match must be positive, and percent 1 to 100")
     listed = benchmark.select(benchmark["item_id"].cast("long"), or_empty("text")).distinct()
     schema = "item_id long, item_words array<long>, seeds array<long>"
     items = stage(
         map_batches(listed, partial(_item_words, min_match=min_match), schema)
         .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("needed", F.expr(f"(size(item_words) * {percent}L + 99) div 100"))
+        .withColumn("enough", F.expr(f"(size(item_words) * {percent}L + 99) div 100"))
+        .withColumn("needed", F.least("enough", F.lit(long_match)))
     )
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(seeds))
@@ -156,27 +159,32 @@ def _scan(
         .agg((F.sum("count") * min_match).alias("within_reach"))
         .where("unprobed + within_reach >= needed")
         .join(fragments.drop("seeds"), "digest")
-        .join(items.select("item", "item_id", "item_words"), "item")
+        .join(items.select("item", "item_id", "item_words", "enough"), "item")
     )
     tiled = map_batches(pairs, partial(_tile, min_match=min_match), _TILED)
-    return scanned.select("doc_id", "digest"), tiled.where("covered >= needed")
+    leaks = tiled.where(f"covered >= enough OR array_max(tiles.length) >= {long_match:d}")
+    return scanned.select("doc_id", "digest"), leaks
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, percent: int = 50
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    percent: int = 50,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items``, ``coverage`` and ``leaks``.
 
     An item (``item_id``, ``text``) has leaked into a document if tiles of at least ``min_match``
-    words cover ``percent`` of its words. Case, punctuation and spacing are ignored. ``leaks`` lists
-    each such item with its coverage and its tiles, whose starts count words from 0. The document's
-    ``coverage`` is the highest among them, or 0.
+    words cover ``percent`` of its words, or if one tile has ``long_match`` words. Case, punctuation
+    and spacing are ignored. ``leaks`` lists each such item with its coverage and its tiles, whose
+    starts count words from 0. The document's ``coverage`` is the highest among them, or 0.
 
     Null texts are empty. A document or item with fewer than ``min_match`` words matches nothing.
     Rows are judged by their text alone, so ids may be null or repeated; a repeated item counts
     once. With an empty benchmark all documents are clean, and no documents give no rows.
     """
-    rows, leaks = _scan(docs, benchmark, min_match, percent)
+    rows, leaks = _scan(docs, benchmark, min_match, percent, long_match)
     leak = F.struct("item_id", "coverage", "tiles")
     by_text = leaks.groupBy("digest").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     found = F.nvl("leaks", F.array())
@@ -190,9 +198,13 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, percent: int = 50
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    percent: int = 50,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    _, leaks = _scan(docs, benchmark, min_match, percent)
+    _, leaks = _scan(docs, benchmark, min_match, percent, long_match)
     leaking = stage(leaks.select("digest").distinct())
     return join_keys(docs, leaking, {"digest": digest(or_empty("text"))}, "left_anti")

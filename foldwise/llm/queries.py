@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import pieces, warc
 from foldwise.llm.attention import AttentionModel
 from foldwise.llm.chat import format_chats
-from foldwise.llm.decontamination import find_leaks
+from foldwise.llm.decontamination import LONG_MATCH, find_leaks
 from foldwise.llm.exact_dedup import exact_duplicates
 from foldwise.llm.frames import or_empty
 from foldwise.llm.main_text import extract_main_text
@@ -84,11 +84,16 @@ def chat_texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def benchmark_leaks(
-    spark: SparkSession, inputs: Inputs, *, min_match: int = 4, percent: int = 50
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    min_match: int = 4,
+    percent: int = 50,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """Report for every document which benchmark items it contains, and where."""
     docs, benchmark = (read(spark, inputs, name) for name in ("documents", "benchmark"))
-    return find_leaks(docs, benchmark, min_match, percent)
+    return find_leaks(docs, benchmark, min_match, percent, long_match)
 
 
 def document_shards(

@@ -1,11 +1,12 @@
 """Tiling against trying every start, and leaks planted in made-up documents."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwise.llm import decontamination
-from foldwise.llm.decontamination import find_leaks
+from foldwise.llm.decontamination import drop_contaminated, find_leaks
 from foldwise.llm.tiling import greedy_tiles
 from foldwise.llm.words import mix
 from foldwise.runtime import small_table
@@ -33,17 +34,33 @@ def test_reordered_and_reformatted_items_are_found_and_clean_texts_are_not(spark
     rows = [(1, shuffled), (2, " ".join(words(2, 200_000)) + "\n“" + "!! ".join(item).upper())]
     rows += [(3, " ".join(item[:20])), (4, " ".join(item[:19] * 3)), (5, " ".join(item[::-1]))]
     rows += [(6, None), (7, ""), (8, "too short"), (None, whole), (9, whole), (9, whole)]
+    rows += [(10, " ".join(item[:12] * 3)), (11, " ".join(item[:10] + item[20:29]))]
+    rows += [(12, " ".join(item[:10] + item[20:30]))]
     items = [(70, whole), (70, whole), (71, None), (72, "too short"), (None, "never seen at all")]
     found = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
     assert len(found) == len(rows)
     leaks = {row.doc_id: row for row in found if row.contaminated}
-    assert {i: row.coverage for i, row in leaks.items()} == {1: 1, 2: 1, 3: 0.5, 9: 1, None: 1}
+    coverages = {1: 1, 2: 1, 3: 0.5, 4: 19 / 40, 9: 1, 12: 0.5, None: 1}
+    assert {i: row.coverage for i, row in leaks.items()} == coverages
     assert leaks[2].leaks == [(70, 1, [(0, 200_000, 40)])]
     assert [tile.doc_start for tile in leaks[1].leaks[0].tiles] == [174, 58, 232, 116, 0]
     assert {row[2:4] for row in found if not row.contaminated} == {(0, 0)}
 
 
-def test_stock_phrases_and_a_full_sieve_lose_no_leak(spark, monkeypatch):
+def test_a_long_quotation_is_a_leak_however_long_the_item(spark):
+    short, long, passage = words(4, 59), words(5, 400), words(6, 40)
+    items = [short, long, *(passage + words(300 + n, 60) for n in range(10))]
+    quoted = [short[10:39], long[100:290], long[7:20], long[7:19], long[:12] + long[50:62]]
+    quoted += [passage[start : start + 13] for start in (0, 5, 27)]
+    tables = [[(n, " ".join(own)) for n, own in enumerate(side)] for side in (quoted, items)]
+    docs, listed = documents(spark, tables[0]), benchmark(spark, tables[1])
+    found = [row[2:4] for row in sorted(find_leaks(docs, listed).collect())]
+    assert found == [(1, 29 / 59), (1, 190 / 400), (1, 13 / 400), (0, 0), (0, 0), *[(10, 0.13)] * 3]
+    assert {row.doc_id for row in drop_contaminated(docs, listed).collect()} == {3, 4}
+
+
+@pytest.mark.parametrize("long_match", [13, 100])
+def test_stock_phrases_and_a_full_sieve_lose_no_leak(spark, monkeypatch, long_match):
     monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", 512)
     stock = words(3, 12)
     items = {n: stock + words(100 + n, n) for n in range(24)}
@@ -52,10 +69,12 @@ def test_stock_phrases_and_a_full_sieve_lose_no_leak(spark, monkeypatch):
         (doc_id, item_id)
         for doc_id, doc in docs.items()
         for item_id, item in items.items()
-        if 2 * sum(tile[2] for tile in brute_force.greedy_tiles(item, doc, 4)) >= len(item)
+        if (lengths := [tile[2] for tile in brute_force.greedy_tiles(item, doc, 4)])
+        if 2 * sum(lengths) >= len(item) or max(lengths) >= long_match
     }
     tables = [[(n, " ".join(own)) for n, own in side.items()] for side in (docs, items)]
-    found = find_leaks(documents(spark, tables[0]), benchmark(spark, tables[1])).collect()
+    sides = documents(spark, tables[0]), benchmark(spark, tables[1])
+    found = find_leaks(*sides, long_match=long_match).collect()
     assert {(row.doc_id, leak.item_id) for row in found for leak in row.leaks} == expected
     assert 24 < len(expected) < 24 * 24
 
