@@ -190,6 +190,11 @@ def test_nested_search_picks_winners_without_the_outer_fold(spark, built, tmp_pa
     pd.testing.assert_frame_equal(after[after.fold == 1], before)
 
 
+def test_the_forest_grid_spans_four_sizes_on_all_features():
+    settings = [(one.n_trees, one.split_features) for one in classifiers.GRIDS["forest"]]
+    assert settings == [(10, "all"), (100, "all"), (1000, "all"), (10_000, "all")]
+
+
 def test_tuned_models_predict_the_other_passengers(spark, built, output):
     grids = {"logistic": grid(Logistic(), c=(1e-6, 1000)), "knn": grid(Neighbours(), k=(5000, 5))}
     result = classifiers.passenger_tuned_predictions(spark, built, output, grids=grids, n_folds=3)
