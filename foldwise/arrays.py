@@ -18,8 +18,12 @@ def batch_udf(function: Callable[..., pa.Array], sql_type: str) -> Callable[...,
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of equal width as the rows of a matrix. Null values become NaN."""
-    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    """Vectors or byte strings of equal width as the rows of a matrix. Null values become NaN."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        joined = pa.concat_arrays(pa.chunked_array(vectors).chunks)
+        values = np.frombuffer(joined.buffers()[2], np.uint8, joined.total_values_length)
+    else:
+        values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -29,6 +33,20 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_byte_strings(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as a binary column, which Spark moves faster than arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values mixed one to one, by the finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
 def row_products(matrix: np.ndarray, other: np.ndarray) -> np.ndarray:
     """``matrix @ other``, rounded alike for equal rows wherever they stand, which BLAS is not."""
     return np.einsum("ij,j...->i...", matrix, other)

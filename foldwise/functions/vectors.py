@@ -36,12 +36,9 @@ def euclidean_length(vector: ColumnOrName) -> Column:
 
 def unit_length(vector: ColumnOrName) -> Column:
     """The vector scaled to length 1. A zero vector stays zero."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        _lengthen,
-        lambda length: F.transform(vector, lambda value: ratio(value, length)),
-    )
+    # Spark cannot pass a lambda that uses another lambda's variable on to a Python function.
+    lengths = F.array_repeat(euclidean_length(vector), F.size(vector))
+    return F.zip_with(vector, lengths, ratio)
 
 
 def weighted_sum(vector: ColumnOrName, weights: Sequence[float]) -> Column:

@@ -1,90 +1,216 @@
-"""Decision trees and random forests, which MLlib trains."""
+"""Decision trees and random forests of any size.
+
+Tree number n depends only on the seed and on n, so a smaller forest is the beginning of a larger
+one. Trees are grown in waves of a bounded number of nodes. Each wave votes and is dropped, and the
+votes are summed in a table, so memory does not grow with the number of trees.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.arrays import batch_udf, to_matrix, to_vectors
+from foldwise.models.binning import binned, drawn_weights, to_bins
+from foldwise.models.tallies import FitTable, Rows, Training, totals
+from foldwise.models.training import Learner, TrainingSet
+from foldwise.models.trees import IMPURITIES, VISITS_AT_ONCE, Trees, grow, tree_tickets
+from foldwise.runtime import materialise, spread
 
-from foldwise.models.training import TrainingSet, stack
-from foldwise.models.trees import (
-    FitByFit,
-    RandomForestClassifier,
-    RandomForestRegressor,
-    TreeModel,
-    flagged_places,
-    tree_rows,
-)
-from foldwise.runtime import in_parallel
-
-# Held-out accuracy of the passenger and vector forests has stopped rising here. MLlib allows 30.
+# Held-out accuracy of the passenger and vector forests has stopped rising here.
 FOREST_DEPTH = 16
-# From so many trees on, rows remember their nodes, which spares sending the forest at every level.
-LARGE_FOREST = 50
+# The trees of a wave cannot have more nodes than this, unless it is a single tree.
+WAVE_NODES = 1 << 22
+# From so many trees on, voting is worth spreading a small table of cases over all cores.
+LARGE_FOREST = 100
+# How likely an example is to be drawn 0, 1, 2, ... times into a bootstrap sample.
+BOOTSTRAP = tuple(math.exp(-1) / math.factorial(times) for times in range(14))
+
+
+class _Recipe(NamedTuple):
+    """All that decides a tree but its number."""
+
+    depth: int
+    n_choices: int
+    impurity: str
+    seed: int
+    bootstrap: bool
+
+    def grow(self, width: int, numbers: range) -> Training[tuple[Trees, np.ndarray]]:
+        """The trees of these numbers. One whose sample is empty gives the mean label."""
+        tickets = tree_tickets(self.seed, numbers)
+
+        def weigh(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+            drawn = drawn_weights(rows, tickets, BOOTSTRAP) if self.bootstrap else rows.weight[None]
+            return drawn, rows.label
+
+        shape = width, self.depth, tickets, self.n_choices, self.impurity
+        trees, gains = yield from grow(weigh, *shape)
+        if np.isnan(trees.value).any():
+            amount, weight = yield from totals(2, lambda r: [r.weight @ r.label, r.weight.sum()])
+            trees.value[np.isnan(trees.value)] = amount / weight if weight else 0.0
+        return trees, gains
+
+
+class _Batch(NamedTuple):
+    """Trees of one fit that are grown as one."""
+
+    fit: int
+    recipe: _Recipe
+    numbers: range
+
+
+def _waves(table: FitTable, n_trees: Mapping[_Recipe, int]) -> Iterator[dict[_Batch, tuple]]:
+    """Grow so many trees of each recipe for every fit, and give them with their gains."""
+
+    def grown(wave: list[_Batch]) -> dict[_Batch, tuple]:
+        jobs = [(fit, partial(recipe.grow, table.width, numbers)) for fit, recipe, numbers in wave]
+        return dict(zip(wave, table.train(jobs), strict=True))
+
+    wave, n_nodes = [], 0
+    for fit, size in table.sizes.items():
+        for recipe, count in n_trees.items():
+            tree_nodes = 2 * min(size, 2**recipe.depth)
+            step = min(VISITS_AT_ONCE // (size * recipe.n_choices), WAVE_NODES // tree_nodes) or 1
+            for first in range(0, count, step):
+                numbers = range(first, min(first + step, count))
+                if wave and n_nodes + len(numbers) * tree_nodes > WAVE_NODES:
+                    yield grown(wave)
+                    wave, n_nodes = [], 0
+                wave.append(_Batch(fit, recipe, numbers))
+                n_nodes += len(numbers) * tree_nodes
+    yield grown(wave)
+
+
+def _votes(
+    cases: DataFrame,
+    wave: Mapping[_Batch, tuple],
+    edges: Mapping[int, np.ndarray],
+    forests: Mapping[int, tuple[_Recipe, int]],
+) -> DataFrame:
+    """What a wave adds to the ``score`` of each case in the forests of each ``setting_no``."""
+    by_fit = defaultdict(list)
+    for (fit, recipe, numbers), (trees, _) in wave.items():
+        wanted = [size * (own == recipe) - numbers.start for own, size in forests.values()]
+        by_fit[fit].append((trees, np.clip(wanted, 0, len(numbers))))
+    voters = {fit: (edges[fit], batches) for fit, batches in by_fit.items()}
+    shared = cases.sparkSession.sparkContext.broadcast(voters)
+    sizes = [size for _, size in forests.values()]
+
+    def first_sums(counts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return values.cumsum(axis=1)[:, counts - 1] * (counts > 0)
+
+    def vote(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
+        features, fits = to_matrix(vectors), numbers.to_numpy()
+        votes = np.zeros((len(fits), len(sizes)))
+        for fit in np.unique(fits).tolist():
+            (own_edges, batches), own = shared.value[fit], np.flatnonzero(fits == fit)
+            bins = to_bins(own_edges, features[own])
+            votes[own] = sum(trees.combined(bins, partial(first_sums, n)) for trees, n in batches)
+        return to_vectors(votes / sizes)
+
+    votes = F.posexplode_outer(batch_udf(vote, "array<double>")("features", "fit"))
+    voted = materialise(
+        cases.where(F.col("fit").isin(*voters))
+        .select("*", votes.alias("setting_no", "score"))
+        .withColumn("setting_no", F.get(F.lit(list(forests)), "setting_no"))
+        .drop("features")
+    )
+    shared.destroy()
+    return voted
+
+
+def _summed(votes: Sequence[DataFrame]) -> DataFrame:
+    """The waves' votes added up, in sorted order so that rounding treats equal cases alike."""
+    if len(votes) == 1:
+        return votes[0]
+    keys, columns = ["fit", "id", "setting_no"], votes[0].columns
+    carried = (F.first(name).alias(name) for name in columns if name not in (*keys, "score"))
+    score = F.expr("aggregate(sort_array(collect_list(score)), 0D, (a, b) -> a + b) AS score")
+    return reduce(DataFrame.union, votes).groupBy(*keys).agg(score, *carried).select(*columns)
 
 
 @dataclass(frozen=True)
-class Forest(FitByFit):
-    """A random forest. One tree that may split on 'all' features is a plain decision tree."""
+class Forest(Learner):
+    """A random forest. A single tree sees all rows; with 'all' features it is a decision tree.
+
+    ``split_features`` says among how many a node chooses: 'all', 'sqrt', 'log2', 'onethird' or a
+    number. Cases must have an ``id`` that is unique within their fit.
+    """
 
     n_trees: int = 10
     depth: int = FOREST_DEPTH
-    split_features: str = "auto"
+    split_features: str = "all"
     seed: int = 0
+    impurity: str = "variance"
+
+    def __post_init__(self) -> None:
+        if self.impurity not in IMPURITIES:
+            raise ValueError(f"unknown impurity {self.impurity!r}")
+        if self.n_trees < 1:
+            raise ValueError("a forest needs at least one tree")
+
+    def _recipe(self, width: int) -> _Recipe:
+        width = max(width, 1)
+        named = {"all": width, "sqrt": width**0.5, "log2": math.log2(width), "onethird": width / 3}
+        wanted = math.ceil(float(named.get(self.split_features, self.split_features)))
+        n_choices = min(max(wanted, 1), width)
+        return _Recipe(self.depth, n_choices, self.impurity, self.seed, self.n_trees > 1)
 
-    def _settings(self) -> dict[str, object]:
-        return {
-            "numTrees": self.n_trees,
-            "maxDepth": self.depth,
-            "featureSubsetStrategy": str(self.split_features),
-            "bootstrap": self.n_trees > 1,
-            "cacheNodeIds": self.n_trees >= LARGE_FOREST,
-            "seed": self.seed,
-            "weightCol": "weight",
-        }
-
-    def _with_feature_count(self, width: int) -> "Forest":
-        counts = {"sqrt": math.sqrt(width), "log2": math.log2(max(width, 2))}
-        if self.split_features not in counts:
-            return self
-        return replace(self, split_features=str(math.ceil(counts[self.split_features])))
+    def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
+        return self.predict_each([self], training, cases).drop("setting_no")
 
     @classmethod
     def predict_each(
         cls, settings: Sequence["Forest"], training: TrainingSet, cases: DataFrame
     ) -> DataFrame:
-        """Settings that come to the same number of features per split are trained once."""
-        width = training.width + len(training.scaled_indicators)
-        alike = [setting._with_feature_count(width) for setting in settings]
-        distinct = list(dict.fromkeys(alike))
-        scored = in_parallel(training.spark, lambda one: one.predict(training, cases), distinct)
-        return stack({n: scored[distinct.index(one)] for n, one in enumerate(alike)}, "setting_no")
+        """Of settings that differ only in their number of trees, just the largest is grown."""
+        nulls = F.posexplode(F.array_repeat(F.lit(None).cast("double"), len(settings)))
+        untrained = cases.where(~F.col("fit").isin(*training.sizes)).drop("features")
+        scored = [untrained.select("*", nulls.alias("setting_no", "score"))]
+        if not training.sizes:
+            return scored[0]
+        by_table = defaultdict(dict)
+        for number, setting in enumerate(settings):
+            recipe = setting._recipe(training.width)
+            keep_labels = recipe.bootstrap or recipe.impurity != "variance"
+            by_table[recipe.seed, keep_labels][number] = recipe, setting.n_trees
+        if max(setting.n_trees for setting in settings) >= LARGE_FOREST:
+            cases = spread(cases, "id")
+        for layout, forests in by_table.items():
+            table, edges = binned(training, *layout)
+            waves = _waves(table, dict(sorted(forests.values())))
+            scored.append(_summed([_votes(cases, wave, edges, forests) for wave in waves]))
+        return reduce(DataFrame.union, scored)
 
 
 @dataclass(frozen=True)
 class ForestClassifier(Forest):
     """A forest of two classes, split by 'gini' or 'entropy'."""
 
+    split_features: str = "sqrt"
     impurity: str = "gini"
 
-    def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
-        forest = RandomForestClassifier(impurity=self.impurity, **self._settings())
-        flagged = flagged_places(training, fit)
-        rows = tree_rows(training, fit, classifies=True, flagged=flagged)
-        return TreeModel(forest.fit(rows), flagged=flagged)
+    @classmethod
+    def predict_each(
+        cls, settings: Sequence["Forest"], training: TrainingSet, cases: DataFrame
+    ) -> DataFrame:
+        scored = super().predict_each(settings, training, cases)
+        # The shares of several waves may add up to a hair over 1.
+        return scored.withColumn("score", F.expr("IF(score > 1, 1D, score)"))
 
 
 @dataclass(frozen=True)
 class ForestRegressor(Forest):
     """A forest that lowers the squared error."""
 
-    split_features: str = "all"
-
-    def model(self, training: TrainingSet, fit: int = 0) -> TreeModel:
-        forest, flagged = RandomForestRegressor(**self._settings()), flagged_places(training, fit)
-        return TreeModel(forest.fit(tree_rows(training, fit, flagged=flagged)), flagged=flagged)
-
 
 def feature_importances(
     forest: Forest, training: TrainingSet, width: int
@@ -92,11 +218,16 @@ def feature_importances(
     """The mean and the deviation, over the trees, of each feature's share of the impurity decrease.
 
     Trees that never split have no shares and are left out. If none splits, all features tie.
-    A flag's share goes to its feature.
     """
-    trees = forest.model(training).model.trees if training.sizes else []
-    shares = [tree.featureImportances.toArray() for tree in trees]
-    if shares and (flagged := flagged_places(training, 0)):
-        shares = [np.bincount([*range(width), *flagged], share) for share in shares]
-    shares = np.array([share for share in shares if share.any()] or [np.full(width, 1 / width)])
-    return shares.mean(axis=0), shares.std(axis=0)
+    n_trees, sums, squares = 0, np.zeros(width), np.zeros(width)
+    if training.sizes:
+        table = binned(training, forest.seed, keep_labels=True).table
+        for wave in _waves(table, {forest._recipe(width): forest.n_trees}):
+            gains = np.vstack([gains for _, gains in wave.values()])
+            gains = gains[gains.any(axis=1)]
+            shares = gains / gains.sum(axis=1, keepdims=True)
+            n_trees += len(shares)
+            sums, squares = sums + shares.sum(axis=0), squares + (shares**2).sum(axis=0)
+    if not n_trees:
+        return np.full(width, 1 / width), np.zeros(width)
+    return sums / n_trees, np.sqrt((squares / n_trees - (sums / n_trees) ** 2).clip(0))

@@ -2,22 +2,25 @@
 
 With tens or hundreds of features a pass can sum the whole Hessian. Some tens of passes then fit
 all folds and all settings of a grid together, where MLlib's quasi-Newton solvers take up to several
-hundred for each fold and setting.
+hundred for each fold and setting. Fits that are small enough take all their steps in one task.
 """
 
 import warnings
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.arrays import row_products
+from foldwise.arrays import row_products, to_matrix
 from foldwise.models.least_squares import ConvergenceWarning, LinearModel, minimise_quadratic
 from foldwise.models.sums import Examples, sum_per_fit
+from foldwise.models.tallies import in_tasks, is_small
 from foldwise.models.training import Model, ModelLearner, TrainingSet
 from foldwise.operators.joins import GroupValues
 from foldwise.runtime import in_parallel
@@ -120,8 +123,24 @@ def _solve(
         each, own = features(rows), searches[rows.fit]
         return np.hstack([problems[n].measure(each[n], rows, own[n]) for n in moving(rows.fit)])
 
+    def settle(fit: int, number: int, table: pa.Table) -> _Search:
+        columns = to_matrix(table["features"]), *(table[c].to_numpy() for c in ("label", "weight"))
+        rows, problem, search = Examples(fit, *columns), problems[number], start
+        own = features(rows)[number]
+        for _ in range(MAX_PASSES):
+            if not search.is_done:
+                search = problem.advance(search, problem.measure(own, rows, search))
+        return search
+
+    widest = max(width, training.width)
+    small = [fit for fit, size in training.sizes.items() if is_small(size, widest)]
+    jobs = [(fit, partial(settle, fit, n)) for fit in small for n in range(len(problems))]
+    settled = iter(in_tasks(training.rows, jobs))
+    searches.update({fit: [next(settled) for _ in problems] for fit in small})
+
+    large = sorted(searches.keys() - small)
     for _ in range(MAX_PASSES):
-        if not (fits := ", ".join(map(str, filter(moving, searches)))):
+        if not (fits := ", ".join(map(str, filter(moving, large)))):
             break
         rows = training.cached_rows.where(f"fit IN ({fits})")
         for fit, sums in sum_per_fit(rows, measure, training.n_tasks).items():
@@ -180,7 +199,14 @@ class LinearSvm(ModelLearner):
     tolerance: float = 0.005
 
     def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
-        return _solve_linear([_MarginProblem(self.c, hinge_gap=self.tolerance)], training)[0]
+        return self.fit_each([self], training)[0]
+
+    @classmethod
+    def fit_each(
+        cls, settings: Sequence["LinearSvm"], training: TrainingSet
+    ) -> list[dict[int, LinearModel]]:
+        hinges = [_MarginProblem(setting.c, hinge_gap=setting.tolerance) for setting in settings]
+        return _solve_linear(hinges, training)
 
 
 def balance_classes(examples: DataFrame) -> DataFrame:
@@ -223,18 +249,22 @@ class KernelMap(NamedTuple):
 
 
 class KernelModel(NamedTuple):
-    """A margin that is linear in the likeness to each landmark, and the log odds it stands for."""
+    """A margin that is linear in the likeness to each landmark, and the log odds it stands for.
+
+    Without that ``calibration``, the score is the margin itself.
+    """
 
     kernel: KernelMap
     linear: LinearModel
-    calibration: LinearModel
+    calibration: LinearModel | None = None
 
     def margin(self, features: np.ndarray) -> np.ndarray:
         """The decision value, positive towards class 1."""
         return self.linear(self.kernel.likeness(features, row_products))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(self.calibration(self.margin(features)[:, None]))
+        margin = self.margin(features)
+        return margin if self.calibration is None else sigmoid(self.calibration(margin[:, None]))
 
 
 @dataclass(frozen=True)
@@ -269,6 +299,8 @@ class KernelSvm(ModelLearner):
             {fit: LinearModel(b, kernel.basis @ w) for fit, (b, w) in models.items()}
             for models in _solve(hinges, training, kernel.basis.shape[1], in_basis)
         ]
+        if not self.gives_probability:
+            return [{fit: KernelModel(kernel, m) for fit, m in own.items()} for own in margins]
 
         def margin_values(rows: Examples) -> list[np.ndarray]:
             likeness = kernel.likeness(rows.features)
@@ -294,3 +326,10 @@ class KernelSvm(ModelLearner):
         kernels = {replace(setting, c=1) for setting in settings if training.sizes}
         fitted = ChainMap(*in_parallel(training.spark, fit_kernel, kernels))
         return [fitted.get(setting, {}) for setting in settings]
+
+
+@dataclass(frozen=True)
+class KernelMargin(KernelSvm):
+    """A kernel classifier that decides by the sign of its margin, as ``LinearSvm`` does."""
+
+    gives_probability: ClassVar[bool] = False

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import reduce
 from typing import ClassVar
 
@@ -42,8 +42,7 @@ class TrainingSet:
         self._cache: DataFrame | None = None
         self._cached_rows: DataFrame | None = None
         self.n_tasks: int | None = None
-        self._indicators: frozenset[int] | None = None
-        self._scaled_indicators: tuple[int, ...] | None = None
+        self._derived: dict[Hashable, tuple[threading.Lock, list]] = {}
         self._preparing = threading.RLock()
 
     def _view(self, examples: DataFrame) -> DataFrame:
@@ -64,8 +63,8 @@ class TrainingSet:
     def cached_rows(self) -> DataFrame:
         """``rows`` for learners that make many passes, cached when the first one asks for them.
 
-        Spark sizes the partitions. They are sorted by id, as MLlib draws samples by position, and
-        checkpointed, so that the share of a lost executor comes back as it was.
+        Spark sizes the partitions. They are sorted by id and checkpointed, so that the share of
+        a lost executor comes back as it was.
         """
         with self._preparing:
             if self._cached_rows is None:
@@ -75,32 +74,13 @@ class TrainingSet:
                 self._cached_rows = self._view(self._cache)
             return self._cached_rows
 
-    @property
-    def indicators(self) -> frozenset[int]:
-        """The places at which all rows have 0 or 1."""
-        with self._preparing:
-            if self._indicators is None:
-                values = self.cached_rows.select(by_place("features", "x"))
-                measures = values.where("x NOT IN (0, 1)").select("place").distinct().collect()
-                self._indicators = frozenset(range(self.width)) - {row.place for row in measures}
-            return self._indicators
-
-    @property
-    def scaled_indicators(self) -> tuple[int, ...]:
-        """If the rows have unit length, the other places that are 0 in some and else positive.
-
-        Such scaling turns the 1 of an indicator into another value in every row.
-        """
-        with self._preparing:
-            if self._scaled_indicators is None:
-                squares = "aggregate(features, 0D, (total, x) -> total + x * x)"
-                places = set()
-                if self.cached_rows.where(f"round({squares}, 6) NOT IN (0, 1)").isEmpty():
-                    values = self.cached_rows.select(by_place("features", "x")).groupBy("place")
-                    kinds = values.agg(F.expr("min(x) = 0 AND max(x) > 0 AS switches"))
-                    places = {row.place for row in kinds.where("switches").collect()}
-                self._scaled_indicators = tuple(sorted(places - self.indicators))
-            return self._scaled_indicators
+    def derived[T](self, key: Hashable, make: Callable[[], T]) -> T:
+        """Something made from the rows once, however many learners ask for it by this key."""
+        lock, made = self._derived.setdefault(key, (threading.Lock(), []))
+        with lock:
+            if not made:
+                made.append(make())
+            return made[0]
 
     def __enter__(self) -> "TrainingSet":
         return self

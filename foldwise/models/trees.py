@@ -1,144 +1,218 @@
-"""What the learners built on MLlib's trees share. Their fits run side by side."""
+"""Growing decision trees on binned rows, with one tally per level.
 
-from abc import abstractmethod
-from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+The tally sums weight and weighted target by node, feature and bin, and keeps each node's best
+split. Forests, gradient boosting and AdaBoost differ only in the weights and targets they give.
+"""
 
-from pyspark.ml import classification, regression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.wrapper import JavaModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple, Self
 
-from foldwise.models.training import Learner, TrainingSet
-from foldwise.runtime import in_parallel, materialise
+import numpy as np
 
-# A trained model: it adds a column of the given name to rows whose ``features`` are MLlib vectors.
-type Scorer = Callable[[DataFrame, str], DataFrame]
+from foldwise.arrays import scramble
+from foldwise.models.binning import N_BINS
+from foldwise.models.tallies import Rows, Tally, Training
 
-# MLlib splits a measure at one of this many quantiles.
-SPLIT_CANDIDATES = 64
-# Tells MLlib that there are two classes, even if the rows of a fit show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+IMPURITIES = ("variance", "gini", "entropy")
+# Sums that differ by a smaller share than this may differ only by the order of adding.
+ROUNDING = 1e-9
+# No bin lies above this cut, so a row at a leaf stays there.
+LEAF_CUT = 255
+VISITS_AT_ONCE = 1 << 18
 
+# Gives the weights of rows, with one line per tree, and their targets.
+type Weigh = Callable[[Rows], tuple[np.ndarray, np.ndarray]]
 
-def _wrapping_trees_on_demand(estimator: type, model: type) -> type:
-    """The estimator with models that make a Python object per tree only when asked for them.
 
-    PySpark does so for every model that it fits, which takes longer than training a small forest.
-    """
-    lazy_model = type(model.__name__, (model,), {"trees": property(model.trees.func)})
-    return type(estimator.__name__, (estimator,), {"_create_model": staticmethod(lazy_model)})
-
-
-RandomForestClassifier = _wrapping_trees_on_demand(
-    classification.RandomForestClassifier, classification.RandomForestClassificationModel
-)
-RandomForestRegressor = _wrapping_trees_on_demand(
-    regression.RandomForestRegressor, regression.RandomForestRegressionModel
-)
-GBTClassifier = _wrapping_trees_on_demand(
-    classification.GBTClassifier, classification.GBTClassificationModel
-)
-GBTRegressor = _wrapping_trees_on_demand(regression.GBTRegressor, regression.GBTRegressionModel)
-
-
-def as_vectors(rows: DataFrame) -> DataFrame:
-    """The rows with their ``features`` as MLlib vectors."""
-    return rows.withColumn("features", array_to_vector("features"))
-
-
-def flagged_places(training: TrainingSet, fit: int) -> tuple[int, ...]:
-    """The places for which the trees of a fit also get a flag, which is 1 where they are not 0."""
-    return training.scaled_indicators if training.sizes[fit] > 1 else ()
-
-
-def _with_flags(width: int, flagged: tuple[int, ...]) -> Column:
-    """The first ``width`` values of the array ``features`` and their flags, as an MLlib vector."""
-    if not flagged:
-        return array_to_vector("features")
-    flags = f"transform(array({', '.join(map(str, flagged))}), p -> double(features[p] != 0))"
-    return array_to_vector(F.concat(F.slice("features", 1, width), F.expr(flags)))
-
-
-def tree_rows(
-    training: TrainingSet, fit: int, classifies: bool = False, flagged: tuple[int, ...] = ()
-) -> DataFrame:
-    """One fit's rows for MLlib.
+class Trees(NamedTuple):
+    """Trees as arrays with one entry per node.
 
-    It looks for split points in a sample, which could miss a rare indicator. So indicators are
-    declared as categories, which can always be split. So are the flags that follow the features,
-    one for each ``flagged`` place.
-    """
-    # MLlib refuses a category with more values than there are rows.
-    indicators = training.indicators if training.sizes[fit] > 1 else ()
-    kinds, width = defaultdict(list), training.width + len(flagged)
-    for place in range(width):
-        is_binary = place in indicators or place >= training.width
-        kinds["binary" if is_binary else "numeric"].append({"idx": place})
-    layout = {"ml_attr": {"attrs": kinds, "num_attrs": width}}
-    return training.cached_rows.where(f"fit = {fit:d}").select(
-        _with_flags(training.width, flagged).alias("features", metadata=layout),
-        F.col("label").alias("label", metadata=_TWO_CLASSES if classifies else None),
-        "weight",
-    )
-
-
-@dataclass(frozen=True)
-class TreeModel:
-    """An MLlib model as a ``Scorer``. A classifier's score is its probability of class 1.
-
-    A regressor may have learned its labels as multiples of a ``unit``. The ``flagged`` places are
-    those that ``tree_rows`` was given.
+    A row goes from a node to its ``child``, or to the node after that if its bin of ``feature``
+    exceeds ``cut``. A leaf is its own child.
     """
 
-    model: JavaModel
-    unit: float = 1.0
-    flagged: tuple[int, ...] = ()
-
-    def transform(self, vectors: DataFrame) -> DataFrame:
-        """The rows with MLlib's output columns. Their ``features`` need not have the flags."""
-        if not self.flagged:
-            return self.model.transform(vectors)
-        features = _with_flags(self.model.numFeatures - len(self.flagged), self.flagged)
-        widened = (
-            vectors.withColumnRenamed("features", "_given")
-            .withColumn("features", vector_to_array("_given"))
-            .withColumn("features", features)
+    roots: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    depth: int
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The trees of all parts, in order."""
+        firsts = np.cumsum([0, *(len(part.child) for part in parts[:-1])]).tolist()
+        moved = (
+            part._replace(roots=part.roots + first, child=part.child + first)
+            for part, first in zip(parts, firsts, strict=True)
         )
-        scored = self.model.transform(widened).drop("features")
-        return scored.withColumnRenamed("_given", "features")
-
-    def __call__(self, vectors: DataFrame, name: str) -> DataFrame:
-        classifies = self.model.hasParam("probabilityCol")
-        score = vector_to_array("probability")[1] if classifies else F.col("prediction") * self.unit
-        return self.transform(vectors).select(*vectors.columns, score.alias(name))
-
-
-class FitByFit(Learner):
-    """A learner that trains each fit with Spark jobs of its own, on a view of the cached rows."""
-
-    @abstractmethod
-    def model(self, training: TrainingSet, fit: int = 0) -> Scorer:
-        """The model of one fit, which must have rows."""
-
-    def scorer(self, training: TrainingSet, fit: int = 0) -> Scorer:
-        """The model of one fit; without training rows, one that scores null."""
-        if fit in training.sizes:
-            return self.model(training, fit)
-        return lambda vectors, name: vectors.withColumn(name, F.lit(None).cast("double"))
-
-    def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
-        vectors = as_vectors(cases)
-
-        def predict_fit(fit: int) -> DataFrame:
-            scored = self.model(training, fit)(vectors.where(f"fit = {fit:d}"), "score")
-            # Scored apart, because in one plan every task would have to load every model.
-            return materialise(scored.drop("features"))
-
-        untrained = cases.where(~F.col("fit").isin(*training.sizes)).drop("features")
-        unscored = untrained.withColumn("score", F.lit(None).cast("double"))
-        scored = in_parallel(training.spark, predict_fit, training.sizes)
-        return reduce(DataFrame.union, scored, unscored)
+        *arrays, depths = zip(*moved, strict=True)
+        return cls(*map(np.concatenate, arrays), max(depths))
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree."""
+        node, starts = np.tile(self.roots, (len(bins), 1)), np.arange(len(bins)) * bins.shape[1]
+        for _ in range(self.depth):
+            own = bins.take(starts[:, None] + self.feature.take(node))
+            node = self.child.take(node) + (own > self.cut.take(node))
+        return node
+
+    def combined(self, bins: np.ndarray, combine: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """What ``combine`` makes of each row's values in all trees, for a few rows at a time."""
+        step = max(1, VISITS_AT_ONCE // len(self.roots))
+        chunks = (bins[start : start + step] for start in range(0, max(len(bins), 1), step))
+        return np.concatenate([combine(self.value[self.leaves(chunk)]) for chunk in chunks])
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        """The sum of each row's values."""
+        return self.combined(bins, lambda values: values.sum(axis=1))
+
+
+class Splits(NamedTuple):
+    """The best split of each open node. A ``gain`` of 0 means that there is none."""
+
+    gain: np.ndarray
+    choice: np.ndarray
+    cut: np.ndarray
+    left_mean: np.ndarray
+    right_mean: np.ndarray
+    mean: np.ndarray
+
+
+def _entropy(weight: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    ones, zeros = mean.clip(1e-300, 1), (1 - mean).clip(1e-300, 1)
+    return -weight * (ones * np.log(ones) + zeros * np.log(zeros))
+
+
+def _best_splits(impurity: str, _: slice, weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """``Splits`` as columns. Of equally good ones the first wins, cut midway through empty bins."""
+    n_nodes, n_cells = weights.shape
+    weight_to, amount_to = (own.reshape(-1, N_BINS).cumsum(1).ravel() for own in (weights, amounts))
+    best = np.zeros((n_nodes, len(Splits._fields)))
+    with np.errstate(invalid="ignore"):
+        best[:, -1] = amount_to[N_BINS - 1 :: n_cells] / weight_to[N_BINS - 1 :: n_cells]
+
+    filled = np.flatnonzero(weights.ravel() > 0)
+    ends = filled | N_BINS - 1
+    left, whole = weight_to[filled], weight_to[ends]
+    tried = np.flatnonzero(np.minimum(left, whole - left) > ROUNDING * whole)
+    if not len(tried):
+        return best
+    cell, left, whole = filled[tried], left[tried], whole[tried]
+    node, right = cell // n_cells, whole - left
+    left_mean = amount_to[cell] / left
+    right_mean = (amount_to[ends[tried]] - amount_to[cell]) / right
+    if impurity == "entropy":
+        before = _entropy(weight_to[N_BINS - 1 :: n_cells], best[:, -1])[node]
+        gain = (before - (_entropy(left, left_mean) + _entropy(right, right_mean))).clip(0)
+    else:
+        gain = left * right / whole * (left_mean - right_mean) ** 2
+    gain *= np.abs(left_mean - right_mean) > ROUNDING * np.abs(left_mean + right_mean)
+
+    highest = np.zeros(n_nodes)
+    np.maximum.at(highest, node, gain)
+    good = np.flatnonzero(gain >= highest[node] * (1 - ROUNDING))
+    won = good[np.diff(node[good], prepend=-1) > 0]
+    choice, cut = np.divmod((cell[won] + filled[tried[won] + 1] - 1) // 2 % n_cells, N_BINS)
+    best[node[won], :-1] = np.transpose([gain[won], choice, cut, left_mean[won], right_mean[won]])
+    return best
+
+
+class _Level(NamedTuple):
+    """How rows leave the open nodes. Each has two ``onward`` numbers, which are -1 for leaves."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    onward: np.ndarray
+
+
+def _histograms(
+    weigh: Weigh, levels: Sequence[_Level], choices: np.ndarray | None, rows: Rows
+) -> tuple[np.ndarray, ...]:
+    """Lead the rows down to the open nodes, and into a cell for each of those nodes' features."""
+    if rows.memo is None or rows.memo[0] is not weigh:
+        weights, targets = weigh(rows)
+        node, row = np.nonzero(weights)
+        rows.memo = weigh, 0, node, row, weights[node, row], weights[node, row] * targets[row]
+    _, n_passed, node, row, weight, amount = rows.memo
+    bins, width = rows.features, rows.features.shape[1]
+    for level in levels[n_passed:]:
+        goes_right = bins.take(row * width + level.feature[node]) > level.cut[node]
+        node = level.onward[2 * node + goes_right]
+        is_open = np.flatnonzero(node >= 0)
+        node, row, weight, amount = (own[is_open] for own in (node, row, weight, amount))
+    rows.memo = weigh, len(levels), node, row, weight, amount
+
+    if choices is None:
+        seen = bins.take(row, axis=0)
+    else:
+        seen = bins.take(choices.take(node, axis=0) + (row * width)[:, None])
+    n_choices = seen.shape[1]
+    cells = (node * (n_choices * N_BINS))[:, None] + np.arange(n_choices) * N_BINS
+    cells += seen
+    return cells.ravel(), weight.repeat(n_choices), amount.repeat(n_choices)
+
+
+def tree_tickets(seed: int, numbers: Sequence[int]) -> np.ndarray:
+    """The random number from which all chance in each of these trees follows."""
+    return scramble(scramble(np.array([seed]).view(np.uint64) + 1) + np.array(numbers, np.uint64))
+
+
+def _feature_choices(tickets: np.ndarray, width: int, n_choices: int) -> np.ndarray:
+    lots = scramble(tickets[:, None] ^ scramble(np.arange(1, width + 1, dtype=np.uint64)))
+    return lots.argsort(axis=1)[:, :n_choices].astype(np.int32)
+
+
+def grow(
+    weigh: Weigh,
+    width: int,
+    depth: int,
+    tickets: np.ndarray | None = None,
+    n_choices: int | None = None,
+    impurity: str = "variance",
+) -> Training[tuple[Trees, np.ndarray]]:
+    """One tree per ticket, and what each feature gained in each tree. Without tickets, one tree.
+
+    A node splits on the best of ``n_choices`` random features, by default of all. Its value is the
+    weighted mean of its targets; NaN if it has no weight, which only a root can lack.
+    """
+    if depth < 1:
+        raise ValueError("a tree needs a depth of at least 1")
+    tickets = np.zeros(1, np.uint64) if tickets is None else tickets
+    gains, owner = np.zeros((len(tickets), width)), np.arange(len(tickets))
+    open_nodes, n_nodes, levels, values, made = owner, len(tickets), [], [], []
+    while len(levels) < depth and len(open_nodes):
+        is_random = n_choices is not None and n_choices < width
+        choices = _feature_choices(tickets, width, n_choices) if is_random else None
+        answer = yield Tally(
+            len(open_nodes),
+            (n_choices if is_random else width) * N_BINS,
+            partial(_histograms, weigh, tuple(levels), choices),
+            partial(_best_splits, impurity),
+        )
+        best = Splits(*answer.T)
+        feature, cut = best.choice.astype(np.int64), best.cut.astype(np.uint8)
+        if is_random:
+            feature = choices[np.arange(len(feature)), feature]
+        split = np.flatnonzero(best.gain > 0)
+        np.add.at(gains, (owner[split], feature[split]), best.gain[split])
+
+        means = np.column_stack([best.left_mean, best.right_mean])[split].ravel()
+        children = n_nodes + np.arange(len(means))
+        values += [means] if levels else [best.mean, means]
+        made.append((open_nodes[split], feature[split], cut[split], children[::2]))
+        is_mixed = (means > 0) & (means < 1) | (impurity == "variance")
+        sides = (2 * split[:, None] + [0, 1]).ravel()[is_mixed]
+        onward = np.full(2 * len(open_nodes), -1)
+        onward[sides] = np.arange(len(sides))
+        levels.append(_Level(feature, cut, onward))
+        open_nodes, n_nodes, owner = children[is_mixed], n_nodes + len(means), owner[sides // 2]
+        tickets = scramble(tickets[sides // 2] + (1 + sides % 2).astype(np.uint64))
+
+    feature, cut = np.zeros(n_nodes, np.int32), np.full(n_nodes, LEAF_CUT, np.uint8)
+    child = np.arange(n_nodes, dtype=np.int32)
+    for nodes, *how in made:
+        feature[nodes], cut[nodes], child[nodes] = how
+    roots = np.arange(len(gains), dtype=np.int32)
+    return Trees(roots, feature, cut, child, np.concatenate(values), len(levels)), gains

@@ -1,7 +1,9 @@
 """Cross-validation and grid search, for several learners on the same folds."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -9,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import comparable
+from foldwise.models.scorers import ACCURACY, Scorer
 from foldwise.models.training import Learner, TrainingSet, stack
-from foldwise.operators.metrics import confusion_counts, with_metrics
 from foldwise.operators.sampling import consecutive_folds
 from foldwise.runtime import in_parallel, materialise
 
-# For each model, by name, the settings to try. All settings of a model are of one class.
+# For each model, by name, the settings to try. They compete, and may be of different classes.
 type Grids = Mapping[str, Sequence[Learner]]
 
 TRIALS = (
@@ -80,14 +82,35 @@ def decide(scored: DataFrame, learner: Learner) -> DataFrame:
     )
 
 
-def classify_with_grids(grids: Grids, training: TrainingSet, cases: DataFrame) -> DataFrame:
-    """Each case as decided by every setting, with ``model_name`` and ``setting_no``."""
+def predict_with_grids(
+    grids: Grids,
+    training: TrainingSet,
+    cases: DataFrame,
+    finish: Callable[[DataFrame, Learner], DataFrame] = lambda scored, learner: scored,
+) -> DataFrame:
+    """Each case with its ``score`` from every setting, named by ``model_name`` and ``setting_no``.
+
+    The settings of a model that are of one class share their passes. ``finish`` is applied to the
+    scores of each such family, and is told one of its learners.
+    """
+    families = defaultdict(list)
+    for name, settings in grids.items():
+        for number, setting in enumerate(settings):
+            families[name, type(setting)].append(number)
 
-    def classify_model(settings: Sequence[Learner]) -> DataFrame:
-        return decide(settings[0].predict_each(settings, training, cases), settings[0])
+    def predict(family: tuple[str, type[Learner]]) -> DataFrame:
+        (name, kind), numbers = family, families[family]
+        settings = [grids[name][number] for number in numbers]
+        scored = finish(kind.predict_each(settings, training, cases), settings[0])
+        renumbered = F.expr(f"array({', '.join(map(str, numbers))})[setting_no]")
+        return scored.withColumns({"setting_no": renumbered, "model_name": F.lit(name)})
 
-    decided = in_parallel(training.spark, classify_model, grids.values())
-    return stack(dict(zip(grids, decided, strict=True)), "model_name")
+    return reduce(DataFrame.unionByName, in_parallel(training.spark, predict, families))
+
+
+def classify_with_grids(grids: Grids, training: TrainingSet, cases: DataFrame) -> DataFrame:
+    """Each case as decided by every setting, with ``model_name`` and ``setting_no``."""
+    return predict_with_grids(grids, training, cases, decide)
 
 
 def classify(learners: Mapping[str, Learner], training: TrainingSet, cases: DataFrame) -> DataFrame:
@@ -108,21 +131,45 @@ def describe_settings(grids: Grids) -> Column:
     return F.map_from_arrays(F.lit(list(grids)), texts)[F.col("model_name")][F.col("setting_no")]
 
 
-def grid_scores(decided: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
-    """``mean_score`` and ``half_deviation`` of each setting over its fits, and which ``is_best``.
-
-    Every fit weighs the same, and the earlier setting wins a tie.
-    """
-    setting = [*by, "model_name", "setting_no"]
+def fold_scores(
+    predicted: DataFrame, scorers: Mapping[str, Scorer], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``score`` of each setting's ``prediction`` per fit and ``scorer``, from one aggregate."""
     scores = (
-        with_metrics(confusion_counts(decided, [*setting, "fit"]))
-        .groupBy(*setting)
-        .agg(F.avg(metric).alias("mean_score"), (F.stddev_pop(metric) / 2).alias("half_deviation"))
+        F.struct(
+            F.lit(name).alias("scorer"),
+            scorer.aggregate(F.col("prediction"), F.col("label")).cast("double").alias("score"),
+        )
+        for name, scorer in scorers.items()
     )
-    merit = Window.partitionBy(*by, "model_name").orderBy(
-        comparable("mean_score").desc(), "setting_no"
+    fits = [*by, "model_name", "setting_no", "fit"]
+    per_fit = predicted.groupBy(*fits).agg(F.array(*scores).alias("scores"))
+    return per_fit.select(*fits, F.inline("scores"))
+
+
+def rank_settings(
+    scores: DataFrame, scorers: Mapping[str, Scorer], by: Sequence[str] = ()
+) -> DataFrame:
+    """``mean_score`` and ``half_deviation`` of ``fold_scores``, and which setting ``is_best``.
+
+    Each scorer has its own winner per model, in its own direction. Every fit weighs the same, and
+    the earlier setting wins a tie. A mean that is null or NaN loses to every number.
+    """
+    higher = [name for name, scorer in scorers.items() if scorer.higher_is_better]
+    direction = F.when(F.col("scorer").isin(higher), 1).otherwise(-1)
+    merit = F.nanvl(direction * comparable("mean_score"), F.lit(None))
+    rivals = Window.partitionBy(*by, "scorer", "model_name").orderBy(merit.desc(), "setting_no")
+    return (
+        scores.groupBy(*by, "scorer", "model_name", "setting_no")
+        .agg(F.expr("avg(score) AS mean_score"), F.expr("stddev_pop(score) / 2 AS half_deviation"))
+        .withColumn("is_best", F.row_number().over(rivals) == 1)
     )
-    return scores.withColumn("is_best", F.row_number().over(merit) == 1)
+
+
+def grid_scores(predicted: DataFrame, scorer: Scorer, by: Sequence[str] = ()) -> DataFrame:
+    """``rank_settings`` by a single scorer."""
+    scorers = {"only": scorer}
+    return rank_settings(fold_scores(predicted, scorers, by), scorers, by).drop("scorer")
 
 
 def best_settings(scores: DataFrame) -> dict[str, int]:
@@ -134,7 +181,7 @@ def tune(grids: Grids, rows: DataFrame, n_folds: int) -> list[Trial]:
     """Every setting's accuracy in stratified cross-validation on the rows that have a label."""
     known = rows.where("label IS NOT NULL").select("id", "features", "label")
     folds = materialise(consecutive_folds(known, "id", n_folds, ["label"]))
-    scores = grid_scores(cross_validate(grids, folds, n_folds), "accuracy")
+    scores = grid_scores(cross_validate(grids, folds, n_folds), ACCURACY)
     return sorted(Trial(*row) for row in scores.select(*Trial._fields).collect())
 
 

@@ -1,7 +1,6 @@
 """Choosing how many boosted trees to use for a count."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from foldwise.functions.numeric import COMPARED_DECIMALS, clip_negative
 from foldwise.models import validation
 from foldwise.models.boosting import GradientBoosting, staged_scores
-from foldwise.models.trees import as_vectors
 from foldwise.operators.joins import GroupValues
 from foldwise.operators.metrics import rmsle
 from foldwise.operators.sampling import consecutive_folds
 from foldwise.plans.issues import features
-from foldwise.runtime import in_parallel, materialise, output_folder, small_table
+from foldwise.runtime import materialise, output_folder, small_table, spread
 from foldwise.sources.schemas import TARGETS
 from foldwise.sources.sinks import report, write_csv
 from foldwise.sources.tables import Inputs
@@ -32,8 +30,8 @@ def issue_tree_count_search(
 ) -> DataFrame:
     """Choose the number of boosted trees by cross-validation, and predict the test issues with it.
 
-    Each fold trains only the largest model, whose first trees are the smaller ones. Fewer trees
-    win a tie. With fewer training issues than folds, there are no rows.
+    All folds and the final fit train together, and only the largest model, whose first trees are
+    the smaller ones. Fewer trees win a tie. Fewer training issues than folds give no rows.
     """
     if target not in TARGETS:
         raise ValueError(f"unknown count {target!r}; choose from {', '.join(TARGETS)}")
@@ -42,23 +40,19 @@ def issue_tree_count_search(
     issues = features.with_compact_vector(features.read_features(spark, inputs))
     examples = issues.selectExpr("issue_id AS id", "features", f"num_{target} AS label", "is_test")
     folds = consecutive_folds(examples, "id", n_folds, among=~F.col("is_test"))
-    vectors = as_vectors(validation.by_own_fold(folds, n_folds))
-
-    def predict(fit: int, wanted: Sequence[int] = sizes) -> DataFrame:
-        model = GradientBoosting("squared", max(wanted), depth=3, seed=seed).model(training, fit)
-        staged = staged_scores(model, vectors.where(F.col("fit") == fit), wanted)
-        return materialise(staged.withColumn(name, clip_negative("score")).drop("features"))
-
     with validation.without_own_fold(folds, n_folds, with_final=True) as training:
         if training.sizes.get(n_folds, 0) < n_folds:
             schema = f"n_trees INT, fold INT, {name} DOUBLE, mean_rmsle DOUBLE, is_best BOOLEAN"
             return small_table(spark, [], f"issue_id BIGINT, {schema}")
-        held = reduce(DataFrame.union, in_parallel(spark, predict, range(n_folds)))
-        per_fold = held.groupBy("n_trees", "fold")
-        errors = materialise(per_fold.agg(rmsle(name, "label").alias("rmsle")))
-        means = errors.groupBy("n_trees").agg(F.avg("rmsle").alias("mean_rmsle"))
-        _, best = min((round(error, COMPARED_DECIMALS), size) for size, error in means.collect())
-        test = predict(n_folds, [best])
+        models = GradientBoosting("squared", max(sizes), depth=3, seed=seed).fit(training)
+
+    staged = staged_scores(models, spread(validation.by_own_fold(folds, n_folds), "id"), sizes)
+    staged = materialise(staged.withColumn(name, clip_negative("score")))
+    held = staged.where("NOT is_test")
+    errors = materialise(held.groupBy("n_trees", "fold").agg(rmsle(name, "label").alias("rmsle")))
+    means = errors.groupBy("n_trees").agg(F.avg("rmsle").alias("mean_rmsle"))
+    _, best = min((round(error, COMPARED_DECIMALS), size) for size, error in means.collect())
+    test = staged.where(f"is_test AND n_trees = {best}")
 
     report(errors, folder, "fold_errors")
     write_csv(test, folder, "predictions", {"id": "id", name: f"num_{target}"})

@@ -1,20 +1,17 @@
 """Models of the loss on a loan."""
 
-import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import assemble
-from foldwise.models.boosting import GradientBoosting
+from foldwise.models.boosting import BoostedTrees, GradientBoosting
 from foldwise.models.least_squares import LeastSquares
 from foldwise.models.moments import Moments, measure_moments, pooled
 from foldwise.models.training import TrainingSet, score_column
-from foldwise.models.trees import TreeModel, as_vectors
 from foldwise.operators.metrics import mean_absolute_error
 from foldwise.operators.sampling import consecutive_folds
 from foldwise.operators.scaling import VectorScaler
@@ -28,7 +25,7 @@ from foldwise.plans.loans.features import (
 from foldwise.plans.loans.ingest import parse_loans
 from foldwise.runtime import materialise, output_folder, small_table
 from foldwise.sources import csv_records
-from foldwise.sources.journal import Journal
+from foldwise.sources.model_store import ModelStore
 from foldwise.sources.sinks import report, store, write_csv
 from foldwise.sources.tables import Inputs, given_path
 
@@ -57,17 +54,24 @@ def loan_loss_prediction(
     return result
 
 
+class LossModel(NamedTuple):
+    """All that it takes to score a loan: its ``measures``, their fills and scaling, and trees."""
+
+    measures: Sequence[str]
+    scaler: VectorScaler
+    trees: BoostedTrees
+
+
 def store_loss_model(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Fit fill values, scaling and boosted trees, and store them as the folder's newest model."""
-    loans, models = read_loans(spark, inputs, folder), Journal(spark, f"{folder}/loss_model")
+    loans = read_loans(spark, inputs, folder)
     examples = as_examples(loans)
-    scaler, version = fit_scaler(examples), max(models.steps(), default=-1) + 1
+    scaler = fit_scaler(examples)
     with TrainingSet(examples.withColumn("features", scaler.standardise("features"))) as training:
         if not training.sizes:
             raise ValueError("there are no loans with a loss to fit the model to")
-        trees = f"trees-{uuid.uuid4().hex}"
-        LOSS_MODEL.model(training).model.save(f"{models.path(version)}/{trees}")
-    models.commit(version, trees=trees, measures=measures_of(loans), scaler=asdict(scaler))
+        model = LossModel(measures_of(loans), scaler, LOSS_MODEL.fit(training)[0])
+    ModelStore(spark, f"{folder}/loss_model").save(model)
 
 
 def loan_delivery_scoring(
@@ -82,22 +86,15 @@ def loan_delivery_scoring(
     folder, stored = output_folder(spark, output), given_path(inputs, "loss_model")
     if stored is None:
         store_loss_model(spark, inputs, folder)
-    models = Journal(spark, f"{stored or folder}/loss_model")
-    if not models.steps():
-        raise ValueError(f"{stored} holds no loss model")
-    version = models.steps()[-1]
-    note = models.note(version)
-    model = TreeModel(GBTRegressionModel.load(f"{models.path(version)}/{note['trees']}"))
+    model = ModelStore(spark, f"{stored or folder}/loss_model").load()
 
     records = csv_records.read_records(spark, inputs, ["loans"])
-    parsed = materialise(parse_loans(records, "id", [*note["measures"], "loss"]))
+    parsed = materialise(parse_loans(records, "id", [*model.measures, "loss"]))
     csv_records.quarantine_records(parsed, folder)
-    measures = VectorScaler(**note["scaler"]).standardise(assemble(*note["measures"], missing=None))
-    vectors = parsed.select("record_id", "status", "loan_id", "loss", measures.alias("features"))
+    measures = model.scaler.standardise(assemble(*model.measures, missing=None))
+    predicted = F.when(F.col("status") == "ok", score_column({0: model.trees}, measures, F.lit(0)))
     result = materialise(
-        model(as_vectors(vectors), "score")
-        .withColumn("predicted_loss", F.expr("IF(status = 'ok', score, NULL)"))
-        .drop("features", "score")
+        parsed.select("record_id", "status", "loan_id", "loss", predicted.alias("predicted_loss"))
     )
     error = mean_absolute_error("predicted_loss", "loss").alias("mae")
     report(result.agg(F.count("loss").alias("n_losses"), error), folder, "delivery_error")

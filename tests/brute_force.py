@@ -3,12 +3,15 @@
 import numpy as np
 
 
-def greedy_tree(features, targets, weights, depth):
-    """The fitted values of a regression tree that tries every split."""
+def greedy_tree(features, targets, weights, depth, leaf_value=None, by_entropy=False):
+    """The fitted values of a tree that tries every split; by default the means of its leaves."""
     fitted = np.zeros(len(targets))
 
     def merit(rows):
-        return (weights[rows] @ targets[rows]) ** 2 / weights[rows].sum()
+        ones, total = weights[rows] @ targets[rows], weights[rows].sum()
+        if by_entropy:
+            return sum(part * np.log(part / total) for part in (ones, total - ones) if part)
+        return ones**2 / total
 
     def grow(rows, levels):
         splits = [
@@ -21,6 +24,8 @@ def greedy_tree(features, targets, weights, depth):
         if gains and max(gains) > 0:
             for side in splits[np.argmax(gains)]:
                 grow(side, levels - 1)
+        elif leaf_value:
+            fitted[rows] = leaf_value(rows)
         else:
             fitted[rows] = np.average(targets[rows], weights=weights[rows])
 

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -147,3 +148,15 @@ def change_times(folder, pattern: str) -> dict[Path, int]:
     times = {path: path.stat().st_mtime_ns for path in Path(folder).glob(pattern)}
     assert times
     return times
+
+
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs the action starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

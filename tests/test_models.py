@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from foldwise.functions.vectors import unit_length
-from foldwise.models import formulas, margins, validation
+from foldwise.models import formulas, margins, tallies, validation
 from foldwise.models.adaboost import AdaBoostLinear, AdaBoostTrees
 from foldwise.models.boosting import GradientBoosting, staged_scores
 from foldwise.models.evolution import Evolution, Generation, depth_of
@@ -24,8 +24,7 @@ from foldwise.models.least_squares import (
 from foldwise.models.margins import KernelSvm, LinearSvm, Logistic
 from foldwise.models.moments import measure_moments
 from foldwise.models.simple import Majority, NaiveBayes, Neighbours
-from foldwise.models.training import TrainingSet
-from foldwise.models.trees import as_vectors
+from foldwise.models.training import TrainingSet, score_column
 from foldwise.models.validation import classify, grid
 from foldwise.operators.metrics import mean_absolute_error
 from foldwise.runtime import small_table
@@ -43,8 +42,13 @@ def fit_one(spark, learner, features=FEATURES, labels=LABELS):
         return learner.fit(training)[0]
 
 
-def scores_of(scorer, rows):
-    return to_pandas(scorer(as_vectors(rows), "score").drop("features"), "id").score.to_numpy()
+def scores_of(model, rows):
+    scored = rows.select("id", score_column({0: model}, fit=F.lit(0)).alias("score"))
+    return to_pandas(scored, "id").score.to_numpy()
+
+
+def predictions(learner, training, rows):
+    return to_pandas(learner.predict(training, rows.withColumn("fit", F.lit(0))), "id").score.values
 
 
 @pytest.mark.parametrize("n_partitions", [1, 7])
@@ -72,22 +76,22 @@ def test_folds_are_views_of_one_cache_that_survives_its_loss(spark):
 def test_training_leaves_nothing_cached(spark):
     spark.catalog.clearCache()
     with TrainingSet(examples(spark, FEATURES, LABELS)) as training:
-        GradientBoosting(n_trees=2, depth=1).model(training)
+        GradientBoosting(n_trees=2, depth=1).fit(training)
+        AdaBoostLinear(2).fit(training)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_boosting_and_its_stages_are_the_textbook_algorithm(spark):
-    stages = [brute_force.greedy_tree(FEATURES, LABELS, np.ones(400), 3)]
-    for _ in range(3):
-        slope = 2 * (LABELS - stages[-1])
+    stages = [np.full(400, LABELS.mean())]
+    for _ in range(4):
+        slope = LABELS - stages[-1]
         stages.append(stages[-1] + 0.1 * brute_force.greedy_tree(FEATURES, slope, np.ones(400), 3))
     rows = examples(spark, FEATURES, LABELS)
     with TrainingSet(rows) as training:
-        model = GradientBoosting(n_trees=4, depth=3).model(training)
-    assert scores_of(model, rows) == approx(stages[3])
-    staged = staged_scores(model, as_vectors(rows), [1, 2, 4]).drop("features")
-    staged = to_pandas(staged, "n_trees", "id").score.unstack()
-    assert staged.to_numpy() == approx(np.array(stages)[[0, 1, 3]])
+        models = GradientBoosting(n_trees=4, depth=3).fit(training)
+    assert scores_of(models[0], rows) == approx(stages[4])
+    staged = to_pandas(staged_scores(models, rows, [1, 2, 4]), "n_trees", "id").score.unstack()
+    assert staged.to_numpy() == approx(np.array(stages)[[1, 2, 4]])
 
 
 def test_a_rare_indicator_can_be_split_in_a_large_table(spark):
@@ -95,7 +99,7 @@ def test_a_rare_indicator_can_be_split_in_a_large_table(spark):
         "id", "array(double(id >= 3), double(id % 7)) AS features", "IF(id < 3, 100, 0) AS label"
     )
     with TrainingSet(rows) as training:
-        model = GradientBoosting(n_trees=1, depth=1).model(training)
+        model = GradientBoosting(n_trees=1, depth=1, learning_rate=1).fit(training)[0]
     assert scores_of(model, rows.where("id < 5")) == approx([100, 100, 100, 0, 0])
 
 
@@ -109,12 +113,12 @@ def test_a_rare_indicator_can_be_split_in_rows_of_unit_length(spark):
     stump = ForestClassifier(n_trees=1, depth=1, split_features="all")
     with TrainingSet(rows) as training:
         for learner in (stump, ForestRegressor(n_trees=1, depth=1), AdaBoostTrees(1, depth=1)):
-            assert scores_of(learner.model(training), cases) == expected
-        boosted = GradientBoosting(n_trees=1, depth=1).model(training)
+            assert predictions(learner, training, cases) == expected
+        boosted = GradientBoosting(n_trees=1, depth=1, learning_rate=1).fit(training)[0]
         assert feature_importances(stump, training, 3)[0] == approx([1, 0, 0])
     assert scores_of(boosted, cases) == expected
-    staged = staged_scores(boosted, as_vectors(cases), [1]).orderBy("id").collect()
-    assert [row.score for row in staged] == expected and len(staged[0].features) == 3
+    staged = staged_scores({0: boosted}, cases.withColumn("fit", F.lit(0)), [1])
+    assert [row.score for row in staged.orderBy("id").collect()] == expected
 
 
 def test_a_deep_forest_learns_a_rule_that_depth_six_cannot(spark):
@@ -123,7 +127,7 @@ def test_a_deep_forest_learns_a_rule_that_depth_six_cannot(spark):
 
     def held_out_accuracy(forest):
         with TrainingSet(rows.where("id < 2000")) as training:
-            p1 = scores_of(forest.model(training), rows.where("id >= 2000"))
+            p1 = predictions(forest, training, rows.where("id >= 2000"))
         return np.mean((p1 > 0.5) == bits[2000:].any(axis=1))
 
     assert held_out_accuracy(ForestClassifier(1, depth=6, split_features="all")) < 0.85
@@ -135,7 +139,7 @@ def test_adaboost_is_the_textbook_algorithm_and_stops_where_it_does(spark):
     expected, n_members = brute_force.adaboost(FEATURES, labels, 2, 30)
     rows = examples(spark, FEATURES, labels)
     with TrainingSet(rows) as training:
-        committee = AdaBoostTrees(30, depth=2).model(training)
+        committee = AdaBoostTrees(30, depth=2).fit(training)[0]
     assert 1 < len(committee.members) == n_members < 30
     assert scores_of(committee, rows) == approx(expected)
 
@@ -144,7 +148,7 @@ def test_adaboost_is_the_textbook_algorithm_and_stops_where_it_does(spark):
 def test_adaboost_stops_at_a_perfect_fit(spark, learner):
     rows = examples(spark, FEATURES, FEATURES[:, 0])
     with TrainingSet(rows) as training:
-        committee = learner.model(training)
+        committee = learner.fit(training)[0]
     assert len(committee.members) == 1
     assert scores_of(committee, rows) == approx(FEATURES[:, 0], abs=1e-9)
 
@@ -267,13 +271,9 @@ def test_breeding_keeps_to_the_depth_limit():
     assert max(map(depth_of, candidates)) == 5
 
 
-def test_remembering_nodes_leaves_a_forest_as_it_is(spark, monkeypatch):
-    features = "array(sin(id), cos(3 * id), sin(7 * id)) AS features"
-    rows = spark.range(300).selectExpr("0 AS fit", "id", features, "pmod(hash(id), 2) AS label")
-
-    def scores(large_forest):
-        monkeypatch.setattr("foldwise.models.forests.LARGE_FOREST", large_forest)
-        return sorted(ForestClassifier(n_trees=5, depth=12).predict(training, rows).collect())
-
-    with TrainingSet(rows) as training:
-        assert scores(5) == scores(6)
+@pytest.mark.parametrize("learner", [Logistic(10), LinearSvm(), KernelSvm(n_landmarks=16)])
+def test_newton_steps_are_the_same_in_one_task_and_in_passes(spark, monkeypatch, learner):
+    in_a_task = fit_one(spark, learner, FEATURES / 6, LABELS > 3)(FEATURES / 6)
+    monkeypatch.setattr(tallies, "TASK_VALUES", 0)
+    in_passes = fit_one(spark, learner, FEATURES / 6, LABELS > 3)(FEATURES / 6)
+    assert in_passes == approx(in_a_task, abs=1e-6)
