@@ -56,3 +56,50 @@ SELECT page_id, payload_bytes,
        true AS intact
 FROM payloads
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+words AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
+occurrences AS (
+    SELECT lang, unnest(w) AS phrase FROM words
+    UNION ALL
+    SELECT lang, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))
+    FROM words
+    UNION ALL
+    SELECT lang, unnest(list_transform(
+        range(1, len(w) - 1), lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2]))
+    FROM words
+),
+counts AS (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS w
+    FROM occurrences GROUP BY lang, phrase HAVING f >= 10
+),
+sizes AS (SELECT lang, sum(len(w))::BIGINT AS n FROM words GROUP BY lang),
+contained AS (
+    SELECT lang, unnest([w[1] || ' ' || w[2], w[2] || ' ' || w[3]]) AS phrase, f
+    FROM counts WHERE len(w) = 3
+),
+cuts AS (
+    SELECT lang, phrase, f AS a, w, unnest(range(1, len(w))) AS k
+    FROM counts c
+    WHERE NOT EXISTS (
+        FROM contained i WHERE i.lang = c.lang AND i.phrase = c.phrase AND 100 * i.f >= 50 * c.f)
+),
+scored AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(c.w[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(c.w[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang)
+QUALIFY rank <= 2000
+"""

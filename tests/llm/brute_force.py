@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections import Counter
 from itertools import combinations
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -91,3 +92,34 @@ def common_length(ours, theirs):
         for j, b in enumerate(theirs):
             table[i + 1][j + 1] = max(table[i][j] + (a == b), table[i][j + 1], table[i + 1][j])
     return table[-1][-1]
+
+
+def phrase_counts(rows, max_words):
+    """Counts by language and words; no words stand for all words of the language."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_ASCII_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts[lang, ()] += len(words)
+            for n in range(1, max_words + 1):
+                counts.update((lang, tuple(words[i : i + n])) for i in range(len(words) - n + 1))
+    return +counts
+
+
+def collocations(rows, max_words, min_count, percent, top):
+    counts, ranked = phrase_counts(rows, max_words), []
+    for lang in {lang for lang, _ in counts}:
+        f = {words: count for (own, words), count in counts.items() if own == lang}
+        candidates = {" ".join(w): w for w, a in f.items() if len(w) > 1 and a >= min_count}
+        scored = []
+        for phrase, words in candidates.items():
+            a = f[words]
+            longer = (w for p, w in candidates.items() if p != phrase and f" {phrase} " in f" {p} ")
+            if not any(100 * f[other] >= percent * a for other in longer):
+                cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+                score, _, *parts = min((10**6 * a * a // (x * y), k, x, y) for k, x, y in cuts)
+                scored.append((phrase, a, *parts, f[()], score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        ranked += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return sorted(ranked)
