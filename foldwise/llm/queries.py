@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from foldwise.llm import pieces, warc
 from foldwise.llm.attention import AttentionModel
 from foldwise.llm.chat import format_chats
+from foldwise.llm.collocations import find_collocations
 from foldwise.llm.decontamination import LONG_MATCH, find_leaks
 from foldwise.llm.exact_dedup import exact_duplicates
-from foldwise.llm.frames import or_empty
+from foldwise.llm.frames import constant, or_empty
 from foldwise.llm.main_text import extract_main_text
 from foldwise.llm.near_dedup import Similarity, near_duplicates
 from foldwise.llm.pii import find_personal_data, fit_tagger
 from foldwise.llm.pii_patterns import PATTERN_KINDS
 from foldwise.llm.quality import fit_quality, score_quality
 from foldwise.llm.sharding import assign_shards, write_shards
+from foldwise.llm.toxicity import fit_toxicity, score_toxicity
+from foldwise.llm.whitening import fit_whitening, quantise, whiten
 from foldwise.runtime import output_folder
 from foldwise.sources.tables import Inputs, given_path, table_path
 
-TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
+TABLES = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -159,6 +162,52 @@ def near_copies(
     return near_duplicates(docs, Similarity(shingle_words, percent)).drop("text_sha256")
 
 
+def phrase_collocations(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    max_words: int = 3,
+    min_count: int = 10,
+    absorbed_percent: int = 50,
+    top: int = 2000,
+) -> DataFrame:
+    """Rank the phrases of each language by how firmly their words belong together."""
+    docs = read(spark, inputs, "documents")
+    return find_collocations(docs, max_words, min_count, absorbed_percent, top)
+
+
+def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Score the toxicity of every document, with a fifth of the labels held out."""
+    docs, held_out = read(spark, inputs, "documents"), F.crc32(F.expr("string(doc_id)")) % 5 == 0
+    labels = read(spark, inputs, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "sentence_score",
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, inputs: Inputs, *, n_components: int = 4, scale: int = 256
+) -> DataFrame:
+    """Whiten every sound embedding, and give one row for each of its leading components."""
+    vectors = quantise(read(spark, inputs, "embeddings"), scale)
+    model = fit_whitening(vectors, n_components)
+    each = F.posexplode("whitened").alias("place", "value")
+    entries = whiten(vectors, model).select("vec_id", "deviation", each)
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "double"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -172,5 +221,8 @@ JOBS = {
         piece_ids,
         archived_pages,
         near_copies,
+        phrase_collocations,
+        toxicity_scores,
+        whitened_embeddings,
     )
 }

@@ -13,8 +13,9 @@ from tests.support import assert_same, run_sql
         ("exact_copies", sql.EXACT_COPIES),
         ("near_copies", sql.NEAR_COPIES),
         ("archived_pages", sql.ARCHIVED_PAGES),
+        ("phrase_collocations", sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["exact", "near", "archive"],
+    ids=["exact", "near", "archive", "phrases"],
 )
 def test_job_gives_what_its_sql_states(spark, sample, output, job, statement):
     cli.main([job, "--input", sample, "--output", output], queries.JOBS, queries.TABLES)
