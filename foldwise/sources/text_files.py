@@ -13,8 +13,6 @@ from foldwise.runtime import materialise, spread
 SPLIT = ["file_path", "file_block_start"]
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 ANY_FIELD = f'"{QUOTED_TEXT}"|[^",]*+'
-# A quote that is still open after this many lines is taken for a stray one.
-MAX_RECORD_LINES = 100_000
 LINES_PER_SLICE = 1_000_000
 
 
@@ -68,7 +66,7 @@ def _with_total_before(
     return placed.withColumn(name, combined).drop("_value", "_carried")
 
 
-def _continuations(lines: DataFrame) -> DataFrame:
+def _continuations(lines: DataFrame, max_record_lines: int | None) -> DataFrame:
     """``line_no`` and the ``record_no`` of its first line, for lines that continue a record.
 
     Whether a line begins inside quotes depends on all lines before it. But a line either settles
@@ -91,22 +89,27 @@ def _continuations(lines: DataFrame) -> DataFrame:
     ).withColumn("continues", F.expr("(settled + flips) % 2 = 1 AND NOT breaks"))
     scanned = _with_total_before(scanned, "record_no", F.max, "IF(continues, 0, line_no)")
     inside = materialise(scanned.where("continues").select("line_no", "record_no", "closes"))
-    closed = inside.where(f"closes AND line_no - record_no < {MAX_RECORD_LINES}")
+    closed = inside.where("closes")
+    if max_record_lines is not None:
+        closed = closed.where(f"line_no - record_no < {max_record_lines:d}")
     return lookup(inside, closed.select("record_no"), ["record_no"], "left_semi").drop("closes")
 
 
-def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_multiline_csv(
+    spark: SparkSession, path: str, max_record_lines: int | None = None
+) -> DataFrame:
     """``record_no`` and untouched ``text`` of every record of CSV files whose fields span lines.
 
     A quote opens only at the start of a field. If it is not validly closed, its line is a record of
     its own and reading resumes with the next, so a bad record never takes good ones with it. A
-    record has the number of its first line.
+    record has the number of its first line, and may have any number of lines. With
+    ``max_record_lines``, a quote that stays open for longer is taken for a stray one.
     """
     lines = _numbered(spark.read.text(path, lineSep="\n"), "value")
     lines = lines.withColumnRenamed("record_no", "line_no")
     text = r"array_join(sort_array(collect_list((line_no, text))).text, '\n')"
     return (
-        lines.join(_continuations(lines), "line_no", "left")
+        lines.join(_continuations(lines, max_record_lines), "line_no", "left")
         .groupBy(F.coalesce("record_no", "line_no").alias("record_no"))
         .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') AS text"))
     )

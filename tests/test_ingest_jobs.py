@@ -116,3 +116,11 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeat_changes_nothing(spark
         merged = issues.issue_delivery_upsert(spark, built, output)
         assert_same(merged, run_sql(built, issue_sql.MERGED_ISSUES))
     assert table.steps() == [0, 1]
+
+
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    records = ['1,"' + "line\n" * 100_001 + 'end"', '2,"two\nlines"']
+    (tmp_path / "long.csv").write_text("\n".join(records))
+    found = text_files.read_multiline_csv(spark, str(tmp_path)).collect()
+    assert [text for _, text in sorted(found)] == records
+    assert text_files.read_multiline_csv(spark, str(tmp_path), 1000).count() == 100_003
