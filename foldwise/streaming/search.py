@@ -23,6 +23,8 @@ from foldwise.streaming.sinks import UpsertTable, append_to, on_updates
 CLICKED_URL = [*PAGE, "url_id"]
 QUERY_URL = ["query_id", "url_id"]
 PAGES_PER_BUCKET = 1_000_000
+# Session ids rise with time. So many consecutive ones share a bucket.
+SESSION_SPAN = 1 << 16
 
 PAGE_KEY = "session_id BIGINT, serp_id BIGINT"
 CLICK_BUNDLES = f"{PAGE_KEY}, url_id BIGINT, time_passed_list ARRAY<BIGINT>"
@@ -122,10 +124,16 @@ def _bucket_count(spark: SparkSession, inputs: Inputs, folder: str, wanted: int
     layout = Journal(spark, f"{folder}/layout")
     if 0 not in layout:
         n_buckets = wanted or read_table(spark, inputs, "search_pages").count() // PAGES_PER_BUCKET
-        layout.commit(0, n_buckets=max(n_buckets, 1))
+        layout.commit(0, n_buckets=max(n_buckets, 1), key_span=SESSION_SPAN)
     return layout.note(0)["n_buckets"]
 
 
+def _page_table(spark: SparkSession, folder: str, name: str, schema: str) -> UpsertTable:
+    """A table by page, in the layout that the output started with."""
+    layout = Journal(spark, f"{folder}/layout").note(0)
+    return UpsertTable(spark, f"{folder}/{name}", schema, PAGE, **layout)
+
+
 def _page_queries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The query of each page of a known session."""
     pages = read_table(spark, inputs, "search_pages").select(*PAGE, "query_id").dropna()
@@ -149,8 +157,8 @@ def stream_click_entropy(
     """
     folder = output_folder(spark, output)
     n_buckets = _bucket_count(spark, inputs, folder, n_buckets)
-    pages = UpsertTable(spark, f"{folder}/page_queries", PAGE_QUERIES, PAGE, n_buckets)
-    clicked = UpsertTable(spark, f"{folder}/clicked_pages", PAGE_KEY, PAGE, n_buckets)
+    pages = _page_table(spark, folder, "page_queries", PAGE_QUERIES)
+    clicked = _page_table(spark, folder, "clicked_pages", PAGE_KEY)
     entropy = UpsertTable(spark, f"{folder}/entropy", ENTROPY, ["query_id"], n_buckets)
     # Step 0 holds the unclicked rows, so the counts are one step ahead of the batches.
     counts = UpsertTable(spark, f"{folder}/fact_counts", FACT_COUNTS, QUERY_URL, n_buckets)
@@ -237,8 +245,8 @@ def stream_rerank_pages(
     folder = output_folder(spark, output)
     n_buckets = _bucket_count(spark, inputs, folder, n_buckets)
     user_clicks = _stored_gated_clicks(spark, inputs, folder, threshold, n_buckets)
-    lines = UpsertTable(spark, f"{folder}/first_lines", FIRST_LINES, PAGE, n_buckets)
-    rankings = UpsertTable(spark, f"{folder}/rankings", RANKINGS, PAGE, n_buckets)
+    lines = _page_table(spark, folder, "first_lines", FIRST_LINES)
+    rankings = _page_table(spark, folder, "rankings", RANKINGS)
 
     def update(changed_lines: DataFrame, number: int) -> None:
         with cached(changed_lines):

@@ -31,16 +31,25 @@ class UpsertTable:
     A batch writes the rows that it changes, and readers take the newest row of each key. Steps are
     merged as a binary counter carries: every second takes in the one before, every fourth the three
     before, and so on. After n batches a reader opens log n steps, and a row has been written log n
-    times. Each step is cut into ``n_buckets`` by the first key; that number must never change.
+    times. Each step is cut into ``n_buckets`` by the first key. For ids that rise with time, a
+    ``key_span`` keeps so many consecutive ones in one bucket, so that a batch of recent ones reads
+    few. Neither number may ever change.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], n_buckets: int = 1
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        n_buckets: int = 1,
+        key_span: int | None = None,
     ):
         self._batches = Journal(spark, folder, f"{schema}, bucket INT", ["bucket"])
         self._keys = keys
         self._n_buckets = n_buckets
-        self._bucket = F.pmod(F.xxhash64(keys[0]), n_buckets).cast("int").alias("bucket")
+        together = F.expr(f"`{keys[0]}` div {key_span:d}") if key_span else keys[0]
+        self._bucket = F.pmod(F.xxhash64(together), n_buckets).cast("int").alias("bucket")
 
     def __contains__(self, number: int) -> bool:
         return number in self._batches

@@ -114,6 +114,14 @@ def test_a_batch_reads_few_steps_and_only_the_buckets_that_it_touches(spark, out
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", final_plan(touched))
 
 
+def test_a_wide_batch_of_recent_ids_reads_only_their_buckets(spark, output):
+    table = sinks.UpsertTable(spark, output, "id BIGINT, value BIGINT", ["id"], 16, key_span=1000)
+    table.upsert(spark.range(50_000).selectExpr("id", "-id AS value"), 0)
+    touched = table.read(touched_by=spark.range(49_100, 49_900))
+    assert touched.count() == 800
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", final_plan(touched))
+
+
 def test_a_replay_of_other_rows_into_the_same_output_is_refused(spark, built, empty, output):
     scoring.stream_classifier_metrics(spark, empty, output)
     with pytest.raises(ValueError, match="class_scores has changed"):
