@@ -2,16 +2,18 @@
 
 Lines that a longest common subsequence aligns with a neighbour's are template. Differencing cannot
 see surroundings that change with every page, such as adverts and comments, nor anything on a site's
-only page. So the markup's own marks count as well, and what remains is narrowed to one block.
+only page. So the markup's own marks count as well, and a block is chosen as the article's body.
+Unless the markup names that block, only scraps around it go: the page's own prose stays.
 """
 
+import re
 import zlib
 from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
 
-from foldwise.llm.html_lines import HEADINGS, Block, Page
+from foldwise.llm.html_lines import HEADINGS, Block, Line, Page
 
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 _MARKED = -1
@@ -19,6 +21,12 @@ _MARKED = -1
 TWIN_SHARE = 0.2
 # The share of a page's own text that its body must hold: by <article>, headline, or size alone.
 ARTICLE_SHARE, HEADLINE_SHARE, BULK_SHARE = 0.3, 0.5, 0.9
+# A line of so many characters outside links reads as prose, whatever its element.
+PROSE_CHARACTERS = 60
+# Wording by which a site addresses its readers.
+_NOTICE = re.compile(
+    r"\b(subscribe|newsletter|sign up|follow us|share this|cookies|advertisement|read more)\b", re.I
+)
 
 
 def line_hashes(page: Page) -> list[int]:
@@ -58,7 +66,8 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
 def _unmarked(page: Page) -> list[int]:
     """The lines outside furniture. Of a header outside an article, only top headings count.
 
-    A mark is void on a wrapper that holds the top heading and most of the text.
+    Not even those if another heading comes next, as they then name the site. A mark is void on a
+    wrapper that holds the top heading and most of the text.
     """
     sizes = [0, *accumulate(line.unlinked for line in page.lines)]
     tops = [0, *accumulate(line.block.tag == "h1" for line in page.lines)]
@@ -70,11 +79,14 @@ def _unmarked(page: Page) -> list[int]:
             furniture |= block.is_furniture
             header |= block.is_header and not article
         states[block] = furniture, header, article or block.tag == "article"
-    return [
-        place
-        for place, (_, _, block) in enumerate(page.lines)
-        if not (states[block][0] or states[block][1] and block.tag != "h1")
-    ]
+    kept, precedes_heading = [], False
+    for place, (_, _, block) in reversed(list(enumerate(page.lines))):
+        furniture, header, _ = states[block]
+        if not furniture and not header:
+            precedes_heading = block.tag in HEADINGS
+        if not furniture and (not header or block.tag == "h1" and not precedes_heading):
+            kept.append(place)
+    return kept[::-1]
 
 
 def _roles(page: Page, unmarked: list[int]) -> list[int]:
@@ -143,11 +155,38 @@ def _body(page: Page, own: list[int]) -> Block:
     return next(bulk, page.blocks[0]) if before[-1] else page.blocks[0]
 
 
+def _is_link(line: Line) -> bool:
+    return 5 * line.unlinked < len(line.text)
+
+
+def _further_prose(page: Page, own: list[int], body: Block) -> list[int]:
+    """The page's own prose outside the body, unless an element around it looks like furniture."""
+    is_suspect: dict[Block | None, bool] = {None: False}
+    for block in page.blocks:
+        holds_body = block.first <= body.first and body.end <= block.end
+        is_other = block.is_suspect or block.tag == "article"
+        is_suspect[block] = is_suspect[block.parent] or is_other and not holds_body
+
+    def is_prose(line: Line) -> bool:
+        reads_so = line.block.tag in _PROSE or line.unlinked >= PROSE_CHARACTERS
+        return reads_so and not _is_link(line) and not is_suspect[line.block]
+
+    outside = [place for place in own if not body.first <= place < body.end]
+    parts = {page.lines[place].block.parent for place in outside if is_prose(page.lines[place])}
+    # A part of the story keeps its lists and captions too, unless it is the whole page.
+    parts = {part for part in parts if part and (part.end <= body.first or part.first >= body.end)}
+    is_in_part: dict[Block | None, bool] = {None: False}
+    for block in page.blocks:
+        is_in_part[block] = (is_in_part[block.parent] or block in parts) and not is_suspect[block]
+    return [p for p in outside if is_prose(page.lines[p]) or is_in_part[page.lines[p].block]]
+
+
 def article_lines(page: Page, neighbours: Sequence[Sequence[int]]) -> tuple[list[str], int]:
     """The lines of the article, and how many lines were deleted as shared.
 
-    Two articles may quote the same sentence. So a shared line stays if it is ordinary prose of an
-    ``<article>``, or if it stands among the page's own lines and one of two neighbours lacks it.
+    Two articles may quote the same sentence. So a shared line stays if it stands among the page's
+    own lines and one of two neighbours lacks it. Ordinary prose of an ``<article>`` stays even if
+    all have it, unless it is worded like a notice.
     """
     hashes, unmarked = line_hashes(page), _unmarked(page)
     alignments = [{p - 1 for p in common_subsequence(hashes, theirs)} for theirs in neighbours]
@@ -163,17 +202,27 @@ def article_lines(page: Page, neighbours: Sequence[Sequence[int]]) -> tuple[list
         return block.parent, block.tag, block.classes
 
     own_styles = {style(page.lines[place].block) for place in own}
+    worded = [place for place in own if not _is_link(page.lines[place])] or [len(page.lines)]
 
-    def belongs(place: int) -> bool:
-        text, unlinked, block = page.lines[place]
-        if 5 * unlinked < len(text) and (block.tag not in _PROSE or body.tag in ("", "body")):
+    def is_menu(place: int) -> bool:
+        """Whether a line is a bare link before the text, or after it and outside any body."""
+        line = page.lines[place]
+        if body.tag == "article" or not _is_link(line) or worded[0] < place < worded[-1]:
             return False
+        return body.tag in ("", "body") or place < worded[0] and line.block.tag not in _PROSE
+
+    def belongs(place: int) -> bool:
+        text, _, block = line = page.lines[place]
         if place not in shared:
-            return True
-        if body.tag == "article":
+            return not is_menu(place)
+        if _is_link(line) and block.tag not in _PROSE:
+            return False
+        if body.tag == "article" and (place in disputed or not _NOTICE.search(text)):
             plain = block.tag in _PROSE and not block.classes and block.parent is body
             return plain or block.tag == "h1" or style(block) in own_styles
         return is_tight and place in disputed and (block.tag == "h1" or style(block) in own_styles)
 
     kept = [place for place in unmarked if body.first <= place < body.end and belongs(place)]
+    if body.tag not in ("article", "main"):
+        kept = sorted(kept + _further_prose(page, own, body))
     return [page.lines[place].text for place in kept], len(shared.difference(kept))

@@ -27,6 +27,12 @@ _FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = frozenset(("header", "masthead"))
+# Words for place and form, which leave such a name its meaning: "site-footer", "share-buttons".
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form global icons inner item "
+    "left link links list main outer page panel posts primary right secondary section signup site "
+    "slot stories top unit wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -41,7 +47,10 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element that holds the lines from ``first`` up to ``end``."""
+    """An element that holds the lines from ``first`` up to ``end``.
+
+    It ``is_furniture`` if a whole name of it says so, and ``is_suspect`` if a part of one does.
+    """
 
     tag: str
     classes: str
@@ -50,6 +59,7 @@ class Block:
     is_header: bool
     first: int
     end: int = 0
+    is_suspect: bool = False
 
 
 class Line(NamedTuple):
@@ -60,19 +70,31 @@ class Line(NamedTuple):
     block: Block
 
 
+def _names_only(names: list[set[str]], marks: frozenset[str]) -> bool:
+    return any(words & marks and words <= marks | _NEUTRAL_WORDS for words in names)
+
+
 @lru_cache(maxsize=4096)
-def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's classes, and whether it is hidden, furniture and a header."""
+def _marks(attributes: str, is_heading: bool) -> tuple[str, bool, bool, bool, bool]:
+    """An element's classes, and whether it is hidden, suspect, furniture and a header.
+
+    The id of a heading repeats its words, and is no mark.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    telling = ("class", "role") if is_heading else ("class", "id", "role")
+    names = [
+        {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        for attribute in telling
+        for name in values.get(attribute, "").split()
+    ]
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE_STYLE.search(values.get("style", "").lower()))
     )
-    marked = bool(words & _FURNITURE_WORDS), bool(words & _HEADER_WORDS)
-    return values.get("class", ""), hidden, *marked
+    suspect = any(words & (_FURNITURE_WORDS | _HEADER_WORDS) for words in names)
+    marked = _names_only(names, _FURNITURE_WORDS), _names_only(names, _HEADER_WORDS)
+    return values.get("class", ""), hidden, suspect, *marked
 
 
 @dataclass
@@ -113,8 +135,8 @@ class _Reader:
             if tag in ("br", "hr"):
                 self.end_line()
             return
-        is_whole_page = tag in ("html", "body")
-        classes, hidden, is_furniture, is_header = _marks("" if is_whole_page else attributes)
+        own = "" if tag in ("html", "body") else attributes
+        classes, hidden, is_suspect, is_furniture, is_header = _marks(own, tag in HEADINGS)
         block = None
         if tag in _BLOCKS:
             inner = self._block.tag
@@ -123,6 +145,7 @@ class _Reader:
         if tag in _BLOCKS or is_furniture and not self._pieces and not self._depths["pre"]:
             self.end_line()
             block = Block(tag, classes, self._block, is_furniture, is_header, len(self.page.lines))
+            block.is_suspect = is_suspect
             block.is_furniture |= tag in _FURNITURE_TAGS
             block.is_header |= tag == "header"
             self.page.blocks.append(block)

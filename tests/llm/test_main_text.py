@@ -1,6 +1,7 @@
 """Page differencing on made-up sites."""
 
 import html
+import random
 import re
 
 import pytest
@@ -66,6 +67,60 @@ def test_a_lone_page_is_judged_by_its_markup(markup, lines):
     assert extracted(markup) == lines
 
 
+SITE = "<header><h1>site</h1></header>"
+STORY = "<h2>head</h2><p>one</p><p>two</p>"
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f'{SITE}<article class="post category-social">{STORY}</article><p class=share-buttons>x',
+        f'{SITE}<div class="content has-sidebar">{STORY}</div><div id=left_sidebar><p>x</div>',
+        "<article><h1>head</h1><section id=related-work><p>one</section><p>two</article>",
+        "<article><h1>head</h1><h2 id=social-policy>one</h2><h2 id=comments>two</h2></article>",
+        "<article><h1>head</h1><ul><li><a>one</a></ul><table><td><a>two</a></table></article>",
+        "<ul><li><a>x</a></ul><div><h1>head</h1><p>one<ul><li><a>two</a></ul></div>",
+        "<div><h1>head</h1><p>one</div><div><p>two</div><div class=ad-leaderboard><p>x</div>",
+    ],
+    ids=["category", "wrapper", "section", "headings", "links", "list", "siblings"],
+)
+def test_names_links_and_size_cost_an_article_no_text(markup):
+    assert extracted(markup) == ["head", "one", "two"]
+
+
+def test_the_short_part_of_a_story_stays_whole():
+    markup = f"<div><p>{prose(0, 500)}<p>{prose(1, 500)}</div><div><p>the end<ul><li>a</ul></div>"
+    assert extracted(markup) == [prose(0, 500), prose(1, 500), "the end", "a"]
+
+
+def test_a_notice_inside_an_article_goes_only_if_the_neighbours_have_it():
+    def page(own, notice="Subscribe to our newsletter"):
+        return f"<article><h1>{own}</h1><p>{prose(own, 30)}<p>{notice}</article>"
+
+    assert extracted(page("b"), page("a"), page("c")) == ["b", prose("b", 30)]
+    assert len(extracted(page("b"), page("a", "other"), page("c", "words"))) == 3
+
+
+def test_pairing_and_deletion_are_those_of_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "WINDOW_PAGES", 4)
+    chance, sites = random.Random(0), {host: {} for host in ("a.example", "b.example", "c.example")}
+    for number in range(90):
+        # Each page has some of its host's template lines, so it matters who its neighbours are.
+        template = [prose(f"template-{n}", 15) for n in range(8) if chance.random() < 0.4]
+        lines = [*template[:2], prose(number, 60), prose(1000 + number, 60), *template[2:]]
+        sites[chance.choice(list(sites))][f"/{chance.random()}"] = number, lines
+    rows, expected = [], {}
+    for host, site in sites.items():
+        paths = sorted(site)
+        for place, path in enumerate(paths):
+            (number, lines), others = site[path], paths[max(place - 1, 0) : place + 2]
+            shared = {line for other in others if other != path for line in site[other][1]}
+            expected[number] = "\n".join(line for line in lines if line not in shared)
+            rows.append((number, f"https://{host}{path}", "".join(f"<p>{x}" for x in lines)))
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert dict(found.collect()) == expected
+
+
 def test_an_article_keeps_a_shared_sentence_but_not_a_shared_box():
     def page(own):
         return f"<p>menu<article><h1>news</h1><p>{own}<p>a quote<div class=x>tell us</article>"
