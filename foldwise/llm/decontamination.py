@@ -6,6 +6,9 @@ has leaked if the tiles cover enough of it, or if one of them is too long to be
 
 Texts are read once and never shuffled. A bitmap of bounded size over the benchmark's seeds reduces
 each document to the few words that could be part of a tile, and only those travel on.
+
+Many items share an instruction that is long enough to be a leak of each. Their common part is tiled
+once, as a template, and a document meets such an item itself only through the item's own words.
 """
 
 import unicodedata
@@ -32,9 +35,10 @@ STOCK_PHRASE_ITEMS = 8
 _FRAGMENTS = (
     "doc_id long, digest binary, doc_words array<long>, places array<long>, seeds array<long>"
 )
+_TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 _TILED = (
-    "digest binary, item_id long, enough long, covered long, coverage double, "
-    "tiles array<struct<item_start: int, doc_start: int, length: int>>"
+    "digest binary, item_id long, template long, is_template boolean, enough long, covered long, "
+    f"coverage double, tiles {_TILES}"
 )
 
 
@@ -90,22 +94,83 @@ def _fragments(batch: pa.RecordBatch, sieve: Broadcast, min_match: int) -> Colum
     }
 
 
+def _seed_rows(items: DataFrame) -> DataFrame:
+    """One row per seed and ``place``. A template has only the seeds within its ``stock`` words."""
+    each = F.posexplode("seeds").alias("place", "seed")
+    is_member = F.expr("template IS NOT NULL AND stock IS NULL AS is_member")
+    return items.select("item", "needed", is_member, each).where("seed IS NOT NULL")
+
+
+def _stock_seeds(seeds: DataFrame) -> DataFrame:
+    spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    return lookup(seeds, spread.where(F.col("items") > STOCK_PHRASE_ITEMS), ["seed"], "inner")
+
+
+def _with_templates(items: DataFrame, min_match: int) -> DataFrame:
+    """The items with their ``template``, if any, and one more row for each template.
+
+    Items have a template if their stock phrases alone could make a leak, and many have just the
+    same ones. Its row is that of its shortest item, with the places of those phrases as ``stock``.
+    """
+    wording = "transform(stock, (word, n) -> (item_words[word], word - get(stock, n - 1) > 1))"
+    stock = f"array_distinct(flatten(transform(starts, p -> sequence(p, p + {min_match - 1}))))"
+    worded = (
+        _stock_seeds(_seed_rows(items))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_set("place")).alias("starts"))
+        .join(items, "item")
+        .withColumn("stock", F.expr(stock))
+        .where("size(stock) >= needed")
+    )
+    worded = stage(worded.withColumn("template", F.expr(f"xxhash64({wording})")))
+    if worded.isEmpty():
+        return items
+    stock_seeds = "transform(seeds, (seed, place) -> IF(array_contains(starts, place), seed, NULL))"
+    shortest = F.min_by(F.struct("*"), F.struct(F.size("item_words"), "item_id", "item_words"))
+    templates = (
+        worded.groupBy("template")
+        .agg(F.count("*").alias("n_items"), shortest.alias("shortest"))
+        .where(F.col("n_items") > STOCK_PHRASE_ITEMS)
+        .select("shortest.*")
+        .withColumns({"seeds": F.expr(stock_seeds), "item": -1 - F.col("item")})
+    )
+    members = worded.select("item", "template").join(templates.select("template"), "template")
+    classed = items.drop("template").join(members, "item", "left")
+    return stage(classed.unionByName(templates.drop("starts")))
+
+
+def _items(benchmark: DataFrame, min_match: int, percent: int, long_match: int) -> DataFrame:
+    """The distinct items and their templates, with the covered words that are ``enough``."""
+    if min(min_match, long_match) < 1 or not 0 < percent <= 100:
+        raise ValueError("long_match and min_match must be positive, and percent 1 to 100")
+    listed = benchmark.select(benchmark["item_id"].cast("long"), or_empty("text")).distinct()
+    schema = "item_id long, item_words array<long>, seeds array<long>"
+    items = stage(
+        map_batches(listed, partial(_item_words, min_match=min_match), schema)
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("enough", F.expr(f"(size(item_words) * {percent}L + 99) div 100"))
+        .withColumn("needed", F.least("enough", F.lit(long_match)))
+        .selectExpr("*", "bigint(NULL) AS template", "CAST(NULL AS ARRAY<INT>) AS stock")
+    )
+    return _with_templates(items, min_match)
+
+
 def _probes(seeds: DataFrame, min_match: int) -> DataFrame:
     """The seeds by which each item is looked up, and how many of its words are ``unprobed``.
 
     A stock phrase would pair many items with many documents. Fewer words than an item ``needed``
     cannot make a leak alone, so that many of its commonest words need no seeds, and none is missed.
+    Nor do any stock words that a template stands for.
     """
-    spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
-    stock = lookup(seeds, spread.where(F.col("items") > STOCK_PHRASE_ITEMS), ["seed"], "inner")
+    stock = _stock_seeds(seeds)
     seed_words = F.sequence("place", F.col("place") + (min_match - 1))
     commonest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("items"), "word"))
     skipped = (
         stock.withColumn("word", F.explode(seed_words))
-        .groupBy("item", "needed", "word")
+        .groupBy("item", "needed", "is_member", "word")
         .agg(F.max("items").alias("items"))
         .withColumn("order", commonest)
-        .where("`order` < needed")
+        .where("`order` < needed OR is_member")
         .groupBy("item")
         .agg(F.collect_list("word").alias("skipped"))
     )
@@ -115,35 +180,28 @@ def _probes(seeds: DataFrame, min_match: int) -> DataFrame:
 
 
 def _tile(batch: pa.RecordBatch, min_match: int) -> Columns:
-    found = []
-    sides = batch.select(["item_words", "doc_words", "places"])
+    found, known = [], {}
+    sides = batch.select(["item_words", "stock", "doc_words", "places"])
     columns = (column.to_numpy(zero_copy_only=False) for column in sides.columns)
-    for item, words, places in zip(*columns, strict=True):
-        # A word that matches nothing stands in for each stretch that the sieve took out.
+    for item, stock, words, places in zip(*columns, strict=True):
+        # Words that match nothing stand in for what the sieve took out, or a template lacks.
+        if stock is not None:
+            item = np.where(np.isin(np.arange(len(item)), stock), item, 1)
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
         words, places = np.insert(words, gaps, 0), np.insert(places, gaps, -1)
-        tiles = greedy_tiles(item.view(np.uint64), words.view(np.uint64), min_match)
-        found.append(sorted(t._replace(doc_start=int(places[t.doc_start])) for t in tiles))
+        if (pair := (item.tobytes(), words.tobytes())) not in known:
+            known[pair] = greedy_tiles(item.view(np.uint64), words.view(np.uint64), min_match)
+        found.append(sorted(t._replace(doc_start=int(places[t.doc_start])) for t in known[pair]))
     covered = np.array([sum(tile.length for tile in tiles) for tiles in found])
     coverage = covered / batch["item_words"].value_lengths().to_numpy()
     return {"tiles": found, "covered": covered, "coverage": coverage}
 
 
 def _scan(
-    docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int, long_match: int
+    docs: DataFrame, items: DataFrame, min_match: int, long_match: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of every row's text, and the leaks in each distinct text."""
-    if min(min_match, long_match) < 1 or not 0 < percent <= 100:
-        raise ValueError("long_match and min_match must be positive, and percent 1 to 100")
-    listed = benchmark.select(benchmark["item_id"].cast("long"), or_empty("text")).distinct()
-    schema = "item_id long, item_words array<long>, seeds array<long>"
-    items = stage(
-        map_batches(listed, partial(_item_words, min_match=min_match), schema)
-        .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("enough", F.expr(f"(size(item_words) * {percent}L + 99) div 100"))
-        .withColumn("needed", F.least("enough", F.lit(long_match)))
-    )
-    seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
+    """The ``digest`` of every row's text, and the items and templates in each distinct text."""
+    seeds = _seed_rows(items)
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(seeds))
 
     texts = document_texts(docs).withColumn("digest", digest("text"))
@@ -159,11 +217,49 @@ def _scan(
         .agg((F.sum("count") * min_match).alias("within_reach"))
         .where("unprobed + within_reach >= needed")
         .join(fragments.drop("seeds"), "digest")
-        .join(items.select("item", "item_id", "item_words", "enough"), "item")
+        .join(items.drop("seeds", "needed"), "item")
+        .withColumn("is_template", F.isnotnull("stock"))
     )
     tiled = map_batches(pairs, partial(_tile, min_match=min_match), _TILED)
-    leaks = tiled.where(f"covered >= enough OR array_max(tiles.length) >= {long_match:d}")
-    return scanned.select("doc_id", "digest"), leaks
+    quoted = tiled.withColumn("is_quoted", F.exists("tiles", lambda t: t.length >= long_match))
+    return scanned.select("doc_id", "digest"), quoted.where("covered >= enough OR is_quoted")
+
+
+def _per_text(leaks: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``digest``: its ``leaks``, its ``stock_leaks`` and the ``n_items`` in either."""
+    members = items.where("template IS NOT NULL AND stock IS NULL")
+    by_length = members.groupBy("template", "enough").count().groupBy("template")
+    sizes = by_length.agg(F.collect_list(F.struct("enough", "count")).alias("sizes"))
+    reached = "aggregate(sizes, 0L, (n, s) -> n + IF(is_quoted OR s.enough <= covered, s.count, 0))"
+    stock = f"template, {reached} AS n_items, covered, is_quoted, coverage, tiles"
+    gathered = (
+        lookup(leaks, sizes, ["template"])
+        .groupBy("digest")
+        .agg(
+            F.expr("collect_list(IF(is_template, NULL, (item_id, coverage, tiles))) AS leaks"),
+            F.expr("collect_list(IF(is_template, NULL, (template, enough))) AS listed"),
+            F.expr(f"collect_list(IF(is_template, ({stock}), NULL)) AS stock_leaks"),
+        )
+    )
+    further = """filter(listed, item -> NOT exists(stock_leaks, own ->
+        own.template <=> item.template AND (own.is_quoted OR item.enough <= own.covered)))"""
+    return gathered.selectExpr(
+        "digest",
+        f"aggregate(stock_leaks, bigint(size({further})), (n, own) -> n + own.n_items) AS n_items",
+        *(f"sort_array({name}) AS {name}" for name in ("leaks", "stock_leaks")),
+    )
+
+
+def template_items(
+    benchmark: DataFrame, min_match: int = 4, percent: int = 50, long_match: int = LONG_MATCH
+) -> DataFrame:
+    """``template``, ``item_id`` and ``enough`` of the items that ``stock_leaks`` stand for.
+
+    A stock leak is a leak of such an item if it ``is_quoted``, or has ``covered`` enough words.
+    """
+    items = _items(benchmark, min_match, percent, long_match)
+    members = items.where("template IS NOT NULL AND stock IS NULL")
+    return members.select("template", "item_id", "enough")
 
 
 def find_leaks(
@@ -173,27 +269,36 @@ def find_leaks(
     percent: int = 50,
     long_match: int = LONG_MATCH,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items``, ``coverage`` and ``leaks``.
+    """For every row: ``doc_id``, ``contaminated``, ``n_items``, ``coverage`` and what has leaked.
 
     An item (``item_id``, ``text``) has leaked into a document if tiles of at least ``min_match``
     words cover ``percent`` of its words, or if one tile has ``long_match`` words. Case, punctuation
     and spacing are ignored. ``leaks`` lists each such item with its coverage and its tiles, whose
     starts count words from 0. The document's ``coverage`` is the highest among them, or 0.
 
-    Null texts are empty. A document or item with fewer than ``min_match`` words matches nothing.
-    Rows are judged by their text alone, so ids may be null or repeated; a repeated item counts
-    once. With an empty benchmark all documents are clean, and no documents give no rows.
+    Items that leak by a phrase which many of them share are not listed one by one. ``stock_leaks``
+    has their template and their number, and ``template_items`` names them. ``stock_only`` says that
+    nothing else has leaked.
+
+    Null texts are empty. A document or item with fewer than ``min_match`` words matches nothing, as
+    so few words occur anywhere; ``n_unchecked_items`` counts those items, and a lower ``min_match``
+    finds them. Rows are judged by their text alone, so ids may be null or repeated and other
+    columns are ignored; a repeated item counts once. A very long text is read whole, in memory that
+    grows with it. With an empty benchmark all documents are clean, and no documents give no rows.
     """
-    rows, leaks = _scan(docs, benchmark, min_match, percent, long_match)
-    leak = F.struct("item_id", "coverage", "tiles")
-    by_text = leaks.groupBy("digest").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    found = F.nvl("leaks", F.array())
-    return lookup(rows, by_text, ["digest"]).select(
+    items = _items(benchmark, min_match, percent, long_match)
+    n_unchecked = items.where(F.size("item_words").between(1, min_match - 1)).count()
+    rows, leaks = _scan(docs, items, min_match, long_match)
+    listed, stock = (F.nvl(name, F.array()) for name in ("leaks", "stock_leaks"))
+    return lookup(rows, _per_text(leaks, items), ["digest"]).select(
         "doc_id",
-        F.isnotnull("leaks").alias("contaminated"),
-        F.size(found).alias("n_items"),
-        F.zeroifnull(F.array_max("leaks.coverage")).alias("coverage"),
-        found.alias("leaks"),
+        F.isnotnull("n_items").alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.zeroifnull(F.array_max(F.concat(listed.coverage, stock.coverage))).alias("coverage"),
+        listed.alias("leaks"),
+        stock.alias("stock_leaks"),
+        ((F.size(stock) > 0) & (F.size(listed) == 0)).alias("stock_only"),
+        F.lit(n_unchecked).alias("n_unchecked_items"),
     )
 
 
@@ -205,6 +310,6 @@ def drop_contaminated(
     long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    _, leaks = _scan(docs, benchmark, min_match, percent, long_match)
+    _, leaks = _scan(docs, _items(benchmark, min_match, percent, long_match), min_match, long_match)
     leaking = stage(leaks.select("digest").distinct())
     return join_keys(docs, leaking, {"digest": digest(or_empty("text"))}, "left_anti")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwise.llm import decontamination
-from foldwise.llm.decontamination import drop_contaminated, find_leaks
+from foldwise.llm.decontamination import drop_contaminated, find_leaks, template_items
 from foldwise.llm.tiling import greedy_tiles
 from foldwise.llm.words import mix
 from foldwise.runtime import small_table
@@ -20,6 +20,16 @@ def benchmark(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "item_id BIGINT, text STRING"))
 
 
+def linked(row, members):
+    """The ids of all items that have leaked into a document."""
+    return {leak.item_id for leak in row.leaks} | {
+        member.item_id
+        for leak in row.stock_leaks
+        for member in members
+        if member.template == leak.template and (leak.is_quoted or member.enough <= leak.covered)
+    }
+
+
 @settings(deadline=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 4))
 def test_tiles_are_those_of_plain_greedy_tiling(item, doc, min_match):
@@ -38,7 +48,7 @@ def test_reordered_and_reformatted_items_are_found_and_clean_texts_are_not(spark
     rows += [(12, " ".join(item[:10] + item[20:30]))]
     items = [(70, whole), (70, whole), (71, None), (72, "too short"), (None, "never seen at all")]
     found = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and {row.n_unchecked_items for row in found} == {1}
     leaks = {row.doc_id: row for row in found if row.contaminated}
     coverages = {1: 1, 2: 1, 3: 0.5, 4: 19 / 40, 9: 1, 12: 0.5, None: 1}
     assert {i: row.coverage for i, row in leaks.items()} == coverages
@@ -75,10 +85,34 @@ def test_stock_phrases_and_a_full_sieve_lose_no_leak(spark, monkeypatch, long_ma
     tables = [[(n, " ".join(own)) for n, own in side.items()] for side in (docs, items)]
     sides = documents(spark, tables[0]), benchmark(spark, tables[1])
     found = find_leaks(*sides, long_match=long_match).collect()
-    assert {(row.doc_id, leak.item_id) for row in found for leak in row.leaks} == expected
+    members = template_items(sides[1], long_match=long_match).collect()
+    assert {(row.doc_id, item_id) for row in found for item_id in linked(row, members)} == expected
+    assert all(row.n_items == len(linked(row, members)) for row in found) and members
     assert 24 < len(expected) < 24 * 24
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
     found = find_leaks(documents(spark, [(1, "a b c d e")]), benchmark(spark, []))
-    assert found.collect() == [(1, False, 0, 0, [])]
+    assert found.collect() == [(1, False, 0, 0, [], [], False, 0)]
+    assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).collect() == []
+
+
+def test_an_instruction_in_every_item_and_document_gives_linear_rows(spark):
+    instruction, n = " ".join(words(7, 16)), 2000
+    questions = [" ".join(f"q{number}w{word}" for word in range(20)) for number in range(n)]
+    items = [(number, f"{instruction} {own}") for number, own in enumerate(questions)]
+    docs = [(number, f"d{number} {instruction} then") for number in range(1, n)]
+    sides = documents(spark, [(0, items[5][1]), *docs]), benchmark(spark, items)
+    first, *others = sorted(find_leaks(*sides).collect())
+    assert (first.n_items, first.coverage, first.stock_only) == (n, 1, False)
+    assert [leak.item_id for leak in first.leaks] == [5]
+    shapes = {(r.n_items, len(r.leaks), len(r.stock_leaks), r.stock_only) for r in others}
+    assert len(others) == n - 1 and shapes == {(n, 0, 1, True)}
+    assert linked(others[0], template_items(sides[1]).collect()) == set(range(n))
+
+
+def test_a_lower_min_match_finds_the_items_that_are_too_short(spark):
+    docs = documents(spark, [(1, "so too short"), (2, "short too")])
+    sides = docs, benchmark(spark, [(7, "too short")])
+    found = find_leaks(*sides, min_match=2).select("doc_id", "contaminated", "n_unchecked_items")
+    assert sorted(found.collect()) == [(1, True, 0), (2, False, 0)]
