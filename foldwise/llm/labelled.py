@@ -9,10 +9,11 @@ from foldwise.runtime import small_table
 MAX_SAMPLE_DOCUMENTS = 500_000
 
 
-def label_means(labels: DataFrame) -> DataFrame:
-    """One ``label`` per ``doc_id``: the mean of those it has. Nulls in either are ignored."""
+def label_means(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """The mean ``label`` of each ``doc_id`` that ``docs`` has. Nulls in either are ignored."""
     known = labels.select(labels["doc_id"].cast("long"), "label").dropna()
-    return known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return means.join(docs.select(docs["doc_id"].cast("long")), "doc_id", "left_semi")
 
 
 def draw_ids(targets: DataFrame, n_documents: int, seed: int) -> list[tuple[int, float]]:

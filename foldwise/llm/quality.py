@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from foldwise.arrays import batch_udf
 from foldwise.llm.attention import AttentionModel
 from foldwise.llm.batches import Columns, document_texts, limit_batches, lists, map_batches
-from foldwise.llm.frames import digest, join_keys, or_empty, stage, training_sample
+from foldwise.llm.frames import digest, or_empty
+from foldwise.llm.labelled import draw_ids, label_means, sample_texts
 from foldwise.llm.passages import PASSAGE_WORDS, STYLE_FEATURES, Bags
 from foldwise.llm.words import bounds_of
 
@@ -43,10 +44,8 @@ def fit_quality(
     most. Null labels and ids are ignored, and contradicting labels of an id are averaged. Without
     any labelled document, the model gives every text 0.5.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    targets = stage(known.groupBy("doc_id").agg(F.avg("label").alias("label")))
-    labelled = join_keys(document_texts(docs), targets, {"doc_id": F.col("doc_id")}, "inner")
-    sample = training_sample(labelled, max_documents, max_bytes, seed)
+    drawn = draw_ids(label_means(labels, docs), max_documents, seed)
+    sample = sample_texts(docs, drawn, max_bytes, seed)
     schema = "order binary, label double, n_passages long, style array<double>, slots array<short>"
     described = map_batches(sample.withColumn("order", digest("text")), _described, schema)
     rows = described.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
@@ -72,8 +71,9 @@ def _scored(batch: pa.RecordBatch, model: Broadcast) -> Columns:
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, and the ``attention`` on each passage.
 
-    The score depends on the whole text and on nothing else, so ids may be null or repeated. A null
-    or empty text is one empty passage. An empty table gives an empty result.
+    The score depends on the whole text and on nothing else, so ids may be null or repeated and
+    other columns are ignored. A null or empty text is one empty passage, and a very long one is
+    read whole, in memory that grows with it. An empty table gives an empty result.
     """
     scored = partial(_scored, model=docs.sparkSession.sparkContext.broadcast(model))
     schema = "doc_id long, score double, attention array<float>"

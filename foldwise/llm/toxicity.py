@@ -102,8 +102,7 @@ def fit_toxicity(
     Null labels and ids are ignored, and contradicting labels of an id are averaged. With labels of
     one class only, all texts get the same score, near that class; with none at all, 0.5.
     """
-    present = docs.select(docs["doc_id"].cast("long"))
-    targets = stage(label_means(labels).join(present, "doc_id", "left_semi"))
+    targets = stage(label_means(labels, docs))
     n_labelled, n_toxic = targets.selectExpr("count(*)", "zeroifnull(sum(label))").first()
     classes = (targets.where(which) for which in ("label >= 0.5", "label < 0.5"))
     drawn = [row for own in classes for row in draw_ids(own, max_documents // 2, seed)]
@@ -142,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The scores depend on the whole text and on nothing else, so ids may be null or repeated, equal
     texts tie exactly and other columns are ignored. A null or empty text gets the lowest score that
-    the model gives. A very long text needs about forty times its size in memory. An empty table
+    the model gives. A very long text is read whole, in memory that grows with it. An empty table
     gives an empty result.
     """
     scored = partial(_scored, model=docs.sparkSession.sparkContext.broadcast(model))

@@ -1,6 +1,8 @@
 """The attention model against finite differences and hidden labels. Texts are made up."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -8,10 +10,11 @@ import pyarrow as pa
 from pytest import approx
 
 from foldwise.arrays import batch_udf
-from foldwise.llm import frames, queries
+from foldwise.llm import frames, labelled, queries
 from foldwise.llm.attention import AttentionModel
 from foldwise.llm.batches import BATCH_BYTES, limit_batches
 from foldwise.llm.frames import training_sample
+from foldwise.llm.labelled import draw_ids, label_means, sample_texts
 from foldwise.llm.passages import Bags
 from foldwise.llm.quality import drop_low_quality, score_quality
 from foldwise.runtime import small_table
@@ -36,6 +39,45 @@ def test_the_gradient_matches_finite_differences():
         model.weights[name] -= step
 
 
+def test_a_score_is_that_of_a_plain_loop_over_all_passages():
+    texts, chance = [prose(0, 200), "", prose(1, 64), prose(2, 65)], np.random.default_rng(0)
+    model = AttentionModel.untrained(0)
+    w = model.weights
+    for value in w.values():
+        value[...] = chance.normal(0, 0.5, value.shape)
+    w["words"][0] = 0
+
+    def plain_score(text):
+        own, encodings, strengths = re.findall(r"\S+\s*", text), [], []
+        n_passages = max(math.ceil(len(own) / 64), 1)
+        for n in range(n_passages):
+            passage = own[n * len(own) // n_passages : (n + 1) * len(own) // n_passages]
+            style = Bags.of(pa.array(["".join(passage)])).style[0]
+            embedded = sum(w["words"][Bags.of(pa.array([word])).slots[0, 0]] for word in passage)
+            encodings.append(np.tanh(style @ w["style"] + embedded / 64 + w["offset"]))
+            gated = np.tanh(encodings[-1] @ w["content"]) / (1 + np.exp(-encodings[-1] @ w["gate"]))
+            strengths.append(np.exp(gated @ w["attention"]))
+        pooled = np.average(encodings, axis=0, weights=strengths)
+        return 1 / (1 + np.exp(-pooled @ w["score"] - w["bias"][0]))
+
+    assert model.read(Bags.of(pa.array(texts))).scores == approx(list(map(plain_score, texts)))
+
+
+def test_the_labelled_sample_keeps_its_bounds_and_shuffles_no_other_text(spark, monkeypatch):
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    docs = documents(spark, [(n, "x" * (10 if n % 2 else 10_000)) for n in range(400)])
+    labels, plans = spark.range(-600_000, 400).selectExpr("id AS doc_id", "id % 2 AS label"), []
+    drawn = draw_ids(label_means(labels, docs), 30, seed=0)
+    monkeypatch.setattr(labelled, "stage", noted)
+    assert sample_texts(docs, drawn, 10**9, seed=0).count() == 30
+    assert [len(row.text) for row in sample_texts(docs, drawn, 55, seed=0).collect()] == [10] * 5
+    assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+    assert score_quality(docs.limit(0), AttentionModel.untrained(0)).collect() == []
+
+
 def test_attention_finds_the_one_passage_that_spoils_a_document():
     def text(seed):
         own, start = words(seed, 640), 64 * (seed // 2 % 10)
