@@ -104,16 +104,20 @@ def document_shards(
 ) -> DataFrame:
     """Deal the documents into shards of equal row counts, and store them if there is an output.
 
-    Equal texts share a shard as far as it has room.
+    Equal texts share a shard as far as it has room. Without an output, no text is moved.
     """
-    docs = read(spark, inputs, "documents")
-    placed = assign_shards(docs, or_empty("text"), shards)
-    if output is not None:
-        placed = write_shards(placed, output)
+    docs, text = read(spark, inputs, "documents"), or_empty("text")
+    size = (F.octet_length(text).cast("long") + 1).alias("size")
+    facts, key = ["doc_id", size, F.crc32(text).alias("text_crc32")], F.xxhash64(text)
+    if output is None:
+        placed = assign_shards(docs.select(*facts, key.alias("key")), "key", shards)
+    else:
+        stored = write_shards(assign_shards(docs, key, shards), output)
+        placed = stored.select(*facts, "shard", "slot", "home_shard")
     return placed.select(
         "doc_id",
-        (F.octet_length(or_empty("text")).cast("long") + 1).alias("size"),
-        F.crc32(or_empty("text")).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
