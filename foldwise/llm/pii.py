@@ -6,6 +6,7 @@ word in the document, however far away.
 """
 
 import random
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -26,14 +27,21 @@ EXAMPLES_PER_STEP = 48
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def fit_to_examples(examples: list[Example], epochs: int = 12) -> SkipChain:
+@dataclass(frozen=True)
+class Tagger(SkipChain):
+    """A field, and whether it was fitted with a node for ``every_word``."""
+
+    every_word: bool = False
+
+
+def fit_to_examples(examples: list[Example], epochs: int = 12, every_word: bool = False) -> Tagger:
     """Fit the field to texts with their spans."""
     graphs = []
     for batch in batched(examples, EXAMPLES_PER_STEP):
         texts, spans = zip(*batch, strict=True)
-        words = WordGraph(pa.array(texts), spans)
+        words = WordGraph(pa.array(texts), spans, every_word)
         graphs.append((words.graph, words.labels(spans)))
-    return SkipChain.fit(graphs, N_LABELS, epochs)
+    return replace(Tagger.fit(graphs, N_LABELS, epochs), every_word=every_word)
 
 
 def fit_tagger(
@@ -42,11 +50,16 @@ def fit_tagger(
     max_documents: int = 600,
     max_bytes: int = 2 << 20,
     seed: int = 0,
-) -> SkipChain:
+    every_word: bool = False,
+) -> Tagger:
     """Fit the field by weak supervision on a sample of the corpus, which may be empty.
 
     ``annotated`` adds documents whose ``spans`` people have marked. Each of the two samples has at
     most ``max_documents`` whole documents and ``max_bytes`` of text.
+
+    By default a plain lower-case word can be tagged only after a built-in cue, or as a repeat of a
+    tagged word. ``every_word`` lifts that, so that annotations can teach any cue, at several times
+    the cost of tagging.
     """
 
     def sample(rows: DataFrame, *columns: str) -> list:
@@ -59,7 +72,7 @@ def fit_tagger(
         marked = [Span(span.kind, span.start, span.end) for span in row.spans or ()]
         examples.append((row.text, marked + pattern_spans(row.text)))
     random.Random(seed).shuffle(examples)
-    return fit_to_examples(examples)
+    return fit_to_examples(examples, every_word=every_word)
 
 
 def _tagged(batch: pa.RecordBatch, tagger: Broadcast, confidence: float) -> Columns:
@@ -67,10 +80,11 @@ def _tagged(batch: pa.RecordBatch, tagger: Broadcast, confidence: float) -> Colu
         marginals = tagger.value.marginals(words.graph)
         return marginals.argmax(axis=1) * (marginals.max(axis=1) >= confidence)
 
-    words = WordGraph(batch["text"])
+    words = WordGraph(batch["text"], every_word=tagger.value.every_word)
     added = words.added_spans(decided(words))
     # Echoes are judged afterwards, so that every "will" in a text cannot outvote "Dr. Will".
-    if rows := [row for row, spans in enumerate(added) if spans]:
+    rows = [row for row, spans in enumerate(added) if spans]
+    if rows and not tagger.value.every_word:
         found = [added[row] for row in rows]
         wider = WordGraph(batch["text"].take(rows), found)
         if wider.echoes.any():
@@ -81,14 +95,15 @@ def _tagged(batch: pa.RecordBatch, tagger: Broadcast, confidence: float) -> Colu
     return {"pattern_spans": words.patterns, "spans": [in_reading_order(a + b) for a, b in pairs]}
 
 
-def find_personal_data(docs: DataFrame, tagger: SkipChain, confidence: float = 0.7) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = 0.7) -> DataFrame:
     """For every row: ``doc_id``, its ``pattern_spans``, and all ``spans`` in reading order.
 
     A span is ``kind``, ``start`` and ``end`` in code points, end exclusive. The field never removes
     a pattern's span. It adds words whose kind it knows with at least the given ``confidence``.
 
-    Each row is tagged on its own, so ids may be null or repeated. A null or empty text has no
-    spans, and an empty table gives an empty result.
+    Each row is tagged on its own, so ids may be null or repeated and other columns are ignored. A
+    null or empty text has no spans. A very long one is a single graph, in memory that grows with
+    it. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     tag = partial(_tagged, tagger=shared, confidence=confidence)

@@ -26,6 +26,7 @@ _CUES = {
         *("Mr. {}", "Mr {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Dr {}", "Prof. {}", "Dear {},"),
         *("my name is {}", "My name is {}.", "Name: {}", "signed by {}", "Regards, {}"),
         *("Herr {}", "Frau {}", "Madame {}", "Monsieur {}", "Señor {}", "Señora {}"),
+        *("Patient: {}", "Customer: {}", "Author: {}", "Contact {} at", "Hi {},", "Sincerely, {}"),
     ),
     "secret": (
         *('token = "{}"', "token={}", 'api_key = "{}"', "key: {}", "secret='{}'", "Bearer {}"),
@@ -43,6 +44,7 @@ CUE_WORDS = frozenset(
 _HARMLESS = (
     *("the key {}", "a secret {}", "one token {}", "the password {}", "a name {}", "so dear {}"),
     *("the bearer {}", "no key. {}", "by name, {}", "a secret, {}", "file name is {}"),
+    *("the patient {}", "a customer {}", "the author {}", "in contact {}", "sincerely {}"),
 )
 _DECOYS = {
     "name": (

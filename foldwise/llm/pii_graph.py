@@ -2,7 +2,7 @@
 
 A plain lower-case word has a node if it lies in a pattern, follows a cue, or echoes a word that was
 found to be personal data. The others have nothing that speaks for a label, and reach their
-neighbours as a feature. That leaves about a tenth of the words.
+neighbours as a feature. That leaves about a tenth of the words. With ``every_word``, all have one.
 """
 
 from collections.abc import Sequence
@@ -86,7 +86,9 @@ class WordGraph:
     which ``echoes`` marks.
     """
 
-    def __init__(self, texts: pa.Array, found: Sequence[Sequence[Span]] = ()):
+    def __init__(
+        self, texts: pa.Array, found: Sequence[Sequence[Span]] = (), every_word: bool = False
+    ):
         self._words = words = Words.alphanumeric(texts)
         self.patterns = [pattern_spans(text) for text in texts.to_pylist()]
         # Continuation bytes of UTF-8 are what sets byte and code point offsets apart.
@@ -97,7 +99,7 @@ class WordGraph:
         shapes = sum(np.asarray(test(spellings)) << bit for bit, test in enumerate(_SHAPE_TESTS))
         matched = self._word_labels(self.patterns)
         lowered, owners = _hashes(pc.utf8_lower(spellings)), words.owners()
-        candidates = (shapes != _PLAIN_SHAPE) | (matched > 0) | _cued(lowered, owners)
+        candidates = (shapes != _PLAIN_SHAPE) | (matched > 0) | _cued(lowered, owners) | every_word
         echoes = np.zeros_like(candidates)
         if any(found):
             stems = _stems(spellings, owners)

@@ -4,6 +4,7 @@ Chain edges tie neighbouring words, and skip edges tie distant words that look a
 form loops, so marginals come from loopy belief propagation, in training as in tagging.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -72,6 +73,8 @@ def propagate(
             send(e.right, rightward, potentials[e.family].T, e.left, leftward)
         if not stirred.any():
             break
+    else:
+        warnings.warn(f"some messages still change after {MAX_SWEEPS} sweeps", RuntimeWarning, 2)
     cavities = [
         (beliefs[e.left] / leftward, beliefs[e.right] / rightward)
         for e, leftward, rightward in zip(edges, to_left, to_right, strict=True)

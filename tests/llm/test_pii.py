@@ -2,9 +2,11 @@
 
 import hashlib
 import re
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,14 +14,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from foldwise.llm import queries
+from foldwise.llm import queries, skip_chain
 from foldwise.llm.pii import find_personal_data, fit_to_examples, redact
 from foldwise.llm.pii_examples import weak_examples
 from foldwise.llm.pii_graph import WordGraph
-from foldwise.llm.pii_patterns import pattern_spans
-from foldwise.llm.skip_chain import SKIP_FAMILIES, Edges, propagate
+from foldwise.llm.pii_patterns import Span, pattern_spans
+from foldwise.llm.skip_chain import EDGE_FAMILIES, SKIP_FAMILIES, Edges, Graph, SkipChain, propagate
 from tests.llm import brute_force
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, words
 
 PIECES = ["a", "é", "@", ".", "-", "_", "+", " ", "(", "0", "1", "256", "4242424242", "b.c", "1.2"]
 
@@ -53,11 +55,11 @@ def test_marginals_match_summing_over_all_labellings(closing, tolerance):
 def test_skip_edges_lift_held_out_recall(tagger):
     unseen = weak_examples([prose(n, 150) for n in range(1000, 1100)], seed=1)[:100]
     texts, spans = zip(*unseen, strict=True)
-    words = WordGraph(pa.array(texts))
-    truth = words.labels(spans)
-    chain_only = [edges for edges in words.graph.edges if edges.family not in SKIP_FAMILIES]
-    full = tagger.marginals(words.graph).argmax(axis=1)
-    local = tagger.marginals(words.graph._replace(edges=chain_only)).argmax(axis=1)
+    nodes = WordGraph(pa.array(texts))
+    truth = nodes.labels(spans)
+    chain_only = [edges for edges in nodes.graph.edges if edges.family not in SKIP_FAMILIES]
+    full = tagger.marginals(nodes.graph).argmax(axis=1)
+    local = tagger.marginals(nodes.graph._replace(edges=chain_only)).argmax(axis=1)
     assert np.mean((full == truth)[truth > 0]) > 0.95 and np.mean((full == truth)[full > 0]) > 0.95
     assert np.mean((local == truth)[truth > 0]) < 0.85
 
@@ -68,6 +70,7 @@ def test_a_cue_reaches_distant_mentions_in_its_own_document_only(spark, tagger):
     cases = {
         f"😀 We met Dr. Okafor here. {far} {tail}": f"😀 We met Dr. [name] here. {far} {masked}",
         tail: tail,
+        "Patient: John Smith. Contact Jane Doe at 9.": "Patient: [name]. Contact [name] at 9.",
         "my name is Ana Müller" + " so Müller" * 300: "my name is [name]" + " so [name]" * 300,
         'token = "9fce0b2d0ae5" and 9fce0b2d0ae5': 'token = "[secret]" and [secret]',
         "é a@b.example, 10.0.0.1 or 4242 4242 4242 4242.": "é [email], [ip] or [card].",
@@ -115,6 +118,49 @@ def test_held_out_lower_case_and_two_letter_words_are_recalled(spark, tagger):
     assert np.mean(lower) > 0.8 and np.mean(short) > 0.8
 
 
+def test_with_every_word_annotations_teach_a_new_cue(spark):
+    def example(number):
+        before, name = f"{prose(number, 18).lower()} the witness ", f"zz{words(number, 1)[0]}"
+        return f"{before}{name} spoke", [Span("name", len(before), len(before + name))]
+
+    examples = [example(number) for number in range(200)]
+    docs = documents(spark, [(1, "later the witness okafor spoke, and okafor left")])
+    for every_word, expected in ((False, []), (True, [("name", 18, 24), ("name", 36, 42)])):
+        fitted = fit_to_examples(examples, every_word=every_word)
+        assert find_personal_data(docs, fitted).first().spans == expected
+
+
+def test_the_gradient_is_the_slope_of_the_exact_likelihood(monkeypatch):
+    chance, labels = np.random.default_rng(0), (0, 1, 1, 2)
+    pairs = {"spaced": [(0, 1)], "joined": [(1, 2)], "same": [(1, 3)]}
+    edges = [Edges(family, *np.array(own).T) for family, own in pairs.items()]
+    graph = Graph(chance.integers(1, 6, (4, 2)), edges)
+    weights = {family: chance.normal(size=(3, 3)) for family in EDGE_FAMILIES}
+    field = SkipChain(pd.Index(range(1, 6)), weights | {"features": chance.normal(size=(6, 3))})
+
+    def loss():
+        def score(own):
+            ties = (field.weights[f][own[a], own[b]] for f in pairs for a, b in pairs[f])
+            return field.weights["features"][graph.features.T - 1, own].sum() + sum(ties)
+
+        return np.logaddexp.reduce(list(map(score, product(range(3), repeat=4)))) - score(labels)
+
+    monkeypatch.setattr(skip_chain, "propagate", partial(propagate, settled=1 + 1e-12))
+    before = loss()
+    for name, slope in field.gradient(graph, np.array(labels)).items():
+        step = 1e-6 * chance.normal(size=slope.shape) * (slope != 0)
+        field.weights[name] += step
+        assert (loss() - before) / 4 == approx((slope * step).sum(), rel=1e-3, abs=1e-13), name
+        field.weights[name] -= step
+
+
+def test_messages_that_do_not_settle_are_reported(monkeypatch):
+    monkeypatch.setattr(skip_chain, "MAX_SWEEPS", 1)
+    edges = [Edges("same", np.array([0]), np.array([1]))]
+    with pytest.warns(RuntimeWarning, match="still change"):
+        propagate(np.array([[5.0, 0], [0, 0]]), edges, {"same": np.eye(2) + 0.01})
+
+
 def test_realistic_documents_keep_their_pattern_spans_and_clean_ones_get_none(spark, sample):
     texts = dict(queries.read(spark, sample, "documents").select("doc_id", "text").collect())
     found = queries.personal_data(spark, sample).collect()
