@@ -14,15 +14,15 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.files import Folder
 from foldwise.llm import warc_format
+from foldwise.llm.arrow_files import ArrowFiles
 from foldwise.llm.batches import BATCH_BYTES, Batches, arrow_schema, map_partitions
-from foldwise.llm.frames import or_empty, stage
+from foldwise.llm.frames import MAX_BROADCAST_ROWS, or_empty, stage
 from foldwise.operators.joins import lookup
 
 CHUNK_BYTES = 1 << 16
@@ -64,22 +64,40 @@ def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return linked.withColumn("original_id", F.nullif("original_id", "record_id"))
 
 
-def _chunks(pages: DataFrame, chunk_bytes: int) -> DataFrame:
+def _chunks(pages: DataFrame, records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The payloads in chunks, less most of those that no response will hold.
+
+    The captures that would waste the most are broadcast, up to a fixed number. Those that only
+    revisit are left out, and those of repeated rows are cut down to one copy before the shuffle.
+    """
+    is_response = F.bool_or(F.isnull("original_id")).alias("is_response")
+    waste = F.sum(F.when(F.isnotnull("original_id"), F.col("payload_bytes"))).alias("waste")
+    wasteful = records.groupBy("capture").agg(is_response, waste).where("waste > 0")
+    worst = stage(wasteful.orderBy(F.desc("waste"), "capture").limit(MAX_BROADCAST_ROWS))
     starts = F.sequence(F.lit(1), F.length("payload"), F.lit(chunk_bytes))
     pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    cut = _captures(pages).where("length(payload) > 0").select("capture", pieces.alias("pieces"))
-    return cut.select("capture", F.posexplode_outer("pieces").alias("chunk_no", "data"))
+    filled = _captures(pages).where("length(payload) > 0")
+    marked = filled.join(F.broadcast(worst), "capture", "left")
+
+    def cut(captures: DataFrame) -> DataFrame:
+        each = F.posexplode_outer("pieces").alias("chunk_no", "data")
+        return captures.select("capture", pieces.alias("pieces")).select("capture", each)
 
+    single = cut(marked.where("is_response IS NULL"))
+    if worst.where("is_response").isEmpty():
+        return single
+    return single.union(cut(marked.where("is_response")).distinct())
 
-def _write_archive(batches: Batches, folder: str, date: str) -> Batches:
+
+def _write_archive(batches: Batches, store: ArrowFiles, folder: str, date: str) -> Batches:
     """Stream a sorted partition into one file, which gets its name only once it is complete."""
-    task, (files, path) = TaskContext.get(), FileSystem.from_uri(folder)
+    task, (files, path) = TaskContext.get(), store.locate(folder)
     name, draft = f"part-{task.partitionId():06}.warc.gz", f"_{task.taskAttemptId()}.draft"
     rows, written = (row for batch in batches for row in batch.to_pylist()), 0
     with files.open_output_stream(f"{path}/{draft}", None, buffer_size=BATCH_BYTES) as out:
         for _, own in groupby(rows, itemgetter("capture")):
             for head in own:
-                # The chunks follow the head of the first copy, and each copy has sent them.
+                # The chunks follow the head of the first copy, and further copies may repeat them.
                 pieces = groupby(own if head["chunk_no"] == -1 else (), itemgetter("chunk_no"))
                 chunks = (next(same)["data"] for _, same in pieces)
                 warc_format.write_record(out, head["record"], chunks, date)
@@ -104,7 +122,8 @@ def write_archives(
 
     Null markup is an empty payload, and a null page id is smaller than any. A missing URL becomes
     "about:blank", and spaces and control characters in one are percent-encoded. A repeated row
-    revisits its first copy. An empty table gives archives without records.
+    revisits its first copy. Other columns are ignored, a very long page is whole in memory only
+    where it is read, and an empty table gives archives without records.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -113,24 +132,23 @@ def write_archives(
     target.create_folder(".")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    records = stage(_records(pages))
+    records = stage(_with_originals(stage(_records(pages)), min_revisit_bytes))
     size = records.select(F.sum(F.col("payload_bytes") + _RECORD_OVERHEAD)).first()[0] or 0
     busy_cores = min(spark.sparkContext.defaultParallelism, size // BATCH_BYTES)
     header = F.struct("record_id", "page_id", "url", "payload_bytes", "sha1", "original_id")
-    heads = _with_originals(records, min_revisit_bytes).select(
-        "capture", (-F.col("copy")).alias("chunk_no"), header.alias("record")
-    )
-    table = heads.unionByName(_chunks(pages, chunk_bytes), allowMissingColumns=True)
+    heads = records.select("capture", (-F.col("copy")).alias("chunk_no"), header.alias("record"))
+    table = heads.unionByName(_chunks(pages, records, chunk_bytes), allowMissingColumns=True)
     # Further copies of a row need no chunks, so they can go to any archive.
     route = "capture", F.least("chunk_no", F.lit(-1))
     dealt = table.repartition(max(size // ARCHIVE_BYTES + 1, busy_cores), *route)
-    write = partial(_write_archive, folder=quote(target.uri("."), ":/@"), date=date)
+    uri = quote(target.uri("."), ":/@")
+    write = partial(_write_archive, store=ArrowFiles.at(spark, uri), folder=uri, date=date)
     ordered = dealt.sortWithinPartitions("capture", "chunk_no")
     return stage(map_partitions(ordered, write, "archive string, records long"))
 
 
-def _archive_rows(uri: str, chunk_bytes: int) -> Iterator[tuple]:
-    files, path = FileSystem.from_uri(uri)
+def _archive_rows(store: ArrowFiles, uri: str, chunk_bytes: int) -> Iterator[tuple]:
+    files, path = store.locate(uri)
     with files.open_input_stream(path) as stream:
         buffered = io.BufferedReader(stream, CHUNK_BYTES)
         for header, *chunk in warc_format.read_chunks(buffered, chunk_bytes):
@@ -147,11 +165,13 @@ def _archive_rows(uri: str, chunk_bytes: int) -> Iterator[tuple]:
             )
 
 
-def _read_archives(batches: Batches, chunk_bytes: int, schema: pa.Schema) -> Batches:
+def _read_archives(
+    batches: Batches, store: ArrowFiles, chunk_bytes: int, schema: pa.Schema
+) -> Batches:
     data = schema.names.index("data")
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         held, size = [], 0
-        for row in _archive_rows(uri, chunk_bytes):
+        for row in _archive_rows(store, uri, chunk_bytes):
             if size >= BATCH_BYTES:
                 yield pa.record_batch(list(zip(*held, strict=True)), schema)
                 held, size = [], 0
@@ -170,7 +190,8 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     names = files.where("length > 0").select(F.col("_metadata.file_path").alias("uri"))
-    read = partial(_read_archives, chunk_bytes=chunk_bytes, schema=arrow_schema(_CHUNK_TABLE))
+    store, schema = ArrowFiles.at(spark, Folder(spark, folder).uri(".")), arrow_schema(_CHUNK_TABLE)
+    read = partial(_read_archives, store=store, chunk_bytes=chunk_bytes, schema=schema)
     one_per_task = names.repartitionByRange(max(names.count(), 1), "uri")
     return map_partitions(one_per_task, read, _CHUNK_TABLE)
 

@@ -11,6 +11,7 @@ import pytest
 
 from foldwise.llm import warc, warc_format
 from foldwise.llm.warc_format import DamagedArchive
+from foldwise.llm.arrow_files import ArrowFiles
 from tests.llm.support import in_any_order, pages, prose
 
 LARGE = prose(0, 100_000)
@@ -79,3 +80,28 @@ def test_lost_chunks_and_damaged_archives_are_refused():
     for damaged in (whole[:-6], whole[:30], b"junk\n" + whole):
         with pytest.raises(DamagedArchive):
             list(warc_format.read_chunks(io.BytesIO(damaged), 4))
+
+
+def test_hadoop_addresses_and_settings_reach_arrows_file_systems(spark):
+    # The endpoint and the keys are made up, and nothing is contacted.
+    settings = {
+        "fs.s3a.endpoint.region": "us-west-1",
+        "fs.s3a.bucket.crawl.endpoint.region": "eu-north-1",
+        "fs.s3a.access.key": "made-up",
+        "fs.s3a.secret.key": "made-up-too",
+        "fs.azure.account.key.acct.blob.core.windows.net": "bWFkZS11cA==",
+    }
+    hadoop = spark._jsc.hadoopConfiguration()
+    try:
+        for name, value in settings.items():
+            hadoop.set(name, value)
+        uris = "s3a://crawl/a%20b", "s3a://other/c", "wasbs://box@acct.blob.core.windows.net/d"
+        stores = [ArrowFiles.at(spark, uri) for uri in uris]
+    finally:
+        for name in settings:
+            hadoop.unset(name)
+    systems, paths = zip(*map(ArrowFiles.locate, stores, uris), strict=True)
+    assert paths == ("crawl/a b", "other/c", "box/d")
+    assert [system.type_name for system in systems] == ["s3", "s3", "abfs"]
+    assert [system.region for system in systems[:2]] == ["eu-north-1", "us-west-1"]
+    assert stores[2].options == {"account_name": "acct", "account_key": "bWFkZS11cA=="}
