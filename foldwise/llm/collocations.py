@@ -19,8 +19,8 @@ _PHRASE = ["lang", "phrase"]
 
 def _outside_longer(candidates: DataFrame, percent: int) -> DataFrame:
     """The candidates that no longer one contains with ``percent`` of their occurrences."""
-    inner = """flatten(transform(sequence(2, n_words - 1), n ->
-        transform(sequence(1, n_words - n + 1), first -> array_join(slice(words, first, n), ' '))))"""
+    inner = """flatten(transform(sequence(2, n_words - 1), n -> transform(
+        sequence(1, n_words - n + 1), first -> array_join(slice(words, first, n), ' '))))"""
     containing = (
         candidates.where("n_words > 2")
         .select("lang", F.explode(F.expr(inner)).alias("phrase"), "a")

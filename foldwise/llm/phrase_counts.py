@@ -179,7 +179,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 1) -> Da
     with ``n_words`` 0 add up to the number of all words of their language, rare ones included.
 
     Every row counts, repeated or not. A null ``lang`` is 'und', and a null or empty text has no
-    words. A very long text needs about twenty times its size in memory while it is cut into words.
+    words. A very long text is cut into words at once, and then counted in bounded steps.
     Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= max_words <= MAX_WORDS:

@@ -51,7 +51,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 def _summed(
     vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The sum of the array that ``measure`` makes of each batch. Every cell is summed on its own."""
+    """The sum of the array that ``measure`` makes of each batch. Each cell is summed apart."""
 
     def task_sums(batches: Batches) -> Batches:
         sums = np.ravel(sum(measure(_matrix(batch["x"], width)) for batch in batches))
