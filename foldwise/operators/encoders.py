@@ -39,7 +39,7 @@ def feature_map(numbers: Sequence[str], texts: Sequence[str]) -> Column:
     Zeros, missing numbers and empty texts have no entry.
     """
     entries = [f"('{name}', double(`{name}`))" for name in numbers]
-    entries += [f"(concat('{name}=', nullif(`{name}`, '')), 1D)" for name in texts]
+    entries += [f"(concat('{name}=', nullif(string(`{name}`), '')), 1D)" for name in texts]
     present = "e -> e.col1 IS NOT NULL AND e.col2 != 0 AND abs(e.col2) < double('inf')"
     return F.expr(f"map_from_entries(filter(array({', '.join(entries)}), {present}))")
 
