@@ -4,15 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from foldwise.plans.issues import attention as issue_attention
 from foldwise.plans.issues import comparison as issue_comparison
 from foldwise.plans.issues import counts as issue_counts
+from foldwise.plans.issues import delivery as issue_delivery
 from foldwise.plans.issues import features as issue_features
 from foldwise.plans.issues import formulas as issue_formulas
 from foldwise.plans.issues import ingest as issue_ingest
 from foldwise.plans.issues import profiles as issue_profiles
 from foldwise.plans.issues import samples as issue_samples
+from foldwise.plans.issues import scorer_search as issue_scorers
 from foldwise.plans.issues import tagging as issue_tagging
 from foldwise.plans.issues import text as issue_text
+from foldwise.plans.issues import topics as issue_topics
 from foldwise.plans.issues import tree_count as issue_tree_count
 from foldwise.plans.issues import views as issue_views
 from foldwise.plans.loans import features as loan_features
@@ -20,9 +24,11 @@ from foldwise.plans.loans import ingest as loan_ingest
 from foldwise.plans.loans import regression as loan_regression
 from foldwise.plans.passengers import classifiers as passenger_classifiers
 from foldwise.plans.passengers import features as passenger_features
+from foldwise.plans.passengers import hashed as passenger_hashed
 from foldwise.plans.passengers import ingest as passenger_ingest
 from foldwise.plans.passengers import samples as passenger_samples
 from foldwise.plans.passengers import self_training as passenger_self_training
+from foldwise.plans.passengers import svm_search as passenger_svm_search
 from foldwise.plans.scores import classifiers as score_classifiers
 from foldwise.plans.scores import forecasts as score_forecasts
 from foldwise.plans.search import history as search_history
@@ -44,6 +50,10 @@ JOBS: dict[str, Job] = {
         issue_comparison.issue_regressor_comparison,
         issue_counts.issue_count_regression,
         issue_counts.issue_count_ensemble,
+        issue_delivery.issue_delivery_scoring,
+        issue_scorers.issue_scorer_search,
+        issue_topics.issue_latent_topics,
+        issue_attention.issue_viewed_classifier,
         issue_counts.issue_retag_and_predict,
         issue_features.issue_feature_table,
         issue_features.issue_time_features,
@@ -81,6 +91,8 @@ JOBS: dict[str, Job] = {
         passenger_classifiers.passenger_nested_grid_search,
         passenger_classifiers.passenger_tuned_predictions,
         passenger_classifiers.passenger_feature_importance,
+        passenger_hashed.passenger_hashed_classifier,
+        passenger_svm_search.passenger_svm_family_search,
         passenger_features.passenger_name_fields,
         passenger_features.passenger_category_codes,
         passenger_features.passenger_impute_overall,

@@ -209,9 +209,9 @@ class LinearSvm(ModelLearner):
         return _solve_linear(hinges, training)
 
 
-def balance_classes(examples: DataFrame) -> DataFrame:
-    """Add a ``weight`` per row that gives each of the two classes half of the total."""
-    share = GroupValues(examples.agg(F.avg("label").alias("_ones")))
+def balance_classes(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add a ``weight`` per row that gives each of the two classes half of its group's total."""
+    share = GroupValues(examples.groupBy(*by).agg(F.avg("label").alias("_ones")), by)
     weight = F.expr("0.5D / IF(label = 1, _ones, 1 - _ones)")
     return share.onto(examples).withColumn("weight", weight).drop("_ones")
 

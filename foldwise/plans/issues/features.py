@@ -79,8 +79,8 @@ def _with_ages(issues: DataFrame) -> DataFrame:
     )
 
 
-def derive_features(issues: DataFrame, tag_codes: GroupValues) -> DataFrame:
-    """The time, place, source and tag features of stored or arriving issues."""
+def derive_features(issues: DataFrame, tag_codes: GroupValues, *carried: str) -> DataFrame:
+    """Time, place, source and tag features of stored or arriving issues, and ``carried``."""
     unlisted = f"IF(tag_type IS NULL, {MISSING_CODE}, {UNLISTED_TAG_CODE})"
     return (
         _with_ages(tag_codes.onto(issues))
@@ -101,6 +101,7 @@ def derive_features(issues: DataFrame, tag_codes: GroupValues) -> DataFrame:
             "latitude",
             "longitude",
             *COUNTS,
+            *carried,
         )
     )
 

@@ -31,7 +31,8 @@ LAYOUTS = {
 }
 
 
-def _parse_delivery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def parse_delivery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every delivered record with its ``status`` and, if that is 'ok', its typed fields."""
     records = csv_records.read_records(spark, inputs, list(LAYOUTS), multiline=True)
     return materialise(csv_records.parse_records(records, LAYOUTS, heading="id"))
 
@@ -42,7 +43,7 @@ def issue_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None = N
     The result has every record with its status.
     """
     folder = output_folder(spark, output)
-    parsed = _parse_delivery(spark, inputs)
+    parsed = parse_delivery(spark, inputs)
     write_table(parsed.where("status = 'ok'"), folder, "issues")
     csv_records.quarantine_records(parsed, folder)
     return parsed.select("record_id", "status", *FIELDS)
@@ -71,7 +72,7 @@ def issue_delivery_upsert(
         issues = read_table(spark, inputs, "issues")
         table.commit(0, issues.withColumn("outcome", F.lit("kept")), delivery=None)
 
-    parsed = _parse_delivery(spark, inputs)
+    parsed = parse_delivery(spark, inputs)
     delivery = fingerprint(parsed.select("record_id", "feed", "record_text"))
     version = table.steps()[-1]
     if table.note(version)["delivery"] != delivery:

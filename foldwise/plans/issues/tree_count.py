@@ -18,6 +18,15 @@ from foldwise.sources.sinks import report, write_csv
 from foldwise.sources.tables import Inputs
 
 
+def count_folds(spark: SparkSession, inputs: Inputs, target: str, n_folds: int) -> DataFrame:
+    """All issues as examples of a raw count; the training issues in consecutive folds."""
+    if target not in TARGETS:
+        raise ValueError(f"unknown count {target!r}; choose from {', '.join(TARGETS)}")
+    issues = features.with_compact_vector(features.read_features(spark, inputs))
+    examples = issues.selectExpr("issue_id AS id", "features", f"num_{target} AS label", "is_test")
+    return consecutive_folds(examples, "id", n_folds, among=~F.col("is_test"))
+
+
 def issue_tree_count_search(
     spark: SparkSession,
     inputs: Inputs,
@@ -33,13 +42,8 @@ def issue_tree_count_search(
     All folds and the final fit train together, and only the largest model, whose first trees are
     the smaller ones. Fewer trees win a tie. Fewer training issues than folds give no rows.
     """
-    if target not in TARGETS:
-        raise ValueError(f"unknown count {target!r}; choose from {', '.join(TARGETS)}")
-    folder = output_folder(spark, output)
+    folder, folds = output_folder(spark, output), count_folds(spark, inputs, target, n_folds)
     sizes, name = sorted(set(tree_counts)), f"predicted_{target}"
-    issues = features.with_compact_vector(features.read_features(spark, inputs))
-    examples = issues.selectExpr("issue_id AS id", "features", f"num_{target} AS label", "is_test")
-    folds = consecutive_folds(examples, "id", n_folds, among=~F.col("is_test"))
     with validation.without_own_fold(folds, n_folds, with_final=True) as training:
         if training.sizes.get(n_folds, 0) < n_folds:
             schema = f"n_trees INT, fold INT, {name} DOUBLE, mean_rmsle DOUBLE, is_best BOOLEAN"

@@ -177,14 +177,15 @@ def passenger_fold_target_encoding(
     )
 
 
-def _with_feature_map(passengers: DataFrame) -> DataFrame:
+def with_feature_map(passengers: DataFrame) -> DataFrame:
+    """Add ``features``, a sparse map of the raw numbers and of port, sex and ticket."""
     numbers, texts = ["age", "fare", "parch", "pclass", "sibsp"], ["embarked", "sex", "ticket"]
     return passengers.withColumn("features", encoders.feature_map(numbers, texts))
 
 
 def passenger_map_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn feature maps into sparse vectors over the sorted vocabulary of the training rows."""
-    mapped = _with_feature_map(read_passengers(spark, inputs))
+    mapped = with_feature_map(read_passengers(spark, inputs))
     return encoders.index_entries(mapped, labelled(mapped), "passenger_id", "features")
 
 
@@ -192,10 +193,18 @@ def passenger_hashed_features(
     spark: SparkSession, inputs: Inputs, *, width: int = 1 << 20
 ) -> DataFrame:
     """Turn feature maps into sparse vectors of a fixed width, without learning a vocabulary."""
-    mapped = _with_feature_map(read_passengers(spark, inputs))
+    mapped = with_feature_map(read_passengers(spark, inputs))
     return encoders.hash_entries(mapped, "passenger_id", "features", width)
 
 
+def with_splits(passengers: DataFrame, validation_percent: int = 10, seed: int = 0) -> DataFrame:
+    """Add ``split``: 'test' without a label, 'validation' for a share of each class, or 'train'."""
+    quota = sampling.percent_of(validation_percent)
+    drawn = sampling.draw_exactly(passengers, "passenger_id", quota, seed, ["survived"])
+    split = F.expr("IF(survived IS NULL, 'test', IF(drawn, 'validation', 'train'))")
+    return drawn.select(*passengers.columns, split.alias("split"))
+
+
 def load_feature_set(
     spark: SparkSession, folder: str, name: str, split: str | None = None, label: int | None = None
 ) -> DataFrame:
@@ -226,12 +235,8 @@ def passenger_feature_sets(
     folder = output_folder(spark, output)
     recorded = read_table(spark, inputs, "passengers").selectExpr("*", "survived AS as_recorded")
     passengers = with_plain_features(_with_unknowns_as_null(recorded))
-    quota = sampling.percent_of(validation_percent)
-    sets = sampling.draw_exactly(passengers, "passenger_id", quota, seed, ["survived"]).withColumns(
-        {
-            "split": F.expr("IF(survived IS NULL, 'test', IF(drawn, 'validation', 'train'))"),
-            "training_label": F.expr("IF(drawn, NULL, survived)"),
-        }
+    sets = with_splits(passengers, validation_percent, seed).withColumn(
+        "training_label", F.expr("IF(split = 'train', survived, NULL)")
     )
     features = target_rates(sets, "surname", "training_label").selectExpr(
         "passenger_id", "split", "as_recorded AS survived", *MODEL_FEATURES, "surname"

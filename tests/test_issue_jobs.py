@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from foldwise.models.adaboost import AdaBoostTrees
 from foldwise.models.evolution import Evolution
 from foldwise.operators.terms import STOP_WORDS
 from foldwise.plans.issues import (
@@ -142,6 +141,15 @@ def test_hidden_counts_are_predicted(spark, built, output, job):
     assert summary.median_value.to_dict() == approx(test.median().to_dict())
 
 
+def test_absolute_error_on_realistic_counts_is_no_worse_than_the_medians(spark, sample):
+    known = features.for_training(features.read_issues(spark, sample))
+    rows = to_pandas(counts.issue_count_regression(spark, sample), "issue_id")
+    truth = to_pandas(known.select("issue_id", *features.COUNTS), "issue_id")
+    for count, predicted in zip(features.COUNTS, counts.PREDICTIONS, strict=True):
+        error = (rows[predicted] - truth[count]).abs().mean()
+        assert error <= (truth[count].median() - truth[count]).abs().mean(), count
+
+
 def test_adaboost_predicts_hidden_views(spark, built):
     rows = to_pandas(views.issue_adaboost_views(spark, built, max_trees=25), "issue_id")
     assert hidden_error(rows.log_prediction) < 0.35
@@ -191,9 +199,7 @@ def test_a_folds_own_views_do_not_reach_its_predictions(spark, built, output, tm
 
 
 def test_regressors_are_ranked_by_held_out_error(spark, built):
-    regressors = comparison.REGRESSORS | {"adaboost_trees": AdaBoostTrees(max_members=5)}
-    result = comparison.issue_regressor_comparison(spark, built, regressors=regressors, n_seeds=2)
-    rows = to_pandas(result, "model_name", "seed")
+    rows = to_pandas(comparison.issue_regressor_comparison(spark, built), "model_name", "seed")
     models = rows.groupby("model_name").mean().sort_values("model_rank")
     assert list(models.model_rank) == list(range(1, 11)) and models.index[-1] == "zero"
     assert list(models.rmsle) == approx(sorted(models.mean_rmsle))
@@ -248,13 +254,12 @@ def test_filled_tags_reach_the_count_models(spark, tmp_path, output):
 
 def test_the_tree_count_with_the_lowest_error_predicts_the_test_issues(spark, built, output):
     search = tree_count.issue_tree_count_search
-    result = search(spark, built, output, tree_counts=(20, 1, 5), n_folds=3)
-    rows = to_pandas(result, "n_trees", "issue_id").reset_index("n_trees")
+    rows = to_pandas(search(spark, built, output), "n_trees", "issue_id").reset_index("n_trees")
     held, test = rows[rows.fold.notna()], rows[rows.fold.isna()]
     errors = np.log1p(held.predicted_views.to_numpy()) - TRUE_LOGS.views[held.index].to_numpy()
     per_fold = held.assign(error=errors).groupby(["n_trees", "fold"]).error.agg(rms)
     means = per_fold.groupby("n_trees").mean()
-    assert len(held) == 3 * IS_KNOWN.sum() and set(test.n_trees) == {means.idxmin()}
+    assert len(held) == 4 * IS_KNOWN.sum() and set(test.n_trees) == {means.idxmin()}
     assert list(rows.mean_rmsle) == approx(list(means[rows.n_trees]))
     assert list(rows.is_best) == list(rows.n_trees == means.idxmin())
     assert hidden_error(np.log1p(test.predicted_views).reindex(IDS)) < 0.6

@@ -190,9 +190,13 @@ def test_nested_search_picks_winners_without_the_outer_fold(spark, built, tmp_pa
     pd.testing.assert_frame_equal(after[after.fold == 1], before)
 
 
-def test_the_forest_grid_spans_four_sizes_on_all_features():
-    settings = [(one.n_trees, one.split_features) for one in classifiers.GRIDS["forest"]]
-    assert settings == [(10, "all"), (100, "all"), (1000, "all"), (10_000, "all")]
+def test_the_default_grids_are_searched_whole(spark, built, output):
+    result = classifiers.passenger_tuned_predictions(spark, built, output, n_folds=2)
+    rows = to_pandas(result, "model_name", "passenger_id")
+    assert accuracy(rows.loc["forest"].prediction) > 0.88
+    scores = read_report(output, "grid_scores").set_index("setting").mean_score
+    assert set(scores.index) == {repr(one) for own in classifiers.GRIDS.values() for one in own}
+    assert scores[list(map(repr, classifiers.GRIDS["forest"]))].min() > 0.8
 
 
 def test_tuned_models_predict_the_other_passengers(spark, built, output):
