@@ -21,11 +21,8 @@ from foldwise.llm.frames import or_empty, stage
 from foldwise.llm.labelled import draw_ids, label_means, sample_texts
 from foldwise.llm.toxicity_model import Cues, Entries, Objective, ToxicityModel, distinct_pairs
 
-MAX_CUES = 50_000
 # A cue is tried if its G statistic for going with toxic labels reaches this; chance is 1 in 4,000.
 MIN_EVIDENCE = 12
-# A document cannot bring more swapped sentences into training than this.
-SWAPS_PER_DOCUMENT = 64
 
 
 def _cue_counts(batch: pa.RecordBatch) -> Columns:
@@ -37,7 +34,7 @@ def _cue_counts(batch: pa.RecordBatch) -> Columns:
     return {"cue": cue, "n": np.bincount(number), "toxic": toxic.astype(float)}
 
 
-def _telling_cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
+def _telling_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
     """The cues that toxic documents have most clearly more often than others, sorted."""
 
     def surprise(count: str, share: float) -> str:
@@ -51,12 +48,14 @@ def _telling_cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
         .withColumn("evidence", F.expr(evidence))
         .where(f"toxic > {toxic_share!r}D * n AND evidence >= {MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "cue")
-        .limit(MAX_CUES)
+        .limit(max_cues)
     )
     return np.sort(telling.toArrow()["cue"].to_numpy())
 
 
-def _described(batch: pa.RecordBatch, known: np.ndarray, swaps: IdentitySwaps) -> Columns:
+def _described(
+    batch: pa.RecordBatch, known: np.ndarray, swaps: IdentitySwaps, max_swaps: int
+) -> Columns:
     """Each document's known cues, and those that each swap of a sentence takes away or brings."""
 
     def places(texts: pa.Array) -> pa.Array:
@@ -70,7 +69,7 @@ def _described(batch: pa.RecordBatch, known: np.ndarray, swaps: IdentitySwaps) -
         sentences = [sentence for pair in swaps.pairs(text) for sentence in pair]
         each = map(frozenset, places(pa.array(sentences)).to_pylist() if sentences else [])
         found = dict.fromkeys((old - new, new - old) for old, new in zip(each, each) if old != new)
-        changes.append([tuple(map(sorted, change)) for change in found][:SWAPS_PER_DOCUMENT])
+        changes.append([tuple(map(sorted, change)) for change in found][:max_swaps])
     return {"cues": places(batch["text"]), "changes": changes}
 
 
@@ -90,6 +89,8 @@ def fit_toxicity(
     penalty: float = 0.1,
     max_documents: int = 10_000,
     max_bytes: int = 24 << 20,
+    max_swaps: int = 64,
+    max_cues: int = 50_000,
     max_steps: int = 2000,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -98,6 +99,7 @@ def fit_toxicity(
     ``fairness`` weighs the penalty on swapping ``identity_terms``, and 0 turns it off. ``penalty``
     keeps weights few and small. The sample has at most ``max_documents`` whole documents with
     ``max_bytes`` of text. Up to half are toxic, as those are rare; weights restore their share.
+    Each brings at most ``max_swaps`` distinct swaps, and the model has at most ``max_cues``.
 
     Null labels and ids are ignored, and contradicting labels of an id are averaged. With labels of
     one class only, all texts get the same score, near that class; with none at all, 0.5.
@@ -112,8 +114,8 @@ def fit_toxicity(
         odds = (n_toxic + 1) / (n_labelled - n_toxic + 1)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(odds)))
 
-    known = _telling_cues(sample, toxic_share)
-    describe = partial(_described, known=known, swaps=IdentitySwaps(identity_terms))
+    known, swaps = _telling_cues(sample, toxic_share, max_cues), IdentitySwaps(identity_terms)
+    describe = partial(_described, known=known, swaps=swaps, max_swaps=max_swaps)
     changes = "array<struct<lost: array<long>, gained: array<long>>>"
     schema = f"doc_id long, label double, cues array<long>, changes {changes}"
     rows = map_batches(sample, describe, schema).toArrow().sort_by("doc_id").combine_chunks()
