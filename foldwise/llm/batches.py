@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.llm.frames import or_empty
+from foldwise.llm.frames import FREE_SHUFFLE_FILES, or_empty
 from foldwise.runtime import ship_package, spread
 
 BATCH_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# In a session that is made with these, no operator changes a setting.
+SESSION_SETTINGS = {_BATCH_SETTING: str(BATCH_BYTES), FREE_SHUFFLE_FILES: "true"}
 
 type Batches = Iterator[pa.RecordBatch]
 type Columns = Mapping[str, pa.Array | np.ndarray | Sequence]

@@ -1,24 +1,30 @@
 """Steps on whole tables that several corpus operators share. All are plain DataFrame code."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import ColumnOrName
 from foldwise.runtime import output_folder
 
 MAX_BROADCAST_ROWS = 500_000
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # monotonically_increasing_id puts the partition above this many bits of row number.
 _ROW_BITS = 33
 
 type Hint = Callable[[DataFrame], DataFrame]
 
+_switching = threading.Lock()
+_n_freeing: Counter[SparkSession] = Counter()
+
 
 def or_empty(name: str) -> Column:
     """A text column in which null counts as empty."""
@@ -35,18 +41,31 @@ def constant(values: Sequence, element: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn ``FREE_SHUFFLE_FILES`` on until the last of any concurrent blocks has ended."""
+    with _switching:
+        if _n_freeing[spark] or spark.conf.get(FREE_SHUFFLE_FILES) != "true":
+            _n_freeing[spark] += 1
+            spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            if _n_freeing[spark] > 1:
+                _n_freeing[spark] -= 1
+            elif _n_freeing.pop(spark, 0):
+                spark.conf.set(FREE_SHUFFLE_FILES, "false")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a new table in the shared folder, where they outlive any executor.
 
     The shuffle files that led to the table are of no use afterwards, so Spark may free them.
     """
-    spark = rows.sparkSession
-    path, before = output_folder(spark, None), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    spark, path = rows.sparkSession, output_folder(rows.sparkSession, None)
+    with _freeing_shuffle_files(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
