@@ -1,30 +1,35 @@
 """Logistic regression on sparse vectors, which are too wide for a Hessian.
 
-MLlib's L-BFGS needs only gradients, and a pass costs the entries of the rows. It is given just the
-slots that training rows have, so a million slots of which few are used cost no more than those.
+A pass costs the entries of the rows, and sums one gradient value per slot in use. Plain L-BFGS
+takes hundreds of passes here, as a few slots are in nearly all rows and the others in hardly any.
+So a pass also sums the whole curvature among the commonest slots, and that of each other slot on
+its own. Starting from those, L-BFGS settles in some tens of passes.
 """
 
 import warnings
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from foldwise.arrays import batch_udf
 from foldwise.models.least_squares import ConvergenceWarning
+from foldwise.models.margins import SHORTER_STEPS, sigmoid
+from foldwise.models.sums import sum_batches
 from foldwise.runtime import materialise, ship_package
 
 # The weights are model state on the driver, of which the solver keeps some twenty copies.
 MAX_USED_SLOTS = 1 << 22
+# The intercept and the commonest slots, whose curvature is a dense block.
+DENSE_PLACES = 64
+REMEMBERED_STEPS = 10
+STEP_SHARES = np.array([1, *SHORTER_STEPS])
 
 
 def _like(lists: pa.Array, values: np.ndarray) -> pa.Array:
@@ -62,50 +67,113 @@ class SparseLinear(NamedTuple):
 
 
 def _compacted(examples: DataFrame, used: np.ndarray) -> DataFrame:
-    """The examples with MLlib vectors that have one place per used slot."""
-    shared, kind = examples.sparkSession.sparkContext.broadcast(used), to_arrow_type(VectorUDT())
+    """The examples with ``places`` in ``used`` for slots. Place 0 is left to the intercept."""
+    shared = examples.sparkSession.sparkContext.broadcast((used, used.argsort()))
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, rising = shared.value
         for batch in batches:
-            places = np.searchsorted(shared.value, pc.list_flatten(batch["slots"]).to_numpy())
-            size = np.full(len(batch), max(len(shared.value), 1))
-            parts = np.zeros(len(batch)), size, _like(batch["slots"], places), batch["values"]
-            typed = [pa.array(own).cast(field.type) for own, field in zip(parts, kind, strict=True)]
-            vectors = pa.StructArray.from_arrays(typed, fields=list(kind))
-            yield pa.record_batch({"label": batch["label"], "features": vectors})
+            found = np.searchsorted(slots, pc.list_flatten(batch["slots"]), sorter=rising)
+            places = _like(batch["slots"], (1 + rising[found]).astype(np.int32))
+            yield batch.drop_columns("slots").append_column("places", places)
 
     ship_package(examples.sparkSession)
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    return examples.select("label", "features.slots", "features.values").mapInArrow(compact, schema)
+    rows = examples.select("label", "features.values", "features.slots").hint("rebalance")
+    return rows.mapInArrow(compact, "label DOUBLE, values ARRAY<DOUBLE>, places ARRAY<INT>")
+
+
+class _Pass(NamedTuple):
+    """The ``objectives`` at the ``STEP_SHARES`` of a step, and the derivatives at its end."""
+
+    objectives: np.ndarray
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    block: np.ndarray
+
+    def direction(self, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The L-BFGS step, given earlier steps and how each changed the gradient."""
+        wanted, factors = -self.gradient, []
+        for step, change in reversed(history):
+            factors.append(step @ wanted / (step @ change))
+            wanted = wanted - factors[-1] * change
+        direction = wanted / self.diagonal
+        direction[: len(self.block)] = np.linalg.solve(self.block, wanted[: len(self.block)])
+        for (step, change), factor in zip(history, reversed(factors), strict=True):
+            direction += (factor - change @ direction / (step @ change)) * step
+        return direction
+
+
+def _take_pass(
+    rows: DataFrame, n_tasks: int, c: float, weights: np.ndarray, step: np.ndarray
+) -> _Pass:
+    size, n_dense = len(weights), min(len(weights), DENSE_PLACES)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        signs, row = 2 * batch["label"].to_numpy() - 1, pc.list_parent_indices(batch["places"])
+        place, value = (pc.list_flatten(batch[name]).to_numpy() for name in ("places", "values"))
+        row, n_rows = row.to_numpy(), len(signs)
+        here, move = (w[0] + np.bincount(row, value * w[place], n_rows) for w in (weights, step))
+        losses = np.logaddexp(0, -signs * (here + STEP_SHARES[:, None] * move)).sum(axis=1)
+        doubt = sigmoid(-signs * (here + move))
+        pull, bend = -signs * doubt, doubt * (1 - doubt)
+        gradient = np.bincount(np.append(place, 0), np.append(value * pull[row], pull.sum()), size)
+        dense, is_dense = np.eye(1, n_dense).repeat(n_rows, axis=0), place < n_dense
+        dense[row[is_dense], place[is_dense]] = value[is_dense]
+        diagonal, block = np.bincount(place, value**2 * bend[row], size), (dense.T * bend) @ dense
+        return np.concatenate([losses, gradient, diagonal, block.ravel()])
+
+    cuts = np.cumsum([len(STEP_SHARES), size, size, n_dense**2])
+    sums = c * sum_batches(rows, measure, cuts[-1], n_tasks)
+    losses, gradient, diagonal, block = np.split(sums, cuts[:-1])
+    penalised = np.append(1e-9, np.ones(size - 1))
+    penalties = [penalised @ (weights + share * step) ** 2 / 2 for share in STEP_SHARES]
+    return _Pass(
+        losses + penalties,
+        gradient + penalised * (weights + step),
+        diagonal + penalised,
+        block.reshape(n_dense, n_dense) + np.diag(penalised[:n_dense]),
+    )
 
 
 @dataclass(frozen=True)
 class SparseLogistic:
-    """Minimises ``c`` times the log loss plus sum w² / 2. The intercept is free."""
+    """Minimises ``c`` times the log loss plus sum w² / 2. The intercept is free.
+
+    Passes end when the next step promises less than the share ``tolerance`` of that.
+    """
 
     c: float = 1.0
-    max_passes: int = 500
-    tolerance: float = 1e-6
+    max_passes: int = 200
+    tolerance: float = 1e-5
 
     def fit(self, examples: DataFrame) -> SparseLinear | None:
         """The model of rows with sparse ``features`` and a ``label``; none unless 0 and 1 occur."""
         known = examples.where("label IS NOT NULL").selectExpr("features", "double(label) AS label")
-        n_rows, share = known.selectExpr("count(*)", "avg(label)").first()
-        if share in (None, 0, 1):
+        if known.agg(F.avg("label")).first()[0] in (None, 0, 1):
             return None
-        slots = known.select(F.explode("features.slots")).distinct().limit(MAX_USED_SLOTS + 1)
-        used = np.sort(slots.toArrow().column(0).to_numpy())
-        if len(used) > MAX_USED_SLOTS:
+        slots = known.select(F.explode("features.slots").alias("slot")).groupBy("slot").count()
+        counted = slots.limit(MAX_USED_SLOTS + 1).toArrow()
+        if len(counted) > MAX_USED_SLOTS:
             raise ValueError(f"more than {MAX_USED_SLOTS} slots are in use; hash into fewer")
-        fitted = LogisticRegression(
-            regParam=1 / (self.c * n_rows),
-            standardization=False,
-            maxIter=self.max_passes,
-            tol=self.tolerance,
-        ).fit(materialise(_compacted(known, used)))
-        if fitted.summary.totalIterations >= self.max_passes:
-            warnings.warn(f"{self} has not settled", ConvergenceWarning, 2)
-        return SparseLinear(fitted.intercept, used, fitted.coefficients.toArray()[: len(used)])
+        used = counted.sort_by([("count", "descending"), ("slot", "ascending")])["slot"].to_numpy()
+        weights = self._minimum(materialise(_compacted(known, used)), 1 + len(used))
+        return SparseLinear(float(weights[0]), np.sort(used), weights[1 + used.argsort()])
+
+    def _minimum(self, rows: DataFrame, size: int) -> np.ndarray:
+        weights, step, last = np.zeros(size), np.zeros(size), None
+        history, n_tasks = deque(maxlen=REMEMBERED_STEPS), rows.rdd.getNumPartitions()
+        for _ in range(self.max_passes):
+            taken = _take_pass(rows, n_tasks, self.c, weights, step)
+            if last and taken.objectives[0] > last.objectives[0]:
+                step = step * SHORTER_STEPS[taken.objectives[1:].argmin()]
+                continue
+            if last:
+                history.append((step, taken.gradient - last.gradient))
+            weights, step, last = weights + step, taken.direction(history), taken
+            if -taken.gradient @ step <= self.tolerance * taken.objectives[0]:
+                return weights + step
+        warnings.warn(f"{self} has not settled", ConvergenceWarning, 3)
+        return weights
 
     def objective(self, model: SparseLinear, scored: DataFrame) -> float:
         """What is minimised, given the training rows with the model's ``log_odds``."""

@@ -50,3 +50,20 @@ def sum_per_fit(
     fits, places, values = (column.to_numpy() for column in parts.toArrow().columns)
     numbers = np.unique(fits).tolist()
     return {fit: np.bincount(places[fits == fit], values[fits == fit]) for fit in numbers}
+
+
+def sum_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int, n_tasks: int
+) -> np.ndarray:
+    """The sum of the long vector that ``measure`` makes of each batch. Zeros are not sent."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(measure, batches), np.zeros(size))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch([places, sums[places]], ["place", "value"])
+
+    ship_package(rows.sparkSession)
+    parts = rows.mapInArrow(task_sums, "place BIGINT, value DOUBLE")
+    if n_tasks > FEW_TASKS:
+        parts = parts.groupBy("place").agg(F.sum("value"))
+    return np.bincount(*(column.to_numpy() for column in parts.toArrow().columns), size)

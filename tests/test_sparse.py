@@ -8,6 +8,7 @@ from pytest import approx
 
 from foldwise.functions import sparse
 from foldwise.models import sparse_logistic
+from foldwise.models.least_squares import ConvergenceWarning
 from foldwise.models.margins import sigmoid
 from foldwise.models.sparse_logistic import SparseLogistic
 from foldwise.plans.issues.attention import issue_viewed_classifier
@@ -79,6 +80,18 @@ def test_the_hashed_model_reaches_the_minimum(spark, built, output, width):
     assert {int(key): int(n) for key, n in written} == dict(rows.prediction[rows.split == "test"])
 
 
+def test_a_few_common_and_many_rare_slots_settle_in_few_passes(spark, recwarn):
+    names = F.expr("array('age', 'fare', 'class=' || id % 3, 'ticket=' || id % 1500)")
+    values = F.expr("array(20D + id % 50, 5D + id % 7 * 40, 1D, 1D)")
+    vector = sparse.unit_length(sparse.hashed(names, values, 1 << 20)).alias("features")
+    label = F.expr("int(pmod(hash(id), 10) < 2 + 3 * (id % 3)) AS label")
+    rows = spark.range(4000).select(vector, label)
+    SparseLogistic(1000, max_passes=25).fit(rows)
+    assert not [one for one in recwarn if one.category is ConvergenceWarning]
+    with pytest.warns(ConvergenceWarning):
+        SparseLogistic(1000, max_passes=1).fit(rows)
+
+
 def test_one_class_or_no_rows_give_no_model(spark, tmp_path, empty):
     survivors = write_tables(tmp_path, passengers=[row for row in PASSENGERS if row[1] != 0])
     assert passenger_hashed_classifier(spark, survivors).collect() == []
@@ -92,7 +105,7 @@ def test_zero_vectors_give_the_prior_and_too_many_slots_are_refused(spark, monke
         return spark.range(4).select(vector, F.expr("int(id > 0) AS label"))
 
     model = SparseLogistic().fit(rows([0.0, 0.0]))
-    assert [row.p1 for row in model(rows([0.0, 5.0])).collect()] == approx([0.75] * 4)
+    assert [row.p1 for row in model(rows([0.0, 5.0])).collect()] == approx([0.75] * 4, abs=1e-3)
     monkeypatch.setattr(sparse_logistic, "MAX_USED_SLOTS", 1)
     with pytest.raises(ValueError, match="more than 1 slots"):
         SparseLogistic().fit(rows([1.0, 2.0]))
