@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_matrix, to_vectors
-from foldwise.runtime import materialise, ship_package
+from foldwise.runtime import cached, materialise, ship_package
 
 # A task holds at most so many values of training rows at a time.
 TASK_VALUES = 1 << 22
@@ -35,6 +35,7 @@ ROW_VALUES = 8
 PART_CELLS = 1 << 21
 # Tasks replay updates on the stored rows, until there are enough to be worth storing the result.
 UPDATES_PER_SAVE = 16
+_CELL = ("tally", "part", "cell")
 
 
 @dataclass
@@ -221,7 +222,7 @@ def _answers(
                 if fit == own_fit:
                     cells, *sums = tally.sums(rows)
                     keys = np.full(len(cells), number), cells // tally.part_cells, cells
-                    yield pa.record_batch([*keys, *sums], [*keys_named, "weight", "amount"])
+                    yield pa.record_batch([*keys, *sums], [*_CELL, "weight", "amount"])
 
     def decide(key: tuple, sums: pa.Table) -> pa.Table:
         number, part = (value.as_py() for value in key)
@@ -230,10 +231,9 @@ def _answers(
         rows = pa.ListArray.from_arrays([0, len(answer)], answer)
         return pa.table({"tally": [number], "part": [part], "answer": rows})
 
-    keys_named = ("tally", "part", "cell")
     decided = (
         table.mapInArrow(measure, "tally LONG, part LONG, cell LONG, weight DOUBLE, amount DOUBLE")
-        .groupBy(*keys_named)
+        .groupBy(*_CELL)
         .agg(F.sum("weight").alias("weight"), F.sum("amount").alias("amount"))
         .groupBy("tally", "part")
         .applyInArrow(decide, "tally LONG, part LONG, answer ARRAY<ARRAY<DOUBLE>>")
@@ -257,8 +257,8 @@ def _answers(
 
 def _train_in_passes[M](table: DataFrame, trainings: Sequence[tuple[int, Training[M]]]) -> list[M]:
     models, updates = {}, defaultdict(list)
-    answers = dict.fromkeys(range(len(trainings)))
-    while True:
+
+    def next_tallies(answers: Mapping[int, np.ndarray | None]) -> dict[int, tuple[int, Tally]]:
         asked = {}
         for number, answer in answers.items():
             fit, training = trainings[number]
@@ -270,12 +270,21 @@ def _train_in_passes[M](table: DataFrame, trainings: Sequence[tuple[int, Trainin
                 asked[number] = fit, step
             except StopIteration as end:
                 models[number] = end.value
-        if not asked:
-            return [models[number] for number in range(len(trainings))]
-        updates = {fit: updates[fit] for fit, _ in asked.values()}
-        if max(map(len, updates.values())) >= UPDATES_PER_SAVE:
-            table, updates = _saved(table, updates), {fit: [] for fit in updates}
-        answers = dict(zip(asked, _answers(table, updates, list(asked.values())), strict=True))
+        return asked
+
+    asked = next_tallies(dict.fromkeys(range(len(trainings))))
+    while asked:
+        with cached(table):
+            while asked:
+                due = {fit: updates[fit] for fit, _ in asked.values()}
+                rows = table.where(F.col("fit").isin(*due))
+                if max(map(len, due.values())) >= UPDATES_PER_SAVE:
+                    table = _saved(rows, due)
+                    updates.clear()
+                    break
+                answers = _answers(rows, due, list(asked.values()))
+                asked = next_tallies(dict(zip(asked, answers, strict=True)))
+    return [models[number] for number in range(len(trainings))]
 
 
 class FitTable(NamedTuple):
