@@ -31,10 +31,19 @@ def _grids(defaults: Grids, text: str) -> Grids:
     return {**defaults, **given}
 
 
+def _chosen(offered: Mapping, text: str) -> Mapping:
+    """Those of the named things on offer whose names are given, joined by commas."""
+    if set(names := text.split(",")) - offered.keys():
+        raise argparse.ArgumentTypeError(f"choose from {','.join(offered)}")
+    return {name: offered[name] for name in names}
+
+
 def _option(setting: inspect.Parameter) -> dict | None:
-    """How to read a switch, grids, a number, a word or a list of those; nothing for others."""
+    """How to read a switch, grids, a choice, a number, a word or a list; nothing for others."""
     if setting.annotation is Grids:
         return {"type": partial(_grids, setting.default), "help": 'such as {"knn": {"k": [5, 20]}}'}
+    if isinstance(setting.default, Mapping) and all(isinstance(n, str) for n in setting.default):
+        return {"type": partial(_chosen, setting.default), "help": ",".join(setting.default)}
     if isinstance(setting.default, bool):
         return {"action": argparse.BooleanOptionalAction}
     is_list = isinstance(setting.default, tuple)
@@ -88,6 +97,7 @@ def main(
     arguments: Sequence[str] | None = None,
     jobs: Mapping[str, Job] = JOBS,
     tables: Iterable[str] = SCHEMAS,
+    session_settings: Mapping[str, str] | None = None,
 ) -> None:
     """Run the named job, and store what it returns as the Parquet table ``result``."""
     options = _parser(jobs).parse_args(arguments)
@@ -98,5 +108,6 @@ def main(
     settings = {name: getattr(options, name) for name in options.settings}
     if "output" in inspect.signature(options.job).parameters:
         settings["output"] = options.output
-    result = options.job(create_session(), inputs | dict(options.path), **settings)
+    spark = create_session(settings=session_settings)
+    result = options.job(spark, inputs | dict(options.path), **settings)
     store(result, options.output, "result")

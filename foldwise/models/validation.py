@@ -177,11 +177,11 @@ def best_settings(scores: DataFrame) -> dict[str, int]:
     return dict(scores.where("is_best").select("model_name", "setting_no").collect())
 
 
-def tune(grids: Grids, rows: DataFrame, n_folds: int) -> list[Trial]:
-    """Every setting's accuracy in stratified cross-validation on the rows that have a label."""
+def tune(grids: Grids, rows: DataFrame, n_folds: int, scorer: Scorer = ACCURACY) -> list[Trial]:
+    """Every classifier's score in stratified cross-validation on the rows that have a label."""
     known = rows.where("label IS NOT NULL").select("id", "features", "label")
     folds = materialise(consecutive_folds(known, "id", n_folds, ["label"]))
-    scores = grid_scores(cross_validate(grids, folds, n_folds), ACCURACY)
+    scores = grid_scores(cross_validate(grids, folds, n_folds), scorer)
     return sorted(Trial(*row) for row in scores.select(*Trial._fields).collect())
 
 

@@ -31,19 +31,30 @@ LAYOUTS = {
 }
 
 
-def parse_delivery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def parse_delivery(
+    spark: SparkSession, inputs: Inputs, max_record_lines: int | None = None
+) -> DataFrame:
     """Every delivered record with its ``status`` and, if that is 'ok', its typed fields."""
-    records = csv_records.read_records(spark, inputs, list(LAYOUTS), multiline=True)
+    records = csv_records.read_records(
+        spark, inputs, list(LAYOUTS), multiline=True, max_record_lines=max_record_lines
+    )
     return materialise(csv_records.parse_records(records, LAYOUTS, heading="id"))
 
 
-def issue_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def issue_csv_ingest(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    max_record_lines: int | None = None,
+) -> DataFrame:
     """Load training and test records into one ``issues`` table, and set bad ones aside.
 
-    The result has every record with its status.
+    The result has every record with its status. A record in a file may have any number of lines,
+    unless ``max_record_lines`` says after how many an open quote is a stray one.
     """
     folder = output_folder(spark, output)
-    parsed = parse_delivery(spark, inputs)
+    parsed = parse_delivery(spark, inputs, max_record_lines)
     write_table(parsed.where("status = 'ok'"), folder, "issues")
     csv_records.quarantine_records(parsed, folder)
     return parsed.select("record_id", "status", *FIELDS)

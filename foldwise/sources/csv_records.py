@@ -5,7 +5,7 @@ held to a declared layout instead, so that a damaged record is set aside rather
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,18 +43,22 @@ type Layout = Mapping[str, FieldType]
 
 
 def read_records(
-    spark: SparkSession, inputs: Inputs, feeds: Sequence[str], multiline: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    feeds: Sequence[str],
+    multiline: bool = False,
+    max_record_lines: int | None = None,
 ) -> DataFrame:
     """``record_id``, ``feed`` and ``record_text`` of the feeds' records.
 
     They come from CSV files if the inputs give a path under a feed's name, with ``_csv`` added
     where a table has that name. Otherwise they come from the table of delivered records. Say
-    ``multiline`` if quoted text in the files may span lines.
+    ``multiline`` if quoted text in the files may span lines, by default any number of them.
     """
-    from_files = []
+    from_files, read_multiline = [], partial(read_multiline_csv, max_record_lines=max_record_lines)
     for place, feed in enumerate(feeds):
         if path := given_path(inputs, f"{feed}_csv" if feed in SCHEMAS else feed):
-            records = (read_multiline_csv if multiline else read_lines)(spark, path)
+            records = (read_multiline if multiline else read_lines)(spark, path)
             from_files.append(
                 records.select(
                     (F.col("record_no") + (place << 48)).cast("bigint").alias("record_id"),

@@ -11,6 +11,7 @@ from foldwise import cli, runtime
 from foldwise.jobs import JOBS
 from foldwise.models.self_training import VOTER_GRIDS
 from foldwise.models.validation import Grids
+from foldwise.plans.issues.scorer_search import SCORERS
 from foldwise.sources.journal import fingerprint
 from tests.made_up import TABLES
 from tests.support import change_times, read_csv, write_tables
@@ -35,6 +36,19 @@ def test_grids_and_switches_reach_the_job(spark, output):
     assert given["forest"] == VOTER_GRIDS["forest"]
 
 
+def test_named_choices_reach_the_job(spark, output):
+    def judged(spark, inputs, *, scorers=SCORERS):
+        """Note the scorers."""
+        given.update(scorers)
+        return spark.range(1)
+
+    given = {}
+    cli.main(["judged", "--output", output, "--scorers", "f1,mae"], {"judged": judged})
+    assert given == {"f1": SCORERS["f1"], "mae": SCORERS["mae"]}
+    with pytest.raises(SystemExit):
+        cli.main(["judged", "--output", output, "--scorers", "luck"], {"judged": judged})
+
+
 def test_a_named_path_replaces_a_table_of_the_folder(spark, built, empty, output):
     path = f"issues={built}/issues.parquet"
     cli.main(["issue_zero_baseline", "--input", empty, "--path", path, "--output", output])
