@@ -122,6 +122,7 @@ def format_chats(
     A repeated row counts once. Different messages with one turn number all stay, in the order of
     their digests, and turns without a number come last. A null role is "unknown" and a null text is
     empty. Rows without ``conv_id`` belong to no conversation. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     messages = _messages(turns)
     prefixes = stage(_prefix_hashes(messages, part_turns))

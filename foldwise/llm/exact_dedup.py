@@ -122,6 +122,7 @@ def exact_duplicates(
     A null text equals the empty text. Repeated rows each count and get the same answer. A row
     without an id cannot be referred to, so it is a group of its own and is kept. An empty table
     gives an empty result.
+    Other columns are ignored. A very long text is hashed whole, and moves only if it has a copy.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

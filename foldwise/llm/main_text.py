@@ -161,6 +161,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A page without a URL, or alone on its host, is judged by its markup only. Null markup gives the
     empty text. Repeated rows each get the same text, and an empty table gives an empty result.
+    Other columns are ignored. A very long page is read whole, and aligned in linear memory.
     """
     rows = pages.select(pages["page_id"].cast("long"), "url", or_empty("html"))
     keyed = spread(rows.withColumn("page", F.xxhash64(*rows.columns)), "page")

@@ -177,6 +177,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null text or one without words has no shingles and is linked with nothing. So is a row without
     an id, which is kept. Repeated rows get the same answer, and where an id has several texts,
     its candidate links are judged by the greatest. An empty table gives an empty result.
+    Other columns are ignored. A very long text is read whole, and its set has 8 bytes per shingle.
     """
     texts = document_texts(docs).withColumnRenamed("doc_id", "node")
     described = texts.withColumns({"digest": digest("text"), "size": F.octet_length("text")})

@@ -111,6 +111,7 @@ def encode(docs: DataFrame, vocabulary: Broadcast, n_best: int = 4) -> DataFrame
 
     Each row is encoded on its own, so ids may be null or repeated. A null or empty text has no
     tokens, and an empty table gives an empty result.
+    Other columns are ignored. A very long text is encoded whole, in memory that grows with it.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")

@@ -46,3 +46,9 @@ def test_a_weak_digest_is_noticed_by_the_merge_and_by_the_comparison(spark, monk
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     with pytest.raises(DigestCollision, match="differ in their bytes"):
         exact_duplicates(docs)
+
+
+def test_no_documents_give_no_verdicts(spark):
+    verdicts = exact_duplicates(documents(spark, []))
+    assert verdicts.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    assert verdicts.collect() == []

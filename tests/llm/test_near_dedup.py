@@ -80,3 +80,9 @@ def test_components_of_a_random_graph(spark):
     expected = brute_force.smallest_reachable(range(150), links)
     found = components(small_table(spark, links, "a BIGINT, b BIGINT")).collect()
     assert sorted(found) == [(node, root) for node, root in expected.items() if node != root]
+
+
+def test_no_documents_give_no_components(spark):
+    verdicts = near_duplicates(documents(spark, []), Similarity())
+    assert verdicts.columns == ["doc_id", "n_shingles", "component_id", "kept", "text_sha256"]
+    assert verdicts.collect() == []

@@ -60,6 +60,18 @@ def test_a_unigram_model_is_segmented_as_the_library_does(model_file, monkeypatc
         assert score / SCORE_UNIT == approx(sum(map(library.get_score, ids)))
 
 
+def test_of_equally_good_segmentations_the_one_that_ends_shorter_is_best(spark, shared):
+    # A run of one letter is cut into the same pieces in several orders, which all score the same.
+    runs = documents(spark, [(n, "1" + "a" * n) for n in range(3, 12)])
+    found, n_ties = sorted(pieces.segmentations(pieces.encode(runs, shared, n_best=6)).collect()), 0
+    for best in (row for row in found if row.rank == 0):
+        tied = [row.ids for row in found if (row.doc_id, row.score) == (best.doc_id, best.score)]
+        lengths = [[len(shared.value.surfaces[i].as_py()) for i in reversed(ids)] for ids in tied]
+        assert lengths[0] == min(lengths)
+        n_ties += len(tied) > 1
+    assert n_ties > 2
+
+
 def test_every_segmentation_decodes_to_its_text(spark, shared, model_file):
     texts = [None, "", " ", "  a\t\r\n b  ", "<s><0x41>", "\x00𠜎😀 中", "a" * 5000, prose(1, 50_000)]
     rows = [*enumerate(texts), (None, "a\N{LOWER ONE EIGHTH BLOCK}b"), (2, " ")]

@@ -24,6 +24,29 @@ from tests.llm import brute_force
 from tests.llm.support import documents, prose, words
 
 PIECES = ["a", "é", "@", ".", "-", "_", "+", " ", "(", "0", "1", "256", "4242424242", "b.c", "1.2"]
+# Made-up sentences with their names marked. The first ten have a cue, and the others none.
+UNSEEN = (
+    "The results were sent to Dr. <Amara Nwosu> on Tuesday, and <Nwosu> replied at once.",
+    "Dear <Tobias>, thank you for the parcel from Leeds.",
+    "Patient: <Ingrid Halvorsen>, admitted with a sprained wrist.",
+    "For tickets, please contact <Priya Raman> at the front desk.",
+    "Yesterday Mrs. <Whitcombe> sold the farm; <Whitcombe> had owned it since May.",
+    "Hello, my name is <Kenji Morita> and I live in Osaka.",
+    "The lease was signed by <Olu Adeyemi> in March.",
+    "Gestern hat Frau <Brandstetter> den Vertrag unterschrieben.",
+    "Author: <Lucia Ferraro>. Published in Turin.",
+    "Hi <Marek>, could you look at the draft?",
+    "<Tomasz Wieczorek> scored twice in the second half.",
+    "According to <Helen Achterberg>, the bridge is safe.",
+    "I had lunch with <Samir> and <Noor> on Friday.",
+    "The prize went to <Yuki Tanabe> of Kyoto.",
+    "Photo by <Declan Moriarty>.",
+    "Witness <Carla Benavides> saw nothing unusual.",
+    "Ask <Fatima> about the keys.",
+    "From: <Gregor Lindqvist>",
+    "thanks <jonas> for the ride",
+    "my neighbour <edith palmer> waters the plants",
+)
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +141,14 @@ def test_held_out_lower_case_and_two_letter_words_are_recalled(spark, tagger):
     assert np.mean(lower) > 0.8 and np.mean(short) > 0.8
 
 
+def test_recall_on_sentences_unlike_the_training_templates(spark, tagger):
+    docs = documents(spark, [(n, re.sub("[<>]", "", text)) for n, text in enumerate(UNSEEN)])
+    found = find_personal_data(docs, tagger).join(docs, "doc_id")
+    redacted = sorted(found.select("doc_id", redact(F.col("text"), F.col("spans"))).collect())
+    is_right = [text == re.sub("<.*?>", "[name]", UNSEEN[n]) for n, text in redacted]
+    assert sum(is_right[:10]) >= 8
+
+
 def test_with_every_word_annotations_teach_a_new_cue(spark):
     def example(number):
         before, name = f"{prose(number, 18).lower()} the witness ", f"zz{words(number, 1)[0]}"

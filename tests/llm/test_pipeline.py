@@ -24,12 +24,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, output
     item = prose(999, 30)
     planted = [(200, good[0][1]), good[2], (201, good[1][1] + " End.")]
     planted.append((202, f"{prose(70, 90)} {item}"))
+    long = prose(71, 150_000)
+    planted += [(210, long), (211, long), (212, f"{long} End.")]
+    planted += [(213, f"{prose(72, 150_000)} {item}"), (125, " | ".join(words(73, 150_000)))]
     labels = [(n, 1) for n, _ in good] + [(n, 0) for n, _ in junk]
     inputs = write_inputs(spark, tmp_path, good + junk + planted, labels, [(1, item)])
     result = corpus_pipeline.run(spark, inputs, output).collect()
 
     left = [n for n, _ in good + junk + planted]
-    dropped = [range(100, 125), [0, 2, 63], [201], [202], []]
+    dropped = [range(100, 126), [0, 2, 63, 210], [201, 212], [202, 213], []]
     for (name, _), gone in zip(corpus_pipeline.STAGES, dropped, strict=True):
         for doc_id in gone:
             left.remove(doc_id)
