@@ -31,9 +31,9 @@ def find_edges(values: np.ndarray) -> np.ndarray:
     """``N_BINS - 1`` rising edges for one feature; infinite ones are spare.
 
     Zero and whatever lies outside the range of ``values`` are always set apart, so an indicator can
-    be split on even if it is too rare to be among them.
+    be split on even if it is too rare to be among them. NaN lies above all edges.
     """
-    distinct, counts = np.unique(values, return_counts=True)
+    distinct, counts = np.unique(np.where(np.isfinite(values), values, 0), return_counts=True)
     n_inner, gaps = N_BINS - 4, np.arange(len(distinct) - 1)
     if len(gaps) > n_inner:
         # A very common value needs only one bin, and leaves the others to the rest.
