@@ -144,7 +144,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_p
     truth, result = queries.read(spark, folder, "labels"), queries.toxicity_scores(spark, folder)
     held = result.join(truth, "doc_id").where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in held)
-    # About one in twenty of the documents that are labelled toxic has no toxic word left in it.
+    # Some garbled documents are labelled toxic, but hold no word that other toxic ones have.
     assert np.mean([row.predicted for row in held if row.toxic]) > 0.85
     assert np.mean([row.predicted for row in held if not row.toxic]) < 0.01
 
