@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from foldwise.arrays import batch_udf, to_matrix, to_vectors
 from foldwise.functions import ColumnOrName
-from foldwise.functions.vectors import by_place
 from foldwise.runtime import in_parallel, materialise
 
 # A trained model: it gives one score for each row of a feature matrix.
