@@ -16,7 +16,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -35,9 +35,24 @@ ROW_VALUES = 8
 PART_CELLS = 1 << 21
 # Tasks replay updates on the stored rows, until there are enough to be worth storing the result.
 UPDATES_PER_SAVE = 16
+# Up to this share of unusual values, it is faster to visit only those.
+SPARSE_SHARE = 0.3
 _CELL = ("tally", "part", "cell")
 
 
+class Departures(NamedTuple):
+    """Each feature's ``usual`` value, and the ``place`` and ``value`` of all that differ from it.
+
+    Row ``i`` has ``sizes[i]`` of them, from ``firsts[i]`` on.
+    """
+
+    usual: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+
+
 @dataclass
 class Rows:
     """Some rows of one fit. Each stands for ``count`` examples that together have its ``weight``.
@@ -60,6 +75,19 @@ class Rows:
         numbers = (table[name].to_numpy() for name in ("label", "weight", "count", "state"))
         return cls(table["id"].to_numpy(), to_matrix(table["features"]), *numbers)
 
+    @cached_property
+    def departures(self) -> Departures | None:
+        """The features in sparse form; None unless most values are usual, as with indicators."""
+        some = np.sort(self.features[:: len(self.features) // 64 + 1], axis=0)
+        usual = some[len(some) // 2]
+        departs = self.features != usual
+        if np.count_nonzero(departs) > SPARSE_SHARE * departs.size:
+            return None
+        found = np.flatnonzero(departs)
+        row, place = np.divmod(found, len(usual))
+        sizes = np.bincount(row, minlength=len(departs))
+        return Departures(usual, sizes.cumsum() - sizes, sizes, place, self.features.take(found))
+
 
 class Tally(NamedTuple):
     """A request for two sums in each of ``n_cells`` cells of ``n_groups`` groups.

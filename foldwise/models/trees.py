@@ -12,7 +12,7 @@ import numpy as np
 
 from foldwise.arrays import scramble
 from foldwise.models.binning import N_BINS
-from foldwise.models.tallies import Rows, Tally, Training
+from foldwise.models.tallies import Departures, Rows, Tally, Training
 
 IMPURITIES = ("variance", "gini", "entropy")
 # Sums that differ by a smaller share than this may differ only by the order of adding.
@@ -127,6 +127,26 @@ class _Level(NamedTuple):
     onward: np.ndarray
 
 
+def _sparse_histograms(
+    departures: Departures, node: np.ndarray, row: np.ndarray, *values: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Only unusual bins are visited. A feature's usual bin gets what they leave of the node."""
+    width, sizes, n_rows = len(departures.usual), departures.sizes[row], np.bincount(node)
+    visited = (departures.firsts[row] - sizes.cumsum() + sizes).repeat(sizes)
+    visited += np.arange(len(visited))
+    histogram, n_histograms = (node * width).repeat(sizes), len(n_rows) * width
+    histogram += departures.place.take(visited)
+    short = np.flatnonzero(np.bincount(histogram, minlength=n_histograms) < n_rows.repeat(width))
+
+    def with_rest(own: np.ndarray) -> np.ndarray:
+        each = own.repeat(sizes)
+        rest = np.bincount(node, own).repeat(width) - np.bincount(histogram, each, n_histograms)
+        return np.concatenate([each, rest[short]])
+
+    bins = np.concatenate([departures.value.take(visited), departures.usual[short % width]])
+    return np.concatenate([histogram, short]) * N_BINS + bins, *map(with_rest, values)
+
+
 def _histograms(
     weigh: Weigh, levels: Sequence[_Level], choices: np.ndarray | None, rows: Rows
 ) -> tuple[np.ndarray, ...]:
@@ -144,6 +164,8 @@ def _histograms(
         node, row, weight, amount = (own[is_open] for own in (node, row, weight, amount))
     rows.memo = weigh, len(levels), node, row, weight, amount
 
+    if choices is None and rows.departures:
+        return _sparse_histograms(rows.departures, node, row, weight, amount)
     if choices is None:
         seen = bins.take(row, axis=0)
     else:
