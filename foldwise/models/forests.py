@@ -1,4 +1,4 @@
-"""Decision trees and random forests of any size.
+"""Decision trees, random forests and extremely randomised trees of any size.
 
 Tree number n depends only on the seed and on n, so a smaller forest is the beginning of a larger
 one. Trees are grown in waves of a bounded number of nodes. Each wave votes and is dropped, and the
@@ -42,16 +42,18 @@ class _Recipe(NamedTuple):
     impurity: str
     seed: int
     bootstrap: bool
+    random_cuts: bool
 
     def grow(self, width: int, numbers: range) -> Training[tuple[Trees, np.ndarray]]:
         """The trees of these numbers. One whose sample is empty gives the mean label."""
         tickets = tree_tickets(self.seed, numbers)
 
         def weigh(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
-            drawn = drawn_weights(rows, tickets, BOOTSTRAP) if self.bootstrap else rows.weight[None]
-            return drawn, rows.label
+            if self.bootstrap:
+                return drawn_weights(rows, tickets, BOOTSTRAP), rows.label
+            return np.broadcast_to(rows.weight, (len(tickets), len(rows.weight))), rows.label
 
-        shape = width, self.depth, tickets, self.n_choices, self.impurity
+        shape = width, self.depth, tickets, self.n_choices, self.impurity, self.random_cuts
         trees, gains = yield from grow(weigh, *shape)
         if np.isnan(trees.value).any():
             amount, weight = yield from totals(2, lambda r: [r.weight @ r.label, r.weight.sum()])
@@ -143,6 +145,9 @@ class Forest(Learner):
 
     ``split_features`` says among how many a node chooses: 'all', 'sqrt', 'log2', 'onethird' or a
     number. Cases must have an ``id`` that is unique within their fit.
+
+    With ``random_cuts`` the trees are extremely randomised (Geurts, Ernst and Wehenkel 2006): each
+    sees all rows, and tries each feature of a node at one random bin only.
     """
 
     n_trees: int = 10
@@ -150,6 +155,7 @@ class Forest(Learner):
     split_features: str = "all"
     seed: int = 0
     impurity: str = "variance"
+    random_cuts: bool = False
 
     def __post_init__(self) -> None:
         if self.impurity not in IMPURITIES:
@@ -162,7 +168,8 @@ class Forest(Learner):
         named = {"all": width, "sqrt": width**0.5, "log2": math.log2(width), "onethird": width / 3}
         wanted = math.ceil(float(named.get(self.split_features, self.split_features)))
         n_choices = min(max(wanted, 1), width)
-        return _Recipe(self.depth, n_choices, self.impurity, self.seed, self.n_trees > 1)
+        bootstrap = self.n_trees > 1 and not self.random_cuts
+        return _Recipe(self.depth, n_choices, self.impurity, self.seed, bootstrap, self.random_cuts)
 
     def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
         return self.predict_each([self], training, cases).drop("setting_no")

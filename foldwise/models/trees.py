@@ -85,21 +85,41 @@ def _entropy(weight: np.ndarray, mean: np.ndarray) -> np.ndarray:
     return -weight * (ones * np.log(ones) + zeros * np.log(zeros))
 
 
-def _best_splits(impurity: str, _: slice, weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """``Splits`` as columns. Of equally good ones the first wins, cut midway through empty bins."""
+def _drawn_cells(tickets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A random cell for each node and feature, from its lowest filled bin to below its highest."""
+    is_filled = weights.reshape(-1, N_BINS) > 0
+    low, high = is_filled.argmax(axis=1), N_BINS - 1 - is_filled[:, ::-1].argmax(axis=1)
+    choices = np.arange(weights.shape[1] // N_BINS, dtype=np.uint64)
+    luck = (scramble(scramble(~tickets)[:, None] + choices).ravel() >> 32).astype(np.int64)
+    return np.arange(len(low)) * N_BINS + low + (luck * (high - low) >> 32)
+
+
+def _best_splits(
+    impurity: str,
+    tickets: np.ndarray | None,
+    nodes: slice,
+    weights: np.ndarray,
+    amounts: np.ndarray,
+) -> np.ndarray:
+    """``Splits`` as columns. Of equally good ones the first wins.
+
+    With the nodes' ``tickets``, each feature offers one random cut. Otherwise it offers all, and
+    the winner cuts midway through empty bins.
+    """
     n_nodes, n_cells = weights.shape
     weight_to, amount_to = (own.reshape(-1, N_BINS).cumsum(1).ravel() for own in (weights, amounts))
     best = np.zeros((n_nodes, len(Splits._fields)))
     with np.errstate(invalid="ignore"):
         best[:, -1] = amount_to[N_BINS - 1 :: n_cells] / weight_to[N_BINS - 1 :: n_cells]
 
-    filled = np.flatnonzero(weights.ravel() > 0)
-    ends = filled | N_BINS - 1
-    left, whole = weight_to[filled], weight_to[ends]
+    is_drawn = tickets is not None
+    offered = _drawn_cells(tickets[nodes], weights) if is_drawn else np.flatnonzero(weights > 0)
+    ends = offered | N_BINS - 1
+    left, whole = weight_to[offered], weight_to[ends]
     tried = np.flatnonzero(np.minimum(left, whole - left) > ROUNDING * whole)
     if not len(tried):
         return best
-    cell, left, whole = filled[tried], left[tried], whole[tried]
+    cell, left, whole = offered[tried], left[tried], whole[tried]
     node, right = cell // n_cells, whole - left
     left_mean = amount_to[cell] / left
     right_mean = (amount_to[ends[tried]] - amount_to[cell]) / right
@@ -114,7 +134,8 @@ def _best_splits(impurity: str, _: slice, weights: np.ndarray, amounts: np.ndarr
     np.maximum.at(highest, node, gain)
     good = np.flatnonzero(gain >= highest[node] * (1 - ROUNDING))
     won = good[np.diff(node[good], prepend=-1) > 0]
-    choice, cut = np.divmod((cell[won] + filled[tried[won] + 1] - 1) // 2 % n_cells, N_BINS)
+    last_left = cell[won] if is_drawn else (cell[won] + offered[tried[won] + 1] - 1) // 2
+    choice, cut = np.divmod(last_left % n_cells, N_BINS)
     best[node[won], :-1] = np.transpose([gain[won], choice, cut, left_mean[won], right_mean[won]])
     return best
 
@@ -193,11 +214,13 @@ def grow(
     tickets: np.ndarray | None = None,
     n_choices: int | None = None,
     impurity: str = "variance",
+    random_cuts: bool = False,
 ) -> Training[tuple[Trees, np.ndarray]]:
     """One tree per ticket, and what each feature gained in each tree. Without tickets, one tree.
 
-    A node splits on the best of ``n_choices`` random features, by default of all. Its value is the
-    weighted mean of its targets; NaN if it has no weight, which only a root can lack.
+    A node splits on the best of ``n_choices`` random features, by default of all. With
+    ``random_cuts``, each of them is tried at one random place only. A node's value is the weighted
+    mean of its targets; NaN if it has no weight, which only a root can lack.
     """
     if depth < 1:
         raise ValueError("a tree needs a depth of at least 1")
@@ -211,7 +234,7 @@ def grow(
             len(open_nodes),
             (n_choices if is_random else width) * N_BINS,
             partial(_histograms, weigh, tuple(levels), choices),
-            partial(_best_splits, impurity),
+            partial(_best_splits, impurity, tickets if random_cuts else None),
         )
         best = Splits(*answer.T)
         feature, cut = best.choice.astype(np.int64), best.cut.astype(np.uint8)
