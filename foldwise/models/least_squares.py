@@ -1,4 +1,4 @@
-"""Linear regression from the moments of the rows: plain, ridge, lasso and Huber."""
+"""Linear regression from the moments of the rows: plain, ridge, Bayesian, lasso and Huber."""
 
 import warnings
 from collections import ChainMap, defaultdict
@@ -101,6 +101,39 @@ class LeastSquares(ModelLearner):
         return {fit: self.solve(part) for fit, part in measure_moments(training.rows).items()}
 
 
+@dataclass(frozen=True)
+class BayesianRidge(ModelLearner):
+    """Ridge regression with the penalty under which the labels are most probable (MacKay 1992).
+
+    The penalty follows from the moments, so it takes no folds and no second pass, and it suits
+    features of any scale.
+    """
+
+    def penalty(self, moments: Moments) -> float:
+        """The ``l2`` with the highest evidence; 0 where any would give the same fit."""
+        spreads, directions = np.linalg.eigh(moments.scatter[:-1, :-1])
+        varies = spreads > NEGLIGIBLE_VARIANCE * spreads.max(initial=0)
+        spreads, pulls = spreads[varies], moments.scatter[-1, :-1] @ directions[:, varies]
+        if not pulls.any():
+            return 0.0
+        penalty, reach, squares = spreads[-1], 1 / NEGLIGIBLE_VARIANCE, moments.scatter[-1, -1]
+        # The evidence may have several peaks, so ever finer grids close in on the highest.
+        for _ in range(3):
+            tried = penalty * np.geomspace(1 / reach, reach, 201)[:, None]
+            misfits = squares - (pulls**2 / (spreads + tried)).sum(axis=1)
+            surprise = (moments.weight - 1) * np.log(misfits.clip(NEGLIGIBLE_VARIANCE * squares))
+            penalty = tried[(surprise + np.log1p(spreads / tried).sum(axis=1)).argmin(), 0]
+            reach = tried[1, 0] / tried[0, 0]
+        return float(penalty / moments.weight)
+
+    def solve(self, moments: Moments) -> LinearModel:
+        """The fit to the rows that these moments describe."""
+        return LeastSquares(l2=self.penalty(moments)).solve(moments)
+
+    def fit(self, training: TrainingSet) -> dict[int, LinearModel]:
+        return {fit: self.solve(part) for fit, part in measure_moments(training.rows).items()}
+
+
 @dataclass(frozen=True)
 class TunedLeastSquares(ModelLearner):
     """For each fit, the candidate with the lowest mean ``error`` in cross-validation on its rows.

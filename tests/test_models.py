@@ -16,6 +16,7 @@ from foldwise.models.boosting import GradientBoosting, staged_scores
 from foldwise.models.evolution import Evolution, Generation, depth_of
 from foldwise.models.forests import ForestClassifier, ForestRegressor, feature_importances
 from foldwise.models.least_squares import (
+    BayesianRidge,
     ConvergenceWarning,
     HuberRegression,
     LeastSquares,
@@ -174,6 +175,31 @@ def test_huber_regression_ignores_outliers(spark):
     assert model.weights == approx([1, -2, 0, 0.5], abs=0.01)
 
 
+@pytest.mark.parametrize("scale", [1e-4, 1, 1e4])
+def test_bayesian_ridge_takes_the_penalty_with_the_highest_evidence(spark, scale):
+    features, labels = scale * FEATURES[:30], LABELS[:30]
+    centred, targets = features - features.mean(axis=0), labels - labels.mean()
+
+    def evidence(l2):
+        covariance = np.eye(30) + centred @ centred.T / (30 * l2)
+        misfit = targets @ np.linalg.solve(covariance, targets)
+        return -np.linalg.slogdet(covariance)[1] - 29 * np.log(misfit)
+
+    rough = max(scale**2 * np.geomspace(1e-3, 1e2, 200), key=evidence)
+    best = max(rough * np.geomspace(0.9, 1.1, 2000), key=evidence)
+    moments = measure_moments(TrainingSet(examples(spark, features, labels)).rows)[0]
+    assert BayesianRidge().penalty(moments) == approx(best, rel=1e-3)
+    weights = np.linalg.solve(centred.T @ centred + 30 * best * np.eye(4), centred.T @ targets)
+    assert fit_one(spark, BayesianRidge(), features, labels).weights == approx(weights, rel=1e-3)
+
+
+def test_bayesian_ridge_fits_exact_lines_and_copes_with_constants(spark):
+    twice, line = np.tile(FEATURES, 2), 5 + 2 * FEATURES[:, 0]
+    assert fit_one(spark, BayesianRidge(), twice, line)(twice) == approx(line)
+    assert fit_one(spark, BayesianRidge(), 0 * FEATURES)(FEATURES) == approx(LABELS.mean())
+    assert fit_one(spark, BayesianRidge(), FEATURES[:1], [7])(FEATURES) == approx(7)
+
+
 def test_each_fit_gets_the_penalty_with_the_lowest_error(spark):
     features, fits = np.random.default_rng(1).normal(size=(120, 30)), np.arange(120) % 2
     labels = np.where(fits, features.sum(axis=1), np.random.default_rng(2).normal(size=120))
