@@ -37,21 +37,21 @@ def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
     Columns meet as in a round-robin tournament, so that each step rotates disjoint pairs at once.
     """
     rank = factor.shape[1]
-    columns = np.pad(factor.T, ((0, rank % 2), (0, 0)))
+    columns = np.ascontiguousarray(np.pad(factor.T, ((0, rank % 2), (0, 0))))
     seats, tolerance = np.arange(len(columns)), len(factor) * _EPSILON
     for _ in range(MAX_SWEEPS):
         n_rotated = 0
         for _ in range(len(seats) - 1):
-            firsts, seconds = seats[: len(seats) // 2], seats[: len(seats) // 2 - 1 : -1]
-            a, b = columns[firsts], columns[seconds]
-            aa, bb, ab = (a * a).sum(axis=1), (b * b).sum(axis=1), (a * b).sum(axis=1)
+            meeting = np.column_stack([seats, seats[::-1]])[: len(seats) // 2]
+            pairs = columns[meeting]
+            a, b = pairs[:, 0], pairs[:, 1]
+            aa, bb, ab = np.vecdot(a, a), np.vecdot(b, b), np.vecdot(a, b)
             skew = np.flatnonzero(np.abs(ab) > tolerance * np.sqrt(aa * bb))
             cotangent = (bb - aa)[skew] / (2 * ab[skew])
             tangent = np.copysign(1 / (np.abs(cotangent) + np.hypot(1, cotangent)), cotangent)
-            cosine = 1 / np.hypot(1, tangent)[:, None]
-            sine = cosine * tangent[:, None]
-            columns[firsts[skew]] = cosine * a[skew] - sine * b[skew]
-            columns[seconds[skew]] = sine * a[skew] + cosine * b[skew]
+            cosine = 1 / np.hypot(1, tangent)
+            rotations = np.column_stack([cosine, -cosine * tangent, cosine * tangent, cosine])
+            columns[meeting[skew]] = rotations.reshape(-1, 2, 2) @ pairs[skew]
             n_rotated += len(skew)
             seats = np.append(seats[0], np.roll(seats[1:], 1))
         if not n_rotated:
