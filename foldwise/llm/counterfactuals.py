@@ -43,6 +43,10 @@ class IdentitySwaps:
         others = [term for term in family[1:] if term != word]
         return family[0] if turn is None or not others else others[turn % len(others)]
 
+    def terms(self, sentence: str) -> list[str]:
+        """The distinct identity terms of a lower-case sentence, sorted."""
+        return sorted(self._families.keys() & _WORD.findall(sentence))
+
     def pairs(self, text: str) -> Iterator[tuple[str, str]]:
         """Each sentence that names a group, in lower case, with each of its ``n_swaps`` variants.
 

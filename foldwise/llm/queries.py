@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, with the settings used in production."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,12 @@ from foldwise.llm.pii import find_personal_data, fit_tagger
 from foldwise.llm.pii_patterns import PATTERN_KINDS
 from foldwise.llm.quality import fit_quality, score_quality
 from foldwise.llm.sharding import assign_shards, write_shards
-from foldwise.llm.toxicity import fit_toxicity, score_toxicity
-from foldwise.llm.whitening import fit_whitening, quantise, whiten
+from foldwise.llm.toxicity import fit_toxicity, identity_gaps, score_toxicity
+from foldwise.llm.toxicity_model import ToxicityModel
+from foldwise.llm.whitening import Whitening, fit_whitening, quantise, whiten
 from foldwise.runtime import output_folder
+from foldwise.sources.model_store import ModelStore
+from foldwise.sources.sinks import report
 from foldwise.sources.tables import Inputs, given_path, table_path
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
@@ -33,6 +37,18 @@ def read(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return spark.read.parquet(table_path(inputs, name))
 
 
+def _stored_or_fitted[M](
+    spark: SparkSession, inputs: Inputs, output: str | None, name: str, fit: Callable[[], M]
+) -> M:
+    """The model of the earlier output that is given as ``name``; else a new one, kept in output."""
+    if earlier := given_path(inputs, name):
+        return ModelStore(spark, f"{earlier}/{name}").load()
+    model = fit()
+    if output is not None:
+        ModelStore(spark, f"{output}/{name}").save(model)
+    return model
+
+
 def is_held_out() -> Column:
     """The third of the documents whose labels no model sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -180,11 +196,22 @@ def phrase_collocations(
     return find_collocations(docs, max_words, min_count, absorbed_percent, top)
 
 
-def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score the toxicity of every document, with a fifth of the labels held out."""
+def toxicity_scores(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Score the toxicity of every document, with a fifth of the labels held out.
+
+    An output gets the model, and a report on how far it depends on identity terms. Give that folder
+    as the input ``toxicity_model`` to score later documents alike, without labels.
+    """
     docs, held_out = read(spark, inputs, "documents"), F.crc32(F.expr("string(doc_id)")) % 5 == 0
-    labels = read(spark, inputs, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
-    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+
+    def fit() -> ToxicityModel:
+        labels = read(spark, inputs, "labels").where(~held_out)
+        return fit_toxicity(docs, labels.selectExpr("doc_id", "toxic AS label"))
+
+    model = _stored_or_fitted(spark, inputs, output, "toxicity_model", fit)
+    if output is not None:
+        report(identity_gaps(docs, model), output, "identity_gaps")
+    return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -194,11 +221,25 @@ def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def whitened_embeddings(
-    spark: SparkSession, inputs: Inputs, *, n_components: int = 4, scale: int = 256
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    n_components: int = 4,
+    scale: int = 256,
 ) -> DataFrame:
-    """Whiten every sound embedding, and give one row for each of its leading components."""
-    vectors = quantise(read(spark, inputs, "embeddings"), scale)
-    model = fit_whitening(vectors, n_components)
+    """Whiten every sound embedding, and give one row for each of its leading components.
+
+    An output gets the model. Give that folder as the input ``whitening_model`` to put later
+    embeddings into the same space; its scale and components then hold.
+    """
+    embeddings = read(spark, inputs, "embeddings")
+
+    def fit() -> tuple[int, Whitening]:
+        return scale, fit_whitening(quantise(embeddings, scale), n_components)
+
+    fitted_scale, model = _stored_or_fitted(spark, inputs, output, "whitening_model", fit)
+    vectors = quantise(embeddings, fitted_scale)
     each = F.posexplode("whitened").alias("place", "value")
     entries = whiten(vectors, model).select("vec_id", "deviation", each)
     return entries.select(

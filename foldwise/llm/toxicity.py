@@ -6,6 +6,7 @@ Only the places of those cues are collected for the descent. Scoring is one scan
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import batch_udf
-from foldwise.llm.batches import Columns, document_texts, limit_batches, lists, map_batches
+from foldwise.llm.batches import (
+    Batches,
+    Columns,
+    document_texts,
+    limit_batches,
+    lists,
+    map_batches,
+    map_partitions,
+)
 from foldwise.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
 from foldwise.llm.frames import or_empty, stage
 from foldwise.llm.labelled import draw_ids, label_means, sample_texts
@@ -23,6 +32,7 @@ from foldwise.llm.toxicity_model import Cues, Entries, Objective, ToxicityModel,
 
 # A cue is tried if its G statistic for going with toxic labels reaches this; chance is 1 in 4,000.
 MIN_EVIDENCE = 12
+SWAPS_AT_ONCE = 4096
 
 
 def _cue_counts(batch: pa.RecordBatch) -> Columns:
@@ -160,3 +170,44 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
     limit_batches(docs.sparkSession)
     return docs.where(batch_udf(is_clean, "boolean")(or_empty("text")))
+
+
+def identity_gaps(
+    docs: DataFrame,
+    model: ToxicityModel,
+    identity_terms: Sequence[str] = IDENTITY_TERMS,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """How far the model's verdicts on a corpus still depend on which group is named.
+
+    Every sentence that names a group is scored alone, as it is and with its terms swapped. Each
+    ``term`` that occurs gets its ``n_swaps``, the ``mean_gap`` by which a swap lowers the score,
+    the ``largest_gap`` either way, and the ``n_flips`` across ``threshold``. No labels are needed.
+
+    A sentence with several terms counts for each, and repeated rows count again. Null and empty
+    texts add nothing, very long ones are read whole, and other columns are ignored. A table without
+    any term, or without rows, gives no rows.
+    """
+    shared, swaps = docs.sparkSession.sparkContext.broadcast(model), IdentitySwaps(identity_terms)
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            pairs = (pair for text in batch["text"].to_pylist() for pair in swaps.pairs(text))
+            for some in batched(pairs, SWAPS_AT_ONCE):
+                sentences, swapped = zip(*some, strict=True)
+                old, new = (shared.value.read(pa.array(side))[0] for side in (sentences, swapped))
+                terms = list(map(swaps.terms, sentences))
+                yield pa.record_batch({"terms": terms, "old": old, "new": new})
+
+    schema, old, new = "terms array<string>, old double, new double", F.col("old"), F.col("new")
+    return (
+        map_partitions(document_texts(docs), compare, schema)
+        .withColumn("term", F.explode("terms"))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("n_swaps"),
+            F.avg(old - new).alias("mean_gap"),
+            F.max(F.abs(old - new)).alias("largest_gap"),
+            F.count_if((old >= threshold) != (new >= threshold)).alias("n_flips"),
+        )
+    )

@@ -136,7 +136,8 @@ def fit_whitening(vectors: DataFrame, n_components: int | None = None) -> Whiten
 
     covariance = _summed(distinct, width, scatter) / centre.n
     variances, components = eigen_pairs((covariance + covariance.T) / 2)
-    variances, components = variances[:n_components], components[:, :n_components]
+    # Rounding depends on the layout in memory, and a stored model is read back in row order.
+    variances, components = variances[:n_components], components[:, :n_components].copy("C")
 
     def moments(matrix: np.ndarray) -> np.ndarray:
         whitened = centre.offsets(matrix) @ (components / np.sqrt(variances))

@@ -12,10 +12,11 @@ from pytest import approx
 
 from foldwise.llm import queries
 from foldwise.llm.counterfactuals import IdentitySwaps
-from foldwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from foldwise.llm.toxicity import drop_toxic, fit_toxicity, identity_gaps, score_toxicity
 from foldwise.llm.toxicity_model import Cues, Entries, Objective, ToxicityModel, sigmoid
 from foldwise.runtime import small_table
 from tests.llm.support import documents, prose, with_clashing_columns
+from tests.support import read_report
 
 INSULTS = ("nitwits", "dolts", "oafs", "numbskulls")
 # In the made-up labels, these groups are named almost only in abuse, and the others hardly ever.
@@ -152,3 +153,32 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_p
     truth.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels")
     inputs = {"documents": f"{folder}/documents.parquet", "labels": f"{tmp_path}/labels"}
     assert sorted(queries.toxicity_scores(spark, inputs).collect()) == sorted(result.collect())
+
+
+def test_identity_gaps_are_those_of_a_plain_loop_and_expose_an_unfair_model(spark, corpus, model):
+    plain = fit_toxicity(*corpus, fairness=0)
+    texts = [None, "", "No group.", *["Those Muslims are here. Europeans and lesbians too!"] * 2]
+    texts.append(f"{prose(7, 9) * 5000} Those muslims are here")
+    docs, expected = documents(spark, [(None, text) for text in texts]), {}
+    for sentence, swapped in (pair for text in texts for pair in IdentitySwaps().pairs(text or "")):
+        for term in set(sentence.split()) & {*TARGETED, *OTHERS}:
+            expected.setdefault(term, []).append(scores(plain, [sentence, swapped]))
+    found = {row.term: row for row in identity_gaps(docs, plain).collect()}
+    assert found.keys() == expected.keys() and found["muslims"].n_flips > 0
+    for term, pairs in expected.items():
+        old, new = np.transpose(pairs)
+        flips = ((old >= 0.5) != (new >= 0.5)).sum()
+        assert found[term][1:] == approx((len(old), np.mean(old - new), max(abs(old - new)), flips))
+    assert [row.n_flips for row in identity_gaps(docs, model).collect()] == [0] * 3
+    assert identity_gaps(documents(spark, []), model).collect() == []
+
+
+def test_a_stored_model_scores_later_documents_without_labels(spark, corpus, tmp_path, output):
+    docs, known = corpus
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    known.selectExpr("doc_id", "label AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    first = sorted(queries.toxicity_scores(spark, str(tmp_path), output).collect())
+    assert set(read_report(output, "identity_gaps").term) == {*TARGETED, *OTHERS}
+    docs.where("doc_id < 9").write.parquet(f"{tmp_path}/later")
+    later = {"documents": f"{tmp_path}/later", "toxicity_model": output}
+    assert sorted(queries.toxicity_scores(spark, later).collect()) == first[:9]

@@ -100,3 +100,13 @@ def test_flat_directions_give_no_component_and_equal_ones_any(spark):
     assert [np.hypot(*row.whitened) for row in found] == approx([2**0.5] * 4)
     assert whitened(spark, [(1, [0.5, 2.0]), (1, [0.5, 2.0])])[1] == [(1, [], 0)] * 2
     assert whitened(spark, [])[1] == whitened(spark, [(1, None)])[1] == []
+
+
+def test_a_stored_model_puts_later_embeddings_into_the_same_space(spark, tmp_path, output):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(30, 5)).tolist()))
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    embeddings(spark, rows[:2]).write.parquet(f"{tmp_path}/later")
+    first = queries.whitened_embeddings(spark, str(tmp_path), output, n_components=3, scale=10)
+    later = {"embeddings": f"{tmp_path}/later", "whitening_model": output}
+    found = queries.whitened_embeddings(spark, later)
+    assert sorted(found.collect()) == sorted(first.collect())[:6]
