@@ -89,18 +89,25 @@ class Rows:
         return Departures(usual, sizes.cumsum() - sizes, sizes, place, self.features.take(found))
 
 
+# Cells, with the weight and the amount that each gets.
+type Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 class Tally(NamedTuple):
     """A request for two sums in each of ``n_cells`` cells of ``n_groups`` groups.
 
     ``measure`` turns rows into three arrays: cells, numbered group after group, and the weight and
     the amount to add to each. ``decide`` gets a slice of the groups and their two sums, one row
     per group, and makes a short row of each. Only those rows leave the executors, as the answer.
+
+    With ``keeps_highest``, a cell has its highest amount in place of their sum; without any, -inf.
     """
 
     n_groups: int
     n_cells: int
-    measure: Callable[[Rows], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    measure: Callable[[Rows], Entries]
     decide: Callable[[slice, np.ndarray, np.ndarray], np.ndarray]
+    keeps_highest: bool = False
 
     @property
     def part_cells(self) -> int:
@@ -112,29 +119,39 @@ class Tally(NamedTuple):
         """How many parts the groups make."""
         return math.ceil(self.n_groups * self.n_cells / self.part_cells)
 
-    def sums(self, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What ``measure`` gives, with one entry for each cell that gets anything, rising."""
-        cells, *values = self.measure(rows)
-        if self.n_groups * self.n_cells <= 2 * len(cells):
-            weights, amounts = (np.bincount(cells, own) for own in values)
-            cells = np.flatnonzero((weights != 0) | (amounts != 0))
+    def _per_cell(
+        self, size: int, cells: np.ndarray, weights: np.ndarray, amounts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        if self.keeps_highest:
+            gathered = np.full(size, -np.inf)
+            np.maximum.at(gathered, cells, amounts)
+        else:
+            gathered = np.bincount(cells, amounts, size)
+        return np.asarray(np.bincount(cells, weights, size), float), np.asarray(gathered, float)
+
+    def merged(self, cells: np.ndarray, *values: np.ndarray) -> Entries:
+        """The entries with just one for each cell that gets anything, rising."""
+        if (size := self.n_groups * self.n_cells) <= 2 * len(cells):
+            weights, amounts = self._per_cell(size, cells, *values)
+            nothing = -np.inf if self.keeps_highest else 0
+            cells = np.flatnonzero((weights != 0) | (amounts != nothing))
             return cells, weights[cells], amounts[cells]
         cells, places = np.unique(cells, return_inverse=True)
-        return cells, *(np.bincount(places, own).astype(float) for own in values)
+        return cells, *self._per_cell(len(cells), places, *values)
 
     def decide_part(self, part: int, cells: np.ndarray, *values: np.ndarray) -> np.ndarray:
         """The answer for the groups of one part, from all that is added to its cells."""
         per_part = self.part_cells // self.n_cells
         groups = slice(part * per_part, min((part + 1) * per_part, self.n_groups))
         within, size = cells - part * self.part_cells if part else cells, groups.stop - groups.start
-        sums = (np.bincount(within, own, size * self.n_cells) for own in values)
-        return self.decide(groups, *(np.asarray(own, float).reshape(size, -1) for own in sums))
+        sums = self._per_cell(size * self.n_cells, within, *values)
+        return self.decide(groups, *(own.reshape(size, -1) for own in sums))
 
     def answer(self, rows: Rows) -> np.ndarray:
         """The answer if these are all the rows."""
         if self.n_parts == 1:
             return self.decide_part(0, *self.measure(rows))
-        sums = self.sums(rows)
+        sums = self.merged(*self.measure(rows))
         cuts = np.searchsorted(sums[0], np.arange(1, self.n_parts) * self.part_cells)
         parts = zip(*(np.split(column, cuts) for column in sums), strict=True)
         return np.vstack([self.decide_part(number, *own) for number, own in enumerate(parts)])
@@ -237,6 +254,26 @@ def _saved(table: DataFrame, updates: Mapping[int, Sequence[Update]]) -> DataFra
     return materialise(table.mapInArrow(apply, table.schema))
 
 
+def _task_entries(
+    chunks: Iterator[tuple[int, pa.Table, Rows]], asked: Sequence[tuple[int, Tally]]
+) -> Iterator[tuple[int, Entries]]:
+    """What a task's rows add to each tally, merged until ``PART_CELLS`` entries are held."""
+    held, n_held = {}, 0
+    for own_fit, _, rows in chunks:
+        for number, (fit, tally) in enumerate(asked):
+            if fit != own_fit:
+                continue
+            entries = tally.merged(*tally.measure(rows))
+            if earlier := held.get(number):
+                entries = tally.merged(*map(np.concatenate, zip(earlier, entries, strict=True)))
+                n_held -= len(earlier[0])
+            held[number], n_held = entries, n_held + len(entries[0])
+            if n_held >= PART_CELLS:
+                yield from held.items()
+                held, n_held = {}, 0
+    yield from held.items()
+
+
 def _answers(
     table: DataFrame,
     updates: Mapping[int, Sequence[Update]],
@@ -245,12 +282,9 @@ def _answers(
     """Answer the tallies of several fits with one aggregate."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own_fit, _, rows in _updated_chunks(batches, updates):
-            for number, (fit, tally) in enumerate(asked):
-                if fit == own_fit:
-                    cells, *sums = tally.sums(rows)
-                    keys = np.full(len(cells), number), cells // tally.part_cells, cells
-                    yield pa.record_batch([*keys, *sums], [*_CELL, "weight", "amount"])
+        for number, (cells, *sums) in _task_entries(_updated_chunks(batches, updates), asked):
+            keys = np.full(len(cells), number), cells // asked[number][1].part_cells, cells
+            yield pa.record_batch([*keys, *sums], [*_CELL, "weight", "amount"])
 
     def decide(key: tuple, sums: pa.Table) -> pa.Table:
         number, part = (value.as_py() for value in key)
@@ -259,10 +293,12 @@ def _answers(
         rows = pa.ListArray.from_arrays([0, len(answer)], answer)
         return pa.table({"tally": [number], "part": [part], "answer": rows})
 
+    highest = [number for number, (_, tally) in enumerate(asked) if tally.keeps_highest]
+    amount = F.when(F.col("tally").isin(highest), F.max("amount")).otherwise(F.sum("amount"))
     decided = (
         table.mapInArrow(measure, "tally LONG, part LONG, cell LONG, weight DOUBLE, amount DOUBLE")
         .groupBy(*_CELL)
-        .agg(F.sum("weight").alias("weight"), F.sum("amount").alias("amount"))
+        .agg(F.sum("weight").alias("weight"), amount.alias("amount"))
         .groupBy("tally", "part")
         .applyInArrow(decide, "tally LONG, part LONG, answer ARRAY<ARRAY<DOUBLE>>")
         .toArrow()
