@@ -37,6 +37,7 @@ from foldwise.plans.search import raw_log as search_raw_log
 from foldwise.plans.vectors import classifiers as vector_classifiers
 from foldwise.plans.vectors import ensembles as vector_ensembles
 from foldwise.plans.vectors import features as vector_features
+from foldwise.plans.vectors import forests as vector_forests
 from foldwise.plans.vectors import ingest as vector_ingest
 from foldwise.plans.vectors import neighbours as vector_neighbours
 from foldwise.streaming import scoring as stream_scoring
@@ -143,6 +144,8 @@ JOBS: dict[str, Job] = {
         vector_features.vector_unit_length,
         vector_features.vector_whitened_pca,
         vector_features.vector_fold_assignment,
+        vector_forests.vector_forest_search,
+        vector_forests.vector_delivery_scoring,
         vector_ingest.vector_csv_ingest,
         vector_neighbours.vector_knn_classify,
         vector_neighbours.approx_nearest_neighbours,

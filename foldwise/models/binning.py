@@ -84,7 +84,7 @@ def _fit_edges(training: TrainingSet, seed: int) -> dict[int, np.ndarray]:
     return unsampled | dict(zip(found["fit"].to_pylist(), edges, strict=True))
 
 
-def _pooled(rows: DataFrame, edges: Mapping[int, np.ndarray], keep_labels: bool) -> DataFrame:
+def _with_bins(rows: DataFrame, edges: Mapping[int, np.ndarray]) -> DataFrame:
     def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits, features = batch["fit"].to_numpy(), to_matrix(batch["features"])
@@ -93,9 +93,18 @@ def _pooled(rows: DataFrame, edges: Mapping[int, np.ndarray], keep_labels: bool)
                 bins[fits == fit] = to_bins(edges[fit], features[fits == fit])
             yield batch.drop_columns("features").append_column("features", to_byte_strings(bins))
 
-    binned = rows.select("fit", "label", "weight", "features").mapInArrow(
-        bin_rows, "fit INT, label DOUBLE, weight DOUBLE, features BINARY"
-    )
+    others = rows.drop("features").schema.toNullable().toDDL()
+    return rows.mapInArrow(bin_rows, f"{others}, features BINARY")
+
+
+def with_pool_ids(rows: DataFrame, edges: Mapping[int, np.ndarray]) -> DataFrame:
+    """Replace ``features`` by ``pool_id``: the row's ``id`` in a binned table that keeps labels."""
+    pool_id = F.xxhash64("features", F.col("label") + 0.0)
+    return _with_bins(rows, edges).withColumn("pool_id", pool_id).drop("features")
+
+
+def _pooled(rows: DataFrame, edges: Mapping[int, np.ndarray], keep_labels: bool) -> DataFrame:
+    binned = _with_bins(rows.select("fit", "label", "weight", "features"), edges)
     alike, sums = ["features"], [F.count("*").alias("count"), F.sum("weight").alias("weight")]
     if keep_labels:
         alike.append("label")
@@ -132,8 +141,8 @@ def _draw_limits(chances: tuple[float, ...]) -> np.ndarray:
     return limits + np.arange(MANY_COPIES)[:, None]
 
 
-def drawn_weights(rows: Rows, tickets: np.ndarray, chances: tuple[float, ...]) -> np.ndarray:
-    """The weight of each pooled row in the sample of each ticket, one ticket per result row.
+def draw_counts(rows: Rows, tickets: np.ndarray, chances: tuple[float, ...]) -> np.ndarray:
+    """How often each pooled row is in the sample of each ticket, one ticket per result row.
 
     An example is drawn k times with ``chances[k]``. The outcome depends on the ticket and the row
     alone, so every task and every retry draws the same.
@@ -150,4 +159,9 @@ def drawn_weights(rows: Rows, tickets: np.ndarray, chances: tuple[float, ...]) -
         normal = np.sqrt(-2 * np.log(first[:, is_many])) * np.cos(angle)
         deviation = np.sqrt(count * ((times - mean) ** 2 @ chances))
         draws[:, is_many] = (count * mean + deviation * normal).round().clip(0)
-    return draws * (rows.weight / rows.count)
+    return draws
+
+
+def drawn_weights(rows: Rows, tickets: np.ndarray, chances: tuple[float, ...]) -> np.ndarray:
+    """The weights that ``draw_counts`` gives the rows."""
+    return draw_counts(rows, tickets, chances) * (rows.weight / rows.count)

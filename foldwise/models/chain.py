@@ -136,16 +136,18 @@ class Components:
 
     vector: str
     projection: Projection | None
+    whiten: bool = False
 
     @classmethod
-    def fit(cls, training: DataFrame, vector: str, n_components: int) -> Self:
-        """The leading components of the training rows."""
+    def fit(cls, training: DataFrame, vector: str, n_components: int, whiten: bool = False) -> Self:
+        """The leading components of the training rows; if asked, each with variance 1."""
         features = training.select(F.col(vector).alias("features"))
-        return cls(vector, principal_components(features, n_components))
+        return cls(vector, principal_components(features, n_components), whiten)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        projected = self.projection.column(self.vector) if self.projection else doubles([])
-        return rows.withColumn(self.vector, projected)
+        if self.projection is None:
+            return rows.withColumn(self.vector, doubles([]))
+        return rows.withColumn(self.vector, self.projection.column(self.vector, self.whiten))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ votes are summed in a table, so memory does not grow with the number of trees.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -34,7 +34,7 @@ LARGE_FOREST = 100
 BOOTSTRAP = tuple(math.exp(-1) / math.factorial(times) for times in range(14))
 
 
-class _Recipe(NamedTuple):
+class Recipe(NamedTuple):
     """All that decides a tree but its number."""
 
     depth: int
@@ -44,6 +44,11 @@ class _Recipe(NamedTuple):
     bootstrap: bool
     random_cuts: bool
 
+    @property
+    def layout(self) -> tuple[int, bool]:
+        """The seed of its ``binned`` table, and whether that must keep labels apart."""
+        return self.seed, self.bootstrap or self.impurity != "variance"
+
     def grow(self, width: int, numbers: range) -> Training[tuple[Trees, np.ndarray]]:
         """The trees of these numbers. One whose sample is empty gives the mean label."""
         tickets = tree_tickets(self.seed, numbers)
@@ -61,18 +66,25 @@ class _Recipe(NamedTuple):
         return trees, gains
 
 
-class _Batch(NamedTuple):
+class Batch(NamedTuple):
     """Trees of one fit that are grown as one."""
 
     fit: int
-    recipe: _Recipe
+    recipe: Recipe
     numbers: range
 
+    def shares(self, forests: Iterable[tuple[Recipe, int]]) -> np.ndarray:
+        """For forests of some recipes and sizes, how many of these trees belong to each."""
+        wanted = [size * (own == self.recipe) - self.numbers.start for own, size in forests]
+        return np.clip(wanted, 0, len(self.numbers))
+
 
-def _waves(table: FitTable, n_trees: Mapping[_Recipe, int]) -> Iterator[dict[_Batch, tuple]]:
-    """Grow so many trees of each recipe for every fit, and give them with their gains."""
+def grow_waves(
+    table: FitTable, n_trees: Mapping[Recipe, int], n_grown: int = 0
+) -> Iterator[dict[Batch, tuple]]:
+    """For every fit, so many trees of each recipe but the first ``n_grown``, with their gains."""
 
-    def grown(wave: list[_Batch]) -> dict[_Batch, tuple]:
+    def grown(wave: list[Batch]) -> dict[Batch, tuple]:
         jobs = [(fit, partial(recipe.grow, table.width, numbers)) for fit, recipe, numbers in wave]
         return dict(zip(wave, table.train(jobs), strict=True))
 
@@ -81,27 +93,27 @@ def _waves(table: FitTable, n_trees: Mapping[_Recipe, int]) -> Iterator[dict[_Ba
         for recipe, count in n_trees.items():
             tree_nodes = 2 * min(size, 2**recipe.depth)
             step = min(VISITS_AT_ONCE // (size * recipe.n_choices), WAVE_NODES // tree_nodes) or 1
-            for first in range(0, count, step):
+            for first in range(n_grown, count, step):
                 numbers = range(first, min(first + step, count))
                 if wave and n_nodes + len(numbers) * tree_nodes > WAVE_NODES:
                     yield grown(wave)
                     wave, n_nodes = [], 0
-                wave.append(_Batch(fit, recipe, numbers))
+                wave.append(Batch(fit, recipe, numbers))
                 n_nodes += len(numbers) * tree_nodes
-    yield grown(wave)
+    if wave:
+        yield grown(wave)
 
 
-def _votes(
+def wave_votes(
     cases: DataFrame,
-    wave: Mapping[_Batch, tuple],
+    wave: Mapping[Batch, tuple],
     edges: Mapping[int, np.ndarray],
-    forests: Mapping[int, tuple[_Recipe, int]],
+    forests: Mapping[int, tuple[Recipe, int]],
 ) -> DataFrame:
     """What a wave adds to the ``score`` of each case in the forests of each ``setting_no``."""
     by_fit = defaultdict(list)
-    for (fit, recipe, numbers), (trees, _) in wave.items():
-        wanted = [size * (own == recipe) - numbers.start for own, size in forests.values()]
-        by_fit[fit].append((trees, np.clip(wanted, 0, len(numbers))))
+    for batch, (trees, _) in wave.items():
+        by_fit[batch.fit].append((trees, batch.shares(forests.values())))
     voters = {fit: (edges[fit], batches) for fit, batches in by_fit.items()}
     shared = cases.sparkSession.sparkContext.broadcast(voters)
     sizes = [size for _, size in forests.values()]
@@ -129,7 +141,7 @@ def _votes(
     return voted
 
 
-def _summed(votes: Sequence[DataFrame]) -> DataFrame:
+def summed_votes(votes: Sequence[DataFrame]) -> DataFrame:
     """The waves' votes added up, in sorted order so that rounding treats equal cases alike."""
     if len(votes) == 1:
         return votes[0]
@@ -163,13 +175,14 @@ class Forest(Learner):
         if self.n_trees < 1:
             raise ValueError("a forest needs at least one tree")
 
-    def _recipe(self, width: int) -> _Recipe:
+    def recipe(self, width: int) -> Recipe:
+        """How its trees grow on so many features."""
         width = max(width, 1)
         named = {"all": width, "sqrt": width**0.5, "log2": math.log2(width), "onethird": width / 3}
         wanted = math.ceil(float(named.get(self.split_features, self.split_features)))
         n_choices = min(max(wanted, 1), width)
         bootstrap = self.n_trees > 1 and not self.random_cuts
-        return _Recipe(self.depth, n_choices, self.impurity, self.seed, bootstrap, self.random_cuts)
+        return Recipe(self.depth, n_choices, self.impurity, self.seed, bootstrap, self.random_cuts)
 
     def predict(self, training: TrainingSet, cases: DataFrame) -> DataFrame:
         return self.predict_each([self], training, cases).drop("setting_no")
@@ -184,20 +197,24 @@ class Forest(Learner):
         scored = [untrained.select("*", nulls.alias("setting_no", "score"))]
         if not training.sizes:
             return scored[0]
-        by_table = defaultdict(dict)
-        for number, setting in enumerate(settings):
-            recipe = setting._recipe(training.width)
-            keep_labels = recipe.bootstrap or recipe.impurity != "variance"
-            by_table[recipe.seed, keep_labels][number] = recipe, setting.n_trees
         if max(setting.n_trees for setting in settings) >= LARGE_FOREST:
             cases = spread(cases, "id")
-        for layout, forests in by_table.items():
+        for layout, forests in by_layout(settings, training.width).items():
             table, edges = binned(training, *layout)
-            waves = _waves(table, dict(sorted(forests.values())))
-            scored.append(_summed([_votes(cases, wave, edges, forests) for wave in waves]))
+            waves = grow_waves(table, dict(sorted(forests.values())))
+            scored.append(summed_votes([wave_votes(cases, wave, edges, forests) for wave in waves]))
         return reduce(DataFrame.union, scored)
 
 
+def by_layout(settings: Sequence[Forest], width: int) -> dict[tuple, dict[int, tuple[Recipe, int]]]:
+    """The recipe and size of each setting by its number, grouped by the table that it grows on."""
+    tables = defaultdict(dict)
+    for number, setting in enumerate(settings):
+        recipe = setting.recipe(width)
+        tables[recipe.layout][number] = recipe, setting.n_trees
+    return tables
+
+
 @dataclass(frozen=True)
 class ForestClassifier(Forest):
     """A forest of two classes, split by 'gini' or 'entropy'."""
@@ -229,7 +246,7 @@ def feature_importances(
     n_trees, sums, squares = 0, np.zeros(width), np.zeros(width)
     if training.sizes:
         table = binned(training, forest.seed, keep_labels=True).table
-        for wave in _waves(table, {forest._recipe(width): forest.n_trees}):
+        for wave in grow_waves(table, {forest.recipe(width): forest.n_trees}):
             gains = np.vstack([gains for _, gains in wave.values()])
             gains = gains[gains.any(axis=1)]
             shares = gains / gains.sum(axis=1, keepdims=True)

@@ -15,21 +15,15 @@ from foldwise.sources.tables import Inputs
 VALUES = f" *{DECIMAL_NUMBER} *(?:, *{DECIMAL_NUMBER} *){{{VECTOR_WIDTH - 1}}}"
 
 
-def vector_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Load labelled and unlabelled records into a ``dense_vectors`` table, and set bad ones aside.
-
-    Training records start with their label. Records have no id, so ``row_no`` gives their place in
-    the feed, counting the rejected ones too. Files can be given as ``vectors_train`` and
-    ``vectors_test``.
-    """
-    folder = output_folder(spark, output)
+def parse_delivery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each record of both feeds with its ``status``; if it is 'ok', with its label and values."""
     records = csv_records.read_records(spark, inputs, ["vectors_train", "vectors_test"])
     has_label = F.col("feed") == "vectors_train"
     fits_layout = F.when(has_label, matches("record_text", f" *[01] *,{VALUES}")).otherwise(
         matches("record_text", VALUES)
     )
     numbers = F.when(fits_layout, F.split("record_text", ",").try_cast("array<double>"))
-    parsed = materialise(
+    return materialise(
         records.withColumn("numbers", numbers)
         .withColumn("features", F.slice("numbers", -VECTOR_WIDTH, VECTOR_WIDTH))
         .withColumn("is_ok", is_complete("features", VECTOR_WIDTH))
@@ -42,9 +36,24 @@ def vector_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None =
             "IF(is_ok, features, NULL) AS features",
         )
     )
-    csv_records.quarantine_records(parsed, folder)
+
+
+def with_places(parsed: DataFrame) -> DataFrame:
+    """Add ``row_no``, the place of each record in its feed, from 1."""
     places = number_rows(parsed.select("record_id", "feed"), ["record_id"], "row_no", by=["feed"])
-    numbered = parsed.join(places, ["record_id", "feed"])
+    return parsed.join(places, ["record_id", "feed"])
+
+
+def vector_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Load labelled and unlabelled records into a ``dense_vectors`` table, and set bad ones aside.
+
+    Training records start with their label. Records have no id, so ``row_no`` gives their place in
+    the feed, counting the rejected ones too. Files can be given as ``vectors_train`` and
+    ``vectors_test``.
+    """
+    folder, parsed = output_folder(spark, output), parse_delivery(spark, inputs)
+    csv_records.quarantine_records(parsed, folder)
+    numbered = with_places(parsed)
     accepted = numbered.where("status = 'ok'").withColumnRenamed("record_id", "vector_id")
     write_table(accepted, folder, "dense_vectors", "feed", "row_no")
     return numbered.select("record_id", "feed", "row_no", "status", "class_label", "features")

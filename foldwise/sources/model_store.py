@@ -80,5 +80,7 @@ class ModelStore:
                 return dict(self._read(entries, path))
             case {"module": module, "class": name, "with": fields}:
                 kind = getattr(importlib.import_module(f"{_PACKAGE}.{module}"), name)
-                return kind(**{key: self._read(fields[key], path) for key in _field_names(kind)})
+                # A field that was added since the model was stored takes its default.
+                stored = fields.keys() & _field_names(kind)
+                return kind(**{key: self._read(fields[key], path) for key in stored})
         return note
