@@ -109,10 +109,31 @@ class Whitening:
         return self.variances / (self.total_variance or 1.0)
 
 
-def _centre(distinct: DataFrame) -> Centre:
-    entries = distinct.select(F.posexplode("x").alias("place", "entry"))
-    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(28)"))).collect()
-    return Centre(distinct.count(), tuple(int(total) for _, total in sorted(sums)))
+def _centre(vectors: DataFrame, n: int, width: int) -> Centre:
+    """A batch adds the halves of its entries apart, so no sum overflows before it is a decimal."""
+
+    def task_sums(batches: Batches) -> Batches:
+        sums = np.zeros(width, object)
+        for batch in batches:
+            matrix = _matrix(batch["x"], width)
+            for half, unit in ((matrix >> 32, 1 << 32), (matrix & 0xFFFFFFFF, 1)):
+                sums += half.sum(axis=0).astype(object) * unit
+        totals = pa.array(sums.tolist(), pa.decimal128(38))
+        yield pa.record_batch({"place": np.arange(width), "total": totals})
+
+    parts = map_partitions(vectors.select("x"), task_sums, "place long, total decimal(38)")
+    sums = parts.groupBy("place").agg(F.sum("total")).collect()
+    return Centre(n, tuple(int(total) for _, total in sorted(sums)))
+
+
+def _distinct(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct vectors once all are filled up to one width; their number; and that width."""
+    distinct = stage(vectors.select("x").distinct().withColumn("width", F.size("x")))
+    n, least, width = distinct.agg(F.count("*"), F.min("width"), F.max("width")).first()
+    if least == width:
+        return distinct, n, width or 0
+    zeros = F.array_repeat(F.lit(0).cast("long"), width - F.col("width"))
+    return _distinct(distinct.select(F.concat("x", zeros).alias("x")))
 
 
 def fit_whitening(vectors: DataFrame, n_components: int | None = None) -> Whitening:
@@ -123,10 +144,8 @@ def fit_whitening(vectors: DataFrame, n_components: int | None = None) -> Whiten
     zeros. Directions without variance give no component: one distinct vector, or an empty table,
     gives none at all. Among equal variances any orthonormal choice is right, and one is made.
     """
-    width = vectors.agg(F.max(F.size("x"))).first()[0] or 0
-    filled = F.concat("x", F.array_repeat(F.lit(0).cast("long"), width - F.size("x")))
-    distinct = stage(vectors.select(filled.alias("x")).distinct())
-    centre = _centre(distinct)
+    distinct, n, width = _distinct(vectors)
+    centre = _centre(distinct, n, width)
     if not centre.n:
         return Whitening(centre, np.zeros((0, 0)), np.zeros(0), 0.0, 0.0)
 

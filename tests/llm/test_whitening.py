@@ -110,3 +110,10 @@ def test_a_stored_model_puts_later_embeddings_into_the_same_space(spark, tmp_pat
     later = {"embeddings": f"{tmp_path}/later", "whitening_model": output}
     found = queries.whitened_embeddings(spark, later)
     assert sorted(found.collect()) == sorted(first.collect())[:6]
+
+
+def test_sums_are_exact_beyond_64_bits_and_filled_up_copies_count_once(spark):
+    rows = [[2**63 - 1 - n, -(2**63) + 3 * n, n] for n in range(50)] + [[7], [7, 0], [7, 0, 0]]
+    vectors = small_table(spark, enumerate(rows), "vec_id BIGINT, x ARRAY<BIGINT>")
+    centre = fit_whitening(vectors.repartition(3)).centre
+    assert (centre.n, centre.sums) == (51, tuple(map(sum, zip(*rows[:50], rows[-1], strict=True))))
