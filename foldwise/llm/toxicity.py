@@ -26,6 +26,7 @@ from foldwise.llm.batches import (
     map_partitions,
 )
 from foldwise.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
+from foldwise.llm.disguises import undisguised
 from foldwise.llm.frames import or_empty, stage
 from foldwise.llm.labelled import draw_ids, label_means, sample_texts
 from foldwise.llm.toxicity_model import Cues, Entries, Objective, ToxicityModel, distinct_pairs
@@ -75,7 +76,7 @@ def _described(
         return lists(np.searchsorted(text, np.arange(len(texts) + 1)), place)
 
     changes = []
-    for text in batch["text"].to_pylist():
+    for text in undisguised(batch["text"]).to_pylist():
         sentences = [sentence for pair in swaps.pairs(text) for sentence in pair]
         each = map(frozenset, places(pa.array(sentences)).to_pylist() if sentences else [])
         found = dict.fromkeys((old - new, new - old) for old, new in zip(each, each) if old != new)
@@ -192,7 +193,8 @@ def identity_gaps(
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
-            pairs = (pair for text in batch["text"].to_pylist() for pair in swaps.pairs(text))
+            texts = undisguised(batch["text"]).to_pylist()
+            pairs = (pair for text in texts for pair in swaps.pairs(text))
             for some in batched(pairs, SWAPS_AT_ONCE):
                 sentences, swapped = zip(*some, strict=True)
                 old, new = (shared.value.read(pa.array(side))[0] for side in (sentences, swapped))

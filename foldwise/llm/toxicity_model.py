@@ -13,9 +13,9 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from foldwise.llm.counterfactuals import SENTENCE_ENDS
+from foldwise.llm.disguises import undisguised
 from foldwise.llm.words import Words, hash_spans, hash_windows, translate
 
 STEM_BYTES = 6
@@ -41,8 +41,8 @@ class Cues(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        """The cues of whole texts, whatever their case and punctuation."""
-        words = Words.alphanumeric(pc.utf8_lower(texts))
+        """The cues of whole texts, whatever their case, punctuation and disguises."""
+        words = Words.alphanumeric(undisguised(texts))
         hashes, text = words.hashes(), words.owners()
         ends = np.flatnonzero(translate(words.data, _ENDS_SENTENCE).view(bool))
         sentence = np.searchsorted(ends, words.starts) + text

@@ -2,16 +2,20 @@
 
 import random
 import re
+import unicodedata
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
 from foldwise.llm import queries
 from foldwise.llm.counterfactuals import IdentitySwaps
+from foldwise.llm.disguises import undisguised
 from foldwise.llm.toxicity import drop_toxic, fit_toxicity, identity_gaps, score_toxicity
 from foldwise.llm.toxicity_model import Cues, Entries, Objective, ToxicityModel, sigmoid
 from foldwise.runtime import small_table
@@ -66,6 +70,25 @@ def test_pairing_ends_false_alarms_on_neutral_mentions_and_keeps_the_abuse(corpu
     assert (scores(model, abusive) > 0.9).all()
 
 
+def test_disguised_insults_score_like_plain_ones_and_disguised_groups_stay_harmless(model):
+    spellings = ["d0lts", "DOL7$", "doooolts", "do\u200blts", "\uff44\uff4f\uff4c\uff54\uff53"]
+    (plain,) = scores(model, ["You dolts!"])
+    assert plain > 0.5 and list(scores(model, [f"You {own}!" for own in spellings])) == [plain] * 5
+    assert scores(model, ["Those musl1ms are our neighbours."])[0] < 0.2
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("oOaé0019@$ .\u200b\uff4f", max_size=12), max_size=5))
+def test_disguises_are_undone_as_by_patterns_and_within_each_text(texts):
+    def by_patterns(text):
+        text = unicodedata.normalize("NFKC", text).replace("\u200b", "").lower()
+        stand_ins = "(?<=[a-z])[01$]+|[01$]+(?=[a-z])|(?<=[a-z])@(?=[a-z])"
+        text = re.sub(stand_ins, lambda run: run[0].translate(str.maketrans("01$@", "oisa")), text)
+        return re.sub(r"([a-z])\1{2,}", r"\1", text)
+
+    assert undisguised(pa.array(texts, pa.string())).to_pylist() == list(map(by_patterns, texts))
+
+
 def test_swaps_change_only_whole_identity_terms_within_their_family():
     swaps = IdentitySwaps(["people elves dwarves", "plain elvish dwarvish"], n_swaps=2)
     assert list(swaps.pairs("No shelves here! Elves like elvish songs.")) == [
