@@ -11,6 +11,7 @@ from foldwise.models import sparse_logistic
 from foldwise.models.least_squares import ConvergenceWarning
 from foldwise.models.margins import sigmoid
 from foldwise.models.sparse_logistic import SparseLogistic
+from foldwise.models.sums import sum_batches
 from foldwise.plans.issues.attention import issue_viewed_classifier
 from foldwise.plans.passengers import features
 from foldwise.plans.passengers.hashed import passenger_hashed_classifier
@@ -119,3 +120,17 @@ def test_text_and_codes_together_tell_which_issues_are_viewed(spark, built, outp
     assert (rows.prediction != viewed)[unseen].mean() < 0.8 * (1 - viewed[unseen].mean())
     reported = read_report(output, "held_out_metrics").set_index("metric").score.accuracy
     assert reported == approx((rows.prediction == viewed)[rows.split == "held_out"].mean())
+
+
+def test_a_long_sum_is_collected_once_however_many_tasks_add_to_it(spark, monkeypatch):
+    rows, pattern, collected = spark.range(60, numPartitions=6), np.arange(100_000) % 5.0, []
+    pattern[:40_000], to_arrow = 0, type(rows).toArrow
+
+    def counted(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", counted)
+    found = sum_batches(rows, lambda batch: len(batch) * pattern, len(pattern), 6)
+    np.testing.assert_array_equal(found, 60 * pattern)
+    assert sum(table.nbytes for table in collected) < 1.2 * pattern.nbytes
