@@ -2,15 +2,18 @@
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp 2011). The matrix is a table of
 entries, and the directions are a table with one row per column of the matrix. Multiplying the two
-is a join and an aggregate. Only the inner products of the directions reach the driver, and their
-number depends on neither the texts nor the terms.
+by a join would shuffle a whole row of directions for each entry. But most entries of texts belong
+to a bounded number of common terms, whose rows are broadcast, so only the rare terms are joined.
+What reaches the driver is bounded: those rows, and the inner products of the directions.
 """
 
 import warnings
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,10 @@ from foldwise.models.least_squares import ConvergenceWarning
 from foldwise.models.moments import NEGLIGIBLE_VARIANCE
 from foldwise.models.sums import sum_per_fit
 from foldwise.operators.joins import lookup
-from foldwise.runtime import materialise
+from foldwise.runtime import materialise, ship_package
+
+# The loadings of so many terms are broadcast.
+COMMON_TERMS = 1 << 14
 
 
 class Directions(NamedTuple):
@@ -40,6 +46,62 @@ def _multiplied(entries: DataFrame, vectors: DataFrame, on: str, by: str, width:
     return _summed(joined, by, [f"vector[{place}]" for place in range(width)])
 
 
+class _Matrix:
+    """The entries, stored as one row per text. Common terms are known by their ``places``."""
+
+    def __init__(self, entries: DataFrame):
+        counts = entries.groupBy("term").count().orderBy(F.desc("count"), "term")
+        self._terms = counts.limit(COMMON_TERMS).toArrow()["term"].combine_chunks()
+        numbered = {"term": self._terms, "place": np.arange(len(self._terms), dtype=np.int32)}
+        self._common = F.broadcast(entries.sparkSession.createDataFrame(pa.table(numbered)))
+        texts = materialise(
+            entries.join(self._common, "term", "left")
+            .groupBy("id")
+            .agg(
+                F.expr("collect_list((place, weight)) FILTER (WHERE place IS NOT NULL) AS common"),
+                F.expr("collect_list((term, weight)) FILTER (WHERE place IS NULL) AS rare"),
+            )
+            .selectExpr("id", "common.place AS places", "common.weight AS weights", "rare")
+        )
+        self._plain, self._mixed = texts.where("size(rare) = 0"), texts.where("size(rare) > 0")
+        self._has_rare_terms = not self._mixed.isEmpty()
+        self._schema = f"term {dict(entries.dtypes)['term']}, image ARRAY<DOUBLE>"
+
+    def images(self, basis: DataFrame, width: int) -> DataFrame:
+        """Each term's ``image``: the transpose times the matrix times a table of vectors."""
+        known, terms = basis.join(self._common, "term").toArrow().sort_by("place"), self._terms
+        shared = basis.sparkSession.sparkContext.broadcast(to_matrix(known["vector"]).T.copy())
+        texts = self._plain.withColumn("vector", F.lit(None).cast("array<double>"))
+        if self._has_rare_terms:
+            rare = self._mixed.select("id", F.inline("rare"))
+            beyond = _multiplied(rare, basis, "term", "id", width)
+            texts = texts.unionByName(self._mixed.join(beyond, "id"))
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            images = np.zeros((width, len(terms)))
+            for batch in batches:
+                text = pc.list_parent_indices(batch["places"]).to_numpy()
+                place = batch["places"].flatten().to_numpy().astype(np.int64)
+                weight = batch["weights"].flatten().to_numpy()
+                scores = np.zeros((width, len(batch)))
+                if len(rare := batch["rare"].flatten()):
+                    is_mixed = batch["vector"].is_valid().to_numpy(zero_copy_only=False)
+                    scores[:, is_mixed] = to_matrix(batch["vector"].drop_null()).T
+                for direction, score, image in zip(shared.value, scores, images, strict=True):
+                    score += np.bincount(text, weight * direction.take(place), len(batch))
+                    image += np.bincount(place, weight * score.take(text), len(terms))
+                if len(rare):
+                    owners = pc.list_parent_indices(batch["rare"]).to_numpy()
+                    own = scores.T[owners] * rare.field("weight").to_numpy()[:, None]
+                    yield pa.record_batch({"term": rare.field("term"), "image": to_vectors(own)})
+            yield pa.record_batch({"term": terms, "image": to_vectors(images.T)})
+
+        ship_package(basis.sparkSession)
+        parts = texts.drop("id").mapInArrow(multiply, self._schema).withColumn("weight", F.lit(1))
+        summed = _summed(parts, "term", [f"image[{place}]" for place in range(width)])
+        return summed.toDF("term", "image")
+
+
 def _combined(vector: str, recipe: np.ndarray) -> Column:
     def combine(vectors: pa.Array) -> pa.Array:
         return to_vectors(to_matrix(vectors) @ recipe)
@@ -47,10 +109,10 @@ def _combined(vector: str, recipe: np.ndarray) -> Column:
     return batch_udf(combine, "array<double>")(vector)
 
 
-def _inner_products(table: DataFrame) -> np.ndarray | None:
+def _inner_products(table: DataFrame) -> np.ndarray:
     rows = table.selectExpr("0 AS fit", "vector AS features", "0D AS label", "1D AS weight")
-    sums = sum_per_fit(rows, lambda own: (own.features.T @ own.features).ravel()).get(0)
-    return None if sums is None else sums.reshape(round(len(sums) ** 0.5), -1)
+    sums = sum_per_fit(rows, lambda own: (own.features.T @ own.features).ravel())[0]
+    return sums.reshape(round(len(sums) ** 0.5), -1)
 
 
 def _sound_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +140,13 @@ def leading_directions(
     width = k + n_spare
     noise = [f"(xxhash64({seed:d}, id, {place}) / {2.0**63}D)" for place in range(width)]
     basis = materialise(_summed(entries, "term", noise))
+    if basis.isEmpty():
+        return Directions(basis.toDF("term", "loadings"), np.zeros(0))
+    matrix = _Matrix(entries)
     for number in range(max_passes):
-        per_text = _multiplied(entries, basis, "term", "id", width)
-        images = _multiplied(entries, per_text, "id", "term", width).toDF("term", "image")
-        both = basis.join(images, "term").selectExpr("term", "concat(vector, image) AS vector")
-        both = materialise(both)
-        if (products := _inner_products(both)) is None:
-            return Directions(both.toDF("term", "loadings"), np.zeros(0))
+        both = basis.join(matrix.images(basis, width), "term")
+        both = materialise(both.selectExpr("term", "concat(vector, image) AS vector"))
+        products = _inner_products(both)
 
         lengths, axes = _sound_eigenpairs(products[:width, :width])
         orthonormal = axes / np.sqrt(lengths)

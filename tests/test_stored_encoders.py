@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from foldwise.models import subspace
 from foldwise.models.chain import Assembled, Chain, Components, Indicators, TermWeights
 from foldwise.models.subspace import leading_directions
 from foldwise.plans.issues import text
@@ -142,3 +143,20 @@ def test_a_store_holds_only_the_data_classes_of_the_package(spark, output):
     Path(output, "_notes", "0.json").write_text(json.dumps({"fitted": forged}))
     with pytest.raises(TypeError, match="cannot hold"):
         store.load()
+
+
+@pytest.mark.parametrize("n_common", [12, 9])
+def test_only_the_entries_of_rare_terms_are_joined_to_directions(spark, monkeypatch, n_common):
+    chance, joined, lookup = np.random.default_rng(1), [0], subspace.lookup
+    matrix = chance.random((80, 12)) * (chance.random((80, 12)) < 0.2)
+
+    def counted(entries, *rest):
+        joined.append(entries.count())
+        return lookup(entries, *rest)
+
+    monkeypatch.setattr(subspace, "COMMON_TERMS", n_common)
+    monkeypatch.setattr(subspace, "lookup", counted)
+    loadings, values = directions_of(spark, matrix, 3, n_spare=9)
+    assert values == approx(np.linalg.svd(matrix)[1][:3])
+    assert values == approx(np.linalg.norm(matrix @ loadings, axis=0))
+    assert max(joined) == np.sort((matrix > 0).sum(axis=0))[: 12 - n_common].sum()
