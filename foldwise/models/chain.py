@@ -11,13 +11,16 @@ from functools import reduce
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.arrays import batch_udf, to_matrix, to_vectors
 from foldwise.functions.numeric import doubles
 from foldwise.functions.vectors import assemble, unit_length
 from foldwise.models.moments import Projection, principal_components
-from foldwise.models.subspace import leading_directions
+from foldwise.models.subspace import COMMON_TERMS, leading_directions
 from foldwise.models.training import Model, score_column
 from foldwise.operators import terms
 from foldwise.operators.encoders import OneHot
@@ -86,7 +89,10 @@ class TermWeights:
 
 @dataclass(frozen=True)
 class Topics:
-    """Adds the ``coordinates`` of ``terms`` and ``weights`` along latent ``directions``."""
+    """Adds the ``coordinates`` of ``terms`` and ``weights`` along latent ``directions``.
+
+    The loadings of a bounded number of the strongest terms are broadcast. Any others are joined.
+    """
 
     directions: DataFrame
     singular_values: np.ndarray
@@ -100,18 +106,42 @@ class Topics:
         """The directions that keep most of the training rows' sum of squares."""
         return cls(*leading_directions(cls._entries(training), n_components))
 
+    def _along(self, known: pa.Table) -> Column:
+        """What the ``known`` directions' terms add to a row's coordinates, in the row's order."""
+        width, context = len(self.singular_values), self.directions.sparkSession.sparkContext
+        shared = context.broadcast((known["term"], to_matrix(known["loadings"]).T.copy()))
+
+        def coordinates(found: pa.Array, weights: pa.Array) -> pa.Array:
+            (vocabulary, loadings), sums = shared.value, np.zeros((len(found), width))
+            place = pc.index_in(found.flatten(), vocabulary).fill_null(-1).to_numpy()
+            row, weight = pc.list_parent_indices(found).to_numpy(), weights.flatten().to_numpy()
+            row, weight, place = (own[place >= 0] for own in (row, weight, place))
+            for number, direction in enumerate(loadings):
+                sums[:, number] = np.bincount(row, weight * direction[place], len(found))
+            return to_vectors(sums)
+
+        return batch_udf(coordinates, "array<double>")("terms", "weights")
+
     def __call__(self, rows: DataFrame) -> DataFrame:
+        strength = F.expr("aggregate(loadings, 0D, (so_far, x) -> so_far + x * x)")
+        known = self.directions.orderBy(strength.desc(), "term").limit(COMMON_TERMS).toArrow()
+        located = rows.withColumn("coordinates", self._along(known))
+        if len(known) < COMMON_TERMS:
+            return materialise(located)
+
+        common = F.broadcast(rows.sparkSession.createDataFrame(known.select(["term"])))
+        rare = self._entries(rows).join(common, "term", "left_anti")
         origin = f"array_repeat(0D, {len(self.singular_values)})"
         # Adding in the order of the terms gives equal texts equal coordinates, to the last digit.
         total = f"""aggregate(sort_array(collect_list((term, weight, loadings))), {origin},
             (so_far, own) -> zip_with(so_far, own.loadings, (x, step) -> x + own.weight * step))"""
         placed = (
-            lookup(self._entries(rows), self.directions, ["term"], "inner")
+            lookup(rare, self.directions, ["term"], "inner")
             .groupBy("id")
             .agg(F.expr(total).alias("_total"))
         )
-        coordinates = F.coalesce("_total", F.expr(origin))
-        joined = rows.join(placed, "id", "left").withColumn("coordinates", coordinates)
+        coordinates = F.expr(f"zip_with(coordinates, nvl(_total, {origin}), (a, b) -> a + b)")
+        joined = located.join(placed, "id", "left").withColumn("coordinates", coordinates)
         return materialise(joined.drop("_total"))
 
 

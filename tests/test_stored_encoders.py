@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from foldwise.models import chain as steps
 from foldwise.models import subspace
 from foldwise.models.chain import Assembled, Chain, Components, Indicators, TermWeights
 from foldwise.models.subspace import leading_directions
@@ -160,3 +161,21 @@ def test_only_the_entries_of_rare_terms_are_joined_to_directions(spark, monkeypa
     assert values == approx(np.linalg.svd(matrix)[1][:3])
     assert values == approx(np.linalg.norm(matrix @ loadings, axis=0))
     assert max(joined) == np.sort((matrix > 0).sum(axis=0))[: 12 - n_common].sum()
+
+
+@pytest.mark.parametrize("n_common, n_joined", [(4, 0), (2, 2)])
+def test_coordinates_join_only_the_weakest_terms(spark, monkeypatch, n_common, n_joined):
+    loadings, joined, lookup = [("a", [3, 0]), ("b", [1, 1]), ("c", [0, 2])], [], steps.lookup
+    directions = small_table(spark, loadings, "term STRING, loadings ARRAY<DOUBLE>")
+    texts = [(0, ["a", "b", "c"], [1, 10, 100]), (1, [], []), (2, ["b", "z"], [2, 5])]
+    rows = small_table(spark, texts, "id BIGINT, terms ARRAY<STRING>, weights ARRAY<DOUBLE>")
+
+    def counted(entries, *rest):
+        joined.append(entries.join(directions, "term").count())
+        return lookup(entries, *rest)
+
+    monkeypatch.setattr(steps, "COMMON_TERMS", n_common)
+    monkeypatch.setattr(steps, "lookup", counted)
+    found = sorted(steps.Topics(directions, np.ones(2))(rows).collect())
+    assert [row.coordinates for row in found] == [[13, 210], [0, 0], [2, 2]]
+    assert sum(joined) == n_joined
