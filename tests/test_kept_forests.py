@@ -134,3 +134,12 @@ def test_a_delivery_is_scored_by_a_new_forest_if_none_is_given(spark, built, emp
     scored = to_pandas(vector_delivery_scoring(spark, built, n_trees=5), "record_id")
     assert list(scored.p1.notna()) == list(scored.status == "ok") and scored.p1.count() == 4
     assert vector_forest_search(spark, empty).isEmpty()
+
+
+def test_a_forest_too_large_for_a_task_is_kept_after_few_passes(spark, monkeypatch):
+    rows, forest = examples(spark, FEATURES, CLASSES), ForestClassifier(n_trees=4)
+    expected, passes, answers = grown_afresh(forest, rows), [], tallies._answers
+    monkeypatch.setattr(tallies, "TASK_VALUES", 200 * (4 + tallies.ROW_VALUES))
+    monkeypatch.setattr(tallies, "_answers", lambda *own: passes.append(1) or answers(*own))
+    assert scores(ForestTable.fit(rows, forest)(rows)) == approx(expected)
+    assert len(passes) == 1
