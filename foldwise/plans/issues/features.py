@@ -13,7 +13,7 @@ from foldwise.functions.numeric import bucket, doubles
 from foldwise.functions.vectors import assemble, by_place, unit_length
 from foldwise.models.moments import principal_components
 from foldwise.operators.encoders import OneHot
-from foldwise.operators.joins import GroupValues
+from foldwise.operators.joins import GroupValues, lookup
 from foldwise.runtime import materialise, output_folder
 from foldwise.sources.schemas import TARGETS
 from foldwise.sources.sinks import store
@@ -167,8 +167,14 @@ def with_compact_vector(features: DataFrame) -> DataFrame:
         by_code = F.map_from_arrays(F.lit(list(known)), F.array(*projections))
         source_vector = F.coalesce(F.try_element_at(by_code, "source_code"), unseen)
     parts = assemble("days_before"), codes.encode("city"), source_vector, codes.encode("tag_code")
-    vectors = features.select("issue_id", "is_test", *COUNTS, F.concat(*parts).alias("features"))
-    return materialise(vectors.withColumn("features", unit_length("features")))
+    # Many issues share their day and codes, and so a vector is worked out once for them all.
+    keys, carried = ["days_before", *CODES], ["issue_id", "is_test", *COUNTS]
+    issues = materialise(features.select(*carried, *keys))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    kinds = issues.select(*keys).distinct().repartition(cores)
+    vectors = kinds.withColumn("features", F.concat(*parts))
+    scaled = vectors.withColumn("features", unit_length("features"))
+    return materialise(lookup(issues, scaled, keys, null_safe=True).select(*carried, "features"))
 
 
 def issue_time_features(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -314,3 +314,17 @@ def test_a_resumed_search_finds_the_same_formula_and_applies_it(spark, built, ou
     lowest = read_report(output, "generation_errors").minimum
     assert len(lowest) == 16
     assert read_report(output, "winner").set_index("split").rmsle["fit"] == approx(lowest.min())
+
+
+def test_issues_with_equal_days_and_codes_share_the_work_on_their_vector(spark, built, monkeypatch):
+    once, n_vectors, lookup = features.read_features(spark, built), [], features.lookup
+
+    def counted(issues, vectors, *keys, **how):
+        n_vectors.append(vectors.count())
+        return lookup(issues, vectors, *keys, **how)
+
+    monkeypatch.setattr(features, "lookup", counted)
+    found = [row.features for row in features.with_compact_vector(once.union(once)).collect()]
+    assert len(found) == 2 * len(ISSUES)
+    assert n_vectors == [once.select("days_before", *features.CODES).distinct().count()]
+    assert np.linalg.norm(found, axis=1) == approx(1)
