@@ -29,3 +29,15 @@ def test_all_kernels_and_fits_share_their_passes(spark, monkeypatch):
     for ours, theirs in zip(in_passes, in_tasks, strict=True):
         for fit in (0, 1):
             assert ours[fit](points) == approx(theirs[fit](points), abs=1e-6)
+
+
+def test_rows_far_from_all_landmarks_are_pooled_and_the_model_is_the_same(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(400, 3))
+    labels, svm = 1.0 * (points[:, 0] > 0.5), KernelSvm(gamma=200, n_landmarks=8, tolerance=0.2)
+    with TrainingSet(examples(spark, points, labels)) as training:
+        one_by_one = svm.fit(training)[0]
+        monkeypatch.setattr(tallies, "TASK_VALUES", 0)
+        assert svm.fit(training)[0](points) == approx(one_by_one(points), abs=1e-9)
+    rows = tallies.Rows(np.arange(400), points, labels, np.ones(400), None, None)
+    _, kept, weights = one_by_one.kernel.with_far_rows_pooled(rows)
+    assert len(kept) < 100 and (weights.sum(), weights @ kept) == (400, labels.sum())
